@@ -101,7 +101,6 @@ def ablation(windows: DataFrame, classifier: Model | None, groups: Sequence[str]
 
     variants = ["none", *groups]
     scored = apply_model(windows, classifier, [LABEL], dict.fromkeys(variants, "double"), compute)
-    tallied = metrics.tally(scored.unpivot(LABEL, variants, "withheld", "probability"), "probability", ["withheld"])
-    return metrics.summarize(tallied, ["withheld"]).selectExpr(
+    return metrics.summarize(metrics.tally_each(scored, variants, "withheld"), ["withheld"]).selectExpr(
         "withheld", "tp + fp AS n_alerts", "mean_score AS mean_probability", "roc_auc"
     )

@@ -25,10 +25,18 @@ def floor_div(value: str, divisor: int) -> str:
     return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
 
 
+def _struct(expressions: Mapping[str, str]) -> str:
+    return "struct(" + ", ".join(f"{value} AS {quoted(name)}" for name, value in expressions.items()) + ")"
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """``rows.groupBy(keys).agg(...)`` for named aggregate expressions."""
-    fields = ", ".join(f"{expression} AS {quoted(name)}" for name, expression in expressions.items())
-    return rows.groupBy(*keys).agg(F.expr(f"struct({fields}) AS _totals")).selectExpr(*keys, "_totals.*")
+    return rows.groupBy(*keys).agg(F.expr(f"{_struct(expressions)} AS _totals")).selectExpr(*keys, "_totals.*")
+
+
+def aggregate_to_rows(rows: DataFrame, entries: Sequence[Mapping[str, str]]) -> DataFrame:
+    """One result row per entry of named aggregates over all rows, from a single scan."""
+    return rows.selectExpr(f"array({', '.join(map(_struct, entries))}) AS entries").selectExpr("inline(entries)")
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

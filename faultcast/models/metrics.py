@@ -34,6 +34,13 @@ def tally(rows: DataFrame, score: str, keys: Sequence[str] = ()) -> DataFrame:
     return materialize(aggregate(rows.withColumn("score", rounded(score)), [*keys, "score"], _CLASS_COUNTS))
 
 
+def tally_each(rows: DataFrame, scores: Sequence[str], key: str) -> DataFrame:
+    """One tally per score column, named in ``key``. Each has a group even if there are no rows."""
+    names = small_frame(rows.sparkSession, [(name,) for name in scores], f"{key} string")
+    cells = rows.unpivot(LABEL, list(scores), key, "value").unionByName(names, allowMissingColumns=True)
+    return tally(cells, "value", [key])
+
+
 def _descending(tallied: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add each score's place from the top, and the positives and negatives that reach it."""
     sums = {"point_no": F.lit(1), "caught": F.col("positives"), "false_alarms": F.col("negatives")}
@@ -51,14 +58,16 @@ def summarize(tallied: DataFrame, keys: Sequence[str] = (), threshold: float = A
     def count(column: str, comparison: str) -> str:
         return f"coalesce(sum({column}) FILTER (WHERE score {comparison} {double_literal(threshold)}), 0)"
 
+    pairs_in_order = "sum(negatives * (caught - positives / 2))"
+    precision_so_far = "try_divide(caught, caught + false_alarms)"
     totals = {
         "tn": count("negatives", "<"),
         "fp": count("negatives", ">="),
         "fn": count("positives", "<"),
         "tp": count("positives", ">="),
-        "roc_auc": "try_divide(sum(negatives * (caught - positives / 2)), double(sum(positives)) * sum(negatives))",
-        "pr_auc": "coalesce(try_divide(sum(caught / (caught + false_alarms) * positives), sum(positives)), 0D)",
-        "mean_score": "sum(score * (positives + negatives)) / sum(positives + negatives)",
+        "roc_auc": f"try_divide({pairs_in_order}, double(sum(positives)) * sum(negatives))",
+        "pr_auc": f"coalesce(try_divide(sum({precision_so_far} * positives), sum(positives)), 0D)",
+        "mean_score": "try_divide(sum(score * (positives + negatives)), sum(positives + negatives))",
     }
     return aggregate(_descending(tallied, keys), keys, totals).selectExpr(
         *keys,

@@ -171,9 +171,8 @@ def with_average_rank(rows: DataFrame, keys: Sequence[str], value: str, name: st
     not sorted, so they are spread over tasks by their other columns.
     """
     slabs = _Slabs.cut(rows, keys, [value])
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     on_cut = F.col("_slab") % 2 == 1
-    salted = slabs.rows.withColumn("_salt", F.when(on_cut, F.xxhash64(*rows.columns) % partitions))
+    salted = slabs.rows.withColumn("_salt", F.when(on_cut, F.xxhash64(*rows.columns) % _MAX_SLABS))
     in_slab = Window.partitionBy(*keys, "_slab", "_salt").orderBy(value)
     local_rank = F.when(on_cut, (F.col("_carry.size") + 1) / 2).otherwise(F.col(name))
     return slabs.inherit(

@@ -94,7 +94,7 @@ def compare_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
             lambda: RiskModels.load(spark, tables.path("saved_models")).risks(history, ["window_start", LABEL]),
         ],
     )
-    tallied = metrics.tally(risks.where(is_test).unpivot(LABEL, RISKS, "score_name", "risk"), "risk", ["score_name"])
+    tallied = metrics.tally_each(risks.where(is_test), RISKS, "score_name")
     return metrics.summarize(tallied, ["score_name"]).selectExpr("score_name", *_SIZES, "roc_auc", "pr_auc")
 
 

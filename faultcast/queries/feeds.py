@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.analysis.feeds import quality_by_node
 from faultcast.functions.numbers import number
-from faultcast.functions.sql import aggregate
+from faultcast.functions.sql import aggregate_to_rows
 from faultcast.functions.times import epoch_times
 from faultcast.operators.quantiles import Quantile
 from faultcast.operators.scaling import HIGH_LEVEL, LOW_LEVEL, robustly_scaled
@@ -77,9 +77,16 @@ def approx_scale_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The scaling bounds of the export's gauges from a single scan, within 0.01% of their true rank."""
     export = LandedTables(spark, folder).read("device_export")
     gauges = list(DeviceColumns.detect(export.columns).gauges.values())
-    cells = export.select(*[number(export, name).alias(name) for name in gauges]).unpivot([], gauges, "column_name", "value")
-    bounds = {"lo": Quantile("value", LOW_LEVEL).estimate(), "hi": Quantile("value", HIGH_LEVEL).estimate()}
-    return aggregate(cells, ["column_name"], {"n_values": "count(value)", **bounds})
+    bounds = [
+        {
+            "column_name": f"'{name}'",
+            "n_values": f"count({name})",
+            "lo": Quantile(name, LOW_LEVEL).estimate(),
+            "hi": Quantile(name, HIGH_LEVEL).estimate(),
+        }
+        for name in gauges
+    ]
+    return aggregate_to_rows(export.withColumns({name: number(export, name) for name in gauges}), bounds)
 
 
 def counter_rate_per_second(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Comparing a Spark result with a DuckDB query, whatever the row order."""
+"""Helpers for checking Spark results against independent computations."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -45,3 +48,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-9, err_msg=name)
         else:
             np.testing.assert_array_equal(got.to_numpy(), wanted.to_numpy(), err_msg=name)
+
+
+def prefetched(request, parameters: tuple[str, ...], compute: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a module-scoped fixture: start ``compute`` for every selected test that uses the fixture.
+
+    Queries on small tables mostly wait for one another's scheduling, so a few side by side finish sooner.
+    """
+    cases = [
+        tuple(item.callspec.params[name] for name in parameters)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compute, *case) for case in dict.fromkeys(cases)}
+    pool.shutdown(cancel_futures=True)
+
+
+def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
+    """The ROC area by its definition, over all pairs of a crisis row and a normal row."""
+    differences = scores[labels == 1].to_numpy()[:, None] - scores[labels == 0].to_numpy()
+    return float(np.mean((np.sign(differences) + 1) / 2))
