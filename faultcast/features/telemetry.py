@@ -33,6 +33,12 @@ def _definitions(columns: Sequence[str]) -> dict[str, str | Quantile]:
     return known
 
 
+def blocked_samples(samples: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Each sample's node, time and metrics, once for every block that has a window which holds it."""
+    metrics = [metric for metric in METRICS if metric in samples.columns]
+    return by_block(grid.holding(samples.selectExpr("node_id", "ts", *metrics))).drop("first_window", "last_window")
+
+
 def features_of_blocks(
     blocked: DataFrame,
     wanted: DataFrame,
@@ -49,7 +55,8 @@ def features_of_blocks(
     chosen = {name: known[name] for name in names if name in known} | extra
     totals = {name: how for name, how in chosen.items() if isinstance(how, str)}
     quantiles = {name: how for name, how in chosen.items() if isinstance(how, Quantile)}
-    windows = aggregate_windows(blocked, wanted, grid, totals, quantiles, accuracy)
+    unused = [metric for metric in METRICS if not any(name.startswith(metric) for name in chosen)]
+    windows = aggregate_windows(blocked.drop(*unused), wanted, grid, totals, quantiles, accuracy)
     return windows.selectExpr("block", "node_id", "window_no", *chosen)
 
 
@@ -61,7 +68,7 @@ def window_features(
 ) -> DataFrame:
     """``node_id``, ``window_start`` and the named features of each node's windows that hold a sample."""
     wanted = materialize(sampled_blocks(samples, grid))
-    windows = features_of_blocks(by_block(grid.holding(samples)), wanted, grid, names, accuracy)
+    windows = features_of_blocks(blocked_samples(samples, grid), wanted, grid, names, accuracy)
     return grid.dated(windows, "* EXCEPT (block, node_id, window_no)")
 
 

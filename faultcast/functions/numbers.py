@@ -20,8 +20,9 @@ def _cast(rows: DataFrame, name: str, sql_type: str) -> str:
 
 def number(rows: DataFrame, name: str) -> Column:
     """A numeric or text column as finite doubles."""
-    value = _cast(rows, name, "double")
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+    # The remainder by infinity leaves finite values as they are and turns the others into NaN. Unlike a
+    # test for finiteness it mentions the value once, so text is parsed once.
+    return F.expr(f"nanvl({_cast(rows, name, 'double')} % double('inf'), NULL)")
 
 
 def exact_number(rows: DataFrame, name: str) -> Column:

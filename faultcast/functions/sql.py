@@ -20,23 +20,29 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def double_array(names: Sequence[str]) -> str:
+    """Numeric and boolean columns side by side, as one array of doubles."""
+    return "array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")"
+
+
 def floor_div(value: str, divisor: int) -> str:
     """Integer division towards minus infinity, so that times before 1970 fall on the same grid."""
     return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
 
 
-def _struct(expressions: Mapping[str, str]) -> str:
-    return "struct(" + ", ".join(f"{value} AS {quoted(name)}" for name, value in expressions.items()) + ")"
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{value} AS {quoted(name)}" for name, value in expressions.items()]
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """``rows.groupBy(keys).agg(...)`` for named aggregate expressions."""
-    return rows.groupBy(*keys).agg(F.expr(f"{_struct(expressions)} AS _totals")).selectExpr(*keys, "_totals.*")
+    return rows.groupBy(*keys).agg(*map(F.expr, _named(expressions)))
 
 
 def aggregate_to_rows(rows: DataFrame, entries: Sequence[Mapping[str, str]]) -> DataFrame:
     """One result row per entry of named aggregates over all rows, from a single scan."""
-    return rows.selectExpr(f"array({', '.join(map(_struct, entries))}) AS entries").selectExpr("inline(entries)")
+    structs = [f"struct({', '.join(_named(entry))})" for entry in entries]
+    return rows.selectExpr(f"array({', '.join(structs)}) AS entries").selectExpr("inline(entries)")
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -76,9 +76,14 @@ def period_no(name: str, period: int) -> Column:
     return F.expr(floor_div(f"unix_micros({name})", period))
 
 
-def period_start(number: int, period: int) -> Column:
-    """The start of a numbered period, as a constant that filters can push into a scan."""
-    return F.expr(f"timestamp_micros({number * period}L)")
+def instant(micros: int) -> Column:
+    """A constant time, in microseconds since 1970."""
+    return F.expr(f"timestamp_micros({micros}L)")
+
+
+def in_periods(name: str, first: int, last: int, period: int) -> Column:
+    """Whether a timestamp column lies in a run of numbered periods, in a form that scans can push down."""
+    return (F.col(name) >= instant(first * period)) & (F.col(name) < instant((last + 1) * period))
 
 
 def utc_hour(name: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from faultcast.functions.sql import aggregate, double_literal, quoted
+from faultcast.functions.sql import aggregate, double_array, double_literal, quoted
 from faultcast.schema import LABEL
 from faultcast.session import small_frame
 
@@ -19,10 +19,6 @@ def feature_names(rows: DataFrame) -> tuple[str, ...]:
     return tuple(name for name in usable if name not in ("row_no", LABEL))
 
 
-def feature_vector(features: Sequence[str]) -> str:
-    return "array(" + ", ".join(f"double({quoted(name)})" for name in features) + ")"
-
-
 @dataclass(frozen=True)
 class Scaler:
     """Maps each feature to ``(x - mean) / scale``. The order of ``features`` is a model's input order."""
@@ -34,7 +30,7 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Take the mean and the population deviation; a constant feature gets the scale 1."""
-        cells = rows.selectExpr(f"posexplode({feature_vector(features)}) AS (slot, x)")
+        cells = rows.selectExpr(f"posexplode({double_array(features)}) AS (slot, x)")
         moments = {
             "mean": "if(min(x) = max(x), min(x), avg(x))",
             "scale": "if(min(x) = max(x), 1D, stddev_pop(x))",

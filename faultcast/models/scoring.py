@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.features import regions
-from faultcast.functions.sql import double_literal
+from faultcast.functions.sql import double_array, double_literal
 from faultcast.models.network import sigmoid
-from faultcast.models.scaler import feature_vector
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, Model, load_models
 from faultcast.operators.ordering import numbered
 from faultcast.operators.vectors import as_matrix
@@ -56,7 +55,7 @@ def _map_features(
     compute: Callable[[np.ndarray], Sequence[np.ndarray]],
 ) -> DataFrame:
     """The ``keep`` columns, and the typed ``outputs`` that ``compute`` makes of a matrix of features."""
-    inputs = aligned(rows, features).selectExpr(*keep, f"{feature_vector(features)} AS _features")
+    inputs = aligned(rows, features).selectExpr(*keep, f"{double_array(features)} AS _features")
     types = dict(inputs.dtypes[:-1]) | dict(outputs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 import logging
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -11,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from faultcast.functions.times import DAY, period_no, period_start
+from faultcast.functions.sql import aggregate, floor_div
+from faultcast.functions.times import HOUR, MINUTE, instant
 from faultcast.operators.ordering import numbered
 from faultcast.schema import LABEL
 from faultcast.settings import SplitShares
@@ -41,33 +41,34 @@ def shuffle_key(rows: DataFrame, seed: int, purpose: str) -> Column:
 
 
 class Timeline:
-    """The distinct values of ``window_start`` in order. It holds only their number per day."""
+    """The distinct values of ``window_start`` in order, from one scan.
+
+    A grid's windows all start at the same offset into their minute, so an hour's starts fit into one bit
+    mask. A year of history is then 8,760 numbers, however many rows it has.
+    """
 
     def __init__(self, rows: DataFrame):
-        self._times = rows.select("window_start").distinct().withColumn("day", period_no("window_start", DAY))
-        per_day = sorted(self._times.groupBy("day").count().collect())
-        self._days = [day for day, _ in per_day]
-        self._earlier = [0, *accumulate(count for _, count in per_day)]
+        time = "unix_micros(window_start)"
+        parts = rows.selectExpr(
+            f"{floor_div(time, HOUR)} AS hour",
+            f"int(pmod({time}, {HOUR}) div {MINUTE}) AS minute",
+            f"pmod({time}, {MINUTE}) AS offset",
+        )
+        self._masks = sorted(aggregate(parts, ["hour", "offset"], {"minutes": "bit_or(shiftleft(1L, minute))"}).collect())
+        self._earlier = [0, *accumulate(mask.minutes.bit_count() for mask in self._masks)]
 
     def __len__(self) -> int:
         return self._earlier[-1]
 
-    def from_positions(self, positions: Sequence[int]) -> list[Column]:
-        """For each zero-based position, the condition that a row's time is the one there or later."""
-        places = []
-        for position in positions:
-            index = bisect_right(self._earlier, position) - 1
-            places.append((self._days[index], position - self._earlier[index] + 1))
-        in_days = " OR ".join(
-            f"window_start >= timestamp_micros({day * DAY}L) AND window_start < timestamp_micros({(day + 1) * DAY}L)"
-            for day, _ in places
-        )
-        ranked = self._times.where(in_days).selectExpr(
-            "day", "row_number() OVER (PARTITION BY day ORDER BY window_start) AS place", "unix_micros(window_start)"
+    def from_position(self, position: int) -> Column:
+        """The condition that a row's time is the one at a zero-based position, or later."""
+        hour = self._masks[bisect_right(self._earlier, position) - 1].hour
+        masks = [mask for mask in self._masks if mask.hour == hour]
+        starts = sorted(
+            minute * MINUTE + mask.offset for mask in masks for minute in range(60) if mask.minutes >> minute & 1
         )
-        wanted = ranked.where(" OR ".join(f"day = {day} AND place = {place}" for day, place in places))
-        found = {(day, place): micros for day, place, micros in wanted.collect()}
-        return [F.col("window_start") >= period_start(found[place], 1) for place in places]
+        before_hour = self._earlier[self._masks.index(masks[0])]
+        return F.col("window_start") >= instant(hour * HOUR + starts[position - before_hour])
 
 
 def in_test_period(rows: DataFrame, share: float = SplitShares.test) -> Column:
@@ -75,7 +76,7 @@ def in_test_period(rows: DataFrame, share: float = SplitShares.test) -> Column:
     timeline = Timeline(rows)
     if not timeline:
         return F.lit(False)
-    return timeline.from_positions([len(timeline) - max(1, _share_of(len(timeline), share))])[0]
+    return timeline.from_position(len(timeline) - max(1, _share_of(len(timeline), share)))
 
 
 def _with_split(rows: DataFrame, is_test: Column, is_held_out: Column) -> DataFrame:
@@ -102,7 +103,7 @@ def split_by_time(rows: DataFrame, shares: SplitShares = SplitShares(), seed: in
         return materialize(split_at_random(rows, shares, seed))
     test_start = n_times - max(1, _share_of(n_times, shares.test))
     validation_start = max(0, test_start - max(1, _share_of(n_times, shares.validation)))
-    return _with_split(rows, *timeline.from_positions([test_start, validation_start]))
+    return _with_split(rows, timeline.from_position(test_start), timeline.from_position(validation_start))
 
 
 def normal_windows(rows: DataFrame) -> tuple[DataFrame, bool]:

@@ -17,8 +17,8 @@ from faultcast.operators.grid import WindowGrid, each_window
 BLOCK_WINDOWS = 60
 BLOCK_KEY = ["block", "node_id"]
 
-_FIRST = f"block * {BLOCK_WINDOWS}"
-_LAST = f"({_FIRST} + {BLOCK_WINDOWS - 1})"
+FIRST_WINDOW = f"block * {BLOCK_WINDOWS}"
+LAST_WINDOW = f"({FIRST_WINDOW} + {BLOCK_WINDOWS - 1})"
 
 
 def block_of(window: str) -> str:
@@ -27,14 +27,14 @@ def block_of(window: str) -> str:
 
 def range_mask(first: str = "first_window", last: str = "last_window") -> str:
     """The windows of the row's block that lie in a range; none if a bound is null."""
-    low, high = f"greatest({first} - {_FIRST}, 0)", f"least({last}, {_LAST}) - {_FIRST}"
+    low, high = f"greatest({first} - {FIRST_WINDOW}, 0)", f"least({last}, {LAST_WINDOW}) - {FIRST_WINDOW}"
     bits = f"shiftleft(2L, int({high})) - shiftleft(1L, int({low}))"
     return f"if({first} <= {last} AND {low} <= {high}, {bits}, 0L)"
 
 
 def flag(mask: str) -> str:
     """1 if the row's ``window_no`` is in a mask of its block, else 0."""
-    return f"int(getbit({mask}, int(window_no - {_FIRST})))"
+    return f"int(getbit({mask}, int(window_no - {FIRST_WINDOW})))"
 
 
 def by_block(ranges: DataFrame) -> DataFrame:
@@ -45,20 +45,20 @@ def by_block(ranges: DataFrame) -> DataFrame:
 
 def by_window(blocked: DataFrame) -> DataFrame:
     """After :func:`by_block`, one row per ``window_no`` of the range that lies in the row's block."""
-    inside = {"first_window": f"greatest(first_window, {_FIRST})", "last_window": f"least(last_window, {_LAST})"}
+    inside = {"first_window": f"greatest(first_window, {FIRST_WINDOW})", "last_window": f"least(last_window, {LAST_WINDOW})"}
     return each_window(blocked.withColumns({name: F.expr(bound) for name, bound in inside.items()}))
 
 
 def expand(blocks: DataFrame, mask: str = "windows") -> DataFrame:
     """One row per ``window_no`` in a mask."""
-    windows = blocks.where(f"({mask}) != 0").selectExpr("*", f"explode(sequence({_FIRST}, {_LAST})) AS window_no")
+    windows = blocks.where(f"({mask}) != 0").selectExpr("*", f"explode(sequence({FIRST_WINDOW}, {LAST_WINDOW})) AS window_no")
     return windows.where(f"{flag(mask)} = 1")
 
 
 def stretches(blocks: DataFrame) -> DataFrame:
     """One row per unbroken stretch of ``windows`` in a block, as ``first_window`` and ``last_window``."""
     firsts = expand(blocks, "windows & ~shiftleft(windows, 1)")
-    rest = f"shiftright(windows, int(window_no - {_FIRST}))"
+    rest = f"shiftright(windows, int(window_no - {FIRST_WINDOW}))"
     last = f"window_no + bit_count({rest} & ~({rest} + 1)) - 1"
     return firsts.selectExpr("* EXCEPT (window_no)", "window_no AS first_window", f"{last} AS last_window")
 
@@ -109,7 +109,7 @@ def covered(blocks: DataFrame, **evidence: DataFrame) -> DataFrame:
         pieces = pieces.unionByName(recorded, allowMissingColumns=True)
         merges |= {name: f"coalesce(bit_or({name}), 0L)", f"{name}_reach": f"max({name}_reach)"}
         looks_back.append(f"max({name}_reach) OVER ({earlier}) AS {name}_until")
-        masks.append(f"windows & ({name} | {range_mask(_FIRST, f'{name}_until')}) AS {name}")
+        masks.append(f"windows & ({name} | {range_mask(FIRST_WINDOW, f'{name}_until')}) AS {name}")
     merged = aggregate(pieces, BLOCK_KEY, merges).selectExpr("*", *looks_back)
     return merged.where("windows != 0").selectExpr(*BLOCK_KEY, "windows", *masks)
 

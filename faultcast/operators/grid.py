@@ -59,11 +59,14 @@ class WindowGrid:
     def start_micros(self, window: str = "window_no") -> str:
         return f"{window} * {self.stride_minutes * MINUTE}L"
 
+    def end_micros(self, window: str = "window_no") -> str:
+        return f"{self.start_micros(window)} + {self.size_minutes * MINUTE}L"
+
     def start(self, window: str = "window_no") -> Column:
         return F.expr(f"timestamp_micros({self.start_micros(window)})")
 
     def end(self, window: str = "window_no") -> Column:
-        return F.expr(f"timestamp_micros({self.start_micros(window)} + {self.size_minutes * MINUTE}L)")
+        return F.expr(f"timestamp_micros({self.end_micros(window)})")
 
     def dated(self, windows: DataFrame, *columns: str) -> DataFrame:
         """Numbered windows as users see them: ``node_id``, ``window_start`` and the given expressions."""

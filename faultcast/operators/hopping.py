@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import SECOND
-from faultcast.operators.blocks import BLOCK_KEY, by_window, flag
+from faultcast.operators.blocks import BLOCK_KEY, FIRST_WINDOW, LAST_WINDOW, by_window, expand, flag
 from faultcast.operators.grid import WindowGrid
 from faultcast.operators.joins import Lookup
 from faultcast.operators.quantiles import Quantile, grouped_quantiles
@@ -15,6 +15,50 @@ from faultcast.session import task_rows
 _WINDOW = [*BLOCK_KEY, "window_no"]
 
 
+def _timed(members: DataFrame, grid: WindowGrid) -> DataFrame:
+    return members.selectExpr("*", f"(unix_micros(ts) - {grid.start_micros()}) / {SECOND}D AS offset_s")
+
+
+def _members(blocked: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Each row once for every one of its block's ``windows`` that holds it."""
+    return _timed(by_window(grid.holding(blocked)).where(f"{flag('windows')} = 1"), grid)
+
+
+def _member_lists(gathered: DataFrame, wanted: DataFrame, grid: WindowGrid) -> DataFrame:
+    """One row per wanted window, with the array ``members`` of its rows.
+
+    Collecting a list per window is slow. But with a block's rows in time order, each window is a slice of
+    them. Sorting the windows' edges in among the times shows how many rows precede each edge.
+    """
+    fields = ", ".join(["ts", *[name for name in gathered.columns if name not in (*BLOCK_KEY, "ts")]])
+    edges = {"start": grid.start_micros, "end": grid.end_micros}
+    lists = {"listed": f"sort_array(collect_list(struct({fields})))"}
+    for name, edge in edges.items():
+        all_edges = f"sequence({edge(FIRST_WINDOW)}, {edge(LAST_WINDOW)}, {grid.start_micros('1')})"
+        lists[f"{name}s"] = f"sort_array(concat(collect_list(unix_micros(ts)), {all_edges}))"
+    places = [
+        f"int(array_position({name}s, {edge()}) - (window_no - {FIRST_WINDOW})) AS {name}_place"
+        for name, edge in edges.items()
+    ]
+    windows = expand(aggregate(gathered, BLOCK_KEY, lists).join(wanted, BLOCK_KEY)).selectExpr("*", *places)
+    return windows.selectExpr(*_WINDOW, "slice(listed, start_place, end_place - start_place) AS members")
+
+
+def _within_blocks(
+    blocked: DataFrame, wanted: DataFrame, grid: WindowGrid, totals: Mapping[str, str], quantiles: Mapping[str, Quantile]
+) -> DataFrame:
+    """Shuffle each block to one task, and only there copy its rows into their windows."""
+    gathered = blocked.repartition(*BLOCK_KEY)
+    if not quantiles:
+        return aggregate(_members(gathered.join(wanted, BLOCK_KEY), grid), _WINDOW, totals)
+    ordered = [f"sort_array(array_compact(members.{of.column})) AS {name}" for name, of in quantiles.items()]
+    picked = [f"{quantile.of_sorted(name)} AS {name}" for name, quantile in quantiles.items()]
+    windows = _member_lists(gathered, wanted, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
+    # No list is empty. The outer variant only keeps Catalyst from slicing a second time to make sure.
+    members = _timed(windows.selectExpr(*_WINDOW, *quantiles, "inline_outer(members)"), grid)
+    return aggregate(members, _WINDOW, {**totals, **{name: f"max({name})" for name in quantiles}})
+
+
 def aggregate_windows(
     blocked: DataFrame,
     wanted: DataFrame,
@@ -23,34 +67,24 @@ def aggregate_windows(
     quantiles: Mapping[str, Quantile],
     accuracy: int | None = None,
 ) -> DataFrame:
-    """One row per wanted window that holds a row, with ordinary aggregates and exact quantiles.
+    """One row per wanted window, with ordinary aggregates and exact quantiles, partitioned by block.
 
-    ``blocked`` holds rows placed in their blocks. ``wanted`` is a materialized set of blocks with their
-    ``n_rows``. The aggregates may read ``offset_s``, a row's seconds since the start of the window.
+    ``blocked`` holds rows placed in their blocks, with a time ``ts``. ``wanted`` is a materialized set of
+    windows that hold a row, with each block's ``n_rows``. The aggregates may read ``offset_s``, a row's
+    seconds since the start of the window.
 
-    An ordinary block is shuffled once, whole, and its rows are copied into their windows only after the
-    shuffle. A *crowded* block, too large for one task, is never shuffled: it is reduced where it is read.
-    If ``accuracy`` is given, quantiles in crowded blocks are estimated, which saves a scan.
+    An ordinary block is shuffled once, whole. A *crowded* block, too large for one task, is never
+    shuffled: it is reduced where it is read. If ``accuracy`` is given, quantiles in crowded blocks are
+    estimated, which saves a scan.
     """
-
-    def members(rows: DataFrame) -> DataFrame:
-        offset = f"(unix_micros(ts) - {grid.start_micros()}) / {SECOND}D AS offset_s"
-        return by_window(rows).where(f"{flag('windows')} = 1").selectExpr("* EXCEPT (n_rows)", offset)
-
-    def in_one_task(rows: DataFrame) -> DataFrame:
-        gathered = rows.join(wanted, BLOCK_KEY).repartition(*BLOCK_KEY)
-        lists = {name: f"sort_array(collect_list({column}))" for name, (column, _) in quantiles.items()}
-        picks = [f"{quantile.of_sorted(name)} AS {name}" for name, quantile in quantiles.items()]
-        return aggregate(members(gathered), _WINDOW, {**totals, **lists}).selectExpr(*_WINDOW, *totals, *picks)
-
-    def across_tasks(rows: DataFrame) -> DataFrame:
-        if quantiles and accuracy is None:
-            return grouped_quantiles(members(rows), _WINDOW, quantiles, totals)
-        estimates = {name: quantile.estimate(accuracy) for name, quantile in quantiles.items()}
-        return aggregate(members(rows), _WINDOW, {**totals, **estimates})
-
     crowded = Lookup(wanted.where(f"n_rows > {task_rows(blocked.sparkSession)}"), BLOCK_KEY)
     if not crowded.n_keys:
-        return in_one_task(blocked)
-    reduced = across_tasks(crowded.matched(blocked)).repartition(*BLOCK_KEY)
-    return in_one_task(crowded.unmatched(blocked)).unionByName(reduced)
+        return _within_blocks(blocked, wanted, grid, totals, quantiles)
+    members = _members(crowded.matched(blocked).drop("n_rows"), grid)
+    if quantiles and accuracy is None:
+        reduced = grouped_quantiles(members, _WINDOW, quantiles, totals)
+    else:
+        estimates = {name: quantile.estimate(accuracy) for name, quantile in quantiles.items()}
+        reduced = aggregate(members, _WINDOW, {**totals, **estimates})
+    ordinary = _within_blocks(crowded.unmatched(blocked), wanted, grid, totals, quantiles)
+    return ordinary.unionByName(reduced.repartition(*BLOCK_KEY))

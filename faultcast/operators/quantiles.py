@@ -62,19 +62,21 @@ def _folded(quantile: Quantile, low: str, high: str) -> Quantile:
 
 def _resolve(rows: DataFrame, keys: Sequence[str], folded: Mapping[str, Quantile], largest: int) -> DataFrame:
     """The quantiles of folded values, given the size of the largest group."""
-    remaining = min(largest, max(_LEAST_BRACKETED, largest * _BRACKET_SHARE))
-    if remaining <= task_rows(rows.sparkSession):
-        exact = {name: f"percentile({value}, {level}D)" for name, (value, level) in folded.items()}
-        return aggregate(rows, keys, exact)
-
     group = [*keys, "_slot"]
     values = ", ".join(quantile.column for quantile in folded.values())
-    levels = ", ".join(f"{quantile.level}D" for quantile in folded.values())
     cells = rows.selectExpr(*keys, f"posexplode(array({values})) AS (_slot, _value)")
-    counts = materialize(aggregate(cells, [*group, "_value"], {"_n": "count(_value)"}))
-    position = f"get(array({levels}), _slot) * (sum(_n) - 1)"
-    positions = Lookup(materialize(aggregate(counts, group, {"n_rows": "count(*)", "_position": position})), group)
-    ranked = positions.matched(running(counts, group, ["_value"], {"_through": F.col("_n")}))
+    counts = aggregate(cells, [*group, "_value"], {"_n": "count(_value)"})
+    levels = [f"{quantile.level}D" for quantile in folded.values()]
+
+    remaining = min(largest, max(_LEAST_BRACKETED, largest * _BRACKET_SHARE))
+    if remaining <= task_rows(rows.sparkSession):
+        exact = [f"percentile(_value, {level}, _n) FILTER (WHERE _slot = {slot})" for slot, level in enumerate(levels)]
+        return aggregate(counts, keys, dict(zip(folded, exact, strict=True)))
+
+    counts = materialize(counts)
+    position = f"get(array({', '.join(levels)}), _slot) * (sum(_n) - 1)"
+    positions = materialize(aggregate(counts, group, {"n_rows": "count(*)", "_position": position}))
+    ranked = Lookup(positions, group).matched(running(counts, group, ["_value"], {"_through": F.col("_n")}))
 
     def pick(slot: int) -> str:
         low, high = (

@@ -53,14 +53,10 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
     """
     fusion = _fusion(spark, interim, grid)
     rows = fusion.labelled()
-    if fusion.sites is not None:
+    if "region" in rows.columns:
         indicators = [regions.indicator_name(region) for region in regions.distinct_regions(fusion.context)]
         rows = regions.with_indicators(rows, indicators).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
-    if fusion.flows is None:
-        addresses = small_frame(spark, [], "src_addr string, addr_index bigint, node_id string")
-    else:
-        addresses = fusion.addresses
-    outputs = {DATASET: rows, ADDRESS_MAP: addresses}
+    outputs = {DATASET: rows, ADDRESS_MAP: fusion.addresses}
     in_parallel(spark, [partial(write_table, table, f"{processed}/{name}") for name, table in outputs.items()])
     storage.write_json(spark, f"{processed}/{FEATURE_LIST}", feature_names(rows))
 

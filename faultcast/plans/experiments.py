@@ -74,7 +74,7 @@ def backtest(
     timeline = Timeline(dataset.rows)
     later = []
     if len(timeline) >= max(LEAST_TIMES, n_periods):
-        later = timeline.from_positions([math.ceil(len(timeline) * cut / n_periods) for cut in range(1, n_periods)])
+        later = [timeline.from_position(math.ceil(len(timeline) * cut / n_periods)) for cut in range(1, n_periods)]
     rows = dataset.rows.withColumn("fold", sum((reached.cast("int") for reached in later), F.lit(0)))
 
     def score(fold: int) -> DataFrame:

@@ -69,7 +69,5 @@ def label_correlation_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def node_metric_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per node: how closely its latency follows its CPU load, its throughput and its packet loss, by rank."""
-    pairs = LandedTables(spark, folder).samples().unpivot(
-        ["node_id", F.col("latency_ms").alias("y")], ["cpu_pct", "throughput_mbps", "packet_loss_pct"], "metric", "x"
-    )
-    return correlation.spearman_by_group(pairs, ["node_id", "metric"])
+    suspects = ["cpu_pct", "throughput_mbps", "packet_loss_pct"]
+    return correlation.spearman_by_group(LandedTables(spark, folder).samples(), "node_id", suspects, "latency_ms")

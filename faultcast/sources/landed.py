@@ -4,10 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultcast.schema import METRICS
 from faultcast.sources.flows import parse_flows
 from faultcast.sources.syslog import parse_syslog
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.tickets import outages_of
+from faultcast.storage import spool
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,10 @@ class LandedTables:
     def samples(self) -> DataFrame:
         return samples_of(self.read("telemetry"))
 
+    def stored_samples(self) -> DataFrame:
+        """:meth:`samples`, parsed once and set aside, for work that scans them several times."""
+        return spool(self.samples().selectExpr("node_id", "ts", *METRICS))
+
     def flows(self) -> DataFrame:
         return parse_flows(self.read("flow_lines"))
 
