@@ -69,7 +69,8 @@ class _Slabs:
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Slabs":
-        position = F.struct(*keys, *order)
+        # The cast makes the fields nullable like those of the cut points, which saves a copy per comparison.
+        position = F.struct(*keys, *order).cast(rows.selectExpr(*keys, *order).schema.toNullable())
         cuts, n_cuts = _cut_points(rows, position)
         if not n_cuts:
             return cls(computed_once(rows, "_slab", F.lit(0)), keys, divided=False)
