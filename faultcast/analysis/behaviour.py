@@ -73,8 +73,8 @@ def detection_delays(
     windows: DataFrame, classifier: Model | None, lead_minutes: int = 5, grid: WindowGrid = DEFAULT_GRID
 ) -> DataFrame:
     """Per crisis episode: the node's first alert from ``lead_minutes`` before it through its last window."""
-    scored = classify(windows, classifier, WINDOW_KEY)
-    alerts = scored.where(rounded("probability") >= ALERT_THRESHOLD).selectExpr("node_id", "unix_micros(window_start) AS at")
+    alarming = classify(windows, classifier, WINDOW_KEY).where(rounded("probability") >= ALERT_THRESHOLD)
+    alerts = alarming.selectExpr("node_id", "unix_micros(window_start) AS at")
     start = grid.start_micros("first_window")
     watched = episodes(windows if classifier else windows.limit(0), {}, grid).selectExpr(
         "*", f"{start} - {lead_minutes * MINUTE} AS low", f"{grid.start_micros('last_window')} + 1 AS high"
@@ -101,6 +101,6 @@ def ablation(windows: DataFrame, classifier: Model | None, groups: Sequence[str]
 
     variants = ["none", *groups]
     scored = apply_model(windows, classifier, [LABEL], dict.fromkeys(variants, "double"), compute)
-    return metrics.summarize(metrics.tally_each(scored, variants, "withheld"), ["withheld"]).selectExpr(
-        "withheld", "tp + fp AS n_alerts", "mean_score AS mean_probability", "roc_auc"
-    )
+    summary = metrics.summarize(metrics.tally_each(scored, variants, "withheld"), ["withheld"])
+    report = summary.selectExpr("withheld", "tp + fp AS n_alerts", "mean_score AS mean_probability", "roc_auc")
+    return report if classifier else report.limit(0)

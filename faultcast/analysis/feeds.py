@@ -1,8 +1,5 @@
 """What the raw feeds lose on their way to the dataset: rejected rows, flawed rows and silences."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +20,10 @@ _REJECT_REASONS = {
 }
 
 
-def with_reject_reason(source: str, raw: DataFrame) -> DataFrame:
-    """Add ``source`` and the ``reason`` why a raw row can reach no feature or label, null if it can."""
-    return raw.withColumns({"source": F.lit(source), "reason": _REJECT_REASONS[source](raw)})
-
-
-def reject_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Per source and reason: the rejected rows, and their share of all the source's rows."""
-    reasons = [with_reject_reason(source, raw).select("source", "reason") for source, raw in feeds.items()]
-    counts = aggregate(reduce(DataFrame.union, reasons), ["source", "reason"], {"n_rows": "count(*)"})
-    shares = counts.selectExpr("*", "n_rows / sum(n_rows) OVER (PARTITION BY source) AS share")
-    return shares.where("reason IS NOT NULL")
+def rejected_rows(source: str, raw: DataFrame) -> DataFrame:
+    """The raw rows that can reach no feature or label, with their ``source`` and the ``reason``."""
+    checked = raw.withColumns({"source": F.lit(source), "reason": _REJECT_REASONS[source](raw)})
+    return checked.where("reason IS NOT NULL")
 
 
 def quality_by_node(landed: DataFrame) -> DataFrame:

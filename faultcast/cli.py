@@ -9,7 +9,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultcast import schema
 from faultcast.features.labels import BurstRule, MetricRule
 from faultcast.models.scoring import RiskModels
 from faultcast.plans.chain import Chain
@@ -20,6 +19,7 @@ from faultcast.plans.infer import DailyRiskTable, infer
 from faultcast.plans.ingest import ingest
 from faultcast.plans.train import train_autoencoder, train_classifier
 from faultcast.queries import evaluation, feeds, labels, patterns, preparation, risk, training, windows
+from faultcast.schema import LANDED_SCHEMAS
 from faultcast.session import get_session
 from faultcast.settings import Settings
 from faultcast.sources.files import write_table
@@ -29,10 +29,10 @@ from faultcast.streaming.closing import ClosedWindows
 from faultcast.streaming.counters import CounterThroughput
 from faultcast.streaming.feeds import start_ingest
 from faultcast.streaming.incidents import SyslogIncidents
-from faultcast.streaming.job import landing_stream
-from faultcast.streaming.labels import LiveLabels
+from faultcast.streaming.job import IncrementalJob, landing_stream
+from faultcast.streaming.labels import LiveLabels, TicketCorrections
 from faultcast.streaming.refresh import ModelRefresh
-from faultcast.streaming.windows import LiveFeatures, LiveRisk, MetricAlerts
+from faultcast.streaming.windows import DeliveredFeatures, LiveFeatures, LiveRisk, MetricAlerts
 
 QUERIES = {
     name: function
@@ -40,7 +40,20 @@ QUERIES = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
-STREAMS = ("ingest", "features", "closed", "alerts", "risk", "bursts", "incidents", "counters", "labels", "refresh")
+
+# The subfolders of the landing folder that each stream reads.
+STREAM_FEEDS = {
+    "ingest": ("telemetry", "flow_lines", "syslog_lines"),
+    "features": ("telemetry",),
+    "closed": ("telemetry",),
+    "alerts": ("telemetry",),
+    "risk": ("telemetry",),
+    "bursts": ("flow_lines",),
+    "incidents": ("syslog_lines",),
+    "counters": ("device_export",),
+    "labels": ("telemetry", "syslog_lines", "outages"),
+    "refresh": ("window_history",),
+}
 
 _PATHS = {
     "raw": "folder of raw files",
@@ -52,6 +65,7 @@ _PATHS = {
     "landing": "folder with one subfolder of arriving Parquet files per feed",
     "output": "where the result goes",
 }
+_EXPORT = "afterwards, write the table as it stands to this path"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -82,52 +96,72 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     option("--output", help="write the result here (.parquet, otherwise CSV) instead of showing its first rows")
     option = command("stream", "keep a table current as files arrive", "landing", "output")
-    option("name", choices=STREAMS)
+    option("name", choices=STREAM_FEEDS)
     option("--tables", help="folder with window_history, saved_models and node_sites, if the job needs them")
     option("--every", help='keep running, with a batch at an interval such as "1 minute"')
+    option("--export", help=_EXPORT)
+    option = command("deliveries", "merge the new hourly deliveries into a stored table", "tables", "output")
+    option("name", choices=("features", "tickets"))
+    option("--export", help=_EXPORT)
     return parser
 
 
-def _start_stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> list:
-    grid, output = settings.window, args.output
-
-    def feed(name: str, columns: str | None = None) -> DataFrame:
-        folder = f"{args.landing}/{name}"
-        return landing_stream(spark, folder, columns or spark.read.parquet(folder).schema)
-
-    def stored() -> LandedTables:
-        if args.tables is None:
-            raise SystemExit(f"the {args.name} stream needs --tables")
-        return LandedTables(spark, args.tables)
-
-    telemetry = ("telemetry", schema.LANDED_TELEMETRY)
-    flows = ("flow_lines", schema.LANDED_LINES)
-    syslog = ("syslog_lines", schema.LANDED_LINES)
+def _stream_job(
+    spark: SparkSession, args: argparse.Namespace, settings: Settings, streams: list[DataFrame]
+) -> IncrementalJob:
+    grid, output, stored = settings.window, args.output, LandedTables(spark, args.tables)
+    if args.tables is None and args.name in ("alerts", "risk", "bursts", "refresh"):
+        raise SystemExit(f"the {args.name} stream needs --tables")
     match args.name:
-        case "ingest":
-            streams = {"telemetry": feed(*telemetry), "flows": feed(*flows), "syslog": feed(*syslog)}
-            return start_ingest(streams, output, args.every)
         case "features":
-            job, reads = LiveFeatures(spark, output, grid), [telemetry]
+            return LiveFeatures(spark, output, grid)
         case "closed":
-            job, reads = ClosedWindows(spark, output, grid=grid), [telemetry]
+            return ClosedWindows(spark, output, grid=grid)
         case "alerts":
-            job, reads = MetricAlerts(spark, output, MetricRule.fit(stored().history()), grid), [telemetry]
+            return MetricAlerts(spark, output, MetricRule.fit(stored.history()), grid)
         case "risk":
-            models = RiskModels.load(spark, stored().path("saved_models"))
-            job, reads = LiveRisk(spark, output, models, stored().sites(), stored().history(), grid), [telemetry]
+            models = RiskModels.load(spark, stored.path("saved_models"))
+            return LiveRisk(spark, output, models, stored.sites(), stored.history(), grid)
         case "bursts":
-            job, reads = BotnetBursts(spark, output, BurstRule.fit(stored().history()), grid), [flows]
+            return BotnetBursts(spark, output, BurstRule.fit(stored.history()), grid)
         case "incidents":
-            job, reads = SyslogIncidents(spark, output), [syslog]
+            return SyslogIncidents(spark, output)
         case "counters":
-            job, reads = CounterThroughput(spark, output), [("device_export",)]
+            return CounterThroughput(spark, output)
         case "labels":
-            job, reads = LiveLabels(spark, output, grid), [telemetry, syslog, ("outages", schema.LANDED_TICKETS)]
+            return LiveLabels(spark, output, grid)
         case "refresh":
-            job = ModelRefresh(spark, output, feed("window_history").schema, stored().path("saved_models"), settings)
-            reads = [("window_history",)]
-    return [job.start(*[feed(*read) for read in reads], every=args.every)]
+            return ModelRefresh(spark, output, streams[0].schema, stored.path("saved_models"), settings)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> IncrementalJob | None:
+    def arriving(feed: str) -> DataFrame:
+        folder = f"{args.landing}/{feed}"
+        return landing_stream(spark, folder, LANDED_SCHEMAS.get(feed) or spark.read.parquet(folder).schema)
+
+    streams = [arriving(feed) for feed in STREAM_FEEDS[args.name]]
+    if args.name == "ingest":
+        job, running = None, start_ingest(*streams, args.output, args.every)
+    else:
+        job = _stream_job(spark, args, settings, streams)
+        running = [job.start(*streams, every=args.every)]
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    for stream in running:
+        stream.awaitTermination()
+    return job
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> IncrementalJob:
+    tables = LandedTables(spark, args.tables)
+    if args.name == "features":
+        job = DeliveredFeatures(spark, args.output, settings.window)
+        job.apply_deliveries(tables.read("telemetry"))
+    else:
+        job = TicketCorrections(spark, args.output, settings.window)
+        job.initialize(tables.samples(), tables.events())
+        job.apply_deliveries(tables.read("outages"))
+    return job
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -166,9 +200,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 write_table(result, args.output)
             else:
                 result.show()
-        case "stream":
-            running = _start_stream(spark, args, settings)
-            if args.every:
-                spark.streams.awaitAnyTermination()
-            for stream in running:
-                stream.awaitTermination()
+        case "stream" | "deliveries":
+            job = (_stream if args.command == "stream" else _deliver)(spark, args, settings)
+            if job and args.export:
+                write_table(job.table(), args.export)

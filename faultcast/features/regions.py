@@ -51,7 +51,7 @@ def region_from_indicators(rows: DataFrame) -> Column:
     """The ``region`` of a stored feature row: the one whose indicator is set."""
     names = [name for name in rows.columns if name.startswith(PREFIX)]
     choices = [F.when(F.col(quoted(name)), indicated_region(name)) for name in names]
-    return F.coalesce(*choices, F.lit(UNKNOWN)).alias("region")
+    return F.coalesce(*choices, F.lit(UNKNOWN))
 
 
 def one_hot_regions(samples: DataFrame, sites: DataFrame) -> DataFrame:

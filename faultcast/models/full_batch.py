@@ -38,7 +38,8 @@ def adapt_classifier(model: Model, data: TrainingData, n_updates: int, rate: flo
     for _ in range(n_updates + 1):
         model = replace(model, parameters=adam.parameters)
         train_loss, gradient = _loss_and_gradient(data, model)
-        yield Step(model, train_loss, data.validation.mean_loss(model.architecture, model.parameters, data.cross_entropy))
+        validation_loss = data.validation.mean_loss(model.architecture, model.parameters, data.cross_entropy)
+        yield Step(model, train_loss, validation_loss)
         adam.update(gradient, rate)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from faultcast.functions.sql import aggregate, double_array, double_literal, quoted
+from faultcast.models.splits import TRAIN, part
 from faultcast.schema import LABEL
 from faultcast.session import small_frame
 
@@ -57,3 +58,8 @@ class Scaler:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.features, range(len(self.features)), self.mean, self.scale, strict=True)
         return small_frame(spark, rows, "feature string, slot int, mean double, scale double")
+
+
+def train_scaler(split: DataFrame, features: Sequence[str]) -> Scaler:
+    """A scaler fitted on the train rows of a split table, so that later rows leak nothing into a model."""
+    return Scaler.fit(part(split, TRAIN), features)

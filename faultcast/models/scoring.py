@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.features import regions
-from faultcast.functions.sql import double_array, double_literal
+from faultcast.functions.sql import double_array
 from faultcast.models.network import sigmoid
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, Model, load_models
 from faultcast.operators.ordering import numbered
@@ -109,18 +109,17 @@ def reconstruct(rows: DataFrame, autoencoder: Model | None, keep: Sequence[str])
     return apply_model(rows, autoencoder, keep, outputs, compute)
 
 
-def score_range(scored: DataFrame) -> tuple[str, str]:
-    """The least and greatest ``anomaly_score``, as constants."""
-    low, high = scored.selectExpr("min(anomaly_score)", "max(anomaly_score)").first()
-    return double_literal(low), double_literal(high)
+def score_range(scored: DataFrame) -> tuple[float | None, float | None]:
+    """The least and greatest ``anomaly_score``."""
+    return tuple(scored.selectExpr("min(anomaly_score)", "max(anomaly_score)").first())
 
 
-def normalized_anomaly(low: str, high: str) -> Column:
+def normalized_anomaly(low: Column | float | None, high: Column | float | None) -> Column:
     """``anomaly_score`` on a scale where ``low`` is 0 and ``high`` just under 1."""
-    return F.expr(f"(anomaly_score - {low}) / ({high} - {low} + 1e-9D)")
+    return (F.col("anomaly_score") - low) / (F.lit(high).cast("double") - low + 1e-9)
 
 
-def blended(scored: DataFrame, low: str, high: str) -> DataFrame:
+def blended(scored: DataFrame, low: Column | float | None, high: Column | float | None) -> DataFrame:
     """Turn :meth:`RiskModels.score` into the three risks; ``risk_final`` is the mean of the other two."""
     normalized = scored.withColumn("risk_unsupervised", normalized_anomaly(low, high)).drop("anomaly_score")
     return normalized.withColumn("risk_final", F.expr("(risk_supervised + risk_unsupervised) / 2"))
@@ -128,7 +127,8 @@ def blended(scored: DataFrame, low: str, high: str) -> DataFrame:
 
 def ranked(risks: DataFrame, ties: Sequence[str]) -> DataFrame:
     """Add ``risk_rank``, 1 for the highest ``risk_final``; equal risks are ordered by ``ties``."""
-    return numbered(risks.withColumn("_safety", -rounded("risk_final")), ["_safety", *ties], "risk_rank").drop("_safety")
+    descending = risks.withColumn("_down", -rounded("risk_final"))
+    return numbered(descending, ["_down", *ties], "risk_rank").drop("_down")
 
 
 @dataclass(frozen=True)

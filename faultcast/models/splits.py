@@ -54,7 +54,8 @@ class Timeline:
             f"int(pmod({time}, {HOUR}) div {MINUTE}) AS minute",
             f"pmod({time}, {MINUTE}) AS offset",
         )
-        self._masks = sorted(aggregate(parts, ["hour", "offset"], {"minutes": "bit_or(shiftleft(1L, minute))"}).collect())
+        masks = aggregate(parts, ["hour", "offset"], {"minutes": "bit_or(shiftleft(1L, minute))"})
+        self._masks = sorted(masks.collect())
         self._earlier = [0, *accumulate(mask.minutes.bit_count() for mask in self._masks)]
 
     def __len__(self) -> int:

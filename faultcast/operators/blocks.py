@@ -17,6 +17,7 @@ from faultcast.operators.grid import WindowGrid, each_window
 BLOCK_WINDOWS = 60
 BLOCK_KEY = ["block", "node_id"]
 
+# The numbers of the first and last window of the row's ``block``.
 FIRST_WINDOW = f"block * {BLOCK_WINDOWS}"
 LAST_WINDOW = f"({FIRST_WINDOW} + {BLOCK_WINDOWS - 1})"
 
@@ -45,14 +46,17 @@ def by_block(ranges: DataFrame) -> DataFrame:
 
 def by_window(blocked: DataFrame) -> DataFrame:
     """After :func:`by_block`, one row per ``window_no`` of the range that lies in the row's block."""
-    inside = {"first_window": f"greatest(first_window, {FIRST_WINDOW})", "last_window": f"least(last_window, {LAST_WINDOW})"}
-    return each_window(blocked.withColumns({name: F.expr(bound) for name, bound in inside.items()}))
+    inside = {
+        "first_window": F.expr(f"greatest(first_window, {FIRST_WINDOW})"),
+        "last_window": F.expr(f"least(last_window, {LAST_WINDOW})"),
+    }
+    return each_window(blocked.withColumns(inside))
 
 
 def expand(blocks: DataFrame, mask: str = "windows") -> DataFrame:
     """One row per ``window_no`` in a mask."""
-    windows = blocks.where(f"({mask}) != 0").selectExpr("*", f"explode(sequence({FIRST_WINDOW}, {LAST_WINDOW})) AS window_no")
-    return windows.where(f"{flag(mask)} = 1")
+    every_window = f"explode(sequence({FIRST_WINDOW}, {LAST_WINDOW})) AS window_no"
+    return blocks.where(f"({mask}) != 0").selectExpr("*", every_window).where(f"{flag(mask)} = 1")
 
 
 def stretches(blocks: DataFrame) -> DataFrame:
@@ -93,6 +97,13 @@ def sampled_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
     return spanned.selectExpr(*BLOCK_KEY, f"held & {range_mask()} AS windows", "n_rows")
 
 
+def near(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Only the blocks between the first and the last of their node's ranges."""
+    extent = {"_from": f"min({block_of('first_window')})", "_to": f"max({block_of('last_window')})"}
+    reached = blocks.join(aggregate(ranges, ["node_id"], extent), "node_id").where("block BETWEEN _from AND _to")
+    return reached.drop(*extent)
+
+
 def covered(blocks: DataFrame, **evidence: DataFrame) -> DataFrame:
     """For each named table of ranges, add the mask of those ``windows`` that a range of the node covers.
 

@@ -45,7 +45,11 @@ def _member_lists(gathered: DataFrame, wanted: DataFrame, grid: WindowGrid) -> D
 
 
 def _within_blocks(
-    blocked: DataFrame, wanted: DataFrame, grid: WindowGrid, totals: Mapping[str, str], quantiles: Mapping[str, Quantile]
+    blocked: DataFrame,
+    wanted: DataFrame,
+    grid: WindowGrid,
+    totals: Mapping[str, str],
+    quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
     """Shuffle each block to one task, and only there copy its rows into their windows."""
     gathered = blocked.repartition(*BLOCK_KEY)

@@ -22,7 +22,7 @@ from faultcast.functions.sql import computed_once
 from faultcast.session import task_rows
 
 _MAX_SLABS = 32_768
-_SLABS_PER_PARTITION = 4
+_SLABS_PER_PARTITION = 16
 _SAMPLES_PER_SLAB = 30
 
 

@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 from faultcast import storage
 from faultcast.models import metrics
 from faultcast.models.full_batch import adapt_classifier, fit_linear_classifier
+from faultcast.models.scaler import train_scaler
 from faultcast.models.scoring import aligned, classify
 from faultcast.models.splits import LEAST_TIMES, TEST, TRAIN, VALIDATION, Timeline, part, split_by_time
-from faultcast.models.store import Model, save_model
-from faultcast.models.training import Trainer, training_data
+from faultcast.models.store import CLASSIFIER, Model, load_model, save_model
+from faultcast.models.training import Trainer, TrainingData, training_data
 from faultcast.plans.dataset import Dataset
 from faultcast.schema import LABEL
 from faultcast.session import in_parallel, small_frame
@@ -27,9 +30,11 @@ def warm_start(
 ) -> DataFrame:
     """Adapt a classifier to new windows, keeping its scaler, and return both losses after each update.
 
-    The step with the least validation loss is saved to ``models``, which should be a new folder.
+    The step with the least validation loss is saved to ``models``, which must not hold a classifier yet.
     """
     spark = dataset.rows.sparkSession
+    if load_model(spark, models, CLASSIFIER):
+        raise FileExistsError(f"{models} already holds a classifier; a warm start never replaces one")
     steps = []
     if classifier:
         rows = aligned(split_by_time(dataset.rows), classifier.scaler.features)
@@ -48,8 +53,9 @@ def linear_baseline(dataset: Dataset, models: str, penalty: float = 0.005) -> Da
     As the features are standardized, the weights can be compared. One class alone gives no rows.
     """
     spark = dataset.rows.sparkSession
+    rows = split_by_time(dataset.rows)
     terms = []
-    with training_data(split_by_time(dataset.rows), dataset.features, dtype=np.float64) as data:
+    with training_data(rows, train_scaler(rows, dataset.features), dtype=np.float64) as data:
         if 0 < data.train.n_positive < data.train.n_rows:
             model, objective = fit_linear_classifier(data, penalty)
             save_model(spark, model, models)
@@ -78,10 +84,11 @@ def backtest(
     rows = dataset.rows.withColumn("fold", sum((reached.cast("int") for reached in later), F.lit(0)))
 
     def score(fold: int) -> DataFrame:
-        split = F.when(F.col("fold") < fold - 1, TRAIN).when(F.col("fold") == fold - 1, VALIDATION)
+        role = F.when(F.col("fold") < fold - 1, TRAIN).when(F.col("fold") == fold - 1, VALIDATION)
+        split = rows.withColumn("split", role)
         classifier, n_train = None, 0
         if later:
-            with training_data(rows.withColumn("split", split), dataset.features, settings.schedule) as data:
+            with training_data(split, train_scaler(split, dataset.features), settings.schedule) as data:
                 trainer = Trainer.of(data, settings)
                 classifier, n_train = trainer.best_model(trainer.run()), data.train.n_rows
         scored = classify(rows.where(F.col("fold") == fold), classifier, [*keep, "fold", LABEL])
@@ -90,10 +97,36 @@ def backtest(
     folds = in_parallel(spark, [partial(score, fold) for fold in range(2, n_periods)])
     scored = storage.materialize(reduce(DataFrame.union, folds))
     summary = metrics.summarize(metrics.tally(scored, "probability", ["fold"]), ["fold"])
-    storage.write_json(spark, f"{reports}/classifier_backtest.json", [row.asDict() for row in sorted(summary.collect())])
+    report = [fold.asDict() for fold in sorted(summary.collect())]
+    storage.write_json(spark, f"{reports}/classifier_backtest.json", report)
     return scored
 
 
+class _Candidate(NamedTuple):
+    """A finished training. The fields come in the order that decides which one is best."""
+
+    val_loss: float
+    n_parameters: int
+    learning_rate: float
+    hidden: tuple[int, ...]
+    epochs_run: int
+    best_epoch: int
+
+
+def _train_candidate(data: TrainingData, settings: ClassifierSettings) -> tuple[_Candidate, Model]:
+    trainer = Trainer.of(data, settings)
+    progress = trainer.run()
+    candidate = _Candidate(
+        progress.best_loss,
+        trainer.architecture.n_parameters,
+        settings.schedule.learning_rate,
+        settings.hidden,
+        len(progress.history),
+        progress.best_epoch,
+    )
+    return candidate, trainer.best_model(progress)
+
+
 def search_settings(
     dataset: Dataset,
     models: str,
@@ -108,37 +141,21 @@ def search_settings(
     """
     spark = dataset.rows.sparkSession
     schema = (
-        "hidden array<int>, learning_rate double, n_parameters bigint, n_train bigint, epochs_run int, "
-        "best_epoch int, val_loss double, chosen boolean, test_roc_auc double"
+        "val_loss double, n_parameters bigint, learning_rate double, hidden array<int>, epochs_run int, "
+        "best_epoch int, n_train bigint, chosen boolean, test_roc_auc double"
     )
+    variants = [
+        replace(base, hidden=hidden, schedule=replace(base.schedule, learning_rate=rate))
+        for hidden, rate in product(layouts, rates)
+    ]
     rows = split_by_time(dataset.rows, base.split, base.schedule.seed)
-    with training_data(rows, dataset.features, base.schedule) as data:
+    with training_data(rows, train_scaler(rows, dataset.features), base.schedule) as data:
         if not data.train.n_rows:
             return small_frame(spark, [], schema)
-        trainers = [
-            Trainer.of(data, replace(base, hidden=hidden, schedule=replace(base.schedule, learning_rate=rate)))
-            for hidden in layouts
-            for rate in rates
-        ]
-        runs = list(zip(trainers, in_parallel(spark, [trainer.run for trainer in trainers]), strict=True))
-    winner, winning = min(
-        runs, key=lambda run: (run[1].best_loss, run[0].architecture.n_parameters, run[0].settings.schedule.learning_rate)
-    )
-    classifier = winner.best_model(winning)
-    save_model(spark, classifier, models)
-    tested = metrics.summarize(metrics.tally(classify(part(rows, TEST), classifier, [LABEL]), "probability")).first()
-    results = [
-        (
-            trainer.settings.hidden,
-            trainer.settings.schedule.learning_rate,
-            trainer.architecture.n_parameters,
-            data.train.n_rows,
-            len(progress.history),
-            progress.best_epoch,
-            progress.best_loss,
-            trainer is winner,
-            tested.roc_auc if trainer is winner else None,
-        )
-        for trainer, progress in runs
-    ]
+        trained = dict(in_parallel(spark, [partial(_train_candidate, data, settings) for settings in variants]))
+    best = min(trained)
+    save_model(spark, trained[best], models)
+    tested = classify(part(rows, TEST), trained[best], [LABEL])
+    area = metrics.summarize(metrics.tally(tested, "probability")).first().roc_auc
+    results = [(*run, data.train.n_rows, run == best, area if run == best else None) for run in trained]
     return small_frame(spark, results, schema)

@@ -16,7 +16,8 @@ def each(template: str, names: tuple[str, ...]) -> str:
 
 
 def time_of(text: str) -> str:
-    shape = r"\d{4}(-\d\d-|/\d\d/)\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?"
+    zone = r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?"
+    shape = r"\d{4}(-\d\d-|/\d\d/)\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?" + zone
     return rf"""CASE WHEN regexp_full_match({text}, '{shape}') AND {text} NOT LIKE '0000%' THEN
         try_cast(replace(regexp_replace({text}, '(Z|[+-]\d\d:\d\d)$', ''), '/', '-') AS TIMESTAMP)
         - to_minutes(CASE {text}[-6] WHEN '+' THEN 1 WHEN '-' THEN -1 ELSE 0 END

@@ -125,7 +125,8 @@ def approx_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_anomaly_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """A sketched anomaly threshold over the earlier windows, and the alerts it raises in the test period."""
-    scored = evaluate.anomaly_scores_by_period(LandedTables(spark, folder).history(), _saved(spark, folder, AUTOENCODER))
+    history = LandedTables(spark, folder).history()
+    scored = evaluate.anomaly_scores_by_period(history, _saved(spark, folder, AUTOENCODER))
     (estimate,) = scored.where("NOT is_test").selectExpr(evaluate.ANOMALY_THRESHOLD.estimate()).first()
     return scored.selectExpr(
         f"'{AUTOENCODER}' AS model_name",

@@ -20,7 +20,8 @@ def _measured(rows: str) -> str:
     """``measured``: the metrics per ``name`` of rows with a name, a label and a score."""
     return f"""standing AS (
     SELECT *, avg(crisis) OVER (PARTITION BY name ORDER BY score DESC) AS precision_here,
-           (sum(1 - crisis) OVER (PARTITION BY name ORDER BY score) - sum(1 - crisis) OVER (PARTITION BY name, score) / 2)
+           (sum(1 - crisis) OVER (PARTITION BY name ORDER BY score)
+            - sum(1 - crisis) OVER (PARTITION BY name, score) / 2)
            / nullif(sum(1 - crisis) OVER (PARTITION BY name), 0) AS normals_beaten
     FROM ({rows})),
 measured AS (
@@ -96,7 +97,8 @@ THRESHOLD_SWEEP = sql.statement(
     sql.classified("divided"),
     f"""sweep AS (
     SELECT split, threshold_pct, {_confusion("threshold_pct / 100")}, {_F1}
-    FROM (SELECT split, crisis, score, unnest(range(1, 100))::INT AS threshold_pct FROM classified WHERE split != 'train')
+    FROM (SELECT split, crisis, score, unnest(range(1, 100))::INT AS threshold_pct
+          FROM classified WHERE split != 'train')
     GROUP BY split, threshold_pct)""",
     """SELECT *, threshold_pct IN (SELECT threshold_pct FROM sweep WHERE split = 'validation' AND f1 IS NOT NULL
                                 ORDER BY f1 DESC, threshold_pct LIMIT 1) AS chosen

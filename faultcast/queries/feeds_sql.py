@@ -67,7 +67,8 @@ ROBUST_SCALE = sql.statement(
 
 COUNTER_RATE_PER_SECOND = sql.statement(
     f"""polls AS (
-    SELECT row_no, coalesce(hostname, 'nan') AS node_id, {sql.epoch_of("collect_time")} AS ts, out_bytes::HUGEINT AS bytes
+    SELECT row_no, coalesce(hostname, 'nan') AS node_id, {sql.epoch_of("collect_time")} AS ts,
+           out_bytes::HUGEINT AS bytes
     FROM device_export)""",
     """SELECT row_no, node_id, ts, (epoch_us(ts) - epoch_us(lag(ts) OVER in_time)) / 1e6 AS elapsed_s,
            greatest(bytes - lag(bytes) OVER in_time, 0)::DOUBLE AS bytes_delta,

@@ -1,7 +1,6 @@
 """What outages and crises look like, and which signals go with them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultcast.analysis import outages
 from faultcast.analysis.signals import signal_columns

@@ -53,11 +53,12 @@ _CELLS = f"""cells AS (
 
 
 def _average_rank(value: str, group: str) -> str:
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2 AS rank_{value}"
 
 
 def _ranked(rows: str, group: str) -> str:
-    return f"ranked AS (SELECT *, {_average_rank('x', group)} AS rank_x, {_average_rank('y', group)} AS rank_y FROM {rows})"
+    return f"ranked AS (SELECT *, {_average_rank('x', group)}, {_average_rank('y', group)} FROM {rows})"
 
 
 def _rho(a: str = "rank_x", b: str = "rank_y") -> str:

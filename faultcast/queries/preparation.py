@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.models import splits
-from faultcast.models.scaler import Scaler, feature_names
+from faultcast.models.scaler import feature_names, train_scaler
 from faultcast.schema import LABEL
 from faultcast.settings import AutoencoderSettings
 from faultcast.sources.files import write_table
@@ -16,10 +16,6 @@ def _split_history(spark: SparkSession, folder: str) -> DataFrame:
     return splits.split_by_time(LandedTables(spark, folder).history())
 
 
-def _train_scaler(rows: DataFrame) -> Scaler:
-    return Scaler.fit(splits.part(rows, splits.TRAIN), feature_names(rows))
-
-
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each window's split: the latest 30% of the distinct times test, the 20% before them validate."""
     return _split_history(spark, folder).select("row_no", "window_start", "split")
@@ -45,7 +41,8 @@ def normal_windows_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit each feature's mean and scale on the train rows, save them in input order, and return them."""
-    scaler = _train_scaler(_split_history(spark, folder)).to_frame(spark)
+    rows = _split_history(spark, folder)
+    scaler = train_scaler(rows, feature_names(rows)).to_frame(spark)
     write_table(scaler.coalesce(1), f"{work_folder(spark, 'models')}/scaler.parquet")
     return scaler
 
@@ -53,4 +50,5 @@ def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every window's feature vector as a model sees it, scaled by the train rows alone."""
     rows = _split_history(spark, folder)
-    return rows.select("row_no", "split", LABEL, _train_scaler(rows).standardized().alias("features"))
+    scaler = train_scaler(rows, feature_names(rows))
+    return rows.select("row_no", "split", LABEL, scaler.standardized().alias("features"))

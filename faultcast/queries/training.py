@@ -63,7 +63,10 @@ def classifier_resume_training(spark: SparkSession, folder: str) -> DataFrame:
         ]
 
     straight, resumed = in_parallel(spark, [partial(losses, "straight", [None]), partial(losses, "resumed", [2, None])])
-    schema = "run_name string, epoch int, n_train bigint, n_validation bigint, train_loss double, val_loss double, is_best boolean"
+    schema = (
+        "run_name string, epoch int, n_train bigint, n_validation bigint, "
+        "train_loss double, val_loss double, is_best boolean"
+    )
     return small_frame(spark, straight + resumed, schema)
 
 
@@ -88,5 +91,11 @@ def classifier_config_search(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.search_settings(_history(spark, folder), work_folder(spark, "models")).selectExpr(
         "if(size(hidden) = 0, 'none', array_join(CAST(hidden AS array<string>), ',')) AS hidden",
         "int(round(learning_rate * 1000)) AS rate_thousandths",
-        "* EXCEPT (hidden, learning_rate)",
+        "n_parameters",
+        "n_train",
+        "epochs_run",
+        "best_epoch",
+        "val_loss",
+        "chosen",
+        "test_roc_auc",
     )

@@ -30,6 +30,9 @@ def doubles(names: tuple[str, ...]) -> str:
 
 
 # Feeds as the collector lands them. ``landed_at`` is when a row's file arrived.
-LANDED_TELEMETRY = f"node_id string, ts string, {doubles(METRICS)}, landed_at timestamp"
-LANDED_LINES = "line_no bigint, raw_line string, landed_at timestamp"
-LANDED_TICKETS = "node_id string, start_ts string, end_ts string, cause string, landed_at timestamp"
+LANDED_SCHEMAS = {
+    "telemetry": f"node_id string, ts string, {doubles(METRICS)}, landed_at timestamp",
+    "flow_lines": "line_no bigint, raw_line string, landed_at timestamp",
+    "syslog_lines": "line_no bigint, raw_line string, landed_at timestamp",
+    "outages": "node_id string, start_ts string, end_ts string, cause string, landed_at timestamp",
+}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from faultcast.operators.ordering import numbered
-from faultcast.storage import materialize
+from faultcast.storage import exists, glob, materialize
 
 _CSV = {"escape": '"', "timeZone": "UTC"}
 _CSV_WRITING = {
@@ -24,9 +24,21 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV."""
-    writer = rows.write.mode("overwrite")
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds nothing but an earlier table, finished or not."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return True
+    return all(entry.rpartition("/")[2].startswith(("part-", "_", ".")) for entry in glob(spark, f"{path}/*"))
+
+
+def write_table(rows: DataFrame, path: str, **options: str | int) -> None:
+    """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
+
+    Spark empties the folder first, so one with other content is refused. ``options`` go to its writer.
+    """
+    if not _is_replaceable(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+    writer = rows.write.mode("overwrite").options(**options)
     if is_parquet(path):
         writer.parquet(path)
     else:

@@ -1,5 +1,7 @@
 """Labelled flow captures: one comma-separated record per line, without quoting."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def first_records(lines: DataFrame, limit: int) -> DataFrame:
     level = (limit + 1) / max(n_records, 1) + 2 / accuracy
     if level < 1:
         (beyond,) = records.agg(F.percentile_approx("line_no", level, accuracy)).first()
-        records = records.where(F.col("line_no").cast("double") <= float(beyond))
+        # The sketch works in doubles, which may have rounded a huge line number down.
+        records = records.where(f"line_no <= {int(math.nextafter(beyond, math.inf))}")
     return numbered(records, ["line_no"], "record_no").where(F.col("record_no") <= limit)
 
 

@@ -25,7 +25,12 @@ class BotnetBursts(IncrementalJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, rule: BurstRule, grid: WindowGrid = DEFAULT_GRID, horizon: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: BurstRule,
+        grid: WindowGrid = DEFAULT_GRID,
+        horizon: str | None = None,
     ):
         super().__init__(spark, folder)
         self.rule = rule
@@ -38,7 +43,11 @@ class BotnetBursts(IncrementalJob):
         members = members.withColumns({"src_addr": address(), "window_start": self.grid.start()})
         if self.horizon:
             members = members.withWatermark("window_start", self.horizon)
-        totals = {"flow_count": "count(*)", "flow_botnet_frac": "sum(is_botnet) / count(*)", "flow_bytes_sum": "sum(tot_bytes)"}
+        totals = {
+            "flow_count": "count(*)",
+            "flow_botnet_frac": "sum(is_botnet) / count(*)",
+            "flow_bytes_sum": "sum(tot_bytes)",
+        }
         return aggregate(members, _KEY, totals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

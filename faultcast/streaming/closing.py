@@ -22,6 +22,10 @@ _SHARES = {
     **{f"{metric}_sum": metric for metric in AVERAGED},
 }
 _TOTALS = ", ".join(f"{name} {'double' if name.endswith('_sum') else 'bigint'}" for name in _SHARES)
+_WINDOWS = f"node_id string, window_no bigint, {_TOTALS}, closed boolean"
+_LATE_SAMPLES = (
+    f"node_id string, ts timestamp, {doubles(METRICS)}, landed_at timestamp, first_window bigint, last_window bigint"
+)
 
 
 class ClosedWindows(IncrementalJob):
@@ -38,9 +42,8 @@ class ClosedWindows(IncrementalJob):
         self.allowance_minutes = allowance_minutes
         self.grid = grid
         # Batches write the even steps of this log, which leaves the odd ones to close_all.
-        self._steps = BatchLog(spark, f"{folder}/windows", f"node_id string, window_no bigint, {_TOTALS}, closed boolean")
-        late = f"node_id string, ts timestamp, {doubles(METRICS)}, landed_at timestamp, first_window bigint, last_window bigint"
-        self._late = BatchLog(spark, f"{folder}/late_samples", late)
+        self._steps = BatchLog(spark, f"{folder}/windows", _WINDOWS)
+        self._late = BatchLog(spark, f"{folder}/late_samples", _LATE_SAMPLES)
 
     def _first_open(self, before: int) -> int | None:
         """The first window that the previous step left open."""

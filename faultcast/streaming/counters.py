@@ -32,14 +32,16 @@ class CounterThroughput(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = materialize(self._last.latest(before=batch_id).unionByName(batch, allowMissingColumns=True))
-        results = with_previous(readings, ["node_id"], ["row_no"], ["counter"]).where("is_new").select(
+        steps = with_previous(readings, ["node_id"], ["row_no"], ["counter"])
+        results = steps.where("is_new").select(
             "row_no",
             "node_id",
             (counter_rise() * MEGABITS_PER_BYTE).alias("throughput_mbps"),
             F.expr("(counter < previous.counter) IS TRUE AS counter_fell"),
         )
         last = aggregate(readings, ["node_id"], {"row_no": "max(row_no)", "counter": "max_by(counter, row_no)"})
-        in_parallel(self.spark, [lambda: self._results.write(results, batch_id), lambda: self._last.write(last, batch_id)])
+        writes = [lambda: self._results.write(results, batch_id), lambda: self._last.write(last, batch_id)]
+        in_parallel(self.spark, writes)
 
     def table(self) -> DataFrame:
         return self._results.read().drop("batch")

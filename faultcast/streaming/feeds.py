@@ -1,6 +1,5 @@
 """Filling the interim tables as raw files arrive."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import utc_hour
-from faultcast.plans.ingest import read_interim
-from faultcast.sources.flows import parse_flows
-from faultcast.sources.syslog import parse_syslog
-from faultcast.sources.telemetry import clean_telemetry
+from faultcast.plans.ingest import PARSERS, TIME_AND_KEY, read_interim
 from faultcast.streaming.job import stream_writer
 
-_PARSERS = {"telemetry": clean_telemetry, "flows": parse_flows, "syslog": parse_syslog}
-_TIME_AND_KEY = {"telemetry": ("ts", "node_id"), "flows": ("start_time", "src_addr"), "syslog": ("ts", "node_id")}
 
-
-def start_ingest(streams: Mapping[str, DataFrame], interim: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append the typed records of the ``telemetry``, ``flows`` and ``syslog`` streams to the interim tables.
+def start_ingest(
+    telemetry: DataFrame, flow_lines: DataFrame, syslog_lines: DataFrame, interim: str, every: str | None = None
+) -> list[StreamingQuery]:
+    """Append the typed records of the three streams to the interim tables.
 
     There is no state, so no row is too late. Spark's file sink writes each record exactly once.
     """
-    return [
-        stream_writer(_PARSERS[source](stream), f"{interim}/checkpoints/{source}", every).start(
-            f"{interim}/{source}.parquet", format="parquet"
-        )
-        for source, stream in streams.items()
-    ]
+
+    def start(source: str, stream: DataFrame) -> StreamingQuery:
+        writer = stream_writer(PARSERS[source](stream), f"{interim}/checkpoints/{source}", every)
+        return writer.start(f"{interim}/{source}.parquet", format="parquet")
+
+    return [start("telemetry", telemetry), start("flows", flow_lines), start("syslog", syslog_lines)]
 
 
 def hourly_volume(spark: SparkSession, interim: str) -> DataFrame:
@@ -38,7 +33,7 @@ def hourly_volume(spark: SparkSession, interim: str) -> DataFrame:
         read_interim(spark, interim, source).select(
             F.lit(source).alias("source"), utc_hour(time).alias("hour_start"), F.col(key).alias("key")
         )
-        for source, (time, key) in _TIME_AND_KEY.items()
+        for source, (time, key) in TIME_AND_KEY.items()
     ]
     totals = {"n_rows": "count(*)", "distinct_keys": "count(DISTINCT key)"}
     return aggregate(reduce(DataFrame.union, records), ["source", "hour_start"], totals)

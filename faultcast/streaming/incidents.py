@@ -33,7 +33,12 @@ class SyslogIncidents(IncrementalJob):
     def _spells(self, events: DataFrame) -> DataFrame:
         """Events within one gap-long slot always share an incident, so a log storm shrinks to a row per slot."""
         slotted = events.withColumn("slot", period_no("ts", self.gap_minutes * MINUTE))
-        totals = {"first_ts": "min(ts)", "last_ts": "max(ts)", "n_events": "count(*)", "event_types": "collect_set(event_type)"}
+        totals = {
+            "first_ts": "min(ts)",
+            "last_ts": "max(ts)",
+            "n_events": "count(*)",
+            "event_types": "collect_set(event_type)",
+        }
         return aggregate(slotted, ["node_id", "slot"], totals).drop("slot")
 
     def _sessionized(self, spells: DataFrame) -> DataFrame:

@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.features.labels import critical_ranges, outage_ranges
-from faultcast.operators.blocks import BLOCK_KEY, as_blocks, covered, expand, flag, sampled_blocks
+from faultcast.operators.blocks import (
+    BLOCK_KEY,
+    BLOCK_WINDOWS,
+    as_blocks,
+    block_of,
+    covered,
+    expand,
+    flag,
+    near,
+    sampled_blocks,
+)
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.schema import LABEL, WINDOW_KEY
+from faultcast.session import in_parallel
 from faultcast.sources.syslog import parse_syslog
 from faultcast.sources.telemetry import samples_of, validated
 from faultcast.sources.tickets import outages_of
@@ -16,22 +27,26 @@ from faultcast.storage import materialize
 from faultcast.streaming.job import DeliveryJob, IncrementalJob, delivery_start
 from faultcast.streaming.tables import BatchLog, KeyedTable
 
-_WINDOW = "node_id string, window_start timestamp"
+_LABELS = f"node_id string, window_start timestamp, in_outage int, has_critical int, {LABEL} int"
+_CORRECTED_LABELS = f"node_id string, window_start timestamp, {LABEL} int, relabelled_at timestamp"
+_BLOCKS = "block bigint, node_id string, windows bigint"
+_RANGES = "kind string, node_id string, first_window bigint, last_window bigint"
 
 
 class LiveLabels(IncrementalJob):
     """The labels of every window that holds a sample, from three independent streams.
 
-    A stream-to-stream join would need a bound on lateness. Instead samples, critical events and outages
-    are all reduced to window ranges and kept in one log. A batch relabels the windows that its own ranges
-    cover, from all the logged ranges that reach them.
+    A stream-to-stream join would need a bound on lateness. Instead the job remembers which windows were
+    sampled, as bit masks, and which ranges of windows have evidence against them. A batch relabels only
+    the sampled windows that its own rows cover.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self._ranges = BatchLog(spark, f"{folder}/ranges", "kind string, node_id string, first_window bigint, last_window bigint")
-        self._table = KeyedTable(spark, f"{folder}/table", f"{_WINDOW}, in_outage int, has_critical int, {LABEL} int", WINDOW_KEY)
+        self._sampled = BatchLog(spark, f"{folder}/sampled", _BLOCKS)
+        self._evidence = BatchLog(spark, f"{folder}/evidence", _RANGES)
+        self._table = KeyedTable(spark, f"{folder}/table", _LABELS, WINDOW_KEY)
 
     def prepare(self, telemetry: DataFrame, syslog_lines: DataFrame, tickets: DataFrame) -> DataFrame:
         kinds = {
@@ -39,21 +54,30 @@ class LiveLabels(IncrementalJob):
             "has_critical": critical_ranges(parse_syslog(syslog_lines), self.grid),
             "in_outage": outage_ranges(outages_of(tickets), self.grid),
         }
-        ranges = [rows.selectExpr(f"'{kind}' AS kind", "node_id", "first_window", "last_window") for kind, rows in kinds.items()]
+        ranges = [
+            rows.selectExpr(f"'{kind}' AS kind", "node_id", "first_window", "last_window")
+            for kind, rows in kinds.items()
+        ]
         return reduce(DataFrame.union, ranges).where("first_window <= last_window")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ranges.write(batch.distinct(), batch_id)
-        fresh = self._ranges.read([batch_id])
-        first, last = fresh.selectExpr("min(first_window)", "max(last_window)").first()
+        fresh = materialize(batch)
+        _, _, (first, last) = in_parallel(
+            self.spark,
+            [
+                lambda: self._sampled.write(as_blocks(fresh.where("kind = 'sample'")), batch_id),
+                lambda: self._evidence.write(fresh.where("kind != 'sample'").distinct(), batch_id),
+                fresh.selectExpr(block_of("min(first_window)"), block_of("max(last_window)")).first,
+            ],
+        )
         if first is None:
             return
-        known = self._ranges.read().where(f"batch <= {batch_id} AND last_window >= {first} AND first_window <= {last}")
-        evidence = {kind: known.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
-        blocks = covered(as_blocks(known.where("kind = 'sample'")), changed=fresh, **evidence)
+        sampled = self._sampled.read().where(f"block BETWEEN {first} AND {last}")
+        relevant = self._evidence.read().where(f"last_window >= {first * BLOCK_WINDOWS}")
+        evidence = {kind: relevant.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
+        changed = expand(covered(near(sampled, fresh), changed=fresh, **evidence), "changed")
         flags = [f"{flag(kind)} AS {kind}" for kind in evidence]
-        labels = self.grid.dated(expand(blocks, "changed"), *flags, f"{flag('in_outage | has_critical')} AS {LABEL}")
-        self._table.merge(labels, batch_id)
+        self._table.merge(self.grid.dated(changed, *flags, f"{flag('in_outage | has_critical')} AS {LABEL}"), batch_id)
 
     def table(self) -> DataFrame:
         return self._table.current()
@@ -70,8 +94,8 @@ class TicketCorrections(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self._quiet = BatchLog(spark, f"{folder}/quiet_windows", "block bigint, node_id string, windows bigint")
-        self._table = KeyedTable(spark, f"{folder}/table", f"{_WINDOW}, {LABEL} int, relabelled_at timestamp", WINDOW_KEY)
+        self._quiet = BatchLog(spark, f"{folder}/quiet_windows", _BLOCKS)
+        self._table = KeyedTable(spark, f"{folder}/table", _CORRECTED_LABELS, WINDOW_KEY)
 
     def initialize(self, samples: DataFrame, events: DataFrame) -> None:
         """Label the nodes' windows that hold a sample by their critical events, unless that was done before."""
@@ -85,7 +109,8 @@ class TicketCorrections(DeliveryJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self._quiet.batch_ids():
             raise RuntimeError("initialize the label table before applying tickets")
-        blocks = covered(self._quiet.read(), reported=outage_ranges(outages_of(batch), self.grid))
+        ranges = outage_ranges(outages_of(batch), self.grid)
+        blocks = covered(near(self._quiet.read(), ranges), reported=ranges)
         reported = self.grid.dated(expand(blocks, "reported"), f"1 AS {LABEL}")
         raised = self._table.current(before=batch_id, narrow=lambda rows: rows.where("relabelled_at IS NOT NULL"))
         newly = reported.join(raised, list(WINDOW_KEY), "anti")

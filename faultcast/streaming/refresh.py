@@ -25,10 +25,10 @@ class Version(NamedTuple):
     number: int
     models: str
     n_windows: int
-    anomaly_range: Sequence[str]
+    anomaly_range: Sequence[float]
 
 
-_VERSION = "number int, models string, n_windows bigint, anomaly_range array<string>"
+_VERSION = "number int, models string, n_windows bigint, anomaly_range array<double>"
 
 
 class ModelRefresh(IncrementalJob):
@@ -64,7 +64,8 @@ class ModelRefresh(IncrementalJob):
         self._versions = BatchLog(spark, f"{folder}/versions", _VERSION)
 
     def _publish(self, number: int, models: str, n_windows: int, windows: DataFrame, batch_id: int) -> Version:
-        version = Version(number, models, n_windows, score_range(RiskModels.load(self.spark, models).score(windows, [])))
+        scored = RiskModels.load(self.spark, models).score(windows, [])
+        version = Version(number, models, n_windows, score_range(scored))
         self._versions.write(small_frame(self.spark, [version], _VERSION), batch_id)
         return version
 
@@ -78,13 +79,14 @@ class ModelRefresh(IncrementalJob):
         published = self._versions.latest(before=batch_id).first()
         live = Version(*published) if published else self._publish(0, self.initial_models, 0, arrived, batch_id - 1)
 
-        scored = RiskModels.load(self.spark, live.models).score(arrived, self._keep)
-        self._scores.write(blended(scored, *live.anomaly_range).withColumn("model_version", F.lit(live.number)), batch_id)
+        risks = blended(RiskModels.load(self.spark, live.models).score(arrived, self._keep), *live.anomaly_range)
+        self._scores.write(risks.withColumn("model_version", F.lit(live.number)), batch_id)
 
         if n_known - live.n_windows >= max(self.least_new_windows, self.growth * live.n_windows):
             models = f"{self.folder}/models/{live.number + 1}"
             train = partial(fit_and_save, Dataset(known, self._features), models=models, reports=models)
-            in_parallel(self.spark, [partial(train, self.settings.classifier), partial(train, self.settings.autoencoder)])
+            both = (self.settings.classifier, self.settings.autoencoder)
+            in_parallel(self.spark, [partial(train, settings) for settings in both])
             self._publish(live.number + 1, models, n_known, known, batch_id)
 
     def versions(self) -> DataFrame:

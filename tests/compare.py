@@ -25,8 +25,9 @@ def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
 
 
-def _normalized(table: pa.Table) -> pa.Table:
+def _normalized(rows: DataFrame | pa.Table) -> pa.Table:
     """Without time zones and nullability, and sorted by the exact columns and then by the measured ones."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     table = pa.table({name: table[name].cast(_plain(table[name].type)) for name in table.column_names})
     scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
     order = sorted(scalars, key=lambda field: pa.types.is_floating(field.type))
@@ -35,7 +36,7 @@ def _normalized(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by 1e-9, or by 1e-12 of their size."""
-    actual, expected = (_normalized(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _normalized(actual), _normalized(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\n--- differs from ---\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:

@@ -16,6 +16,12 @@ START = datetime(2024, 3, 30, 23, 40, tzinfo=UTC)
 NAN, INF = float("nan"), float("inf")
 
 ODD_IDS = ("A", "a ", "", "nan", 'comma,"quote"', "line\nbreak", "back\\slash", "�", "\U0001f600")
+SPELLINGS = (
+    "2024-03-30T23:45:00Z",
+    "2024/03/30 23:45:00",
+    "2024-03-31T05:15:00.0+05:30",
+    "2024-03-30T18:46:00.25-05:00",
+)
 BAD_TIMES = (
     None,
     "",
@@ -39,7 +45,9 @@ TELEMETRY = pa.schema(
 )
 LINES = pa.schema({"line_no": pa.int64(), "raw_line": pa.string(), "landed_at": TIMESTAMP})
 TICKETS = pa.schema({**dict.fromkeys(("node_id", "start_ts", "end_ts", "cause"), pa.string()), "landed_at": TIMESTAMP})
-SITES = pa.schema({**dict.fromkeys(("node_id", "site_id", "region"), pa.string()), "lat": pa.float64(), "lon": pa.float64()})
+SITES = pa.schema(
+    {**dict.fromkeys(("node_id", "site_id", "region"), pa.string()), "lat": pa.float64(), "lon": pa.float64()}
+)
 
 
 def at(minutes: float) -> datetime:
@@ -86,7 +94,7 @@ def _telemetry(random: np.random.Generator) -> pa.Table:
     for time in BAD_TIMES:
         poll("a", time, landed=3)
         poll("clockless", time, landed=3)
-    for spelling in ("2024-03-30T23:45:00Z", "2024/03/30 23:45:00", "2024-03-31T05:15:00.0+05:30", "2024-03-30T18:46:00.25-05:00"):
+    for spelling in SPELLINGS:
         poll("zones", spelling, landed=7)
     for time in ("1969-12-31T23:57:30Z", "1969-12-31T23:59:59.999999Z", "1970-01-01T00:01:00Z"):
         poll("ancient", time, landed=0)
@@ -105,9 +113,11 @@ def _telemetry(random: np.random.Generator) -> pa.Table:
 
 
 def _flow_lines(random: np.random.Generator) -> pa.Table:
-    addresses = ["10.0.0.1"] * 12 + [f"10.0.0.{host}" for host in range(2, 24)] + ["2001:db8::1", " 10.0.0.1", "", "nan"]
+    addresses = ["10.0.0.1"] * 12 + [f"10.0.0.{host}" for host in range(2, 24)]
+    addresses += ["2001:db8::1", " 10.0.0.1", "", "nan"]
     labels = ["web", "web", "From-BotNet-V4", "BOTNET", "", "web#botnet"]
-    texts = [flow_line(minute, random.choice(addresses), random.choice(labels)) for minute in random.uniform(-3, 30, 220)]
+    minutes = random.uniform(-3, 30, 220)
+    texts = [flow_line(minute, random.choice(addresses), random.choice(labels)) for minute in minutes]
     sizes = ("", "?", " 64 ", "1.5e3", "-1", "+.5", "7.", "12d", "0x10", "NaN", "Infinity", "1e999", "5368709120")
     texts += [flow_line(3, "10.0.0.2", size=size) for size in sizes]
     texts += [f"{time},1,udp,10.9.9.9" for time in BAD_TIMES]

@@ -17,11 +17,12 @@ from tests.odd_tables import START, at, flow_line
 
 
 def cpu_samples(spark, *polls):
-    return small_frame(spark, [("a", at(minute), cpu) for minute, cpu in polls], "node_id string, ts timestamp, cpu_pct double")
+    rows = [("a", at(minute), cpu) for minute, cpu in polls]
+    return small_frame(spark, rows, "node_id string, ts timestamp, cpu_pct double")
 
 
 def steady_samples(spark, losses):
-    rows = [("a", at(minute + 0.5), 1.0, 10.0 + minute, 10.0 + minute, loss, 1.0, 0.0) for minute, loss in enumerate(losses)]
+    rows = [("a", at(n + 0.5), 1.0, 10.0 + n, 10.0 + n, loss, 1.0, 0.0) for n, loss in enumerate(losses)]
     return small_frame(spark, rows, f"node_id string, ts timestamp, {doubles(METRICS)}")
 
 
@@ -86,7 +87,13 @@ def test_a_crowded_node_gets_exact_or_closely_estimated_tails(tight):
 
 @pytest.mark.parametrize(
     ("interval", "expected"),
-    [((6, 7), [2, 3, 4, 5, 6]), ((6, 6), [2, 3, 4, 5]), ((7, 5), [3, 4]), ((9, 2), []), ((9.5, 10**8), [5, 6, 7, 8, 9])],
+    [
+        ((6, 7), [2, 3, 4, 5, 6]),
+        ((6, 6), [2, 3, 4, 5]),
+        ((7, 5), [3, 4]),
+        ((9, 2), []),
+        ((9.5, 10**8), [5, 6, 7, 8, 9]),
+    ],
 )
 def test_outages_must_overlap_not_merely_touch(spark, interval, expected):
     labels = outage_labels(cpu_samples(spark, (0, 1.0), (10, 1.0)), outages(spark, interval))
@@ -96,7 +103,8 @@ def test_outages_must_overlap_not_merely_touch(spark, interval, expected):
 def test_addresses_are_dealt_out_in_text_order(spark):
     capture = flows(spark, *[flow_line(0, address) for address in ("10.0.0.9", "10.0.0.10", "", "10.0.0.9")])
     nodes = small_frame(spark, [("b",), ("B",), ("b",)], "node_id string")
-    assert sorted(assign_addresses(capture, nodes).collect()) == [("10.0.0.10", 0, "B"), ("10.0.0.9", 1, "b"), ("nan", 2, "B")]
+    dealt = sorted(assign_addresses(capture, nodes).collect())
+    assert dealt == [("10.0.0.10", 0, "B"), ("10.0.0.9", 1, "b"), ("nan", 2, "B")]
     assert all(row.node_id == row.src_addr for row in assign_addresses(capture, nodes.limit(0)).collect())
 
 
@@ -111,8 +119,11 @@ def test_constant_loss_labels_every_window(spark):
 
 
 def test_bursts_add_to_the_other_labels(spark):
-    capture = flows(spark, flow_line(1, "x", "botnet"), flow_line(3, "x", "botnet"), flow_line(3.9, "y"), flow_line(99, "x"))
-    fusion = Fusion(steady_samples(spark, [0.0] * 4), capture, outages=outages(spark, (0.2, 0.4)), grid=WindowGrid(1, 1))
+    capture = flows(
+        spark, flow_line(1, "x", "botnet"), flow_line(3, "x", "botnet"), flow_line(3.9, "y"), flow_line(99, "x")
+    )
+    tickets = outages(spark, (0.2, 0.4))
+    fusion = Fusion(steady_samples(spark, [0.0] * 4), capture, outages=tickets, grid=WindowGrid(1, 1))
     windows = fusion.labelled()
     assert windows.columns == [*WINDOW_KEY, *TELEMETRY_FEATURES, *FLOW_FEATURES, "crisis"]
     assert by_minute(windows, "flow_count") == {0: 0, 1: 1, 2: 0, 3: 2}

@@ -11,8 +11,9 @@ from faultcast.models import splits
 from faultcast.models.scaler import Scaler, feature_names
 from faultcast.models.scoring import RiskModels, aligned, classify, reconstruct
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, load_model, save_model
-from faultcast.models.training import Trainer
+from faultcast.models.training import Trainer, training_data
 from faultcast.plans.dataset import Dataset
+from faultcast.plans.experiments import warm_start
 from faultcast.plans.train import fit_and_save
 from faultcast.session import small_frame
 from faultcast.settings import AutoencoderSettings, ClassifierSettings, Schedule
@@ -39,7 +40,8 @@ def sizes(rows) -> dict:
 
 
 def train(rows, settings, folder, **options):
-    return fit_and_save(Dataset(rows, feature_names(rows)), settings, f"{folder}/models", f"{folder}/reports", **options)
+    dataset = Dataset(rows, feature_names(rows))
+    return fit_and_save(dataset, settings, f"{folder}/models", f"{folder}/reports", **options)
 
 
 def test_shares_are_of_distinct_times_not_of_rows(spark):
@@ -90,7 +92,8 @@ def test_a_saved_model_comes_back_unchanged(spark, models, tmp_path):
 
 def test_an_absent_model_scores_no_rows_and_adds_no_risk(history, models):
     assert classify(history, None, ["row_no"]).isEmpty() and reconstruct(history, None, ["row_no"]).isEmpty()
-    for absent, zero, other in (("classifier", "supervised", "unsupervised"), ("autoencoder", "unsupervised", "supervised")):
+    cases = (("classifier", "supervised", "unsupervised"), ("autoencoder", "unsupervised", "supervised"))
+    for absent, zero, other in cases:
         risks = replace(models, **{absent: None}).risks(history, []).toPandas()
         assert not risks[f"risk_{zero}"].any() and risks[f"risk_{other}"].any()
         assert (risks.risk_final == risks[f"risk_{other}"] / 2).all()
@@ -123,7 +126,12 @@ def test_neither_layout_nor_held_out_rows_influence_the_model(spark, history, tm
 def test_resuming_repeats_no_epoch_and_changes_nothing(history, tmp_path, monkeypatch):
     straight = train(history, SMALL_CLASSIFIER, tmp_path / "straight").progress
     epochs, run_epoch = [], Trainer._epoch
-    monkeypatch.setattr(Trainer, "_epoch", lambda self, epoch, *rest: epochs.append(epoch) or run_epoch(self, epoch, *rest))
+
+    def recording(trainer, epoch, optimiser):
+        epochs.append(epoch)
+        return run_epoch(trainer, epoch, optimiser)
+
+    monkeypatch.setattr(Trainer, "_epoch", recording)
     train(history, SMALL_CLASSIFIER, tmp_path, state=f"{tmp_path}/state", stop_after=2)
     assert not (tmp_path / "models").exists()
     # Made up for the test: an epoch whose file was cut off by a crash.
@@ -132,6 +140,27 @@ def test_resuming_repeats_no_epoch_and_changes_nothing(history, tmp_path, monkey
     assert epochs == [1, 2, 3]
     assert resumed.history == straight.history
     assert np.array_equal(resumed.best_parameters, straight.best_parameters)
+    with pytest.raises(ValueError, match="other settings"):
+        train(history, replace(SMALL_CLASSIFIER, dropout=0.5), tmp_path, state=f"{tmp_path}/state")
+
+
+def test_long_shards_are_mixed_leg_by_leg_and_still_learn(spark):
+    rows = spark.range(20_000).selectExpr("id AS row_no", "sin(id) AS a", "cos(id * id) AS b")
+    rows = rows.selectExpr("*", "int(a * b > 0) AS crisis", "if(row_no < 18000, 'train', 'validation') AS split")
+    settings = ClassifierSettings((16,), dropout=0.0, schedule=Schedule(learning_rate=0.03, batch_size=1, epochs=1))
+    with training_data(rows, Scaler(("a", "b"), (0, 0), (0.7, 0.7)), settings.schedule) as data:
+        assert len(data.train.leg_sizes) == 2 and sum(data.train.leg_sizes.values()) == 18_000
+        assert Trainer.of(data, settings).run().best_loss < 0.3
+
+
+def test_a_warm_start_saves_its_best_step_and_replaces_no_model(spark, history, models, tmp_path):
+    dataset = Dataset(history, feature_names(history))
+    losses = warm_start(dataset, models.classifier, str(tmp_path), n_updates=1).collect()
+    assert losses[1].val_loss < losses[0].val_loss
+    saved = load_model(spark, str(tmp_path), CLASSIFIER)
+    assert np.abs(saved.parameters - models.classifier.parameters).max() == pytest.approx(0.001)
+    with pytest.raises(FileExistsError):
+        warm_start(dataset, saved, str(tmp_path))
 
 
 def test_without_validation_rows_or_positives_training_still_ends(spark, tmp_path):

@@ -82,7 +82,8 @@ def test_one_group_and_one_value_are_spread_over_tasks(spark):
 @pytest.mark.parametrize("level", [0.0, 0.01, 0.5, 0.95])
 def test_table_quantiles_are_exact(rows, skewed, level):
     columns = ["tied", "smooth", "holed"]
-    found = table_quantiles(rows, {name: Quantile(name, level) for name in columns} | {"none": Quantile("double(NULL)", level)})
+    wanted = {name: Quantile(name, level) for name in columns}
+    found = table_quantiles(rows, {**wanted, "none": Quantile("double(NULL)", level)})
     assert found.pop("none") is None
     assert found == pytest.approx(skewed[columns].quantile(level).to_dict(), rel=1e-12)
 
@@ -127,19 +128,23 @@ def test_coverage_and_runs_match_sets_of_windows(tight):
     schema = "node_id string, first_window bigint, last_window bigint"
     wanted = blocks.as_blocks(small_frame(tight, [(f"n{node}", -250, 250) for node in range(5)], schema))
     marked = blocks.covered(wanted, hit=small_frame(tight, [*ranges, ("n0", 240, 10**9)], schema))
-    expected = {(node, window) for node, first, last in [*ranges, ("n0", 240, 250)] for window in range(first, last + 1)}
+    ranges.append(("n0", 240, 250))
+    expected = {(node, window) for node, first, last in ranges for window in range(first, last + 1)}
     expected = {(node, window) for node, window in expected if abs(window) <= 250}
     assert {(row.node_id, row.window_no) for row in blocks.expand(marked, "hit").collect()} == expected
 
     runs = intervals.join_adjacent(blocks.stretches(marked.withColumn("windows", F.col("hit"))), {}).collect()
-    assert {(run.node_id, run.first_window) for run in runs} == {(n, w) for n, w in expected if (n, w - 1) not in expected}
-    assert {(run.node_id, run.last_window) for run in runs} == {(n, w) for n, w in expected if (n, w + 1) not in expected}
+    firsts = {(node, window) for node, window in expected if (node, window - 1) not in expected}
+    assert {(run.node_id, run.first_window) for run in runs} == firsts
+    lasts = {(node, window) for node, window in expected if (node, window + 1) not in expected}
+    assert {(run.node_id, run.last_window) for run in runs} == lasts
     assert sum(run.n_windows for run in runs) == len(expected)
 
 
 def test_overlapping_and_touching_intervals_merge(tight):
-    given = [(0, 10), (2, 3), (10, 12), (2, 3), (20, 20), (30, 25), *[(start, start + 2) for start in range(40, 100, 3)]]
-    merged = intervals.merge_overlapping(small_frame(tight, [("a", *pair) for pair in given], "k string, low int, high int"), ["k"])
+    given = [(0, 10), (2, 3), (10, 12), (2, 3), (20, 20), (30, 25), *[(at, at + 2) for at in range(40, 100, 3)]]
+    rows = small_frame(tight, [("a", *pair) for pair in given], "k string, low int, high int")
+    merged = intervals.merge_overlapping(rows, ["k"])
     assert sorted((row.low, row.high) for row in merged.collect()) == [(0, 12), *given[6:]]
 
 

@@ -32,12 +32,14 @@ autoencoder: {hidden: [4], latent: 2, schedule: {epochs: 2, batch_size: 16}}
 
 def write_raw(folder: Path, *names: str) -> str:
     """Raw files, made up for the tests: two nodes for half an hour, one of them with an outage."""
-    polls = [f"{written(minute)},{node},{minute % 7},{minute % 5},100,0.5,40,0" for minute in range(31) for node in "ab"]
+    polls = [f"{written(n)},{node},{n % 7},{n % 5},100,0.5,40,0" for n in range(31) for node in "ab"]
+    flawed_polls = ["soon,a,1,1,1,1,1,1", f"{written(3)},,x,,,,,"]
+    ticket = f'a,{written(5)},{written(9)},"cut,\nin two lines"'
     files = {
-        "telemetry.csv": ["timestamp,node_id," + ",".join(METRICS), *polls, "soon,a,1,1,1,1,1,1", f"{written(3)},,x,,,,,"],
-        "capture.binetflow": ["StartTime,Dur", "# note", *[flow_line(minute, f"10.0.0.{minute % 3}") for minute in range(9)]],
+        "telemetry.csv": ["timestamp,node_id," + ",".join(METRICS), *polls, *flawed_polls],
+        "capture.binetflow": ["StartTime,Dur", "# note", *[flow_line(n, f"10.0.0.{n % 3}") for n in range(9)]],
         "syslog.txt": [log_line(25.5, "b"), "noise"],
-        "outages.csv": ["node_id,start_ts,end_ts,cause", f'a,{written(5)},{written(9)},"cut,\nin two lines"', "a,soon,,"],
+        "outages.csv": ["node_id,start_ts,end_ts,cause", ticket, "a,soon,,"],
         "sites.csv": ["node_id,owner,region", "a,x,west", "b,y,West", "c,z,east"],
     }
     folder.mkdir(exist_ok=True)
@@ -105,7 +107,8 @@ def test_quarantined_rows_are_unchanged(spark, odd_folder, tmp_path):
 
 def test_no_report_without_two_signals_or_without_models(spark, odd_folder, tmp_path):
     history = f"{odd_folder}/window_history.parquet"
-    spark.read.parquet(history).select("cpu_pct_mean", "mem_pct_mean", "crisis").write.parquet(f"{tmp_path}/thin.parquet")
+    thin = spark.read.parquet(history).select("cpu_pct_mean", "mem_pct_mean", "crisis")
+    thin.write.parquet(f"{tmp_path}/thin.parquet")
     assert correlate(spark, f"{tmp_path}/thin.parquet", f"{tmp_path}/reports").isEmpty()
     assert evaluate(spark, history, f"{tmp_path}/no-models", f"{tmp_path}/reports").isEmpty()
     assert not (tmp_path / "reports").exists()

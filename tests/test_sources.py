@@ -3,13 +3,13 @@ import gzip
 import numpy as np
 import pytest
 
+from faultcast.schema import METRICS
 from faultcast.session import small_frame
 from faultcast.sources.devices import SOLE_NODE, DeviceColumns, listed_column_names, normalize_devices
 from faultcast.sources.files import read_lines, read_raw_csv, read_table, with_file_order, write_table
 from faultcast.sources.flows import first_records, parse_flows
 from faultcast.sources.syslog import critical_events, parse_syslog
 from faultcast.sources.telemetry import clean_telemetry
-from faultcast.schema import METRICS
 from tests import odd_tables
 from tests.compare import assert_same_rows
 from tests.odd_tables import at, flow_line, log_line
@@ -28,6 +28,13 @@ def test_tables_survive_a_round_trip_and_replace_earlier_ones(spark, tmp_path, n
     assert sorted(row.value for row in copy.collect()) == [row[2] for row in rows]
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_csv_files_whose_headers_disagree_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
@@ -53,7 +60,10 @@ def test_missing_telemetry_columns_are_listed_in_order(spark):
 
 def test_telemetry_may_have_an_epoch_column_called_timestamp(spark):
     export = spark.range(2).selectExpr(
-        "if(id = 0, 1700000000500, NULL) AS timestamp", "'a' AS node_id", "'kept' AS extra", *[f"1 AS {m}" for m in METRICS]
+        "if(id = 0, 1700000000500, NULL) AS timestamp",
+        "'a' AS node_id",
+        "'kept' AS extra",
+        *[f"1 AS {metric}" for metric in METRICS],
     )
     (row,) = clean_telemetry(export).selectExpr("unix_millis(ts)", "extra", "cpu_pct").collect()
     assert row == (1_700_000_000_500, "kept", 1.0)
@@ -61,7 +71,8 @@ def test_telemetry_may_have_an_epoch_column_called_timestamp(spark):
 
 def test_the_best_keyword_beats_the_leftmost_column():
     names = ["row_no", "Platform", "pkts", "Boot_Time", "router", "HOSTNAME", "rtt", "octets", "in_bytes", "out_bytes"]
-    assert DeviceColumns.detect(names) == DeviceColumns("Boot_Time", "HOSTNAME", delay="rtt", bytes="in_bytes", packets="pkts")
+    expected = DeviceColumns("Boot_Time", "HOSTNAME", delay="rtt", bytes="in_bytes", packets="pkts")
+    assert DeviceColumns.detect(names) == expected
     assert DeviceColumns.detect(["row_no", "when", "load"]) == DeviceColumns("when")
 
 
@@ -93,7 +104,8 @@ def test_packet_counters_stand_in_for_bytes(spark):
 def test_flow_fields_are_kept_as_written(spark):
     texts = [flow_line(0, "", "From-BOTNET", size="12k"), flow_line(0, "10.0.0.1", "web # botnet"), "StartTime,Dur"]
     first, second = sorted(parse_flows(spark.createDataFrame(odd_tables.lines(texts))).collect())
-    assert (first.src_addr, first.src_port, first.direction, first.tot_bytes, first.is_botnet) == (None, "0x50", " ->", 0, 1)
+    assert (first.src_addr, first.src_port, first.direction) == (None, "0x50", " ->")
+    assert (first.tot_bytes, first.is_botnet) == (0, 1)
     assert (second.flow_label, second.tot_bytes, second.is_botnet) == ("web ", 100, 0)
 
 

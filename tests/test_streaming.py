@@ -83,7 +83,11 @@ def values(job: IncrementalJob, order: str, columns: Sequence[str]) -> list[tupl
 
 def test_a_keyed_table_replaces_withdraws_and_takes_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], snapshot_every=2)
-    batches = [[("a", 1, None), ("a", 1, None), ("b", 1, None), ("c", 1, None)], [("b", 2, False), ("c", 1, True)], [("b", 3, None)]]
+    batches = [
+        [("a", 1, None), ("a", 1, None), ("b", 1, None), ("c", 1, None)],
+        [("b", 2, False), ("c", 1, True)],
+        [("b", 3, None)],
+    ]
     assert table.current().isEmpty()
     for batch_id in (0, 1, 1, 2):
         table.merge(small_frame(spark, batches[batch_id], "k string, v int, withdrawn boolean"), batch_id)
@@ -97,7 +101,8 @@ def test_the_interim_tables_get_each_record_once(spark, odd_folder, tmp_path):
         for name in ("telemetry", "flow_lines", "syslog_lines"):
             land(tmp_path / "landing" / name, halves(ODD[name])[half])
         cli.main(["stream", "ingest", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/interim"], spark)
-    for source, query in (("telemetry", feeds_sql.TELEMETRY_CLEAN), ("flows", feeds_sql.FLOWS_PARSE), ("syslog", feeds_sql.SYSLOG_PARSE)):
+    parsed = {"telemetry": feeds_sql.TELEMETRY_CLEAN, "flows": feeds_sql.FLOWS_PARSE, "syslog": feeds_sql.SYSLOG_PARSE}
+    for source, query in parsed.items():
         expected = run_sql(query, odd_folder)
         assert_same_rows(read_interim(spark, f"{tmp_path}/interim", source).select(expected.column_names), expected)
 
@@ -106,7 +111,8 @@ def test_live_features_do_not_depend_on_arrival_order(spark, odd_folder, tmp_pat
     first, second = halves(ODD["telemetry"])
     feed(lambda: LiveFeatures(spark, str(tmp_path)), first)
     job = feed(lambda: LiveFeatures(spark, str(tmp_path)), second, crash=True)
-    expected = sql.statement(sql.SAMPLES, sql.windows_around(), sql.TELEMETRY_STATS, "SELECT * EXCLUDE (window_end) FROM features")
+    features = "SELECT * EXCLUDE (window_end) FROM features"
+    expected = sql.statement(sql.SAMPLES, sql.windows_around(), sql.TELEMETRY_STATS, features)
     assert_same_rows(job.table(), run_sql(expected, odd_folder))
 
 
@@ -147,7 +153,8 @@ def test_harmless_flows_withdraw_a_burst(spark, tmp_path):
     def bursts():
         return BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=2))
 
-    assert feed(bursts, lines([flow_line(10, "", "botnet"), flow_line(10, ""), flow_line(10, "x", "botnet")])).table().count() == 5
+    early = [flow_line(10, "", "botnet"), flow_line(10, ""), flow_line(10, "x", "botnet")]
+    assert feed(bursts, lines(early)).table().count() == 5
     job = feed(bursts, lines([flow_line(9, "")]), crash=True)
     assert values(job, "window_start", job.table().columns) == [("nan", at(10), 2, 0.5, 200)]
 
@@ -175,7 +182,8 @@ def test_the_last_counter_reading_survives_a_restart(spark, tmp_path):
     feed(counters, export[:3])
     feed(counters, export[3:4])
     job = feed(counters, export[4:], crash=True)
-    assert values(job, "row_no", ["throughput_mbps", "counter_fell"])[3:] == [(16, False), (0, True), (0, False), (8, False)]
+    results = values(job, "row_no", ["throughput_mbps", "counter_fell"])
+    assert results[3:] == [(16, False), (0, True), (0, False), (8, False)]
 
 
 def test_evidence_counts_whether_it_comes_before_or_after_the_samples(spark, odd_folder, tmp_path):
@@ -201,6 +209,24 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, odd_folder,
         job.apply_deliveries(spark.createDataFrame(polls((0, 0, -120))))
 
 
+def test_the_command_line_exports_a_streamed_table(spark, tmp_path):
+    land(tmp_path / "landing" / "syslog_lines", lines([log_line(0, "a"), log_line(1, "a")]))
+    folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/job"]
+    cli.main(["stream", "incidents", *folders, "--export", f"{tmp_path}/incidents.parquet"], spark)
+    assert pq.read_table(tmp_path / "incidents.parquet")["n_events"].to_pylist() == [2]
+    land(tmp_path / "landing" / "telemetry", polls())
+    with pytest.raises(SystemExit, match="needs --tables"):
+        cli.main(["stream", "alerts", *folders], spark)
+
+
+@pytest.mark.parametrize(("name", "column", "expected"), [("features", "n_samples", 2), ("tickets", "crisis", 1)])
+def test_the_command_line_applies_deliveries(spark, tmp_path, name, column, expected):
+    tables = odd_tables.write(tmp_path, telemetry=polls((5.2, 0, 6), (5.4, 0, 6)), outages=ODD["outages"][:1])
+    output = ["--output", f"{tmp_path}/job", "--export", f"{tmp_path}/table.parquet"]
+    cli.main(["deliveries", name, "--tables", tables, *output], spark)
+    assert pq.read_table(tmp_path / "table.parquet")[column].to_pylist() == [expected]
+
+
 def test_tickets_need_an_initial_label_table(spark, odd_folder, tmp_path):
     with pytest.raises(RuntimeError, match="initialize"):
         TicketCorrections(spark, str(tmp_path)).apply_deliveries(LandedTables(spark, odd_folder).read("outages"))
