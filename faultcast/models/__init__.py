@@ -1 +1 @@
-"""Splitting, scaling, training, scoring and judging the two outage models."""
+"""Splitting, scaling, training, scoring and measuring the two outage models."""

@@ -128,6 +128,19 @@ def histograms(tallied: DataFrame, n_bins: int = 50) -> DataFrame:
     )
 
 
+def calibration(rows: DataFrame, probability: str, n_bins: int = 10) -> DataFrame:
+    """Per occupied bin of equal width over 0..1: the mean predicted probability and the real share of crises."""
+    binned = rows.selectExpr("*", f"least({_ticks(probability)} * {n_bins} div {_TICKS_PER_UNIT}, {n_bins - 1}) AS bin")
+    totals = {
+        "bin_low": f"bin / {n_bins}",
+        "bin_high": f"(bin + 1) / {n_bins}",
+        "n_rows": "count(*)",
+        "mean_probability": f"avg({probability})",
+        "crisis_rate": f"avg({LABEL})",
+    }
+    return aggregate(binned, ["bin"], totals).drop("bin")
+
+
 def confusion_by_percent(rows: DataFrame, score: str, key: str, groups: Sequence[str]) -> DataFrame:
     """For each of the ``groups`` of ``key`` and each ``threshold_pct`` 1 to 99: confusion counts and f1."""
     percents = rows.withColumn("threshold_pct", F.expr(f"int({_ticks(score)} div {_TICKS_PER_UNIT // 100})"))

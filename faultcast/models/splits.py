@@ -1,4 +1,4 @@
-"""Dividing windows into train, validation and test rows, so that a model is judged on later times."""
+"""Dividing windows into train, validation and test rows, so that a model is measured on later times."""
 
 import logging
 import math

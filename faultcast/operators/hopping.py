@@ -24,13 +24,14 @@ def _members(blocked: DataFrame, grid: WindowGrid) -> DataFrame:
     return _timed(by_window(grid.holding(blocked)).where(f"{flag('windows')} = 1"), grid)
 
 
-def _member_lists(gathered: DataFrame, wanted: DataFrame, grid: WindowGrid) -> DataFrame:
-    """One row per wanted window, with the array ``members`` of its rows.
+def _member_lists(gathered: DataFrame, grid: WindowGrid) -> DataFrame:
+    """One row for each of a block's ``windows``, with the array ``members`` of its rows.
 
     Collecting a list per window is slow. But with a block's rows in time order, each window is a slice of
     them. Sorting the windows' edges in among the times shows how many rows precede each edge.
     """
-    fields = ", ".join(["ts", *[name for name in gathered.columns if name not in (*BLOCK_KEY, "ts")]])
+    block = [*BLOCK_KEY, "windows"]
+    fields = ", ".join(["ts", *[name for name in gathered.columns if name not in (*block, "ts")]])
     edges = {"start": grid.start_micros, "end": grid.end_micros}
     lists = {"listed": f"sort_array(collect_list(struct({fields})))"}
     for name, edge in edges.items():
@@ -40,7 +41,7 @@ def _member_lists(gathered: DataFrame, wanted: DataFrame, grid: WindowGrid) -> D
         f"int(array_position({name}s, {edge()}) - (window_no - {FIRST_WINDOW})) AS {name}_place"
         for name, edge in edges.items()
     ]
-    windows = expand(aggregate(gathered, BLOCK_KEY, lists).join(wanted, BLOCK_KEY)).selectExpr("*", *places)
+    windows = expand(aggregate(gathered, block, lists)).selectExpr("*", *places)
     return windows.selectExpr(*_WINDOW, "slice(listed, start_place, end_place - start_place) AS members")
 
 
@@ -52,12 +53,12 @@ def _within_blocks(
     quantiles: Mapping[str, Quantile],
 ) -> DataFrame:
     """Shuffle each block to one task, and only there copy its rows into their windows."""
-    gathered = blocked.repartition(*BLOCK_KEY)
+    gathered = blocked.join(wanted.drop("n_rows"), BLOCK_KEY).repartition(*BLOCK_KEY)
     if not quantiles:
-        return aggregate(_members(gathered.join(wanted, BLOCK_KEY), grid), _WINDOW, totals)
+        return aggregate(_members(gathered, grid), _WINDOW, totals)
     ordered = [f"sort_array(array_compact(members.{of.column})) AS {name}" for name, of in quantiles.items()]
     picked = [f"{quantile.of_sorted(name)} AS {name}" for name, quantile in quantiles.items()]
-    windows = _member_lists(gathered, wanted, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
+    windows = _member_lists(gathered, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
     # No list is empty. The outer variant only keeps Catalyst from slicing a second time to make sure.
     members = _timed(windows.selectExpr(*_WINDOW, *quantiles, "inline_outer(members)"), grid)
     return aggregate(members, _WINDOW, {**totals, **{name: f"max({name})" for name in quantiles}})

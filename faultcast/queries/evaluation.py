@@ -77,6 +77,11 @@ def score_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return DataFrame.union(*in_parallel(spark, [of_classifier, of_autoencoder]))
 
 
+def classifier_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the classifier's probabilities can be taken at face value: class weights tend to inflate them."""
+    return metrics.calibration(classify(*_test_period_and_classifier(spark, folder), [LABEL]), "probability")
+
+
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Every whole-percent alert threshold on the validation and test rows, with the one to choose."""
     rows = split_by_time(LandedTables(spark, folder).history())

@@ -92,6 +92,14 @@ SCORE_HISTOGRAMS = sql.statement(
     FROM bins b""",
 )
 
+CLASSIFIER_CALIBRATION = sql.statement(
+    _TESTED,
+    sql.classified("tested"),
+    """SELECT tenth / 10 AS bin_low, (tenth + 1) / 10 AS bin_high, count(*) AS n_rows,
+           avg(probability) AS mean_probability, avg(crisis) AS crisis_rate
+    FROM (SELECT *, least(floor(score::DECIMAL(18, 9) * 10), 9)::INT AS tenth FROM classified) GROUP BY tenth""",
+)
+
 THRESHOLD_SWEEP = sql.statement(
     _TESTED,
     sql.classified("divided"),

@@ -25,6 +25,18 @@ def outage_metric_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return outages.metric_patterns(tables.samples(), tables.outages())
 
 
+def node_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each node's outages, downtime and availability while it was reporting, with repeated tickets merged."""
+    tables = LandedTables(spark, folder)
+    return outages.downtime(tables.samples(), tables.outages())
+
+
+def site_shared_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites whose nodes go down together, which points to a common cause such as power or a cable."""
+    tables = LandedTables(spark, folder)
+    return outages.shared_outages(tables.samples(), tables.outages(), tables.sites())
+
+
 def crisis_rate_by_region_day(spark: SparkSession, folder: str) -> DataFrame:
     """The share of windows and the nodes in crisis per region and day; null stands for all of them."""
     return outages.crisis_rates(LandedTables(spark, folder).history())

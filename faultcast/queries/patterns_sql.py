@@ -29,6 +29,38 @@ OUTAGE_METRIC_PATTERNS = sql.statement(
     GROUP BY cause, metric""",
 )
 
+NODE_DOWNTIME = sql.statement(
+    sql.SAMPLES,
+    sql.TICKETS,
+    "spans AS (SELECT node_id, epoch_us(min(ts)) AS earliest, epoch_us(max(ts)) AS latest FROM samples GROUP BY 1)",
+    """pieces AS (
+    SELECT DISTINCT node_id, greatest(epoch_us(start_ts), earliest) AS low, least(epoch_us(end_ts), latest) AS high
+    FROM tickets JOIN spans USING (node_id) WHERE low < high)""",
+    """merged AS (
+    SELECT node_id, (max(high) - min(low)) / 1e6 AS seconds
+    FROM (SELECT *, count(*) FILTER (low > reach) OVER (PARTITION BY node_id ORDER BY low, high) AS outage
+          FROM (SELECT *, max(high) OVER (PARTITION BY node_id ORDER BY low, high
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+                FROM pieces))
+    GROUP BY node_id, outage)""",
+    """SELECT node_id, (latest - earliest) / 1e6 AS observed_s, count(seconds) AS n_outages,
+           coalesce(sum(seconds), 0) AS downtime_s, coalesce(max(seconds), 0) AS longest_s,
+           1 - downtime_s / nullif(observed_s, 0) AS availability
+    FROM spans LEFT JOIN merged USING (node_id) GROUP BY node_id, earliest, latest""",
+)
+
+SITE_SHARED_OUTAGES = sql.statement(
+    sql.SAMPLES,
+    sql.TICKETS,
+    sql.spine(),
+    f"""down AS (
+    SELECT site_id, window_start, count(DISTINCT node_id) AS nodes
+    FROM windows w JOIN node_sites USING (node_id) WHERE site_id IS NOT NULL AND {sql.IN_OUTAGE} GROUP BY ALL)""",
+    """SELECT site_id, count(*) AS n_outage_windows, count(*) FILTER (nodes > 1) AS n_shared_windows,
+           max(nodes) AS most_nodes
+    FROM down GROUP BY site_id""",
+)
+
 CRISIS_RATE_BY_REGION_DAY = sql.statement(
     sql.HISTORY,
     """SELECT region, window_day, count(*) AS n_rows, sum(crisis)::BIGINT AS n_crisis, avg(crisis) AS crisis_rate,

@@ -1,3 +1,4 @@
+import re
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -47,6 +48,44 @@ def test_the_maximum_sets_the_unit_of_a_whole_time_column(spark, kind, values, e
     assert evaluate(spark, values, kind, lambda rows: F.unix_micros(any_time(rows, "value"))) == expected
 
 
+def mutations(seeds: list[str], alphabet: str) -> list[str]:
+    """Deliberately corrupted text, made up for the tests: every single insertion, deletion and replacement."""
+    edits = [(text, place, extra) for text in seeds for place in range(len(text) + 1) for extra in ("", *alphabet)]
+    return sorted({text[:place] + extra + text[place + cut :] for text, place, extra in edits for cut in (0, 1)})
+
+
+def test_near_misses_of_times_are_read_as_python_reads_them(spark):
+    def by_python(text: str) -> int | None:
+        shape = re.sub("[0-9]", "9", text)
+        if not re.fullmatch(r"9999([-/])99\1(99)[T ]99:99:99(\.9{1,6})?(Z|[+-]99:99)?", shape):
+            return None
+        try:
+            time = datetime.fromisoformat(text.replace("/", "-"))
+        except ValueError:
+            return None
+        offset = time.utcoffset() or timedelta()
+        if abs(offset) > timedelta(hours=18) or (offset and text[-2] > "5"):
+            return None
+        return (time.replace(tzinfo=None) - datetime(1970, 1, 1) - offset) // timedelta(microseconds=1)
+
+    seeds = ["2024-02-29T23:59:59Z", "1969/12/31 00:00:00.12345", "2023-11-30 10:20:30-05:30"]
+    texts = mutations(seeds, "01369-/:+.TZz \t\n")
+    parsed = evaluate(spark, texts, "string", lambda rows: F.unix_micros(parse_time(rows.value)))
+    assert dict(zip(texts, parsed, strict=True)) == {text: by_python(text) for text in texts}
+
+
+def test_near_misses_of_numbers_are_read_as_python_reads_them(spark):
+    def by_python(text: str) -> float | None:
+        try:
+            return float(text) if np.isfinite(float(text)) else None
+        except ValueError:
+            return None
+
+    texts = mutations(["12.5", "-1e30", ".5E-3", "+7"], "09+-.eEdfx ,")
+    parsed = evaluate(spark, texts, "string", lambda rows: number(rows, "value"))
+    assert dict(zip(texts, parsed, strict=True)) == {text: by_python(text) for text in texts}
+
+
 def test_days_and_hours_are_utc(spark):
     times = [datetime(2024, 3, 30, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
     assert evaluate(spark, times, "timestamp", lambda _: utc_date("value")) == [time.date() for time in times]

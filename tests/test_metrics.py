@@ -4,6 +4,7 @@ import pytest
 
 from faultcast.models import metrics
 from faultcast.session import small_frame
+from faultcast.storage import materialize
 
 
 def tally(spark, *rows):
@@ -46,7 +47,8 @@ def test_histogram_edges_belong_to_the_upper_bin_except_the_last(spark):
 def test_sketched_areas_are_close_for_rare_crises_and_bunched_scores(spark, crisis_share, spread):
     random = np.random.default_rng(6)
     crisis = (random.random(40_000) < crisis_share).astype(np.int32)
-    rows = spark.createDataFrame(pa.table({"crisis": crisis, "p": spread * random.beta(1 + 3 * crisis, 5)}))
+    scores = pa.table({"crisis": crisis, "p": spread * random.beta(1 + 3 * crisis, 5)})
+    rows = materialize(spark.createDataFrame(scores))
     sketched = metrics.sketched_tally(rows, "p", n_cuts=1000)
     assert sketched.count() <= 2003
     exact, estimate = metrics.summarize(metrics.tally(rows, "p")).first(), metrics.summarize(sketched).first()
