@@ -7,7 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.functions.sql import quoted
+from faultcast.functions.sql import aggregate, quoted
+from faultcast.operators.joins import repeated
 from faultcast.storage import materialize
 
 UNKNOWN = "unknown"
@@ -16,9 +17,24 @@ PREFIX = "region_"
 _MOST_INDICATORS = 10_000
 
 
-def with_region(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add ``region``: unknown for an unlisted node, and one row per listing for a node listed twice."""
-    return rows.join(sites.select("node_id", "region"), "node_id", "left").fillna(UNKNOWN, "region")
+class SiteList:
+    """The nodes' regions. An unlisted node's is unknown, and a node listed twice gets its rows twice.
+
+    Equal listings are counted rather than joined, so that rows can be repeated as the very last step.
+    """
+
+    def __init__(self, sites: DataFrame):
+        counted = aggregate(sites.fillna(UNKNOWN, "region"), ["node_id", "region"], {"n_listings": "count(*)"})
+        self._listings = materialize(counted.where("node_id IS NOT NULL"))
+        (self._most,) = self._listings.selectExpr("coalesce(max(n_listings), 1)").first()
+
+    def with_region(self, rows: DataFrame) -> DataFrame:
+        """Each row once per distinct ``region`` of its node, with the ``n_listings`` there."""
+        return rows.join(self._listings, "node_id", "left").fillna({"region": UNKNOWN, "n_listings": 1})
+
+    def once_per_listing(self, rows: DataFrame) -> DataFrame:
+        """After :meth:`with_region`, turn ``n_listings`` into that many rows."""
+        return repeated(rows, "node_id", "n_listings", self._most)
 
 
 def distinct_regions(rows: DataFrame) -> list[str]:
@@ -56,9 +72,10 @@ def region_from_indicators(rows: DataFrame) -> Column:
 
 def one_hot_regions(samples: DataFrame, sites: DataFrame) -> DataFrame:
     """Per sampled node and listing: its region, the region's place among all, and the indicator vector."""
-    nodes = materialize(with_region(samples.select("node_id").distinct(), sites))
+    listed = SiteList(sites)
+    nodes = materialize(listed.with_region(samples.select("node_id").distinct()))
     regions = F.lit(distinct_regions(nodes)).cast("array<string>")
-    return nodes.withColumn("regions", regions).selectExpr(
+    return listed.once_per_listing(nodes).withColumn("regions", regions).selectExpr(
         "node_id",
         "region",
         "int(array_position(regions, region) - 1) AS slot",

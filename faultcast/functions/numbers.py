@@ -8,27 +8,29 @@ from pyspark.sql.types import IntegralType, StringType
 
 from faultcast.functions.sql import quoted
 
+# Holds any unsigned 64-bit counter, and seconds down to the nanosecond.
+EXACT_DECIMAL = "decimal(29, 9)"
+
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
-def _cast(rows: DataFrame, name: str, sql_type: str) -> str:
-    value = f"try_cast({quoted(name)} AS {sql_type})"
+def _if_readable(rows: DataFrame, name: str, value: str) -> Column:
+    """Spark's own cast also takes text such as ``12d`` and ``0x1p3``, so text must first look decimal."""
     if isinstance(rows.schema[name].dataType, StringType):
-        return f"if({quoted(name)} RLIKE r'{_DECIMAL_TEXT}', {value}, NULL)"
-    return value
+        value = f"if({quoted(name)} RLIKE r'{_DECIMAL_TEXT}', {value}, NULL)"
+    return F.expr(value)
 
 
 def number(rows: DataFrame, name: str) -> Column:
     """A numeric or text column as finite doubles."""
-    # The remainder by infinity leaves finite values as they are and turns the others into NaN. Unlike a
-    # test for finiteness it mentions the value once, so text is parsed once.
-    return F.expr(f"nanvl({_cast(rows, name, 'double')} % double('inf'), NULL)")
+    value = f"try_cast({quoted(name)} AS double)"
+    return _if_readable(rows, name, f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
 def exact_number(rows: DataFrame, name: str) -> Column:
     """Like :func:`number`, keeping every digit: counters and epochs outgrow a double's 53 bits."""
-    integral = isinstance(rows.schema[name].dataType, IntegralType)
-    return F.expr(_cast(rows, name, "bigint" if integral else "decimal(29, 9)"))
+    kind = "bigint" if isinstance(rows.schema[name].dataType, IntegralType) else EXACT_DECIMAL
+    return _if_readable(rows, name, f"try_cast({quoted(name)} AS {kind})")
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from faultcast.functions.sql import computed_once
-from faultcast.session import task_rows
+from faultcast.session import shuffle_partitions, task_rows
 
 _MAX_SLABS = 32_768
 _SLABS_PER_PARTITION = 16
@@ -43,8 +43,7 @@ def _cut_points(rows: DataFrame, position: Column) -> tuple[Column | None, int]:
     """A constant sorted array of positions that divide the rows evenly, and its length."""
     spark = rows.sparkSession
     n_rows = rows.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slabs = min(math.ceil(n_rows / task_rows(spark)), partitions * _SLABS_PER_PARTITION, _MAX_SLABS)
+    n_slabs = min(math.ceil(n_rows / task_rows(spark)), shuffle_partitions(spark) * _SLABS_PER_PARTITION, _MAX_SLABS)
     if n_slabs < 2:
         return None, 0
     sample = rows.sample(min(1.0, n_slabs * _SAMPLES_PER_SLAB / n_rows), seed=1).select(position.alias("at"))

@@ -33,6 +33,10 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task may hold before the group is split."""
     return int(spark.conf.get(TASK_ROWS, "50000"))

@@ -10,12 +10,14 @@ from faultcast.functions.times import parse_time
 FAILURE_TYPES = ("BGP DOWN", "BGP CLEAR", "LINK DOWN", "PORT FLAP", "OSPF DOWN", "CONGESTION", "CPU SPIKE")
 CRITICAL_SEVERITIES = ("CRIT", "ERR", "ERROR")
 
-_LINE = r'(?s)\A\s*(\S+)\s+node=(\S+)\s+severity=(\S+)\s+msg="(.*)"\s*\z'
+_HEAD = r"\A\s*(\S+)\s+node=(\S+)\s+severity=(\S+)"
+_LINE = _HEAD + r'\s+msg="((?s:.*))"\s*\z'
 _FAILURE = "|".join(phrase.replace(" ", r"\s+") for phrase in FAILURE_TYPES)
 
 
-def _part(group: int) -> Column:
-    return F.regexp_extract("raw_line", _LINE, group)
+def _time() -> Column:
+    """The time of a well-formed line."""
+    return F.regexp_extract("raw_line", _LINE, 1)
 
 
 def parse_syslog(lines: DataFrame) -> DataFrame:
@@ -23,10 +25,14 @@ def parse_syslog(lines: DataFrame) -> DataFrame:
 
     ``event_type`` is the message's leftmost failure phrase, upper-cased and spaced as written, or OTHER.
     """
-    timed = computed_once(lines, "ts", parse_time(_part(1))).where("ts IS NOT NULL")
-    events = timed.withColumns({"node_id": _part(2), "severity": F.upper(_part(3)), "message": _part(4)})
-    event_type = F.coalesce(F.regexp_substr(F.upper("message"), F.lit(_FAILURE)), F.lit("OTHER"))
-    return events.withColumn("event_type", event_type).drop("raw_line")
+    timed = computed_once(lines.withColumn("ts", _time()), "ts", parse_time(F.col("ts"))).where("ts IS NOT NULL")
+    parts = {
+        "node_id": F.regexp_extract("raw_line", _HEAD, 2),
+        "severity": F.upper(F.regexp_extract("raw_line", _HEAD, 3)),
+        "message": F.regexp_extract("raw_line", _LINE, 4),
+    }
+    events = timed.withColumns(parts).withColumn("event_type", F.regexp_extract(F.upper("message"), _FAILURE, 0))
+    return events.replace("", "OTHER", "event_type").drop("raw_line")
 
 
 def critical_events(events: DataFrame) -> DataFrame:
@@ -40,5 +46,5 @@ def reject_reason(lines: DataFrame) -> Column:
     return (
         F.when(~line.rlike(r"\S"), "blank")
         .when(~line.rlike(_LINE), "malformed")
-        .when(parse_time(_part(1)).isNull(), "bad_time")
+        .when(parse_time(_time()).isNull(), "bad_time")
     )

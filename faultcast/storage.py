@@ -63,9 +63,11 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="faultcast-"))
+            if not folder:
+                if not context.master.startswith("local"):
+                    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+                folder = tempfile.mkdtemp(prefix="faultcast-")
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

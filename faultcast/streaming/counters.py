@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultcast.functions.numbers import EXACT_DECIMAL
 from faultcast.functions.sql import aggregate
 from faultcast.operators.ordering import with_previous
 from faultcast.session import in_parallel
@@ -11,7 +12,8 @@ from faultcast.storage import materialize
 from faultcast.streaming.job import IncrementalJob
 from faultcast.streaming.tables import BatchLog
 
-_COUNTER = "decimal(29, 9)"
+_RESULTS = "row_no bigint, node_id string, throughput_mbps double, counter_fell boolean"
+_READINGS = f"node_id string, row_no bigint, counter {EXACT_DECIMAL}"
 
 
 class CounterThroughput(IncrementalJob):
@@ -23,12 +25,12 @@ class CounterThroughput(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        results = "row_no bigint, node_id string, throughput_mbps double, counter_fell boolean"
-        self._results = BatchLog(spark, f"{folder}/table", results)
-        self._last = BatchLog(spark, f"{folder}/last_readings", f"node_id string, row_no bigint, counter {_COUNTER}")
+        self._results = BatchLog(spark, f"{folder}/table", _RESULTS)
+        self._last = BatchLog(spark, f"{folder}/last_readings", _READINGS)
 
     def prepare(self, export: DataFrame) -> DataFrame:
-        return byte_counters(export, F.lit(True).alias("is_new")).withColumn("counter", F.col("counter").cast(_COUNTER))
+        readings = byte_counters(export)
+        return readings.withColumns({"counter": F.col("counter").cast(EXACT_DECIMAL), "is_new": F.lit(True)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = materialize(self._last.latest(before=batch_id).unionByName(batch, allowMissingColumns=True))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from faultcast.features import regions
 from faultcast.features.flows import assign_addresses
@@ -130,6 +131,13 @@ def test_bursts_add_to_the_other_labels(spark):
     assert marked(windows) == [0, 3]
 
 
+def test_a_node_listed_very_often_has_its_copies_spread_over_tasks(spark):
+    sites = spark.range(2501).selectExpr("'a' AS node_id", "if(id = 0, NULL, 'west') AS region")
+    windows = Fusion(steady_samples(spark, [0.0]), sites=sites).features()
+    assert dict(windows.groupBy("region").count().collect()) == {"west": 2500, "unknown": 1}
+    assert max(n for _, n in windows.groupBy(F.spark_partition_id()).count().collect()) <= 400
+
+
 def test_indicator_names_stay_distinct_without_regard_to_case():
     names = ["north", "North", "north ", "%4Eorth", "sørøy", "a.b`c", ""]
     columns = [regions.indicator_name(name) for name in names]
