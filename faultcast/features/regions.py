@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate, quoted
 from faultcast.operators.joins import repeated
+from faultcast.schema import WINDOW_KEY
 from faultcast.storage import materialize
 
 UNKNOWN = "unknown"
@@ -34,7 +35,8 @@ class SiteList:
 
     def once_per_listing(self, rows: DataFrame) -> DataFrame:
         """After :meth:`with_region`, turn ``n_listings`` into that many rows."""
-        return repeated(rows, "node_id", "n_listings", self._most)
+        keys = [name for name in (*WINDOW_KEY, "region") if name in rows.columns]
+        return repeated(rows, keys, "n_listings", self._most)
 
 
 def distinct_regions(rows: DataFrame) -> list[str]:

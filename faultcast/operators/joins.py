@@ -41,16 +41,16 @@ class Lookup:
         return rest if self._light is None else rest.join(self._light, self.keys, "anti")
 
 
-def repeated(rows: DataFrame, key: str, count: str, most: int) -> DataFrame:
+def repeated(rows: DataFrame, keys: Sequence[str], count: str, most: int) -> DataFrame:
     """Each row as many times as its column ``count`` says, which is at least 1 and at most ``most``.
 
-    If there can be very many copies, they are first divided into lots. A key's lots go to the tasks in
-    turn, by number rather than by arrival, so that a retried task deals them out in the same way.
+    If there can be very many copies, they are first divided into lots. A row's lots go to the tasks in
+    turn, starting from one that its ``keys`` choose, so that a retried task deals them out in the same way.
     """
     if most > _COPIES_AT_ONCE:
         n_tasks = shuffle_partitions(rows.sparkSession)
         lots = rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {_COPIES_AT_ONCE}L)) AS _done")
-        task = F.expr(f"int(pmod(hash({key}) + _done div {_COPIES_AT_ONCE}, {n_tasks}))")
+        task = F.expr(f"int(pmod(hash({', '.join(keys)}) + _done div {_COPIES_AT_ONCE}, {n_tasks}))")
         dealt = lots.repartitionById(n_tasks, task)
         rows = dealt.withColumn(count, F.expr(f"least({count} - _done, {_COPIES_AT_ONCE})")).drop("_done")
     return rows.selectExpr("*", f"explode(array_repeat(0, int({count}))) AS _copy").drop(count, "_copy")
