@@ -1,5 +1,6 @@
 """Applying models to windows. Rows are scored in Arrow batches where they lie; nothing is shuffled."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ SCORE_DECIMALS = 9
 # Small enough for a layer's activations to stay in the processor's cache.
 _ROWS_AT_ONCE = 1024
 
+logger = logging.getLogger(__name__)
+
 
 def rounded(score: str | Column) -> Column:
     """A score as it is compared and ranked: to nine decimals, so that noise in the last bits breaks no tie."""
@@ -140,7 +143,11 @@ class RiskModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModels":
-        return cls(*load_models(spark, path, CLASSIFIER, AUTOENCODER))
+        models = load_models(spark, path, CLASSIFIER, AUTOENCODER)
+        for name, model in zip((CLASSIFIER, AUTOENCODER), models, strict=True):
+            if model is None:
+                logger.warning("no %s in %s: its share of every risk is 0", name, path)
+        return cls(*models)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, ``risk_supervised`` and the raw ``anomaly_score``, in one pass."""

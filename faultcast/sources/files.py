@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from faultcast.functions.sql import quoted
 from faultcast.operators.ordering import numbered
 from faultcast.storage import exists, glob, materialize
 
@@ -34,15 +36,16 @@ def _is_replaceable(spark: SparkSession, path: str) -> bool:
 def write_table(rows: DataFrame, path: str, **options: str | int) -> None:
     """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
 
-    Spark empties the folder first, so one with other content is refused. ``options`` go to its writer.
+    CSV holds arrays as JSON text. ``options`` go to Spark's writer. That empties the folder first, so a
+    folder with other content is refused.
     """
     if not _is_replaceable(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
-    writer = rows.write.mode("overwrite").options(**options)
     if is_parquet(path):
-        writer.parquet(path)
+        rows.write.mode("overwrite").options(**options).parquet(path)
     else:
-        writer.options(**_CSV_WRITING).csv(path)
+        arrays = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}
+        rows.withColumns(arrays).write.mode("overwrite").options(**_CSV_WRITING, **options).csv(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Files on whatever file system Spark is set up for, and intermediate results that outlive an executor."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import threading
 import uuid
@@ -54,20 +56,24 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    """A folder that lasts as long as this process, which will do only if Spark runs on one machine."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    made = tempfile.mkdtemp(prefix="faultcast-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-                folder = tempfile.mkdtemp(prefix="faultcast-")
-            context.setCheckpointDir(folder)
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(spark))
         return context.getCheckpointDir()
 
 

@@ -81,10 +81,10 @@ def test_the_scaler_uses_the_population_deviation_and_spares_constants(spark):
         Scaler.fit(rows.withColumn("x", F.when(rows.flag, rows.x)), rows.columns)
 
 
-def test_a_saved_model_comes_back_unchanged(spark, models, tmp_path):
+def test_a_saved_model_comes_back_unchanged(spark, models, tmp_path, caplog):
     save_model(spark, replace(models.autoencoder, settings={"latent": 3}), str(tmp_path))
     loaded = RiskModels.load(spark, str(tmp_path))
-    assert loaded.classifier is None
+    assert loaded.classifier is None and "no classifier" in caplog.text
     assert (loaded.autoencoder.scaler, loaded.autoencoder.settings) == (models.autoencoder.scaler, {"latent": 3})
     assert loaded.autoencoder.architecture == models.autoencoder.architecture
     assert np.array_equal(loaded.autoencoder.parameters, models.autoencoder.parameters)

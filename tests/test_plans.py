@@ -123,6 +123,12 @@ def test_the_ranking_is_written_in_rank_order(spark, odd_folder, tmp_path):
     assert read_csv_folder(tmp_path / "risks.csv").risk_rank.tolist() == list(range(1, 291))
 
 
+def test_a_query_can_be_written_as_csv_even_with_arrays(spark, odd_folder, tmp_path):
+    cli.main(["query", "region_onehot", "--tables", odd_folder, "--output", f"{tmp_path}/regions.csv"], spark)
+    regions = read_csv_folder(tmp_path / "regions.csv")
+    assert [json.loads(flags).index(True) for flags in regions["flags"]] == regions.slot.tolist()
+
+
 def test_the_backfill_resumes_and_redoes_single_days(spark, odd_folder, tmp_path):
     history = spark.read.parquet(f"{odd_folder}/window_history.parquet")
     table = DailyRiskTable(history, RiskModels.load(spark, f"{odd_folder}/saved_models.parquet"), str(tmp_path))
