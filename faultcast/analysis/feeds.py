@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from faultcast.features.labels import outage_ranges
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import seconds_between
-from faultcast.operators.blocks import BLOCK_KEY, covered, expand, range_mask, spine_blocks, stretches
+from faultcast.operators.blocks import BLOCK_KEY, covered, expand, range_mask, spine_blocks, spread, stretches
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, each_window
 from faultcast.operators.intervals import join_adjacent
 from faultcast.schema import METRICS
@@ -50,7 +50,7 @@ def quality_by_node(landed: DataFrame) -> DataFrame:
 def window_occupancy(samples: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFrame:
     """Every window of every node, with its end and the number of samples in it, which may be 0."""
     window = ["node_id", "window_no"]
-    spine = expand(spine_blocks(samples, grid)).selectExpr(*window, "false AS is_sample")
+    spine = expand(spread(spine_blocks(samples, grid))).selectExpr(*window, "false AS is_sample")
     members = each_window(grid.holding(samples)).selectExpr(*window, "true AS is_sample")
     counted = aggregate(spine.union(members), window, {"n_samples": "count_if(is_sample)", "own": "any(NOT is_sample)"})
     return grid.dated(counted.where("own").withColumn("window_end", grid.end()), "window_end", "n_samples")

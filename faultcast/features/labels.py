@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import double_literal
-from faultcast.operators.blocks import covered, expand, flag, spine_blocks
+from faultcast.operators.blocks import covered, expand, flag, spine_blocks, spread
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.operators.quantiles import Quantile, table_quantiles
 from faultcast.sources.syslog import critical_events
@@ -87,7 +87,7 @@ def critical_ranges(events: DataFrame, grid: WindowGrid) -> DataFrame:
 
 def _label_spine(samples: DataFrame, ranges: DataFrame, name: str, grid: WindowGrid) -> DataFrame:
     blocks = covered(spine_blocks(samples, grid), marked=ranges)
-    return grid.dated(expand(blocks), f"{flag('marked')} AS {name}")
+    return grid.dated(expand(spread(blocks)), f"{flag('marked')} AS {name}")
 
 
 def outage_labels(samples: DataFrame, outages: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFrame:

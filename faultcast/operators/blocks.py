@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate, floor_div
 from faultcast.operators.grid import WindowGrid, each_window
+from faultcast.session import shuffle_partitions
 
 BLOCK_WINDOWS = 60
 BLOCK_KEY = ["block", "node_id"]
@@ -53,6 +54,14 @@ def by_window(blocked: DataFrame) -> DataFrame:
     return each_window(blocked.withColumns(inside))
 
 
+def spread(blocks: DataFrame) -> DataFrame:
+    """Partition by block over all tasks, ahead of a step that multiplies the rows.
+
+    Left alone, adaptive execution would see only how small these rows are and give them to a few tasks.
+    """
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), *BLOCK_KEY)
+
+
 def expand(blocks: DataFrame, mask: str = "windows") -> DataFrame:
     """One row per ``window_no`` in a mask."""
     every_window = f"explode(sequence({FIRST_WINDOW}, {LAST_WINDOW})) AS window_no"

@@ -16,6 +16,7 @@ from faultcast.operators.blocks import (
     flag,
     near,
     sampled_blocks,
+    spread,
 )
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.schema import LABEL, WINDOW_KEY
@@ -75,7 +76,7 @@ class LiveLabels(IncrementalJob):
         sampled = self._sampled.read().where(f"block BETWEEN {first} AND {last}")
         relevant = self._evidence.read().where(f"last_window >= {first * BLOCK_WINDOWS}")
         evidence = {kind: relevant.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
-        changed = expand(covered(near(sampled, fresh), changed=fresh, **evidence), "changed")
+        changed = expand(spread(covered(near(sampled, fresh), changed=fresh, **evidence)), "changed")
         flags = [f"{flag(kind)} AS {kind}" for kind in evidence]
         self._table.merge(self.grid.dated(changed, *flags, f"{flag('in_outage | has_critical')} AS {LABEL}"), batch_id)
 
@@ -101,7 +102,8 @@ class TicketCorrections(DeliveryJob):
         """Label the nodes' windows that hold a sample by their critical events, unless that was done before."""
         if self._quiet.batch_ids():
             return
-        blocks = materialize(covered(sampled_blocks(samples, self.grid), critical=critical_ranges(events, self.grid)))
+        marked = covered(sampled_blocks(samples, self.grid), critical=critical_ranges(events, self.grid))
+        blocks = materialize(spread(marked))
         labels = self.grid.dated(expand(blocks), f"{flag('critical')} AS {LABEL}", "timestamp(NULL) AS relabelled_at")
         self._table.merge(labels, self._BEFORE_ANY_DELIVERY)
         self._quiet.write(blocks.selectExpr(*BLOCK_KEY, "windows & ~critical AS windows"), self._BEFORE_ANY_DELIVERY)

@@ -173,6 +173,23 @@ def test_the_chain_writes_every_output(finished_chain):
     assert risks.risk_final.round(9).is_monotonic_decreasing and risks.risk_unsupervised.min() == 0
 
 
+def test_the_stages_run_alone_give_the_same_risks(spark, finished_chain, tmp_path):
+    def run(command: str, *folders: str, extra: tuple[str, ...] = ()) -> None:
+        options = [f"--{folder}={tmp_path}/{folder}" for folder in folders]
+        cli.main(["--settings", finished_chain.path("settings.yaml"), command, *options, *extra], spark)
+
+    run("ingest", "interim", extra=("--raw", finished_chain.raw))
+    run("build-dataset", "interim", "dataset")
+    run("correlate", "dataset", "reports")
+    for command in ("train-classifier", "train-autoencoder", "evaluate"):
+        run(command, "dataset", "models", "reports")
+    run("infer", "dataset", "models", extra=("--output", f"{tmp_path}/risks.parquet"))
+    run("backfill", "dataset", "models", "output")
+    ranking = spark.read.parquet(f"{tmp_path}/risks.parquet")
+    assert_same_rows(ranking.drop("risk_rank"), finished_chain.risks().drop("crisis", "split"))
+    assert spark.read.parquet(f"{tmp_path}/output").count() == ranking.count()
+
+
 def test_a_broken_chain_resumes_to_the_same_result(finished_chain, tmp_path, monkeypatch):
     def crash(*args):
         raise OSError("made up for the test")

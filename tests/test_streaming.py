@@ -159,6 +159,15 @@ def test_harmless_flows_withdraw_a_burst(spark, tmp_path):
     assert values(job, "window_start", job.table().columns) == [("nan", at(10), 2, 0.5, 200)]
 
 
+def test_flows_beyond_a_chosen_horizon_are_ignored(spark, tmp_path):
+    def bursts():
+        return BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=1), horizon="1 hour")
+
+    feed(bursts, lines([flow_line(500, "x")]))
+    job = feed(bursts, lines([flow_line(10, "old", "botnet"), flow_line(490, "recent", "botnet")]))
+    assert {row.src_addr for row in job.table().collect()} == {"recent"}
+
+
 def test_a_late_event_joins_two_incidents(spark, tmp_path):
     def incidents():
         return SyslogIncidents(spark, str(tmp_path))
