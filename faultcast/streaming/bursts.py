@@ -51,9 +51,11 @@ class BotnetBursts(IncrementalJob):
         return aggregate(members, _KEY, totals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a window that is quiet or free of botnet flows has never been a burst.
-        suspects = batch.where(self.rule.is_busy() & (F.col("flow_botnet_frac") > 0))
-        self._table.merge(suspects.withColumn("withdrawn", ~self.rule.fires()), batch_id)
+        # Counts only grow, so a window that is quiet or free of botnet flows has never been a burst. The
+        # filter must not fold to false for want of a threshold: a batch that is not read commits no state.
+        is_quiet = self.rule.is_busy().eqNullSafe(False)
+        suspects = batch.where(~is_quiet & (F.col("flow_botnet_frac") > 0))
+        self._table.merge(suspects.withColumn("withdrawn", ~self.rule.fires().eqNullSafe(True)), batch_id)
 
     def table(self) -> DataFrame:
         return self._table.current()

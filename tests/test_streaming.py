@@ -159,6 +159,11 @@ def test_harmless_flows_withdraw_a_burst(spark, tmp_path):
     assert values(job, "window_start", job.table().columns) == [("nan", at(10), 2, 0.5, 200)]
 
 
+def test_without_a_threshold_nothing_is_a_burst(spark, tmp_path):
+    job = feed(lambda: BotnetBursts(spark, str(tmp_path), BurstRule(None)), lines([flow_line(10, "x", "botnet")]))
+    assert job.table().isEmpty()
+
+
 def test_flows_beyond_a_chosen_horizon_are_ignored(spark, tmp_path):
     def bursts():
         return BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=1), horizon="1 hour")
