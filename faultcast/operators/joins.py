@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.session import broadcast_rows, shuffle_partitions
+from faultcast.session import broadcast_rows, shuffle_partitions, task_rows
+from faultcast.storage import measured
 
 _COPIES_AT_ONCE = 100
 
@@ -17,9 +18,18 @@ class Lookup:
     ``limit`` rows, of which there can be no more than ``limit``. The light keys join through a shuffle.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    SIZES = ("count(*)", "sum(n_rows)", "max(n_rows)")
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Materialize a table and take its sizes on the way."""
+        stored, sizes = measured(table, *cls.SIZES)
+        return cls(stored, keys, sizes)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], sizes: Sequence[int | None] | None = None):
+        self.table = table
         self.keys = list(keys)
-        self.n_keys, total, largest = table.selectExpr("count(*)", "sum(n_rows)", "max(n_rows)").first()
+        self.n_keys, total, largest = sizes or table.selectExpr(*self.SIZES).first()
         self.largest = largest or 0
         limit = broadcast_rows(table.sparkSession)
         if self.n_keys <= limit:
@@ -40,6 +50,30 @@ class Lookup:
         rest = rows.join(self._heavy, self.keys, "anti")
         return rest if self._light is None else rest.join(self._light, self.keys, "anti")
 
+    def attached(self, rows: DataFrame) -> DataFrame:
+        """All rows, with the table's columns where their key is listed and nulls elsewhere."""
+        if self._light is None:
+            return rows.join(self._heavy, self.keys, "left")
+        rest = rows.join(self._heavy, self.keys, "anti").join(self._light, self.keys, "left")
+        return rows.join(self._heavy, self.keys).unionByName(rest)
+
+
+def salted_join(rows: DataFrame, lookup: Lookup, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join through a shuffle in one scan of ``rows``, for a lookup table that grows in step with them.
+
+    The rows of a key that would overload a task are dealt over several by their column ``spread_by``.
+    """
+    spark, keys = rows.sparkSession, lookup.keys
+    limit = task_rows(spark)
+    if lookup.largest <= limit:
+        return rows.join(lookup.table.hint("merge"), keys, how)
+    crowded = lookup.table.where(f"n_rows > {limit}").orderBy(F.desc("n_rows"), *keys).limit(broadcast_rows(spark))
+    salts = F.broadcast(crowded.selectExpr(*keys, f"ceil(n_rows / {limit}) AS _salts"))
+    left = rows.join(salts, keys, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
+    every_salt = F.expr("explode(sequence(0, nvl(_salts, 1) - 1))")
+    right = lookup.table.join(salts, keys, "left").withColumn("_salt", every_salt)
+    return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
 
 def repeated(rows: DataFrame, keys: Sequence[str], count: str, most: int) -> DataFrame:
     """Each row as many times as its column ``count`` says, which is at least 1 and at most ``most``.

@@ -1,16 +1,12 @@
 """Files on whatever file system Spark is set up for, and intermediate results that outlive an executor."""
 
-import atexit
 import json
-import shutil
-import tempfile
-import threading
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-_checkpoint_setup = threading.Lock()
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -56,25 +58,22 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
-def _temporary_folder(spark: SparkSession) -> str:
-    """A folder that lasts as long as this process, which will do only if Spark runs on one machine."""
-    if not spark.sparkContext.master.startswith("local"):
+def _warehouse_folder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    made = tempfile.mkdtemp(prefix="faultcast-")
-    atexit.register(shutil.rmtree, made, ignore_errors=True)
-    return made
+    return f"{warehouse}/faultcast-work"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out.
+    Without that setting it lies in the session's warehouse, which on a cluster must not be a local folder.
     """
     context = spark.sparkContext
-    with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(spark))
-        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _warehouse_folder(spark))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -93,3 +92,15 @@ def spool(rows: DataFrame) -> DataFrame:
     path = work_folder(rows.sparkSession, "spool")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    rows: DataFrame, *aggregates: str, store: Callable[[DataFrame], Any] = materialize
+) -> tuple[Any, list]:
+    """``store(rows)``, and the values of some SQL aggregates over the rows, taken in the same pass."""
+    observation = Observation()
+    named = [F.expr(aggregate).alias(f"measure_{i}") for i, aggregate in enumerate(aggregates)]
+    stored = store(rows.observe(observation, *named))
+    # Spark reports nothing for a plan that it found to be empty.
+    values = observation.get.values() if observation._jo.getRow().size() else rows.limit(0).agg(*named).first()
+    return stored, list(values)
