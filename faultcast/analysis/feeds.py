@@ -6,24 +6,25 @@ from pyspark.sql import functions as F
 from faultcast.features.labels import outage_ranges
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import seconds_between
-from faultcast.operators.blocks import BLOCK_KEY, covered, expand, range_mask, spine_blocks, spread, stretches
-from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, each_window
-from faultcast.operators.intervals import join_adjacent
+from faultcast.operators.blocks import as_blocks, expand, spine_blocks, spread, stretches
+from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, as_intervals, each_window
+from faultcast.operators.intervals import with_length_covered
+from faultcast.operators.ordering import with_previous
 from faultcast.schema import METRICS
 from faultcast.sources import flows, syslog, telemetry, tickets
+from faultcast.storage import materialize
 
 _REJECT_REASONS = {
-    "telemetry": telemetry.reject_reason,
-    "flows": flows.reject_reason,
-    "syslog": syslog.reject_reason,
-    "outages": tickets.reject_reason,
+    "telemetry": telemetry.with_reject_reason,
+    "flows": flows.with_reject_reason,
+    "syslog": syslog.with_reject_reason,
+    "outages": tickets.with_reject_reason,
 }
 
 
 def rejected_rows(source: str, raw: DataFrame) -> DataFrame:
     """The raw rows that can reach no feature or label, with their ``source`` and the ``reason``."""
-    checked = raw.withColumns({"source": F.lit(source), "reason": _REJECT_REASONS[source](raw)})
-    return checked.where("reason IS NOT NULL")
+    return _REJECT_REASONS[source](raw.withColumn("source", F.lit(source))).where("reason IS NOT NULL")
 
 
 def quality_by_node(landed: DataFrame) -> DataFrame:
@@ -60,10 +61,19 @@ def silences(samples: DataFrame, outages: DataFrame, grid: WindowGrid = DEFAULT_
     """Each longest run of a node's empty windows, and how many of them an outage overlaps.
 
     Empty windows never reach the dataset, so these are the crises that the models cannot learn from.
+    They are found as the gaps between sampled stretches, so a silence of decades costs no more than a short one.
     """
-    blocks = covered(spine_blocks(samples, grid), held=grid.holding(samples), down=outage_ranges(outages, grid))
-    empty = stretches(blocks.selectExpr(*BLOCK_KEY, "windows & ~held AS windows", "down"))
-    pieces = empty.selectExpr("node_id", "first_window", "last_window", f"bit_count(down & {range_mask()}) AS lost")
-    return join_adjacent(pieces, {"n_outage_windows": "sum(lost)"}).withColumns(
-        {name: grid.start(name) for name in ("first_window", "last_window")}
+    held = stretches(as_blocks(grid.holding(samples))).select("node_id", "first_window", "last_window")
+    if grid.size_minutes < grid.stride_minutes:
+        # Samples can fall between such windows, so a node's first or last window may be empty too.
+        outside = "explode(array(first_window - 1, last_window + 1)) AS edge"
+        held = held.union(grid.node_spans(samples).selectExpr("node_id", outside).select("node_id", "edge", "edge"))
+    steps = with_previous(materialize(held), ["node_id"], ["first_window"], ["last_window"])
+    gaps = steps.selectExpr("node_id", "previous.last_window + 1 AS low", "first_window AS high").where("low < high")
+    return with_length_covered(gaps, as_intervals(outage_ranges(outages, grid))).select(
+        "node_id",
+        grid.start("low").alias("first_window"),
+        grid.start("(high - 1)").alias("last_window"),
+        F.expr("high - low AS n_windows"),
+        F.col("covered").alias("n_outage_windows"),
     )

@@ -14,16 +14,22 @@ from faultcast.models.scoring import RiskModels
 from faultcast.plans.chain import Chain
 from faultcast.plans.correlate import correlate
 from faultcast.plans.dataset import build_dataset, read_dataset
+from faultcast.plans.diagnose import diagnose
 from faultcast.plans.evaluate import evaluate
+from faultcast.plans.forecast import train_forecaster
 from faultcast.plans.infer import DailyRiskTable, infer
-from faultcast.plans.ingest import ingest
+from faultcast.plans.ingest import ingest, read_interim
+from faultcast.plans.onboard import Collector, onboard
 from faultcast.plans.train import train_autoencoder, train_classifier
 from faultcast.queries import evaluation, feeds, labels, patterns, preparation, risk, training, windows
 from faultcast.schema import LANDED_SCHEMAS
-from faultcast.session import get_session
+from faultcast.session import TIME_FORMATS, get_session
 from faultcast.settings import Settings
+from faultcast.sources.columns import FeedColumns
 from faultcast.sources.files import write_table
 from faultcast.sources.landed import LandedTables
+from faultcast.sources.telemetry import samples_of
+from faultcast.sources.tickets import outages_of
 from faultcast.streaming.bursts import BotnetBursts
 from faultcast.streaming.closing import ClosedWindows
 from faultcast.streaming.counters import CounterThroughput
@@ -31,7 +37,7 @@ from faultcast.streaming.feeds import start_ingest
 from faultcast.streaming.incidents import SyslogIncidents
 from faultcast.streaming.job import IncrementalJob, landing_stream
 from faultcast.streaming.labels import LiveLabels, TicketCorrections
-from faultcast.streaming.refresh import ModelRefresh
+from faultcast.streaming.refresh import LiveScorer, Retrainer
 from faultcast.streaming.windows import DeliveredFeatures, LiveFeatures, LiveRisk, MetricAlerts
 
 QUERIES = {
@@ -71,6 +77,11 @@ _EXPORT = "afterwards, write the table as it stands to this path"
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultcast", description="Outage analytics on Spark.")
     parser.add_argument("--settings", type=Path, help="YAML file that overrides the default settings")
+    parser.add_argument(
+        "--time-format",
+        action="append",
+        help="a further spelling of times: a datetime pattern, or epoch_s, _ms, _us, _ns",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, summary: str, *paths: str) -> Callable:
@@ -84,10 +95,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--from-scratch", action="store_true", help="redo finished stages too")
     command("ingest", "load raw files into interim tables", "raw", "interim")
     command("build-dataset", "build the labelled window dataset", "interim", "dataset")
+    option = command("onboard", "turn another collector's CSV files into labelled windows", "raw", "output")
+    option("--node-column", default=FeedColumns.node, help="what the files call the node")
+    option("--time-column", default=FeedColumns.time, help="what the telemetry calls its time")
     command("correlate", "report which signals go with crises", "dataset", "reports")
     for model in ("classifier", "autoencoder"):
         option = command(f"train-{model}", f"train and save the {model}", "dataset", "models", "reports")
         option("--state", help="folder in which to save progress after each epoch, and to resume from")
+    option = command("train-forecaster", "train and save an early warning of crises", "dataset", "models", "reports")
+    option("--horizon", type=int, default=5, help="how many minutes to look ahead")
+    command("diagnose", "learn and name the causes of outage windows", "interim", "models", "reports", "output")
     command("evaluate", "measure the models on the latest windows", "dataset", "models", "reports")
     command("infer", "score and rank all windows", "dataset", "models", "output")
     option = command("backfill", "fill the daily risk table", "dataset", "models", "output")
@@ -99,16 +116,16 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=STREAM_FEEDS)
     option("--tables", help="folder with window_history, saved_models and node_sites, if the job needs them")
     option("--every", help='keep running, with a batch at an interval such as "1 minute"')
+    option("--final", action="store_true", help="the feed has ended: also publish the windows that are still open")
     option("--export", help=_EXPORT)
+    command("retrain", "publish new models for a running refresh stream, if they are due", "output")
     option = command("deliveries", "merge the new hourly deliveries into a stored table", "tables", "output")
     option("name", choices=("features", "tickets"))
     option("--export", help=_EXPORT)
     return parser
 
 
-def _stream_job(
-    spark: SparkSession, args: argparse.Namespace, settings: Settings, streams: list[DataFrame]
-) -> IncrementalJob:
+def _stream_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> IncrementalJob:
     grid, output, stored = settings.window, args.output, LandedTables(spark, args.tables)
     if args.tables is None and args.name in ("alerts", "risk", "bursts", "refresh"):
         raise SystemExit(f"the {args.name} stream needs --tables")
@@ -131,7 +148,7 @@ def _stream_job(
         case "labels":
             return LiveLabels(spark, output, grid)
         case "refresh":
-            return ModelRefresh(spark, output, streams[0].schema, stored.path("saved_models"), settings)
+            return LiveScorer(spark, output, stored.path("saved_models"), stored.history())
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> IncrementalJob | None:
@@ -143,12 +160,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     if args.name == "ingest":
         job, running = None, start_ingest(*streams, args.output, args.every)
     else:
-        job = _stream_job(spark, args, settings, streams)
+        job = _stream_job(spark, args, settings)
         running = [job.start(*streams, every=args.every)]
     if args.every:
         spark.streams.awaitAnyTermination()
     for stream in running:
         stream.awaitTermination()
+    if args.final and isinstance(job, ClosedWindows):
+        job.close_all()
     return job
 
 
@@ -170,6 +189,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultcast").setLevel(logging.INFO)
     spark = spark or get_session()
+    if args.time_format:
+        spark.conf.set(TIME_FORMATS, "|".join(args.time_format))
     match args.command:
         case "run":
             Chain(spark, args.raw, args.output, settings).run(args.until, reuse=not args.from_scratch)
@@ -177,12 +198,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             ingest(spark, args.raw, args.interim, settings.ingest)
         case "build-dataset":
             build_dataset(spark, args.interim, args.dataset, settings.window)
+        case "onboard":
+            collector = Collector(FeedColumns(args.node_column, args.time_column), multiline=settings.ingest.multiline)
+            onboard(spark, args.raw, args.output, collector, settings.window)
         case "correlate":
             correlate(spark, args.dataset, args.reports).show(truncate=False)
         case "train-classifier":
             train_classifier(spark, args.dataset, args.models, args.reports, settings.classifier, args.state)
         case "train-autoencoder":
             train_autoencoder(spark, args.dataset, args.models, args.reports, settings.autoencoder, args.state)
+        case "train-forecaster":
+            train_forecaster(spark, args.dataset, args.models, args.reports, args.horizon, settings.classifier)
+        case "diagnose":
+            telemetry, tickets = (read_interim(spark, args.interim, source) for source in ("telemetry", "outages"))
+            samples, outages = samples_of(telemetry), outages_of(tickets)
+            write_table(diagnose(samples, outages, args.models, args.reports, grid=settings.window), args.output)
         case "evaluate":
             evaluate(spark, args.dataset, args.models, args.reports, settings.classifier.split.test).show()
         case "infer":
@@ -194,6 +224,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 table.score_days(args.redo)
             else:
                 table.backfill()
+        case "retrain":
+            Retrainer(spark, args.output, settings).refresh()
         case "query":
             result = QUERIES[args.name](spark, args.tables)
             if args.output:

@@ -9,6 +9,7 @@ from faultcast.functions.sql import double_literal
 from faultcast.operators.blocks import covered, expand, flag, spine_blocks, spread
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.operators.quantiles import Quantile, table_quantiles
+from faultcast.sources.columns import FeedColumns
 from faultcast.sources.syslog import critical_events
 
 METRIC_THRESHOLDS = {
@@ -36,23 +37,30 @@ def _at_most(column: str, threshold: float | None) -> str:
 class MetricRule:
     """A window is slow if latency is high while throughput is low, and lossy if loss is high.
 
-    High and low are quantiles, reached inclusively. So where loss is constant, every window is lossy.
+    High and low are quantiles, reached inclusively. So where loss is constant, every window is lossy. The
+    features that are ``absent`` from the windows read as 0.
     """
 
     latency: float | None
     throughput: float | None
     loss: float | None
+    absent: frozenset[str] = frozenset()
 
     @classmethod
     def fit(cls, windows: DataFrame) -> "MetricRule":
-        return cls(**table_quantiles(windows, METRIC_THRESHOLDS))
+        absent = frozenset(METRIC_RULE_FEATURES) - set(windows.columns)
+        filled = windows.selectExpr("*", *[f"0D AS {name}" for name in absent])
+        return cls(**table_quantiles(filled, METRIC_THRESHOLDS), absent=absent)
+
+    def _reading(self, name: str) -> str:
+        return "0D" if (column := METRIC_THRESHOLDS[name].column) in self.absent else column
 
     def is_slow(self) -> Column:
-        delayed = _at_least("latency_ms_p95", self.latency)
-        return F.expr(f"{delayed} AND {_at_most('throughput_mbps_mean', self.throughput)}")
+        delayed = _at_least(self._reading("latency"), self.latency)
+        return F.expr(f"{delayed} AND {_at_most(self._reading('throughput'), self.throughput)}")
 
     def is_lossy(self) -> Column:
-        return F.expr(_at_least("packet_loss_pct_mean", self.loss))
+        return F.expr(_at_least(self._reading("loss"), self.loss))
 
     def fires(self) -> Column:
         return self.is_slow() | self.is_lossy()
@@ -85,16 +93,20 @@ def critical_ranges(events: DataFrame, grid: WindowGrid) -> DataFrame:
     return grid.holding(critical_events(events))
 
 
-def _label_spine(samples: DataFrame, ranges: DataFrame, name: str, grid: WindowGrid) -> DataFrame:
-    blocks = covered(spine_blocks(samples, grid), marked=ranges)
-    return grid.dated(expand(spread(blocks)), f"{flag('marked')} AS {name}")
+def _label_spine(samples: DataFrame, ranges: DataFrame, name: str, grid: WindowGrid, columns: FeedColumns) -> DataFrame:
+    blocks = covered(spine_blocks(columns.standard(samples), grid), marked=ranges)
+    return columns.restored(grid.dated(expand(spread(blocks)), f"{flag('marked')} AS {name}"))
 
 
-def outage_labels(samples: DataFrame, outages: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFrame:
+def outage_labels(
+    samples: DataFrame, outages: DataFrame, grid: WindowGrid = DEFAULT_GRID, columns: FeedColumns = FeedColumns()
+) -> DataFrame:
     """Every window of every sampled node, empty ones too, with ``in_outage`` as 0 or 1."""
-    return _label_spine(samples, outage_ranges(outages, grid), "in_outage", grid)
+    return _label_spine(samples, outage_ranges(columns.standard(outages), grid), "in_outage", grid, columns)
 
 
-def syslog_labels(samples: DataFrame, events: DataFrame, grid: WindowGrid = DEFAULT_GRID) -> DataFrame:
+def syslog_labels(
+    samples: DataFrame, events: DataFrame, grid: WindowGrid = DEFAULT_GRID, columns: FeedColumns = FeedColumns()
+) -> DataFrame:
     """Every window of every sampled node, empty ones too, with ``has_critical`` as 0 or 1."""
-    return _label_spine(samples, critical_ranges(events, grid), "has_critical", grid)
+    return _label_spine(samples, critical_ranges(columns.standard(events), grid), "has_critical", grid, columns)

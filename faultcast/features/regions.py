@@ -1,6 +1,7 @@
 """A node's region, and the indicator columns through which the models see it."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from faultcast.functions.sql import aggregate, quoted
 from faultcast.operators.joins import repeated
 from faultcast.schema import WINDOW_KEY
-from faultcast.storage import materialize
+from faultcast.storage import materialize, measured
 
 UNKNOWN = "unknown"
 PREFIX = "region_"
@@ -26,8 +27,7 @@ class SiteList:
 
     def __init__(self, sites: DataFrame):
         counted = aggregate(sites.fillna(UNKNOWN, "region"), ["node_id", "region"], {"n_listings": "count(*)"})
-        self._listings = materialize(counted.where("node_id IS NOT NULL"))
-        (self._most,) = self._listings.selectExpr("coalesce(max(n_listings), 1)").first()
+        self._listings, (self._most,) = measured(counted.where("node_id IS NOT NULL"), "coalesce(max(n_listings), 1)")
 
     def with_region(self, rows: DataFrame) -> DataFrame:
         """Each row once per distinct ``region`` of its node, with the ``n_listings`` there."""
@@ -47,13 +47,26 @@ def distinct_regions(rows: DataFrame) -> list[str]:
     return [row.region for row in regions]
 
 
-def indicator_name(region: str) -> str:
-    """The column for a region, such as ``region_west``.
+def _caseless(text: str) -> str:
+    return text.replace("İ", "I").upper().lower()
 
-    Spark takes ``region_North`` and ``region_north`` for the same column, so everything but lower-case
-    letters, digits and underscores is percent-encoded: ``region_%4Eorth``.
+
+def indicator_names(regions: Sequence[str]) -> list[str]:
+    """The columns for distinct regions, such as ``region_us-east``.
+
+    Spark takes ``region_North`` and ``region_north`` for one column. So where regions differ only by case,
+    their capitals are percent-encoded, as in ``region_%4Eorth``, and so is a percent sign that could be
+    mistaken for such a code.
     """
-    return PREFIX + re.sub(r"[^a-z0-9_]", lambda char: "".join(f"%{b:02X}" for b in char[0].encode()), region)
+    spellings = Counter(map(_caseless, regions))
+
+    def spelled(region: str) -> str:
+        plain = re.sub("%(?=[0-9A-Fa-f]{2})", "%25", region)
+        if spellings[_caseless(region)] == 1:
+            return plain
+        return "".join(char if char == _caseless(char) else "%" + char.encode().hex("%").upper() for char in plain)
+
+    return [PREFIX + spelled(region) for region in regions]
 
 
 def indicated_region(name: str) -> str:
@@ -76,7 +89,7 @@ def one_hot_regions(samples: DataFrame, sites: DataFrame) -> DataFrame:
     """Per sampled node and listing: its region, the region's place among all, and the indicator vector."""
     listed = SiteList(sites)
     nodes = materialize(listed.with_region(samples.select("node_id").distinct()))
-    regions = F.lit(distinct_regions(nodes)).cast("array<string>")
+    regions = nodes.selectExpr("sort_array(collect_set(region))").scalar()
     return listed.once_per_listing(nodes).withColumn("regions", regions).selectExpr(
         "node_id",
         "region",

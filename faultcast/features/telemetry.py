@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from faultcast.operators.blocks import by_block, sampled_blocks
+from faultcast.operators.blocks import BLOCK_KEY, by_block, sampled_blocks
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.operators.hopping import aggregate_windows
+from faultcast.operators.joins import Lookup
 from faultcast.operators.quantiles import Quantile
 from faultcast.schema import METRICS, TELEMETRY_FEATURES, TRENDED_METRICS
-from faultcast.storage import materialize
+from faultcast.sources.columns import FeedColumns
 
 
 def _slope(metric: str) -> str:
@@ -41,7 +42,7 @@ def blocked_samples(samples: DataFrame, grid: WindowGrid) -> DataFrame:
 
 def features_of_blocks(
     blocked: DataFrame,
-    wanted: DataFrame,
+    wanted: Lookup,
     grid: WindowGrid,
     names: Sequence[str] = TELEMETRY_FEATURES,
     accuracy: int | None = None,
@@ -50,13 +51,16 @@ def features_of_blocks(
     """The named features and ``extra`` aggregates of the wanted windows; see :func:`aggregate_windows`.
 
     Statistics skip missing values and are null if none is left. Those of an absent metric are left out.
+    With an ``accuracy``, percentiles come from a sketch whose rank is off by at most one part in that many.
     """
     known = _definitions(blocked.columns)
     chosen = {name: known[name] for name in names if name in known} | extra
+    if accuracy:
+        chosen = {name: how.estimate(accuracy) if isinstance(how, Quantile) else how for name, how in chosen.items()}
     totals = {name: how for name, how in chosen.items() if isinstance(how, str)}
     quantiles = {name: how for name, how in chosen.items() if isinstance(how, Quantile)}
     unused = [metric for metric in METRICS if not any(name.startswith(metric) for name in chosen)]
-    windows = aggregate_windows(blocked.drop(*unused), wanted, grid, totals, quantiles, accuracy)
+    windows = aggregate_windows(blocked.drop(*unused), wanted, grid, totals, quantiles)
     return windows.selectExpr("block", "node_id", "window_no", *chosen)
 
 
@@ -65,11 +69,13 @@ def window_features(
     grid: WindowGrid = DEFAULT_GRID,
     names: Sequence[str] = TELEMETRY_FEATURES,
     accuracy: int | None = None,
+    columns: FeedColumns = FeedColumns(),
 ) -> DataFrame:
-    """``node_id``, ``window_start`` and the named features of each node's windows that hold a sample."""
-    wanted = materialize(sampled_blocks(samples, grid))
+    """The node, ``window_start`` and the named features of each node's windows that hold a sample."""
+    samples = columns.standard(samples)
+    wanted = Lookup.of(sampled_blocks(samples, grid), BLOCK_KEY)
     windows = features_of_blocks(blocked_samples(samples, grid), wanted, grid, names, accuracy)
-    return grid.dated(windows, "* EXCEPT (block, node_id, window_no)")
+    return columns.restored(grid.dated(windows, "* EXCEPT (block, node_id, window_no)"))
 
 
 def zero_filled(windows: DataFrame) -> DataFrame:

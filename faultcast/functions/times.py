@@ -1,5 +1,7 @@
 """Reading times. Everything is UTC, whatever the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampType
 
 from faultcast.functions.numbers import exact_number
 from faultcast.functions.sql import floor_div, quoted
+from faultcast.session import time_formats
 
 # Durations in microseconds.
 SECOND = 1_000_000
@@ -22,6 +25,8 @@ _TIME_TEXT = r"\A(?!0000)\d{4}(?:-\d\d-|/\d\d/)\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6
 
 # The least column maximum that means nanoseconds, microseconds or milliseconds, with ticks per second.
 _EPOCH_UNITS = ((10**18, 10**9), (10**15, 10**6), (10**12, 10**3))
+# The formats that name an epoch's unit outright, with its ticks per second.
+_EPOCH_FORMATS = {"epoch_s": 1, "epoch_ms": 10**3, "epoch_us": 10**6, "epoch_ns": 10**9}
 
 
 def parse_time(text: Column) -> Column:
@@ -34,23 +39,44 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), complete.try_cast("timestamp"))
 
 
-def written_time(rows: DataFrame, name: str) -> Column:
-    """A column of timestamps or of time text, as timestamps."""
-    column = F.col(quoted(name))
-    if isinstance(rows.schema[name].dataType, TimestampType):
-        return column
-    return parse_time(column.cast("string"))
+def _in_format(rows: DataFrame, name: str, spelling: str) -> Column:
+    if spelling in _EPOCH_FORMATS:
+        return _from_epoch(exact_number(rows, name), _EPOCH_FORMATS[spelling])
+    text = F.col(quoted(name)).cast("string")
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", spelling)):
+        text, spelling = F.concat(text, F.lit(" Z")), f"{spelling} X"
+    return F.try_to_timestamp(text, F.lit(spelling))
+
+
+def read_time(rows: DataFrame, name: str, formats: Sequence[str] | None = None) -> Column:
+    """A column of timestamps, time text or epoch numbers as timestamps, null where unreadable.
+
+    Text is read by :func:`parse_time` or else by the first of ``formats`` that fits. These are Spark datetime
+    patterns, which mean UTC unless they have a zone, or one of ``epoch_s``, ``epoch_ms``, ``epoch_us`` and
+    ``epoch_ns``. They default to the session's setting ``spark.faultcast.timeFormats``. Numbers need no
+    format, as their maximum gives away their unit, except in a stream, which has no maximum.
+    """
+    kind = rows.schema[name].dataType
+    formats = time_formats(rows.sparkSession) if formats is None else formats
+    if isinstance(kind, TimestampType):
+        return F.col(quoted(name))
+    if isinstance(kind, NumericType) and not _EPOCH_FORMATS.keys() & set(formats):
+        if rows.isStreaming:
+            raise ValueError(f"name the unit of {name} among the time formats: {', '.join(_EPOCH_FORMATS)}")
+        return epoch_times(rows, name)[0]
+    written = parse_time(F.col(quoted(name)).cast("string"))
+    return F.coalesce(written, *[_in_format(rows, name, spelling) for spelling in formats]) if formats else written
 
 
 def epoch_times(rows: DataFrame, *names: str) -> list[Column]:
     """Epoch columns as timestamps. Each column's maximum sets its unit; one scan finds them all."""
     ticks = [exact_number(rows, name) for name in names]
     maxima = rows.agg(*[F.max(column) for column in ticks]).first()
-    return [_from_epoch(column, maximum) for column, maximum in zip(ticks, maxima, strict=True)]
+    units = [next((unit for least, unit in _EPOCH_UNITS if (maximum or 0) >= least), 1) for maximum in maxima]
+    return [_from_epoch(column, unit) for column, unit in zip(ticks, units, strict=True)]
 
 
-def _from_epoch(ticks: Column, maximum: int | Decimal | None) -> Column:
-    per_second = next((unit for least, unit in _EPOCH_UNITS if (maximum or 0) >= least), 1)
+def _from_epoch(ticks: Column, per_second: int) -> Column:
     if per_second > SECOND:
         divisor = per_second // SECOND
         micros = F.call_function("div", ticks, F.lit(divisor)) - (ticks % divisor < 0).cast("int")
@@ -61,14 +87,9 @@ def _from_epoch(ticks: Column, maximum: int | Decimal | None) -> Column:
 
 
 def any_time(rows: DataFrame, name: str) -> Column:
-    """A time column in any form. Text counts as epochs only if not one value is a written time."""
-    kind = rows.schema[name].dataType
-    if isinstance(kind, NumericType):
-        return epoch_times(rows, name)[0]
-    written = written_time(rows, name)
-    if isinstance(kind, StringType) and not rows.isStreaming and rows.where(written.isNotNull()).isEmpty():
-        return epoch_times(rows, name)[0]
-    return written
+    """Like :func:`read_time` for a column of unknown form: text that is no written time is tried as an epoch."""
+    is_text = isinstance(rows.schema[name].dataType, StringType)
+    return F.coalesce(read_time(rows, name), *(epoch_times(rows, name) if is_text else ()))
 
 
 def period_no(name: str, period: int) -> Column:

@@ -15,6 +15,11 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 class Loss(Protocol):
     def __call__(self, output: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
         """The loss summed over the rows, and its derivative by each output."""
@@ -35,6 +40,13 @@ class CrossEntropy:
         return losses.sum(dtype=np.float64), (weights * (sigmoid(logits) - y))[:, None]
 
 
+def class_cross_entropy(output: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss of one logit per class, where ``y`` is the number of the true class."""
+    is_true = y[:, None] == np.arange(output.shape[1])
+    losses = np.logaddexp.reduce(output, axis=1) - output[is_true]
+    return losses.sum(dtype=np.float64), softmax(output) - is_true
+
+
 def reconstruction_loss(output: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     """Each row's mean squared difference from its own input."""
     error = output - x
@@ -49,8 +61,8 @@ class Architecture:
     relu: tuple[bool, ...]
 
     @classmethod
-    def classifier(cls, n_inputs: int, hidden: tuple[int, ...]) -> "Architecture":
-        return cls((n_inputs, *hidden, 1), (True,) * len(hidden) + (False,))
+    def classifier(cls, n_inputs: int, hidden: tuple[int, ...], n_outputs: int = 1) -> "Architecture":
+        return cls((n_inputs, *hidden, n_outputs), (True,) * len(hidden) + (False,))
 
     @classmethod
     def autoencoder(cls, n_inputs: int, hidden: tuple[int, ...], latent: int) -> "Architecture":

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,36 @@ def classify(rows: DataFrame, classifier: Model | None, keep: Sequence[str]) ->
     return apply_model(rows, classifier, keep, {"logit": "double", "probability": "double"}, compute)
 
 
+def explain(rows: DataFrame, classifier: Model | None, keep: Sequence[str], n_reasons: int = 3) -> DataFrame:
+    """For each row that raises an alert, a row for each of the features that push its logit up most.
+
+    A feature's ``contribution`` is what the logit loses when that feature alone is set to its training mean.
+    ``place`` counts from the largest, and ties go by the model's feature order. Each alert costs a pass
+    through the network per feature, and other rows only one.
+    """
+    parts = {"feature": "string", "feature_value": "double", "contribution": "double"}
+    if classifier is None:
+        return apply_model(rows, None, keep, {"place": "int", **parts}, tuple)
+    names = np.array(classifier.scaler.features, object)
+    places = range(1, min(n_reasons, len(names)) + 1)
+
+    def compute(raw: np.ndarray) -> Sequence[np.ndarray]:
+        scaled = classifier.scaler.standardize(raw)
+        logits = classifier.output(scaled)[:, 0]
+        is_alert = sigmoid(logits).round(SCORE_DECIMALS) >= ALERT_THRESHOLD
+        gains = np.zeros_like(raw)
+        for slot, is_muted in enumerate(np.eye(len(names), dtype=bool)):
+            gains[is_alert, slot] = logits[is_alert] - classifier.output(np.where(is_muted, 0, scaled[is_alert]))[:, 0]
+        order, each = np.argsort(-gains.round(SCORE_DECIMALS), kind="stable").T, np.arange(len(raw))
+        reasons = [(names[slots], raw[each, slots], gains[each, slots]) for slots in order[: len(places)]]
+        return [is_alert, *chain.from_iterable(reasons)]
+
+    outputs = {"is_alert": "boolean"} | {f"{name}_{place}": kind for place in places for name, kind in parts.items()}
+    alerts = _map_features(rows, classifier.scaler.features, keep, outputs, compute).where("is_alert")
+    stacked = ", ".join(f"{place}, " + ", ".join(f"{name}_{place}" for name in parts) for place in places)
+    return alerts.selectExpr(*keep, f"stack({len(places)}, {stacked}) AS (place, {', '.join(parts)})")
+
+
 def reconstruct(rows: DataFrame, autoencoder: Model | None, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with how badly the autoencoder reproduces each row.
 

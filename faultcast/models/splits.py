@@ -4,16 +4,17 @@ import logging
 import math
 from bisect import bisect_right
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from faultcast.functions.sql import aggregate, floor_div
-from faultcast.functions.times import HOUR, MINUTE, instant
+from faultcast.functions.sql import aggregate, floor_div, quoted
+from faultcast.functions.times import DAY, HOUR, MINUTE, instant
 from faultcast.operators.ordering import numbered
-from faultcast.schema import LABEL
+from faultcast.schema import LABEL, WINDOW_DAY
 from faultcast.settings import SplitShares
 from faultcast.storage import materialize
 
@@ -36,8 +37,8 @@ def shuffle_key(rows: DataFrame, seed: int, purpose: str) -> Column:
     last bits may differ between two builds of the same dataset.
     """
     exact = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
-    identity = ["row_no"] if "row_no" in exact else [name for name in exact if name != LABEL]
-    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *identity)
+    identity = ["row_no"] if "row_no" in exact else [name for name in exact if name not in (LABEL, WINDOW_DAY)]
+    return F.xxhash64(F.lit(f"{seed}/{purpose}"), *map(quoted, identity))
 
 
 class Timeline:
@@ -48,6 +49,7 @@ class Timeline:
     """
 
     def __init__(self, rows: DataFrame):
+        self._by_day = WINDOW_DAY in rows.columns
         time = "unix_micros(window_start)"
         parts = rows.selectExpr(
             f"{floor_div(time, HOUR)} AS hour",
@@ -61,15 +63,41 @@ class Timeline:
     def __len__(self) -> int:
         return self._earlier[-1]
 
-    def from_position(self, position: int) -> Column:
-        """The condition that a row's time is the one at a zero-based position, or later."""
+    def time_at(self, position: int) -> int:
+        """The time at a zero-based position, in microseconds since 1970."""
         hour = self._masks[bisect_right(self._earlier, position) - 1].hour
         masks = [mask for mask in self._masks if mask.hour == hour]
         starts = sorted(
             minute * MINUTE + mask.offset for mask in masks for minute in range(60) if mask.minutes >> minute & 1
         )
         before_hour = self._earlier[self._masks.index(masks[0])]
-        return F.col("window_start") >= instant(hour * HOUR + starts[position - before_hour])
+        return hour * HOUR + starts[position - before_hour]
+
+    def from_position(self, position: int) -> Column:
+        """The condition that a row's time is the one at a position, or later.
+
+        On a table that is partitioned by day, both the condition and its negation skip whole days.
+        """
+        time = self.time_at(position)
+        reached = F.col("window_start") >= instant(time)
+        if not self._by_day:
+            return reached
+        day, first_day = F.col(WINDOW_DAY), F.date_from_unix_date(F.lit(time // DAY))
+        return (day > first_day) | ((day == first_day) & reached)
+
+    def split_positions(self, shares: SplitShares) -> tuple[int, int]:
+        """Where validation and test begin. Each gets at least one time."""
+        test_start = len(self) - max(1, _share_of(len(self), shares.test))
+        return max(0, test_start - max(1, _share_of(len(self), shares.validation))), test_start
+
+    def split(self, rows: DataFrame, shares: SplitShares) -> DataFrame:
+        is_held_out, is_test = map(self.from_position, self.split_positions(shares))
+        if not self._by_day:
+            return _with_split(rows, is_test, is_held_out)
+        # As a union, so that a later filter on the split opens that split's days alone.
+        periods = {TRAIN: ~is_held_out, VALIDATION: is_held_out & ~is_test, TEST: is_test}
+        parts = [rows.where(period).withColumn("split", F.lit(split)) for split, period in periods.items()]
+        return reduce(DataFrame.union, parts)
 
 
 def in_test_period(rows: DataFrame, share: float = SplitShares.test) -> Column:
@@ -99,12 +127,9 @@ def split_by_time(rows: DataFrame, shares: SplitShares = SplitShares(), seed: in
     With fewer than ten distinct times there is no meaningful later, and rows are split at random.
     """
     timeline = Timeline(rows)
-    n_times = len(timeline)
-    if n_times < LEAST_TIMES:
+    if len(timeline) < LEAST_TIMES:
         return materialize(split_at_random(rows, shares, seed))
-    test_start = n_times - max(1, _share_of(n_times, shares.test))
-    validation_start = max(0, test_start - max(1, _share_of(n_times, shares.validation)))
-    return _with_split(rows, timeline.from_position(test_start), timeline.from_position(validation_start))
+    return timeline.split(rows, shares)
 
 
 def normal_windows(rows: DataFrame) -> tuple[DataFrame, bool]:

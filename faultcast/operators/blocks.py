@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate, floor_div
+from faultcast.functions.times import MINUTE
 from faultcast.operators.grid import WindowGrid, each_window
 from faultcast.session import shuffle_partitions
 
@@ -27,6 +28,11 @@ def block_of(window: str) -> str:
     return floor_div(window, BLOCK_WINDOWS)
 
 
+def block_starting(grid: WindowGrid) -> str:
+    """The block of the window that starts at the row's ``window_start``."""
+    return floor_div("unix_micros(window_start)", BLOCK_WINDOWS * grid.stride_minutes * MINUTE)
+
+
 def range_mask(first: str = "first_window", last: str = "last_window") -> str:
     """The windows of the row's block that lie in a range; none if a bound is null."""
     low, high = f"greatest({first} - {FIRST_WINDOW}, 0)", f"least({last}, {LAST_WINDOW}) - {FIRST_WINDOW}"

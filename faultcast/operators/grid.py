@@ -87,6 +87,11 @@ def each_window(ranges: DataFrame) -> DataFrame:
     return filled.selectExpr("*", "explode(sequence(first_window, last_window)) AS window_no")
 
 
+def as_intervals(ranges: DataFrame) -> DataFrame:
+    """Each node's ranges as half-open intervals ``[low, high)`` of window numbers."""
+    return ranges.selectExpr("node_id", "first_window AS low", "last_window + 1 AS high")
+
+
 def clipped(ranges: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut ranges down to their node's span. Ranges of other nodes are left out."""
     limits = spans.selectExpr("node_id", "first_window AS _lowest", "last_window AS _highest")

@@ -66,30 +66,27 @@ def _within_blocks(
 
 def aggregate_windows(
     blocked: DataFrame,
-    wanted: DataFrame,
+    wanted: Lookup,
     grid: WindowGrid,
     totals: Mapping[str, str],
     quantiles: Mapping[str, Quantile],
-    accuracy: int | None = None,
 ) -> DataFrame:
     """One row per wanted window, with ordinary aggregates and exact quantiles, partitioned by block.
 
-    ``blocked`` holds rows placed in their blocks, with a time ``ts``. ``wanted`` is a materialized set of
-    windows that hold a row, with each block's ``n_rows``. The aggregates may read ``offset_s``, a row's
-    seconds since the start of the window.
+    ``blocked`` holds rows placed in their blocks, with a time ``ts``. ``wanted`` gives each block's windows
+    that hold a row. The aggregates may read ``offset_s``, a row's seconds since the start of the window.
 
     An ordinary block is shuffled once, whole. A *crowded* block, too large for one task, is never
-    shuffled: it is reduced where it is read. If ``accuracy`` is given, quantiles in crowded blocks are
-    estimated, which saves a scan.
+    shuffled: it is reduced where it is read.
     """
-    crowded = Lookup(wanted.where(f"n_rows > {task_rows(blocked.sparkSession)}"), BLOCK_KEY)
-    if not crowded.n_keys:
-        return _within_blocks(blocked, wanted, grid, totals, quantiles)
+    limit = task_rows(blocked.sparkSession)
+    if wanted.largest <= limit:
+        return _within_blocks(blocked, wanted.table, grid, totals, quantiles)
+    crowded = Lookup(wanted.table.where(f"n_rows > {limit}"), BLOCK_KEY)
     members = _members(crowded.matched(blocked).drop("n_rows"), grid)
-    if quantiles and accuracy is None:
+    if quantiles:
         reduced = grouped_quantiles(members, _WINDOW, quantiles, totals)
     else:
-        estimates = {name: quantile.estimate(accuracy) for name, quantile in quantiles.items()}
-        reduced = aggregate(members, _WINDOW, {**totals, **estimates})
-    ordinary = _within_blocks(crowded.unmatched(blocked), wanted, grid, totals, quantiles)
+        reduced = aggregate(members, _WINDOW, totals)
+    ordinary = _within_blocks(crowded.unmatched(blocked), wanted.table, grid, totals, quantiles)
     return ordinary.unionByName(reduced.repartition(*BLOCK_KEY))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate
 from faultcast.operators.ordering import running
-from faultcast.storage import materialize
+from faultcast.session import shuffle_partitions, task_rows
+from faultcast.storage import materialize, measured
 
 
 def join_adjacent(ranges: DataFrame, totals: Mapping[str, str]) -> DataFrame:
@@ -23,19 +24,61 @@ def join_adjacent(ranges: DataFrame, totals: Mapping[str, str]) -> DataFrame:
     return aggregate(named, ["node_id", "_run"], {**extent, "n_windows": "sum(n_windows)", **totals}).drop("_run")
 
 
+def depth_changes(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each place ``at`` where a group's number of open intervals ``[low, high)`` changes by ``step`` to ``depth``."""
+    bounds = intervals.where("low < high").selectExpr(*keys, "stack(2, low, 1, high, -1) AS (at, step)")
+    steps, (n_rows,) = measured(aggregate(bounds, [*keys, "at"], {"step": "sum(step)"}).where("step != 0"), "count(*)")
+    return running(steps, keys, ["at"], {"depth": F.col("step")}, n_rows=n_rows)
+
+
+def length_at_depth(least: int) -> str:
+    """An aggregate over :func:`depth_changes`: the total length along which at least so many intervals are open."""
+    return f"sum(at * (int(depth - step >= {least}) - int(depth >= {least})))"
+
+
 def merge_overlapping(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The union of each group's intervals ``[low, high)``, as disjoint intervals.
 
     Walking along the bounds, a stretch opens where the number of open intervals leaves zero.
     """
-    bounds = intervals.where("low < high").selectExpr(*keys, "stack(2, low, 1, high, -1) AS (at, step)")
-    steps = materialize(aggregate(bounds, [*keys, "at"], {"step": "sum(step)"}).where("step != 0"))
-    depths = running(steps, keys, ["at"], {"depth": F.col("step")})
-    edges = materialize(depths.where("depth = step OR depth = 0"))
-    stretches = running(edges, keys, ["at"], {"stretch": F.expr("int(depth > 0)")})
+    edges, (n_rows,) = measured(depth_changes(intervals, keys).where("depth = step OR depth = 0"), "count(*)")
+    stretches = running(edges, keys, ["at"], {"stretch": F.expr("int(depth > 0)")}, n_rows=n_rows)
     return aggregate(stretches, [*keys, "stretch"], {"low": "min(at)", "high": "max(at)"}).drop("stretch")
 
 
+def with_length_covered(intervals: DataFrame, cover: DataFrame) -> DataFrame:
+    """Each distinct ``node_id``, ``low`` and ``high``, with how much of it the node's intervals in ``cover`` hold.
+
+    Up to a place x, disjoint intervals cover the sum of x - low and of high - x over their bounds passed.
+    Two running sums give that at both ends of an interval, and ``covered`` is the difference.
+    """
+    steps = merge_overlapping(cover, ["node_id"]).selectExpr("node_id", "stack(2, low, 1, high, -1) AS (at, step)")
+    ends = intervals.selectExpr("node_id", "low", "high", "stack(2, low, -1, high, 1) AS (at, side)", "0 AS step")
+    marks, (n_rows,) = measured(ends.unionByName(steps, allowMissingColumns=True), "count(*)")
+    swept = running(marks, ["node_id"], ["at"], {"depth": F.col("step"), "passed": F.expr("step * at")}, n_rows=n_rows)
+    covered = {"covered": "sum(side * (depth * at - passed))"}
+    return aggregate(swept.where("side IS NOT NULL"), ["node_id", "low", "high"], covered)
+
+
+def points_inside(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """A row per interval ``[low, high)`` and point ``at`` of its node in it, as structs ``interval`` and ``point``.
+
+    One sweep numbers a node's points, which must be distinct, and tells each interval the numbers it holds.
+    So the work follows the number of pairs found, however long the intervals are.
+    """
+    filled = intervals.where("low < high")
+    ends = filled.selectExpr("node_id", "struct(*) AS interval", "explode(array(low, high)) AS at", "0 AS n")
+    counted = points.selectExpr("node_id", "struct(*) AS point", "at", "1 AS n")
+    marks, (n_rows,) = measured(counted.unionByName(ends, allowMissingColumns=True), "count(*)")
+    swept = materialize(running(marks, ["node_id"], ["at", "n"], {"place": F.col("n")}, n_rows=n_rows))
+    held = aggregate(swept.where("n = 0"), ["node_id", "interval"], {"first": "min(place) + 1", "last": "max(place)"})
+    lot = task_rows(intervals.sparkSession)
+    lots = held.where("first <= last").withColumn("first", F.expr(f"explode(sequence(first, last, {lot}))"))
+    dealt = lots.repartition(shuffle_partitions(intervals.sparkSession), "interval", "first")
+    places = dealt.withColumn("place", F.expr(f"explode(sequence(first, least(last, first + {lot - 1})))"))
+    return places.join(swept.where("n = 1").drop("interval"), ["node_id", "place"]).select("interval", "point")
+
+
 def with_events_inside(intervals: DataFrame, events: DataFrame) -> DataFrame:
     """For each interval ``[low, high)``, count its node's events and find the first.
 

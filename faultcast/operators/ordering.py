@@ -39,10 +39,9 @@ def with_bucket(rows: DataFrame, value: str, cuts: str, n_cuts: int, name: str)
     return computed_once(rows, name, F.col(name))
 
 
-def _cut_points(rows: DataFrame, position: Column, slab_rows: int | None) -> tuple[Column | None, int]:
+def _cut_points(rows: DataFrame, position: Column, n_rows: int, slab_rows: int | None) -> tuple[Column | None, int]:
     """A constant sorted array of positions that divide the rows evenly, and its length."""
     spark = rows.sparkSession
-    n_rows = rows.count()
     slab_rows = min(slab_rows or math.inf, task_rows(spark))
     n_slabs = min(math.ceil(n_rows / slab_rows), shuffle_partitions(spark) * _SLABS_PER_PARTITION, _MAX_SLABS)
     if n_slabs < 2:
@@ -68,10 +67,17 @@ class _Slabs:
     divided: bool
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slab_rows: int | None = None) -> "_Slabs":
+    def cut(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        n_rows: int | None = None,
+        slab_rows: int | None = None,
+    ) -> "_Slabs":
         # The cast makes the fields nullable like those of the cut points, which saves a copy per comparison.
         position = F.struct(*keys, *order).cast(rows.selectExpr(*keys, *order).schema.toNullable())
-        cuts, n_cuts = _cut_points(rows, position, slab_rows)
+        cuts, n_cuts = _cut_points(rows, position, rows.count() if n_rows is None else n_rows, slab_rows)
         if not n_cuts:
             return cls(computed_once(rows, "_slab", F.lit(0)), keys, divided=False)
 
@@ -124,16 +130,18 @@ def running(
     order: Sequence[str],
     sums: Mapping[str, Column],
     minima: Mapping[str, Column] | None = None,
+    n_rows: int | None = None,
     slab_rows: int | None = None,
 ) -> DataFrame:
     """Add running sums and minima, each row included, within the groups of ``keys`` by ascending order.
 
-    The summed values must not be null. ``slab_rows`` asks for finer slabs than the session's task size.
+    The summed values must not be null. Passing ``n_rows`` saves counting them, and ``slab_rows`` asks for finer
+    slabs than the session's task size.
     """
     minima = minima or {}
     folds = {name: (F.sum, value) for name, value in sums.items()}
     folds |= {name: (F.min, value) for name, value in minima.items()}
-    slabs = _Slabs.cut(rows, keys, order, slab_rows)
+    slabs = _Slabs.cut(rows, keys, order, n_rows, slab_rows)
     so_far = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return slabs.inherit(
         slabs.rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in folds.items()}),
@@ -146,9 +154,9 @@ def running(
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, n_rows: int | None = None) -> DataFrame:
     """Number all rows without gaps, in ascending order."""
-    return running(rows, [], order, {name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+    return running(rows, [], order, {name: F.lit(1)}, n_rows=n_rows).withColumn(name, F.col(name) + (start - 1))
 
 
 def with_previous(

@@ -10,11 +10,12 @@ from faultcast import storage
 from faultcast.features import regions
 from faultcast.features.fusion import Fusion
 from faultcast.functions.sql import aggregate, quoted
+from faultcast.functions.times import utc_date
 from faultcast.models.scaler import feature_names
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
-from faultcast.plans.ingest import SOURCES, read_interim
-from faultcast.schema import LABEL
-from faultcast.session import in_parallel
+from faultcast.plans.ingest import MANIFEST, SOURCES, read_interim
+from faultcast.schema import LABEL, WINDOW_DAY
+from faultcast.session import in_parallel, time_formats
 from faultcast.sources.files import is_parquet, read_table, write_table
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.tickets import outages_of
@@ -30,16 +31,20 @@ class Dataset(NamedTuple):
 
 
 def _fusion(spark: SparkSession, interim: str, grid: WindowGrid) -> Fusion:
+    has_manifest = storage.exists(spark, f"{interim}/{MANIFEST}")
+    manifest = storage.read_json(spark, f"{interim}/{MANIFEST}") if has_manifest else {"sources": {}}
+    filled = {"telemetry", *(source for source, entry in manifest["sources"].items() if entry["rows_kept"])}
+
     def read(source: str) -> DataFrame | None:
-        if source == "telemetry":
-            return read_interim(spark, interim, source)
-        if not storage.exists(spark, f"{interim}/{source}.parquet"):
+        if source != "telemetry" and not storage.exists(spark, f"{interim}/{source}.parquet"):
             return None
         rows = read_interim(spark, interim, source)
-        return None if rows.isEmpty() else rows
+        return rows if source in filled or not rows.isEmpty() else None
 
     telemetry, flows, events, tickets, sites = in_parallel(spark, [partial(read, source) for source in SOURCES])
-    outages = None if tickets is None else outages_of(tickets)
+    # Tickets are stored as they were written, so the formats that they were ingested under still apply.
+    formats = list(dict.fromkeys([*manifest.get("time_formats", ()), *time_formats(spark)]))
+    outages = None if tickets is None else outages_of(tickets, formats)
     if sites is not None and not {"node_id", "region"} <= set(sites.columns):
         sites = None
     return Fusion(samples_of(telemetry), flows, events, outages, sites, grid)
@@ -49,15 +54,21 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
     """Replace the dataset, its feature list and the address-to-node map in the ``processed`` folder.
 
     An optional source that is empty or absent adds no features. With sites, the dataset has one indicator
-    per region, in sorted order, and the region's name for reports.
+    per region, in sorted order, and the region's name for reports. It is partitioned by ``window_day``.
     """
     fusion = _fusion(spark, interim, grid)
-    rows = fusion.labelled()
-    if "region" in rows.columns:
-        indicators = [regions.indicator_name(region) for region in regions.distinct_regions(fusion.context)]
-        rows = regions.with_indicators(rows, indicators).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
-    outputs = {DATASET: rows, ADDRESS_MAP: fusion.addresses}
-    in_parallel(spark, [partial(write_table, table, f"{processed}/{name}") for name, table in outputs.items()])
+    has_regions = "region" in fusion.context.columns
+    rows, found, _ = in_parallel(
+        spark,
+        [
+            fusion.labelled,
+            lambda: regions.distinct_regions(fusion.context) if has_regions else [],
+            lambda: write_table(fusion.addresses, f"{processed}/{ADDRESS_MAP}"),
+        ],
+    )
+    if found:
+        rows = regions.with_indicators(rows, regions.indicator_names(found)).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
+    write_table(rows.withColumn(WINDOW_DAY, utc_date("window_start")), f"{processed}/{DATASET}", [WINDOW_DAY])
     storage.write_json(spark, f"{processed}/{FEATURE_LIST}", feature_names(rows))
 
 

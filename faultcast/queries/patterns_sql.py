@@ -52,10 +52,14 @@ NODE_DOWNTIME = sql.statement(
 SITE_SHARED_OUTAGES = sql.statement(
     sql.SAMPLES,
     sql.TICKETS,
-    sql.spine(),
-    f"""down AS (
-    SELECT site_id, window_start, count(DISTINCT node_id) AS nodes
-    FROM windows w JOIN node_sites USING (node_id) WHERE site_id IS NOT NULL AND {sql.IN_OUTAGE} GROUP BY ALL)""",
+    """present AS (SELECT max(ts) AS now FROM (SELECT ts FROM samples UNION ALL SELECT start_ts FROM tickets)),
+windows AS (
+    SELECT node_id, unnest(range(date_trunc('minute', start_ts) - INTERVAL 4 MINUTE,
+                                 least(end_ts, (FROM present) + INTERVAL 1 MICROSECOND), INTERVAL 1 MINUTE)) AS start
+    FROM tickets),
+down AS (
+    SELECT site_id, start, count(DISTINCT node_id) AS nodes
+    FROM windows JOIN node_sites USING (node_id) WHERE site_id IS NOT NULL GROUP BY ALL)""",
     """SELECT site_id, count(*) AS n_outage_windows, count(*) FILTER (nodes > 1) AS n_shared_windows,
            max(nodes) AS most_nodes
     FROM down GROUP BY site_id""",
@@ -63,9 +67,10 @@ SITE_SHARED_OUTAGES = sql.statement(
 
 CRISIS_RATE_BY_REGION_DAY = sql.statement(
     sql.HISTORY,
-    """SELECT region, window_day, count(*) AS n_rows, sum(crisis)::BIGINT AS n_crisis, avg(crisis) AS crisis_rate,
-           count(DISTINCT node_id) AS n_nodes, count(DISTINCT node_id) FILTER (crisis = 1) AS n_crisis_nodes
-    FROM history GROUP BY CUBE (region, window_day) HAVING count(*) > 0""",
+    """SELECT region, window_day, count(*) AS n_rows, count(*) FILTER (crisis = 1) AS n_crisis,
+           avg(crisis) AS crisis_rate, count(DISTINCT node_id) AS n_nodes,
+           count(DISTINCT node_id) FILTER (crisis = 1) AS n_crisis_nodes
+    FROM history GROUP BY CUBE (region, window_day)""",
 )
 
 CRISIS_EPISODES = sql.statement(

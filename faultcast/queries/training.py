@@ -9,6 +9,8 @@ from faultcast.models.scoring import classify, reconstruct
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, load_model
 from faultcast.plans import experiments, train
 from faultcast.plans.dataset import Dataset, read_dataset
+from faultcast.plans.diagnose import diagnose
+from faultcast.plans.forecast import train_forecaster
 from faultcast.schema import LABEL
 from faultcast.session import in_parallel, small_frame
 from faultcast.settings import ClassifierSettings
@@ -99,3 +101,15 @@ def classifier_config_search(spark: SparkSession, folder: str) -> DataFrame:
         "chosen",
         "test_roc_auc",
     )
+
+
+def forecast_next_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Train an early warning: for each normal window, the chance that the one five minutes on is a crisis."""
+    history, work = LandedTables(spark, folder).path("window_history"), work_folder(spark, "forecaster")
+    return train_forecaster(spark, history, work, work).select("row_no", "split", "next_crisis", "probability")
+
+
+def diagnose_outage_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn to tell congestion, CPU spikes and link flaps apart, and name the likely cause of each outage window."""
+    tables, work = LandedTables(spark, folder), work_folder(spark, "diagnoser")
+    return diagnose(tables.samples(), tables.outages(), work, work)

@@ -84,3 +84,19 @@ FEATURES_LATE_UPSERT = sql.statement(
             WHERE s.node_id = w.node_id AND {sql.in_window("s.ts")}) AS last_delivery
     FROM features w""",
 )
+
+_FAILURES = ("bgp_down", "bgp_clear", "link_down", "port_flap", "ospf_down", "congestion", "cpu_spike")
+
+SYSLOG_WINDOW_FEATURES = sql.statement(
+    sql.SAMPLES,
+    sql.EVENTS,
+    sql.windows_around(bounded=True),
+    f"""SELECT w.node_id, w.window_start, count(e.ts) AS log_count,
+           count(*) FILTER (severity IN ('CRIT', 'ERR', 'ERROR')) AS log_error_count,
+           {sql.each("count(*) FILTER (event_type = upper(replace('{0}', '_', ' '))) AS log_{0}", _FAILURES)},
+           (epoch_us(w.window_start) - (SELECT max(epoch_us(c.ts)) FROM critical c
+                                        WHERE c.node_id = w.node_id AND c.ts < w.window_start)) / 1e6
+               AS since_critical_s
+    FROM windows w LEFT JOIN log_events e ON e.node_id = w.node_id AND {sql.in_window("e.ts")}
+    GROUP BY w.node_id, w.window_start""",
+)

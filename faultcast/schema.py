@@ -19,6 +19,8 @@ FLOW_FEATURES = (
 
 WINDOW_KEY = ("node_id", "window_start")
 LABEL = "crisis"
+# The UTC date of a window's start, by which stored datasets are partitioned.
+WINDOW_DAY = "window_day"
 
 # Stands in for a null host name or source address, so that such rows still form one group.
 MISSING_ID = "nan"

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 TASK_ROWS = "spark.faultcast.taskRows"
 BROADCAST_ROWS = "spark.faultcast.broadcastRows"
+STATE_BUCKETS = "spark.faultcast.stateBuckets"
+TIME_FORMATS = "spark.faultcast.timeFormats"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -47,6 +49,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "100000"))
 
 
+def time_formats(spark: SparkSession) -> tuple[str, ...]:
+    """The further spellings of times that every reader accepts; the setting separates them by ``|``."""
+    return tuple(filter(None, spark.conf.get(TIME_FORMATS, "").split("|")))
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable], threads: int = 6) -> list:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(threads) as pool:

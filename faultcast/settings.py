@@ -11,12 +11,10 @@ from faultcast.operators.grid import WindowGrid
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """The row caps are for trial runs. ``multiline`` allows line breaks inside the big CSV feeds' quotes."""
+    """``multiline`` names the CSV feeds with line breaks inside quotes. Each of their files is one task."""
 
-    max_device_rows: int | None = None
-    max_flow_rows: int | None = None
     device_column_names: tuple[str, ...] = ()
-    multiline: bool = False
+    multiline: tuple[str, ...] = ("outages", "sites")
     seed: int = 7
 
 
@@ -34,17 +32,24 @@ class SplitShares:
 
 @dataclass(frozen=True)
 class Schedule:
-    """Training ends after ``epochs``, or once ``patience`` epochs in a row did not improve."""
+    """Training ends after ``epochs``, or once ``patience`` epochs in a row did not improve.
+
+    ``shards`` train side by side and are averaged after every ``mix_every`` batches. Fewer shards take more
+    steps per epoch and so learn more in it; without a number there are as many as each has batches.
+    """
 
     learning_rate: float = 0.001
     batch_size: int = 1024
     epochs: int = 10
     patience: int = 3
     seed: int = 7
+    shards: int | None = None
+    mix_every: int = 128
 
     def __post_init__(self):
-        if min(self.learning_rate, self.batch_size, self.epochs, self.patience) <= 0:
-            raise ValueError(f"rate, batch size, epochs and patience must be positive: {self}")
+        counts = self.batch_size, self.epochs, self.patience, self.mix_every, 1 if self.shards is None else self.shards
+        if min(self.learning_rate, *counts) <= 0:
+            raise ValueError(f"the learning rate and all counts must be positive: {self}")
 
 
 @dataclass(frozen=True)

@@ -26,26 +26,31 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def _is_replaceable(spark: SparkSession, path: str) -> bool:
+def _is_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
     """Whether a path holds nothing but an earlier table, finished or not."""
     if exists(spark, f"{path}/_SUCCESS"):
         return True
-    return all(entry.rpartition("/")[2].startswith(("part-", "_", ".")) for entry in glob(spark, f"{path}/*"))
+    beginnings = ("part-", "_", ".", *[f"{name}=" for name in partition_by])
+    return all(entry.rpartition("/")[2].startswith(beginnings) for entry in glob(spark, f"{path}/*"))
 
 
-def write_table(rows: DataFrame, path: str, **options: str | int) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
     """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
 
     CSV holds arrays as JSON text. ``options`` go to Spark's writer. That empties the folder first, so a
     folder with other content is refused.
     """
-    if not _is_replaceable(rows.sparkSession, path):
+    if not _is_replaceable(rows.sparkSession, path, partition_by):
         raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
-    if is_parquet(path):
-        rows.write.mode("overwrite").options(**options).parquet(path)
-    else:
+    if not is_parquet(path):
         arrays = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}
-        rows.withColumns(arrays).write.mode("overwrite").options(**_CSV_WRITING, **options).csv(path)
+        rows, options = rows.withColumns(arrays), _CSV_WRITING | options
+    file_format = "parquet" if is_parquet(path) else "csv"
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
+    if partition_by and not glob(rows.sparkSession, f"{path}/{partition_by[0]}=*"):
+        # Without rows there is no partition, and so no file that would hold the columns.
+        rows.limit(0).write.save(path, file_format, "append", **options)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

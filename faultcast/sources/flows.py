@@ -1,13 +1,14 @@
 """Labelled flow captures: one comma-separated record per line, without quoting."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import number
 from faultcast.functions.sql import computed_once
-from faultcast.functions.times import parse_time
+from faultcast.functions.times import read_time
 from faultcast.operators.ordering import numbered
 
 # The fields of a record, in order.
@@ -43,9 +44,15 @@ def parse_flows(lines: DataFrame) -> DataFrame:
     fields = lines.selectExpr("* EXCEPT (raw_line)", f"split({_CONTENT}, ',') AS _parts").selectExpr(
         "* EXCEPT (_parts)", *[f"nullif(get(_parts, {place}), '') AS {name}" for place, name in enumerate(FIELDS)]
     )
-    typed = {name: F.coalesce(number(fields, name), F.lit(0.0)) for name in _NUMERIC_FIELDS}
-    typed["is_botnet"] = F.expr("if(flow_label RLIKE '(?i)botnet', 1, 0)")
-    timed = computed_once(fields, "start_time", parse_time(F.col("start_time")))
+    return flows_of(fields)
+
+
+def flows_of(fields: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
+    """The records with a readable ``start_time``, with whichever of the other fields they have typed."""
+    typed = {name: F.coalesce(number(fields, name), F.lit(0.0)) for name in _NUMERIC_FIELDS if name in fields.columns}
+    if "flow_label" in fields.columns:
+        typed["is_botnet"] = F.expr("if(flow_label RLIKE '(?i)botnet', 1, 0)")
+    timed = computed_once(fields, "start_time", read_time(fields, "start_time", formats))
     return timed.where("start_time IS NOT NULL").withColumns(typed)
 
 
@@ -66,7 +73,8 @@ def first_records(lines: DataFrame, limit: int) -> DataFrame:
     return numbered(records, ["line_no"], "record_no").where(F.col("record_no") <= limit)
 
 
-def reject_reason(lines: DataFrame) -> Column:
-    """Why a line is no flow, or null if it is one."""
-    start_time = parse_time(F.expr(f"substring_index({_CONTENT}, ',', 1)"))
-    return F.when(~F.expr(_IS_RECORD), "blank").when(start_time.isNull(), "bad_time")
+def with_reject_reason(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: why a line is no flow, or null if it is one."""
+    started = lines.withColumn("start_time", F.expr(f"substring_index({_CONTENT}, ',', 1)"))
+    reason = F.when(~F.expr(_IS_RECORD), "blank").when(read_time(started, "start_time").isNull(), "bad_time")
+    return started.withColumn("reason", reason).drop("start_time")

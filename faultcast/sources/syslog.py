@@ -1,10 +1,10 @@
 """Device logs: lines of the form ``TIME node=NODE severity=LEVEL msg="MESSAGE"``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import computed_once
-from faultcast.functions.times import parse_time
+from faultcast.functions.times import read_time
 
 # Phrases that name a failure, and the severities at which one is taken seriously.
 FAILURE_TYPES = ("BGP DOWN", "BGP CLEAR", "LINK DOWN", "PORT FLAP", "OSPF DOWN", "CONGESTION", "CPU SPIKE")
@@ -15,9 +15,10 @@ _LINE = _HEAD + r'\s+msg="((?s:.*))"\s*\z'
 _FAILURE = "|".join(phrase.replace(" ", r"\s+") for phrase in FAILURE_TYPES)
 
 
-def _time() -> Column:
-    """The time of a well-formed line."""
-    return F.regexp_extract("raw_line", _LINE, 1)
+def _timed(lines: DataFrame) -> DataFrame:
+    """Add ``ts``, the time of a well-formed line."""
+    written = lines.withColumn("ts", F.regexp_extract("raw_line", _LINE, 1))
+    return computed_once(written, "ts", read_time(written, "ts"))
 
 
 def parse_syslog(lines: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def parse_syslog(lines: DataFrame) -> DataFrame:
 
     ``event_type`` is the message's leftmost failure phrase, upper-cased and spaced as written, or OTHER.
     """
-    timed = computed_once(lines.withColumn("ts", _time()), "ts", parse_time(F.col("ts"))).where("ts IS NOT NULL")
+    timed = _timed(lines).where("ts IS NOT NULL")
     parts = {
         "node_id": F.regexp_extract("raw_line", _HEAD, 2),
         "severity": F.upper(F.regexp_extract("raw_line", _HEAD, 3)),
@@ -40,11 +41,8 @@ def critical_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("severity").isin(*CRITICAL_SEVERITIES) & F.col("event_type").isin(*FAILURE_TYPES))
 
 
-def reject_reason(lines: DataFrame) -> Column:
-    """Why a line is no event, or null if it is one."""
-    line = lines["raw_line"]
-    return (
-        F.when(~line.rlike(r"\S"), "blank")
-        .when(~line.rlike(_LINE), "malformed")
-        .when(parse_time(_time()).isNull(), "bad_time")
-    )
+def with_reject_reason(lines: DataFrame) -> DataFrame:
+    """Add ``reason``: why a line is no event, or null if it is one."""
+    line = F.col("raw_line")
+    reason = F.when(~line.rlike(r"\S"), "blank").when(~line.rlike(_LINE), "malformed").when(F.isnull("ts"), "bad_time")
+    return _timed(lines).withColumn("reason", reason).drop("ts")

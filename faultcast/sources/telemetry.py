@@ -1,11 +1,13 @@
 """Telemetry in its normal form: a node, a time and six metrics per poll."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import number
 from faultcast.functions.sql import computed_once
-from faultcast.functions.times import any_time, written_time
+from faultcast.functions.times import read_time
 from faultcast.schema import METRICS
 
 REQUIRED_COLUMNS = ("node_id", "ts", *METRICS)
@@ -21,30 +23,26 @@ def validated(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def _typed(raw: DataFrame, time: Column) -> DataFrame:
-    metrics = {name: number(raw, name) for name in METRICS if name in raw.columns}
-    return computed_once(raw.withColumns(metrics), "ts", time)
-
-
-def typed_telemetry(raw: DataFrame) -> DataFrame:
+def typed_telemetry(raw: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """All rows, with ``ts`` as a timestamp and the metrics as finite doubles, null where unreadable."""
-    return _typed(raw, written_time(raw, "ts"))
+    metrics = {name: number(raw, name) for name in METRICS if name in raw.columns}
+    return computed_once(raw.withColumns(metrics), "ts", read_time(raw, "ts", formats))
 
 
 def clean_telemetry(raw: DataFrame) -> DataFrame:
-    """Validate an export and keep its rows that have a time, written out or as an epoch.
+    """Validate an export and keep its rows that have a readable time.
 
     Extra columns, rows without a node and repeated rows all stay.
     """
-    raw = validated(raw)
-    return _typed(raw, any_time(raw, "ts")).where("ts IS NOT NULL")
+    return typed_telemetry(validated(raw)).where("ts IS NOT NULL")
 
 
-def samples_of(telemetry: DataFrame) -> DataFrame:
+def samples_of(telemetry: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """The *samples* of landed or cleaned telemetry: typed rows that have both a node and a time."""
-    return typed_telemetry(telemetry).where("node_id IS NOT NULL AND ts IS NOT NULL")
+    return typed_telemetry(telemetry, formats).where("node_id IS NOT NULL AND ts IS NOT NULL")
 
 
-def reject_reason(raw: DataFrame) -> Column:
-    """Why a row is no sample, or null if it is one."""
-    return F.when(written_time(raw, "ts").isNull(), "bad_time").when(F.isnull("node_id"), "no_node")
+def with_reject_reason(raw: DataFrame) -> DataFrame:
+    """Add ``reason``: why a row is no sample, or null if it is one."""
+    reason = F.when(read_time(raw, "ts").isNull(), "bad_time").when(F.isnull("node_id"), "no_node")
+    return raw.withColumn("reason", reason)

@@ -1,25 +1,27 @@
 """Outage tickets: a node, the reported start and end, and a cause."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import computed_once
-from faultcast.functions.times import written_time
+from faultcast.functions.times import read_time
 
 SCHEMA = "node_id string, start_ts string, end_ts string, cause string"
 
 
-def outages_of(tickets: DataFrame) -> DataFrame:
+def outages_of(tickets: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """The tickets that have a node and both times, with the times as timestamps.
 
     A missing end does not mean that the outage goes on, and a reversed interval stays as written.
     """
     for name in ("start_ts", "end_ts"):
-        tickets = computed_once(tickets, name, written_time(tickets, name))
+        tickets = computed_once(tickets, name, read_time(tickets, name, formats))
     return tickets.where("node_id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL")
 
 
-def reject_reason(tickets: DataFrame) -> Column:
-    """Why a ticket is no outage, or null if it is one."""
-    untimed = written_time(tickets, "start_ts").isNull() | written_time(tickets, "end_ts").isNull()
-    return F.when(untimed, "bad_time").when(F.isnull("node_id"), "no_node")
+def with_reject_reason(tickets: DataFrame) -> DataFrame:
+    """Add ``reason``: why a ticket is no outage, or null if it is one."""
+    untimed = read_time(tickets, "start_ts").isNull() | read_time(tickets, "end_ts").isNull()
+    return tickets.withColumn("reason", F.when(untimed, "bad_time").when(F.isnull("node_id"), "no_node"))

@@ -28,7 +28,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # One call into the JVM for all paths, not several for each.
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:

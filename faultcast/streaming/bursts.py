@@ -3,59 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.features.flows import address
+from faultcast.features.flows import traffic_by_address
 from faultcast.features.labels import BurstRule
 from faultcast.functions.sql import aggregate
-from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, each_window
+from faultcast.operators.blocks import block_starting, by_block, by_window, flag, range_mask
+from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
+from faultcast.operators.joins import Lookup
 from faultcast.sources.flows import parse_flows
+from faultcast.storage import materialize
 from faultcast.streaming.job import IncrementalJob
-from faultcast.streaming.tables import KeyedTable
+from faultcast.streaming.tables import KeyedTable, PartitionedLog
 
 _KEY = ["src_addr", "window_start"]
-_SCHEMA = "src_addr string, window_start timestamp, flow_count bigint, flow_botnet_frac double, flow_bytes_sum double"
+_BLOCK_KEY = ["block", "src_addr"]
+_BURSTS = "src_addr string, window_start timestamp, flow_count bigint, flow_botnet_frac double, flow_bytes_sum double"
+_TRAFFIC = (
+    "block bigint, src_addr string, first_window bigint, last_window bigint, n bigint, n_botnet bigint, bytes double"
+)
+_TOTALS = {"flow_count": "sum(n)", "flow_botnet_frac": "sum(n_botnet) / sum(n)", "flow_bytes_sum": "sum(bytes)"}
 
 
 class BotnetBursts(IncrementalJob):
     """The windows in which an address is bursting. Later harmless flows can withdraw a burst.
 
-    Spark's state store holds three running totals per address and window. By default it keeps them for
-    good, so that no flow is too late; a ``horizon`` such as ``"2 days"`` lets it forget older windows.
+    Each address's totals per minute are kept in a partitioned table, from which a batch adds up just the
+    windows that it touches. So no flow is too late, and old hours cost nothing but storage.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rule: BurstRule,
-        grid: WindowGrid = DEFAULT_GRID,
-        horizon: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, rule: BurstRule, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.rule = rule
         self.grid = grid
-        self.horizon = horizon
-        self._table = KeyedTable(spark, f"{folder}/table", _SCHEMA, _KEY)
-
-    def prepare(self, flow_lines: DataFrame) -> DataFrame:
-        members = each_window(self.grid.holding(parse_flows(flow_lines), "start_time"))
-        members = members.withColumns({"src_addr": address(), "window_start": self.grid.start()})
-        if self.horizon:
-            members = members.withWatermark("window_start", self.horizon)
-        totals = {
-            "flow_count": "count(*)",
-            "flow_botnet_frac": "sum(is_botnet) / count(*)",
-            "flow_bytes_sum": "sum(tot_bytes)",
-        }
-        return aggregate(members, _KEY, totals)
+        self._traffic = PartitionedLog(spark, f"{folder}/traffic", _TRAFFIC, "block", "src_addr")
+        self._table = KeyedTable(spark, f"{folder}/table", _BURSTS, block_starting(grid), "src_addr", key=_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a window that is quiet or free of botnet flows has never been a burst. The
-        # filter must not fold to false for want of a threshold: a batch that is not read commits no state.
-        is_quiet = self.rule.is_busy().eqNullSafe(False)
-        suspects = batch.where(~is_quiet & (F.col("flow_botnet_frac") > 0))
-        self._table.merge(suspects.withColumn("withdrawn", ~self.rule.fires().eqNullSafe(True)), batch_id)
+        arrived = materialize(by_block(traffic_by_address(parse_flows(batch), self.grid)).drop("packets", "seconds"))
+        cells = self._traffic.write(arrived, batch_id)
+        reach = {"windows": f"bit_or({range_mask()})", "n_rows": "count(*)"}
+        touched = Lookup.of(aggregate(arrived, _BLOCK_KEY, reach), _BLOCK_KEY)
+        members = by_window(touched.matched(self._traffic.read(cells, batch_id + 1))).where(f"{flag('windows')} = 1")
+        windows = aggregate(members.withColumn("window_start", self.grid.start()), _KEY, _TOTALS)
+        # Counts only grow, so a window that is quiet or free of botnet flows has never been a burst.
+        suspects = windows.where(self.rule.is_busy() & (F.col("flow_botnet_frac") > 0))
+        self._table.write(suspects.withColumn("withdrawn", ~self.rule.fires()), batch_id)
 
     def table(self) -> DataFrame:
-        return self._table.current()
+        return self._table.read()

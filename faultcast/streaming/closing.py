@@ -60,18 +60,19 @@ class ClosedWindows(IncrementalJob):
         overdue = f"timestamp_micros(unix_micros(landed_at) - {self.allowance_minutes * MINUTE + 1})"
         open_from = F.greatest(F.expr(self.grid.ending_after(overdue)), F.lit(previous))
         samples = self.grid.holding(samples_of(validated(batch)).selectExpr("node_id", "ts", *METRICS, "landed_at"))
-        samples = storage.materialize(samples.withColumn("open_from", open_from))
+        samples, (reached,) = storage.measured(samples.withColumn("open_from", open_from), "max(open_from)")
 
         def set_late_aside() -> None:
             late = samples.withColumn("last_window", F.expr("least(last_window, open_from - 1)")).drop("open_from")
             self._late.write(late.where("first_window <= last_window"), batch_id)
 
         def advance() -> None:
-            timely = each_window(samples.withColumn("first_window", F.greatest("first_window", "open_from")))
-            shares = timely.selectExpr(*_WINDOW, *[f"{share} AS {name}" for name, share in _SHARES.items()])
+            timely = samples.withColumn("first_window", F.greatest("first_window", "open_from"))
+            totals = {name: f"sum({share})" for name, share in _SHARES.items()}
+            shares = each_window(aggregate(timely, ["node_id", "first_window", "last_window"], totals))
             carried = self._steps.latest(before=step).where("NOT closed").drop("closed")
-            windows = aggregate(carried.unionByName(shares), _WINDOW, {name: f"sum({name})" for name in _SHARES})
-            (reached,) = samples.agg(F.max("open_from")).first()
+            parts = carried.unionByName(shares.select(carried.columns))
+            windows = aggregate(parts, _WINDOW, {name: f"sum({name})" for name in _SHARES})
             self._record(windows, previous if reached is None else reached, step)
 
         in_parallel(self.spark, [set_late_aside, advance])

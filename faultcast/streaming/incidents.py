@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.functions.sql import aggregate
-from faultcast.functions.times import MINUTE, period_no
+from faultcast.functions.sql import aggregate, floor_div
+from faultcast.functions.times import DAY, MINUTE, period_no
+from faultcast.operators.joins import Lookup
 from faultcast.sources.syslog import critical_events, parse_syslog
-from faultcast.storage import materialize
+from faultcast.storage import materialize, measured
 from faultcast.streaming.job import IncrementalJob
 from faultcast.streaming.tables import KeyedTable
 
 _KEY = ["node_id", "first_ts"]
+_DAY = floor_div("unix_micros(first_ts)", DAY)
 _SCHEMA = "node_id string, first_ts timestamp, last_ts timestamp, n_events bigint, event_types array<string>"
 
 
@@ -19,20 +21,21 @@ class SyslogIncidents(IncrementalJob):
 
     Streaming session windows are final only behind a watermark, and drop what comes later. Here each
     batch is sessionized together with the stored incidents near it, so a late event can still extend an
-    incident or join two into one.
+    incident or join two into one. Incidents are stored day by day, so that a batch reads only its own days,
+    and those that cross midnight are joined when the table is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 5):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self._table = KeyedTable(spark, f"{folder}/table", _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, f"{folder}/table", _SCHEMA, _DAY, key=_KEY)
 
     def prepare(self, syslog_lines: DataFrame) -> DataFrame:
         return critical_events(parse_syslog(syslog_lines)).select("node_id", "ts", "event_type")
 
     def _spells(self, events: DataFrame) -> DataFrame:
         """Events within one gap-long slot always share an incident, so a log storm shrinks to a row per slot."""
-        slotted = events.withColumn("slot", period_no("ts", self.gap_minutes * MINUTE))
+        slotted = events.withColumn("slot", F.array(period_no("ts", DAY), period_no("ts", self.gap_minutes * MINUTE)))
         totals = {
             "first_ts": "min(ts)",
             "last_ts": "max(ts)",
@@ -41,28 +44,24 @@ class SyslogIncidents(IncrementalJob):
         }
         return aggregate(slotted, ["node_id", "slot"], totals).drop("slot")
 
-    def _sessionized(self, spells: DataFrame) -> DataFrame:
+    def _sessionized(self, spells: DataFrame, *within: str) -> DataFrame:
         seconds = "(unix_micros(last_ts) - unix_micros(first_ts)) * 0.000001"
         reach = F.expr(f"make_interval(0, 0, 0, 0, 0, {self.gap_minutes}, {seconds})")
-        sessions = spells.groupBy("node_id", F.session_window("first_ts", reach)).agg(
+        sessions = spells.groupBy("node_id", *within, F.session_window("first_ts", reach)).agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("n_events").alias("n_events"),
             F.expr("array_sort(array_distinct(flatten(collect_set(array_sort(event_types))))) AS event_types"),
         )
-        return sessions.drop("session_window")
+        return sessions.drop("session_window", *within)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spells = materialize(self._spells(batch))
-        since = aggregate(spells, ["node_id"], {"since": f"min(unix_micros(first_ts)) - {self.gap_minutes * MINUTE}"})
-
-        def recent(versions: DataFrame) -> DataFrame:
-            return versions.join(since, "node_id").where("unix_micros(last_ts) >= since").drop("since")
-
-        stored = materialize(self._table.current(before=batch_id, narrow=recent))
-        incidents = materialize(self._sessionized(stored.unionByName(spells)))
+        spells, (cells,) = measured(self._spells(batch), self._table.cells_aggregate)
+        nodes = Lookup.of(aggregate(spells, ["node_id"], {"n_rows": "count(*)"}), ["node_id"])
+        stored = materialize(self._table.read(cells, before=batch_id, narrow=nodes.matched).drop("n_rows"))
+        incidents = materialize(self._sessionized(stored.unionByName(spells).withColumn("day", F.expr(_DAY)), "day"))
         absorbed = stored.join(incidents, _KEY, "anti").withColumn("withdrawn", F.lit(True))
-        self._table.merge(incidents.unionByName(absorbed, allowMissingColumns=True), batch_id)
+        self._table.write(incidents.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
     def table(self) -> DataFrame:
-        return self._table.current()
+        return self._sessionized(self._table.read())

@@ -1,16 +1,18 @@
 """Window labels that follow their evidence, which may arrive before the samples or long after."""
 
+from bisect import bisect_left, bisect_right
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultcast import storage
 from faultcast.features.labels import critical_ranges, outage_ranges
 from faultcast.operators.blocks import (
     BLOCK_KEY,
-    BLOCK_WINDOWS,
     as_blocks,
     block_of,
+    block_starting,
     covered,
     expand,
     flag,
@@ -24,14 +26,43 @@ from faultcast.session import in_parallel
 from faultcast.sources.syslog import parse_syslog
 from faultcast.sources.telemetry import samples_of, validated
 from faultcast.sources.tickets import outages_of
-from faultcast.storage import materialize
 from faultcast.streaming.job import DeliveryJob, IncrementalJob, delivery_start
-from faultcast.streaming.tables import BatchLog, KeyedTable
+from faultcast.streaming.tables import Cell, KeyedTable, PartitionedLog
 
 _LABELS = f"node_id string, window_start timestamp, in_outage int, has_critical int, {LABEL} int"
 _CORRECTED_LABELS = f"node_id string, window_start timestamp, {LABEL} int, relabelled_at timestamp"
 _BLOCKS = "block bigint, node_id string, windows bigint"
-_RANGES = "kind string, node_id string, first_window bigint, last_window bigint"
+_RANGES = "kind string, node_id string, first_window bigint, last_window bigint, shelf bigint"
+
+# A range is filed under stretches of 16 ** scale blocks, at the first scale where it touches at most two.
+# Eight scales reach across the whole calendar. A *shelf* is one such stretch, numbered together with its scale.
+_SCALE_BITS, _N_SCALES = 4, 8
+_FIRST_BLOCK, _LAST_BLOCK = block_of("first_window"), block_of("last_window")
+
+
+def _shelved(ranges: DataFrame) -> DataFrame:
+    scale = f"int(ceil(log2(greatest({_LAST_BLOCK} - {_FIRST_BLOCK}, 1)) / {_SCALE_BITS}))"
+    first, last = (f"shiftright({block}, scale * {_SCALE_BITS})" for block in (_FIRST_BLOCK, _LAST_BLOCK))
+    filed = ranges.withColumn("scale", F.expr(scale)).withColumn("shelf", F.expr(f"explode(sequence({first}, {last}))"))
+    return filed.withColumn("shelf", F.expr(f"shelf * {_N_SCALES} + scale")).drop("scale")
+
+
+def _shelves_over(cells: list[Cell]) -> set[Cell]:
+    """Where the ranges lie that can cover some cells of blocks."""
+    scales = range(_N_SCALES)
+    return {((block >> scale * _SCALE_BITS) * _N_SCALES + scale, bucket) for block, bucket in cells for scale in scales}
+
+
+def _with_cells_reached(ranges: DataFrame, blocks: PartitionedLog) -> tuple[DataFrame, set[Cell]]:
+    """Non-empty ranges, materialized, and the cells of a table of blocks that they reach into."""
+    spans = f"collect_set(struct({_FIRST_BLOCK}, {_LAST_BLOCK}, {blocks.bucket}))"
+    stored, (reached,) = storage.measured(ranges.where("first_window <= last_window"), spans)
+    periods = blocks.periods()
+    return stored, {
+        (period, bucket)
+        for first, last, bucket in reached
+        for period in periods[bisect_left(periods, first) : bisect_right(periods, last)]
+    }
 
 
 class LiveLabels(IncrementalJob):
@@ -39,15 +70,15 @@ class LiveLabels(IncrementalJob):
 
     A stream-to-stream join would need a bound on lateness. Instead the job remembers which windows were
     sampled, as bit masks, and which ranges of windows have evidence against them. A batch relabels only
-    the sampled windows that its own rows cover.
+    the sampled windows that its own rows cover, and opens only the hours and buckets of nodes they lie in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self._sampled = BatchLog(spark, f"{folder}/sampled", _BLOCKS)
-        self._evidence = BatchLog(spark, f"{folder}/evidence", _RANGES)
-        self._table = KeyedTable(spark, f"{folder}/table", _LABELS, WINDOW_KEY)
+        self._sampled = PartitionedLog(spark, f"{folder}/sampled", _BLOCKS, "block")
+        self._evidence = PartitionedLog(spark, f"{folder}/evidence", _RANGES, "shelf")
+        self._table = KeyedTable(spark, f"{folder}/table", _LABELS, block_starting(grid), key=WINDOW_KEY)
 
     def prepare(self, telemetry: DataFrame, syslog_lines: DataFrame, tickets: DataFrame) -> DataFrame:
         kinds = {
@@ -59,29 +90,33 @@ class LiveLabels(IncrementalJob):
             rows.selectExpr(f"'{kind}' AS kind", "node_id", "first_window", "last_window")
             for kind, rows in kinds.items()
         ]
-        return reduce(DataFrame.union, ranges).where("first_window <= last_window")
+        return reduce(DataFrame.union, ranges)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = materialize(batch)
-        _, _, (first, last) = in_parallel(
+        fresh, cells = _with_cells_reached(batch, self._sampled)
+        sampled, reported = as_blocks(fresh.where("kind = 'sample'")), fresh.where("kind != 'sample'").distinct()
+
+        def relabel() -> None:
+            known = near(self._sampled.read(cells, before=batch_id), fresh).unionByName(sampled)
+            touched = covered(known, changed=fresh).where("changed != 0").selectExpr(*BLOCK_KEY, "changed AS windows")
+            changed, (changed_cells,) = storage.measured(touched, self._sampled.cells_aggregate)
+            earlier = self._evidence.read(_shelves_over(changed_cells), before=batch_id).drop("shelf")
+            ranges = earlier.unionByName(reported)
+            evidence = {kind: ranges.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
+            flags = [*(f"{flag(kind)} AS {kind}" for kind in evidence), f"{flag(' | '.join(evidence))} AS {LABEL}"]
+            self._table.write(self.grid.dated(expand(spread(covered(changed, **evidence))), *flags), batch_id)
+
+        in_parallel(
             self.spark,
             [
-                lambda: self._sampled.write(as_blocks(fresh.where("kind = 'sample'")), batch_id),
-                lambda: self._evidence.write(fresh.where("kind != 'sample'").distinct(), batch_id),
-                fresh.selectExpr(block_of("min(first_window)"), block_of("max(last_window)")).first,
+                relabel,
+                lambda: self._sampled.write(sampled, batch_id),
+                lambda: self._evidence.write(_shelved(reported), batch_id),
             ],
         )
-        if first is None:
-            return
-        sampled = self._sampled.read().where(f"block BETWEEN {first} AND {last}")
-        relevant = self._evidence.read().where(f"last_window >= {first * BLOCK_WINDOWS}")
-        evidence = {kind: relevant.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
-        changed = expand(spread(covered(near(sampled, fresh), changed=fresh, **evidence)), "changed")
-        flags = [f"{flag(kind)} AS {kind}" for kind in evidence]
-        self._table.merge(self.grid.dated(changed, *flags, f"{flag('in_outage | has_critical')} AS {LABEL}"), batch_id)
 
     def table(self) -> DataFrame:
-        return self._table.current()
+        return self._table.read()
 
 
 class TicketCorrections(DeliveryJob):
@@ -95,28 +130,36 @@ class TicketCorrections(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self._quiet = BatchLog(spark, f"{folder}/quiet_windows", _BLOCKS)
-        self._table = KeyedTable(spark, f"{folder}/table", _CORRECTED_LABELS, WINDOW_KEY)
+        self._initialized = f"{folder}/initialized"
+        self._quiet = PartitionedLog(spark, f"{folder}/quiet_windows", _BLOCKS, "block")
+        self._table = KeyedTable(spark, f"{folder}/table", _CORRECTED_LABELS, block_starting(grid), key=WINDOW_KEY)
 
     def initialize(self, samples: DataFrame, events: DataFrame) -> None:
         """Label the nodes' windows that hold a sample by their critical events, unless that was done before."""
-        if self._quiet.batch_ids():
+        if storage.exists(self.spark, self._initialized):
             return
         marked = covered(sampled_blocks(samples, self.grid), critical=critical_ranges(events, self.grid))
-        blocks = materialize(spread(marked))
+        blocks = storage.materialize(spread(marked))
         labels = self.grid.dated(expand(blocks), f"{flag('critical')} AS {LABEL}", "timestamp(NULL) AS relabelled_at")
-        self._table.merge(labels, self._BEFORE_ANY_DELIVERY)
-        self._quiet.write(blocks.selectExpr(*BLOCK_KEY, "windows & ~critical AS windows"), self._BEFORE_ANY_DELIVERY)
+        quiet = blocks.selectExpr(*BLOCK_KEY, "windows & ~critical AS windows")
+        in_parallel(
+            self.spark,
+            [
+                lambda: self._table.write(labels, self._BEFORE_ANY_DELIVERY),
+                lambda: self._quiet.write(quiet, self._BEFORE_ANY_DELIVERY),
+            ],
+        )
+        storage.write_bytes(self.spark, self._initialized)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._quiet.batch_ids():
+        if not storage.exists(self.spark, self._initialized):
             raise RuntimeError("initialize the label table before applying tickets")
-        ranges = outage_ranges(outages_of(batch), self.grid)
-        blocks = covered(near(self._quiet.read(), ranges), reported=ranges)
+        ranges, cells = _with_cells_reached(outage_ranges(outages_of(batch), self.grid), self._quiet)
+        blocks = covered(near(self._quiet.read(cells, before=batch_id), ranges), reported=ranges)
         reported = self.grid.dated(expand(blocks, "reported"), f"1 AS {LABEL}")
-        raised = self._table.current(before=batch_id, narrow=lambda rows: rows.where("relabelled_at IS NOT NULL"))
+        raised = self._table.read(cells, before=batch_id, narrow=lambda rows: rows.where("relabelled_at IS NOT NULL"))
         newly = reported.join(raised, list(WINDOW_KEY), "anti")
-        self._table.merge(newly.withColumn("relabelled_at", delivery_start(f"{batch_id}L")), batch_id)
+        self._table.write(newly.withColumn("relabelled_at", delivery_start(f"{batch_id}L")), batch_id)
 
     def table(self) -> DataFrame:
-        return self._table.current()
+        return self._table.read()

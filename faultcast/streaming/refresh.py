@@ -1,13 +1,19 @@
-"""Live scoring that retrains itself as labelled windows accumulate."""
+"""Live scoring, and a second job that retrains its models as labelled windows accumulate.
+
+The two share nothing but a folder. The scorer stores the windows that it sees and uses the newest finished
+version of the models; the trainer reads those windows and publishes versions. So scoring neither waits for
+a training nor fails with one.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from faultcast import storage
 from faultcast.models.scaler import feature_names
 from faultcast.models.scoring import RISKS, RiskModels, blended, score_range
 from faultcast.plans.dataset import Dataset
@@ -20,78 +26,92 @@ from faultcast.streaming.tables import BatchLog
 
 
 class Version(NamedTuple):
-    """A pair of models, how many windows they could learn from, and the anomaly scale fixed for them."""
+    """A pair of models, the windows and the last batch they could learn from, and their anomaly scale."""
 
     number: int
     models: str
     n_windows: int
+    last_batch: int
     anomaly_range: Sequence[float]
 
 
-_VERSION = "number int, models string, n_windows bigint, anomaly_range array<double>"
+class Versions:
+    """The published versions in a scorer's folder. One appears only once both of its models are saved."""
+
+    _SCHEMA = "number int, models string, n_windows bigint, last_batch bigint, anomaly_range array<double>"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._log = BatchLog(spark, f"{folder}/versions", self._SCHEMA)
+
+    def publish(self, number: int, models: str, n_windows: int, last_batch: int, scale_from: DataFrame) -> Version:
+        scored = RiskModels.load(self._spark, models).score(scale_from, [])
+        version = Version(number, models, n_windows, last_batch, score_range(scored))
+        self._log.write(small_frame(self._spark, [version], self._SCHEMA), number)
+        return version
+
+    def all(self) -> list[Version]:
+        """Oldest first. Each has a fixed share more windows than the last, so there are few."""
+        return sorted(Version(*row) for row in self._log.read().drop("batch").collect())
 
 
-class ModelRefresh(IncrementalJob):
-    """Scores each batch of labelled windows with the live models, and then learns from it.
+class LiveScorer(IncrementalJob):
+    """Scores each batch of labelled windows with the newest models that have not seen it.
 
-    Version 0 is the models at ``initial_models``. Both models are retrained on all windows so far once
-    these have grown by ``growth`` and by at least ``least_new_windows``; growing by a share keeps the total
-    cost of training linear in the data. A version goes live with the next batch, and only once both of its
-    models are saved. No window is ever scored by a model that has seen it.
+    Version 0 is the models at ``initial_models``, on the anomaly scale of ``history``, whose columns the
+    arriving windows have too. A window's risks depend on its version alone, not on its batch.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        initial_models: str,
-        settings: Settings = Settings(),
-        least_new_windows: int = 100,
-        growth: float = 0.75,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, initial_models: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.initial_models = initial_models
-        self.settings = settings
-        self.least_new_windows = least_new_windows
-        self.growth = growth
-        self._windows = BatchLog(spark, f"{folder}/windows", schema.toNullable().toDDL())
-        blank = self._windows.read([]).drop("batch")
-        self._features = feature_names(blank)
-        kept = blank.drop(*self._features).schema
+        self.versions = Versions(spark, folder)
+        self._windows = BatchLog(spark, f"{folder}/windows", history.schema.toNullable().toDDL())
+        kept = history.drop(*feature_names(history)).schema.toNullable()
         self._keep = kept.names
         self._scores = BatchLog(spark, f"{folder}/table", f"{kept.toDDL()}, {doubles(RISKS)}, model_version int")
-        self._versions = BatchLog(spark, f"{folder}/versions", _VERSION)
-
-    def _publish(self, number: int, models: str, n_windows: int, windows: DataFrame, batch_id: int) -> Version:
-        scored = RiskModels.load(self.spark, models).score(windows, [])
-        version = Version(number, models, n_windows, score_range(scored))
-        self._versions.write(small_frame(self.spark, [version], _VERSION), batch_id)
-        return version
+        if not self.versions.all():
+            storage.write_json(spark, f"{folder}/schema.json", self._windows.schema)
+            self.versions.publish(0, initial_models, 0, -1, history)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.write(batch, batch_id)
-        arrived = self._windows.read([batch_id])
-        known = self._windows.read(self._windows.batch_ids(before=batch_id + 1)).drop("batch")
-        n_known = known.count()
-        if not n_known:
-            return
-        published = self._versions.latest(before=batch_id).first()
-        live = Version(*published) if published else self._publish(0, self.initial_models, 0, arrived, batch_id - 1)
-
-        risks = blended(RiskModels.load(self.spark, live.models).score(arrived, self._keep), *live.anomaly_range)
+        # A batch that is repeated after a crash may have been learned from in the meantime.
+        live = [version for version in self.versions.all() if version.last_batch < batch_id][-1]
+        scored = RiskModels.load(self.spark, live.models).score(self._windows.read([batch_id]), self._keep)
+        risks = blended(scored, *live.anomaly_range)
         self._scores.write(risks.withColumn("model_version", F.lit(live.number)), batch_id)
 
-        if n_known - live.n_windows >= max(self.least_new_windows, self.growth * live.n_windows):
-            models = f"{self.folder}/models/{live.number + 1}"
-            train = partial(fit_and_save, Dataset(known, self._features), models=models, reports=models)
-            both = (self.settings.classifier, self.settings.autoencoder)
-            in_parallel(self.spark, [partial(train, settings) for settings in both])
-            self._publish(live.number + 1, models, n_known, known, batch_id)
-
-    def versions(self) -> DataFrame:
-        """The published versions, each with the last ``batch`` before it went live."""
-        return self._versions.read()
-
     def table(self) -> DataFrame:
         return self._scores.read().drop("batch")
+
+
+@dataclass(frozen=True)
+class Retrainer:
+    """Retrains both models of the scorer in ``folder`` on all its windows. Run one at a time, as often as wanted.
+
+    A new version is due once the windows have grown by ``growth`` and by at least ``least_new_windows``.
+    Growing by a share keeps the total cost of training linear in the data.
+    """
+
+    spark: SparkSession
+    folder: str
+    settings: Settings = Settings()
+    least_new_windows: int = 100
+    growth: float = 0.75
+
+    def refresh(self) -> Version | None:
+        """Train and publish a version if one is due. If training fails, the live version stays."""
+        versions = Versions(self.spark, self.folder)
+        if not (published := versions.all()):
+            raise FileNotFoundError(f"no scorer has been started in {self.folder}")
+        live, schema = published[-1], storage.read_json(self.spark, f"{self.folder}/schema.json")
+        windows = BatchLog(self.spark, f"{self.folder}/windows", schema)
+        batch_ids = windows.batch_ids()
+        n_new = windows.read([batch_id for batch_id in batch_ids if batch_id > live.last_batch]).count()
+        if n_new < max(self.least_new_windows, self.growth * live.n_windows, 1):
+            return None
+        known, models = windows.read(batch_ids).drop("batch"), f"{self.folder}/models/{live.number + 1}"
+        train = partial(fit_and_save, Dataset(known, feature_names(known)), models=models, reports=models)
+        both = (self.settings.classifier, self.settings.autoencoder)
+        in_parallel(self.spark, [partial(train, settings) for settings in both])
+        return versions.publish(live.number + 1, models, live.n_windows + n_new, batch_ids[-1], known)

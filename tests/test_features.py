@@ -5,16 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultcast.features import regions
-from faultcast.features.flows import assign_addresses
+from faultcast.features.flows import assign_addresses, node_flow_features
 from faultcast.features.fusion import Fusion
-from faultcast.features.labels import outage_labels
+from faultcast.features.labels import MetricRule, outage_labels
+from faultcast.features.logs import log_features
 from faultcast.features.telemetry import window_features
 from faultcast.operators.grid import WindowGrid
 from faultcast.schema import FLOW_FEATURES, METRICS, TELEMETRY_FEATURES, WINDOW_KEY, doubles
 from faultcast.session import small_frame
+from faultcast.sources.columns import FeedColumns
 from faultcast.sources.flows import parse_flows
+from faultcast.sources.syslog import parse_syslog
 from tests import odd_tables
-from tests.odd_tables import START, at, flow_line
+from tests.odd_tables import START, at, flow_line, log_line
 
 
 def cpu_samples(spark, *polls):
@@ -73,13 +76,14 @@ def test_a_missing_reading_or_a_single_instant_gives_no_slope(spark):
     assert [row[2:] for row in windows.collect()] == [(5.0, 0.0)] * 2
 
 
-def test_a_crowded_node_gets_exact_or_closely_estimated_tails(tight):
+@pytest.mark.parametrize("limits", ["spark", "tight"])
+def test_a_busy_node_gets_exact_or_closely_estimated_tails(request, limits):
     random = np.random.default_rng(1)
     minutes, values = random.uniform(18, 22, 8000).round(4), random.lognormal(size=8000)
-    samples = cpu_samples(tight, *zip(minutes.tolist(), values.tolist()))
+    samples = cpu_samples(request.getfixturevalue(limits), *zip(minutes.tolist(), values.tolist()))
     exact = by_minute(window_features(samples, names=["cpu_pct_p95"]), "cpu_pct_p95")
     estimated = by_minute(window_features(samples, names=["cpu_pct_p95"], accuracy=500), "cpu_pct_p95")
-    assert sorted(exact) == sorted(estimated) == [18, 19, 20, 21]
+    assert sorted(exact) == sorted(estimated) == [18, 19, 20, 21] and estimated != exact
     for start, tail in exact.items():
         low, expected, high = np.quantile(values[minutes >= start], [0.94, 0.95, 0.96])
         assert tail == pytest.approx(expected, rel=1e-12)
@@ -139,8 +143,41 @@ def test_a_node_listed_very_often_has_its_copies_spread_over_tasks(spark):
 
 
 def test_indicator_names_stay_distinct_without_regard_to_case():
-    names = ["north", "North", "north ", "%4Eorth", "sørøy", "a.b`c", ""]
-    columns = [regions.indicator_name(name) for name in names]
-    assert columns[0] == "region_north"
+    names = ["north", "North", "north ", "%4Eorth", "sørøy", "SØRØY", "a.b`c", "", "us-east", "West", "50%"]
+    columns = regions.indicator_names(names)
+    assert columns[:2] == ["region_north", "region_%4Eorth"]
+    assert columns[-3:] == ["region_us-east", "region_West", "region_50%"]
     assert len({column.lower() for column in columns}) == len(names)
     assert [regions.indicated_region(column) for column in columns] == names
+
+
+def test_absent_flow_columns_count_as_zero(spark):
+    capture = flows(spark, flow_line(0.6, "x", "botnet")).drop("dur", "tot_pkts", "is_botnet")
+    (row,) = node_flow_features(capture, steady_samples(spark, [0.0])).select(*FLOW_FEATURES).collect()
+    assert row == (1, 0, 0, 100, 0, 0)
+
+
+def test_without_throughput_high_latency_alone_is_slow(spark):
+    windows = window_features(steady_samples(spark, [0.0, 9.0, 0.0, 0.0]).drop("throughput_mbps"), WindowGrid(1, 1))
+    rule = MetricRule.fit(windows)
+    assert marked(windows.withColumn("crisis", rule.is_slow())) == [3]
+    assert marked(windows.withColumn("crisis", rule.fires())) == [1, 3]
+
+
+def test_nodes_and_times_may_go_by_other_names(spark):
+    columns, renames = FeedColumns(node="device", time="polled.at"), {"node_id": "device", "ts": "polled.at"}
+    samples = cpu_samples(spark, (0, 1.0), (2, 1.0)).withColumnsRenamed(renames).withColumn("ts", F.lit("other"))
+    windows = window_features(samples, names=["n_samples"], columns=columns)
+    assert windows.columns[0] == "device" and by_minute(windows, "n_samples") == {0: 2, 1: 1}
+    tickets = outages(spark, (5, 6)).withColumnsRenamed(renames)
+    assert marked(outage_labels(samples, tickets, columns=columns), "in_outage") == [1]
+
+
+def test_log_features_count_a_window_and_look_back_without_limit(tight):
+    texts = [log_line(-9000, "a"), log_line(2, "a", "cpu spike", "err"), log_line(2.5, "a", "LINK DOWN", "INFO")]
+    texts += [log_line(2.5, "a", "BGP  DOWN, LINK DOWN"), log_line(1, "A"), log_line(4, "a")]
+    events = parse_syslog(tight.createDataFrame(odd_tables.lines(texts)))
+    windows = log_features(steady_samples(tight, [0.0] * 4), events, WindowGrid(1, 1))
+    assert by_minute(windows, "since_critical_s") == {0: 540_000, 1: 540_060, 2: 540_120, 3: 60}
+    counts = windows.where("log_count > 0").drop(*WINDOW_KEY, "since_critical_s")
+    assert counts.collect() == [(3, 2, 0, 0, 1, 0, 0, 0, 1)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultcast.functions.numbers import clip, normal_noise, number
-from faultcast.functions.times import any_time, parse_time, utc_date, utc_hour
+from faultcast.functions.times import any_time, parse_time, read_time, utc_date, utc_hour
 from faultcast.session import small_frame
 from tests.odd_tables import BAD_TIMES, INF, NAN
 
@@ -40,7 +40,7 @@ def test_unreadable_times_are_null(spark):
         ("bigint", [10**18 + 1999, -1], [10**15 + 1, -1]),
         ("double", [1_700_000_000.25, NAN, INF], [1_700_000_000_250_000, None, None]),
         ("string", ["1700000000123456789", "n/a", "-0.5"], [1_700_000_000_123_456, None, -1]),
-        ("string", ["1700000000", "1970-01-01 00:00:01"], [None, 1_000_000]),
+        ("string", ["1700000000", "1970-01-01 00:00:01"], [1_700_000_000_000_000, 1_000_000]),
         ("timestamp_ntz", [datetime(2024, 1, 1, 0, 0, 0, 7)], [micros(2024, 1, 1, 0, 0, 0, 7)]),
     ],
 )
@@ -48,6 +48,18 @@ def test_the_maximum_sets_the_unit_of_a_whole_time_column(spark, kind, values, e
     assert evaluate(spark, values, kind, lambda rows: F.unix_micros(any_time(rows, "value"))) == expected
 
 
+def test_further_formats_are_read_only_when_named_and_mean_utc(spark):
+    texts = ["2024-11-08T23:00:00.000000999+0200", "2024-11-08 21:00", "1731099600000", "2024/11/08 21:00:00", "soon"]
+    formats = ["yyyy-MM-dd'T'HH:mm:ss.SSSSSSSSSZ", "yyyy-MM-dd HH:mm", "epoch_ms"]
+    instant = micros(2024, 11, 8, 21, 0, 0, 0)
+
+    def read(named: list[str] | None) -> list:
+        return evaluate(spark, texts, "string", lambda rows: F.unix_micros(read_time(rows, "value", named)))
+
+    assert read(formats) == [instant] * 4 + [None]
+    assert read(None) == [None] * 3 + [instant, None]
+
+
 def mutations(seeds: list[str], alphabet: str) -> list[str]:
     """Deliberately corrupted text, made up for the tests: every single insertion, deletion and replacement."""
     edits = [(text, place, extra) for text in seeds for place in range(len(text) + 1) for extra in ("", *alphabet)]

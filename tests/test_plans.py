@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import re
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -11,6 +13,7 @@ import pytest
 
 from faultcast import cli, storage
 from faultcast.models.scoring import RiskModels
+from faultcast.models.splits import TRAIN, in_test_period, part, split_by_time
 from faultcast.plans import chain
 from faultcast.plans.correlate import correlate
 from faultcast.plans.dataset import build_dataset, read_dataset
@@ -18,10 +21,10 @@ from faultcast.plans.evaluate import evaluate
 from faultcast.plans.infer import DailyRiskTable
 from faultcast.plans.ingest import SOURCES, describe_interim, ingest, quarantine, read_interim
 from faultcast.schema import FLOW_FEATURES, METRICS, TELEMETRY_FEATURES
-from faultcast.settings import IngestSettings, Settings
+from faultcast.settings import Settings
 from faultcast.sources.flows import FIELDS
 from tests.compare import assert_same_rows
-from tests.odd_tables import flow_line, log_line, written
+from tests.odd_tables import at, flow_line, log_line, written
 
 SETTINGS = """
 window: {size_minutes: 2}
@@ -58,9 +61,9 @@ def part_files(folder: Path) -> set[Path]:
 
 def test_ingest_keeps_the_usable_rows_and_can_be_repeated(spark, tmp_path):
     raw, interim = write_raw(tmp_path / "raw"), f"{tmp_path}/interim"
-    ingest(spark, raw, interim, IngestSettings(max_flow_rows=3))
-    assert read_interim(spark, interim, "flows").count() == 2
-    summary = describe_interim(spark, ingest(spark, raw, interim), interim).collect()
+    for _ in range(2):
+        ingest(spark, raw, interim)
+    summary = describe_interim(spark, interim).collect()
     assert {row.source: row[1:4] for row in summary} == {
         "telemetry": (64, 63, 2),
         "flows": (11, 9, 3),
@@ -70,7 +73,34 @@ def test_ingest_keeps_the_usable_rows_and_can_be_repeated(spark, tmp_path):
     }
     assert read_interim(spark, interim, "sites").columns == ["node_id", "region"]
     manifest = storage.read_json(spark, f"{interim}/manifest.json")["sources"]
-    assert tuple(manifest) == SOURCES and manifest["flows"][0].endswith("/raw/capture.binetflow")
+    assert tuple(manifest) == SOURCES and manifest["flows"]["paths"][0].endswith("/raw/capture.binetflow")
+    assert (manifest["flows"]["rows_read"], manifest["flows"]["rows_kept"]) == (11, 9)
+
+
+def test_files_that_match_different_patterns_are_all_read(spark, tmp_path):
+    raw = write_raw(tmp_path / "raw", "telemetry.csv", "capture.binetflow")
+    (tmp_path / "raw" / "more.binetflow.csv").write_text(flow_line(1, "10.9.9.9"))
+    ingest(spark, raw, f"{tmp_path}/interim")
+    assert read_interim(spark, f"{tmp_path}/interim", "flows").count() == 10
+
+
+def test_named_time_formats_reach_every_feed(spark, tmp_path):
+    raw, epoch = tmp_path / "raw", int(at(25).timestamp())
+    write_raw(raw)
+    extra = {
+        "telemetry.csv": f"{epoch},a,1,1,1,1,1,1",
+        "capture.binetflow": f"{epoch},1,tcp,10.0.0.1",
+        "syslog.txt": f'{epoch} node=a severity=INFO msg="fine"',
+        "outages.csv": f"a,{at(28):%Y-%m-%d %H:%M},{at(29):%Y-%m-%d %H:%M},cut",
+    }
+    for name, line in extra.items():
+        (raw / name).write_text((raw / name).read_text() + line)
+    formats = ["--time-format", "epoch_s", "--time-format", "yyyy-MM-dd HH:mm"]
+    cli.main([*formats, "ingest", "--raw", str(raw), "--interim", f"{tmp_path}/interim"], spark.newSession())
+    sources = storage.read_json(spark, f"{tmp_path}/interim/manifest.json")["sources"]
+    assert [entry["rows_kept"] for entry in sources.values()] == [64, 10, 2, 3, 3]
+    build_dataset(spark, f"{tmp_path}/interim", f"{tmp_path}/processed")
+    assert read_dataset(spark, f"{tmp_path}/processed").rows.where("node_id = 'a' AND crisis = 1").count() == 8 + 5
 
 
 def test_ingest_needs_telemetry_or_a_device_export(spark, tmp_path):
@@ -82,9 +112,9 @@ def test_a_headerless_gzipped_export_stands_in_for_telemetry(spark, tmp_path):
     rows = "".join(f"r1,{1_700_000_000_000 - 1000 * n},{n * n * 10**6}\n" for n in range(5))
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(rows.encode()))
     (tmp_path / "export_header.txt").write_text("0: Device\n1: time\n2: bytes-sent\n")
-    ingest(spark, str(tmp_path), f"{tmp_path}/interim", IngestSettings(max_device_rows=4))
+    ingest(spark, str(tmp_path), f"{tmp_path}/interim")
     telemetry = sorted(read_interim(spark, f"{tmp_path}/interim", "telemetry").collect())
-    assert [row.throughput_mbps for row in telemetry] == pytest.approx([0, 8, 24, 40])
+    assert [row.throughput_mbps for row in telemetry] == pytest.approx([0, 8, 24, 40, 56])
     assert {row.node_id for row in telemetry} == {"r1"}
 
 
@@ -141,6 +171,15 @@ def test_the_backfill_resumes_and_redoes_single_days(spark, odd_folder, tmp_path
     assert_same_rows(table.read(), rows)
 
 
+def test_a_day_that_was_still_filling_is_scored_again(spark, odd_folder, tmp_path):
+    history = spark.read.parquet(f"{odd_folder}/window_history.parquet")
+    models = RiskModels.load(spark, f"{odd_folder}/saved_models.parquet")
+    DailyRiskTable(history.where(history.window_start < at(40)), models, f"{tmp_path}/steps").backfill()
+    in_steps, at_once = (DailyRiskTable(history, models, f"{tmp_path}/{name}") for name in ("steps", "once"))
+    assert in_steps.backfill() == at_once.backfill()[1:]
+    assert_same_rows(in_steps.read(), at_once.read())
+
+
 @pytest.fixture(scope="module")
 def finished_chain(spark, tmp_path_factory) -> chain.Chain:
     folder = tmp_path_factory.mktemp("chain")
@@ -167,12 +206,27 @@ def test_the_chain_writes_every_output(finished_chain):
         "patterns.md",
     ]
     assert len(pd.read_parquet(folder / "reports" / "correlation_matrix.parquet")) == 29 * 29
+    assert json.loads((folder / "reports" / "classifier_training.json").read_text())["n_shards"] == 2
     assert "threshold" in json.loads((folder / "reports" / "autoencoder_evaluation.json").read_text())
     risks = read_csv_folder(folder / "risks.csv")
     assert len(risks) == 60 and risks.crisis.sum() == 7
     assert risks.risk_final.round(9).is_monotonic_decreasing and risks.risk_unsupervised.min() == 0
 
 
+def test_splits_and_backfill_days_open_only_their_own_days(spark, finished_chain, tmp_path):
+    shutil.copytree(finished_chain.path("processed"), tmp_path / "processed")
+    rows = read_dataset(spark, f"{tmp_path}/processed").rows
+    test_period, train = rows.where(in_test_period(rows)), part(split_by_time(rows), TRAIN)
+    plan = train._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*window_day#\d+ <= 2024-03-30", plan)
+    # The first day's files are spoiled for the test, so any read of them would fail.
+    for file in (tmp_path / "processed").rglob("window_day=2024-03-30/part-*"):
+        file.write_bytes(b"?" * file.stat().st_size)
+    table = DailyRiskTable(rows, RiskModels.load(spark, finished_chain.path("models")), f"{tmp_path}/risk")
+    table.score_days([date(2024, 3, 31)])
+    assert len(test_period.collect()) == 18 and table.read().count() == 20
+
+
 def test_the_stages_run_alone_give_the_same_risks(spark, finished_chain, tmp_path):
     def run(command: str, *folders: str, extra: tuple[str, ...] = ()) -> None:
         options = [f"--{folder}={tmp_path}/{folder}" for folder in folders]
@@ -224,6 +278,6 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    monkeypatch.setattr(spark.conf, "get", {"spark.sql.warehouse.dir": "file:/warehouse"}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.work_folder(spark, "any")

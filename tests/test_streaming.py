@@ -1,7 +1,10 @@
 """The incremental jobs: each must end where a batch job over all rows would, through crashes and restarts."""
 
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -13,20 +16,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultcast import cli
 from faultcast.features.labels import BurstRule, MetricRule
-from faultcast.models.scoring import RiskModels
+from faultcast.models.scoring import RISKS, RiskModels
 from faultcast.plans.ingest import read_interim
 from faultcast.queries import common_sql as sql
-from faultcast.queries import feeds_sql, windows_sql
-from faultcast.session import small_frame
+from faultcast.queries import feeds_sql, labels_sql, windows_sql
+from faultcast.session import STATE_BUCKETS, TIME_FORMATS, small_frame
 from faultcast.settings import Settings
 from faultcast.sources.landed import LandedTables
+from faultcast.streaming import refresh, windows
 from faultcast.streaming.bursts import BotnetBursts
 from faultcast.streaming.closing import ClosedWindows
 from faultcast.streaming.counters import CounterThroughput
 from faultcast.streaming.incidents import SyslogIncidents
 from faultcast.streaming.job import IncrementalJob, landing_stream
 from faultcast.streaming.labels import LiveLabels, TicketCorrections
-from faultcast.streaming.refresh import ModelRefresh
+from faultcast.streaming.refresh import LiveScorer, Retrainer
 from faultcast.streaming.tables import KeyedTable
 from faultcast.streaming.windows import DeliveredFeatures, LiveFeatures, LiveRisk, MetricAlerts
 from tests import odd_tables
@@ -38,7 +42,8 @@ ODD = odd_tables.tables()
 
 def land(folder: Path, rows: pa.Table) -> None:
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(rows, folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def crash_after_writing(job: IncrementalJob) -> IncrementalJob:
@@ -81,19 +86,86 @@ def values(job: IncrementalJob, order: str, columns: Sequence[str]) -> list[tupl
     return [tuple(row.values()) for row in job.table().toArrow().sort_by(order).select(columns).to_pylist()]
 
 
-def test_a_keyed_table_replaces_withdraws_and_takes_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], snapshot_every=2)
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Spoil some stored files for a while, so that the test fails if one of them is opened."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def stored_files(folder: Path) -> list[Path]:
+    return list(folder.glob("*/period=*/bucket=*/step=*/part-*"))
+
+
+def test_a_keyed_table_replaces_withdraws_and_compacts_only_the_cells_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", "length(k)", "length(k)", compact_after=2, key=["k"])
     batches = [
-        [("a", 1, None), ("a", 1, None), ("b", 1, None), ("c", 1, None)],
+        [("a", 1, None), ("a", 1, None), ("b", 1, None), ("c", 1, None), ("far", 1, None)],
         [("b", 2, False), ("c", 1, True)],
         [("b", 3, None)],
+        [],
     ]
-    assert table.current().isEmpty()
-    for batch_id in (0, 1, 1, 2):
-        table.merge(small_frame(spark, batches[batch_id], "k string, v int, withdrawn boolean"), batch_id)
-    assert [path.name for path in (tmp_path / "snapshots").iterdir()] == ["batch=1"]
-    assert sorted(table.current().collect()) == [("a", 1), ("a", 1), ("b", 3)]
-    assert sorted(table.current(before=1).collect()) == [("a", 1), ("a", 1), ("b", 1), ("c", 1)]
+    assert table.read().isEmpty()
+    for batch_id in (0, 1, 1, 2, 3):
+        table.write(small_frame(spark, batches[batch_id], "k string, v int, withdrawn boolean"), batch_id)
+    assert sorted(file.split("/")[-2] for file in table.read().inputFiles()) == ["step=0", "step=5"]
+    assert sorted(table.read().collect()) == [("a", 1), ("a", 1), ("b", 3), ("far", 1)]
+    assert sorted(table.read(before=1).collect()) == [("a", 1), ("a", 1), ("b", 1), ("c", 1), ("far", 1)]
+
+
+def test_one_late_sample_reads_only_its_own_cell_and_recomputes_only_its_neighbours(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(STATE_BUCKETS, 4)
+    rows = [(node, written(minute), 1, 1, 1, 1, 1, 1, at(0)) for node in "abcdefgh" for minute in range(0, 80)]
+    feed(lambda: LiveFeatures(session, str(tmp_path)), odd_tables.table(odd_tables.TELEMETRY, rows))
+
+    def is_own_cell(file: Path) -> bool:
+        stored = pq.read_table(file, partitioning=None).to_pylist()
+        return any((row["node_id"], row.get("ts")) == ("a", at(50)) for row in stored)
+
+    shuffled, features_of_blocks = [], windows.features_of_blocks
+
+    def recording(samples, *args, **options):
+        shuffled.extend(samples.toArrow().to_pylist())
+        return features_of_blocks(samples, *args, **options)
+
+    monkeypatch.setattr(windows, "features_of_blocks", recording)
+    with unreadable(file for file in stored_files(tmp_path) if not is_own_cell(file)):
+        job = feed(lambda: LiveFeatures(spark, str(tmp_path)), polls((50.5, 0, 900)))
+    neighbours = sorted(("a", at(minute)) for minute in (*range(46, 55), 50.5))
+    assert sorted((row["node_id"], row["ts"]) for row in shuffled) == neighbours
+    assert job.table().where("n_samples = 6").count() == 5
+
+
+@pytest.mark.parametrize("name", ["labels", "incidents", "bursts"])
+def test_a_batch_a_month_later_opens_no_file_of_the_first_day(spark, tmp_path, name):
+    def arrivals(minute: int) -> list[pa.Table]:
+        ticket = odd_tables.table(odd_tables.TICKETS, [("a", written(minute - 200), written(minute), None, at(0))])
+        log = lines([log_line(minute, "a")])
+        by_job = {"labels": [polls((minute, 0, 0)), log, ticket], "incidents": [log]}
+        return by_job.get(name, [lines([flow_line(minute, "a", "botnet")])])
+
+    make_job = {
+        "labels": lambda: LiveLabels(spark, str(tmp_path)),
+        "incidents": lambda: SyslogIncidents(spark, str(tmp_path)),
+        "bursts": lambda: BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=1)),
+    }[name]
+    n_first = feed(make_job, *arrivals(10)).table().count()
+    with unreadable(stored_files(tmp_path)):
+        job = feed(make_job, *arrivals(10 + 30 * 1440))
+    assert job.table().count() == 2 * n_first > 0
+
+
+def test_a_stream_reads_the_sessions_time_formats(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TIME_FORMATS, "epoch_ms")
+    arrived = polls((10, 0, 11), (10, 0, 11)).set_column(1, "ts", [[written(10), f"{at(10).timestamp():.0f}000"]])
+    assert values(feed(lambda: LiveFeatures(session, str(tmp_path)), arrived), "node_id", ["n_samples"]) == [(2,)] * 5
 
 
 def test_the_interim_tables_get_each_record_once(spark, odd_folder, tmp_path):
@@ -164,13 +236,19 @@ def test_without_a_threshold_nothing_is_a_burst(spark, tmp_path):
     assert job.table().isEmpty()
 
 
-def test_flows_beyond_a_chosen_horizon_are_ignored(spark, tmp_path):
+def test_no_flow_is_too_late(spark, tmp_path):
     def bursts():
-        return BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=1), horizon="1 hour")
+        return BotnetBursts(spark, str(tmp_path), BurstRule(flow_count=2))
+
+    feed(bursts, lines([flow_line(20, "old", "botnet"), flow_line(500_000, "x")]))
+    job = feed(bursts, lines([flow_line(21, "old")]))
+    assert values(job, "window_start", ["window_start"]) == [(at(minute),) for minute in (17, 18, 19, 20)]
 
-    feed(bursts, lines([flow_line(500, "x")]))
-    job = feed(bursts, lines([flow_line(10, "old", "botnet"), flow_line(490, "recent", "botnet")]))
-    assert {row.src_addr for row in job.table().collect()} == {"recent"}
+
+def test_an_incident_goes_on_across_midnight(spark, tmp_path):
+    feed(lambda: SyslogIncidents(spark, str(tmp_path)), lines([log_line(23, "a")]))
+    job = feed(lambda: SyslogIncidents(spark, str(tmp_path)), lines([log_line(18, "a"), log_line(28, "a")]))
+    assert values(job, "first_ts", ["first_ts", "last_ts", "n_events"]) == [(at(18), at(28), 3)]
 
 
 def test_a_late_event_joins_two_incidents(spark, tmp_path):
@@ -223,6 +301,32 @@ def test_deliveries_resume_after_a_crash_and_are_applied_once(spark, odd_folder,
         job.apply_deliveries(spark.createDataFrame(polls((0, 0, -120))))
 
 
+@pytest.mark.parametrize("name", ["telemetry", "outages"])
+def test_half_an_hour_and_then_the_whole_equal_a_build_at_once(spark, odd_folder, tmp_path, name):
+    tables = LandedTables(spark, odd_folder)
+    if name == "telemetry":
+        job, expected = DeliveredFeatures(spark, str(tmp_path)), windows_sql.FEATURES_LATE_UPSERT
+    else:
+        job, expected = TicketCorrections(spark, str(tmp_path)), labels_sql.LABELS_LATE_TICKETS
+        job.initialize(tables.samples(), tables.events())
+    landed = tables.read(name)
+    half = landed.where(landed.landed_at < at(20)).where("hash(*) % 2 = 0")
+    (first_hour,) = job.apply_deliveries(half)
+    with pytest.raises(ValueError, match="fewer rows"):
+        job.apply_deliveries(half.limit(1))
+    assert job.apply_deliveries(landed)[0] == first_hour
+    assert_same_rows(job.table(), run_sql(expected, odd_folder))
+    with pytest.raises(ValueError, match="older than"):
+        job.apply_deliveries(landed.union(half))
+
+
+def test_the_command_line_publishes_the_last_windows_when_told_that_the_feed_has_ended(spark, tmp_path):
+    land(tmp_path / "landing" / "telemetry", polls((10, 2, 11)))
+    folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/job", "--export", f"{tmp_path}/all.parquet"]
+    cli.main(["stream", "closed", *folders, "--final"], spark)
+    assert pq.read_table(tmp_path / "all.parquet")["n_timely"].to_pylist() == [1] * 5
+
+
 def test_the_command_line_exports_a_streamed_table(spark, tmp_path):
     land(tmp_path / "landing" / "syslog_lines", lines([log_line(0, "a"), log_line(1, "a")]))
     folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/job"]
@@ -246,24 +350,52 @@ def test_tickets_need_an_initial_label_table(spark, odd_folder, tmp_path):
         TicketCorrections(spark, str(tmp_path)).apply_deliveries(LandedTables(spark, odd_folder).read("outages"))
 
 
-def test_one_running_stream_switches_to_each_new_model_version(spark, odd_folder, tmp_path):
+def test_scoring_goes_on_while_training_is_slow_or_fails_and_then_switches(spark, odd_folder, tmp_path, monkeypatch):
     quick = "{hidden: [4], schedule: {epochs: 1}}"
-    history = odd_tables.history(n_rows=400).sort_by("window_start")
-    schema = from_arrow_schema(history.schema)
-    settings = Settings.from_yaml(f"{{classifier: {quick}, autoencoder: {quick}}}")
-    job = ModelRefresh(spark, str(tmp_path), schema, f"{odd_folder}/saved_models.parquet", settings)
-    land(tmp_path / "landing", history[:300])
-    stream = job.start(landing_stream(spark, f"{tmp_path}/landing", schema), every="1 second")
-    try:
-        stream.processAllAvailable()
-        land(tmp_path / "landing", history[300:])
+    arriving, tables = odd_tables.history(n_rows=400).sort_by("window_start"), LandedTables(spark, odd_folder)
+    scorer = LiveScorer(spark, str(tmp_path), tables.path("saved_models"), tables.history())
+    trainer = Retrainer(spark, str(tmp_path), Settings.from_yaml(f"{{classifier: {quick}, autoencoder: {quick}}}"))
+    began, released = threading.Event(), threading.Event()
+
+    def held_back(*args, **options):
+        began.set()
+        released.wait(120)
+        raise FloatingPointError("made up for the test")
+
+    def score(rows: pa.Table) -> int:
+        land(tmp_path / "landing", rows)
         stream.processAllAvailable()
+        return scorer.table().count()
+
+    (tmp_path / "landing").mkdir()
+    stream = scorer.start(landing_stream(spark, f"{tmp_path}/landing", tables.history().schema), every="1 second")
+    try:
+        assert score(arriving[:50]) == 50 and trainer.refresh() is None
+        assert score(arriving[50:250]) == 250
+        with monkeypatch.context() as patched, ThreadPoolExecutor() as pool:
+            patched.setattr(refresh, "fit_and_save", held_back)
+            training = pool.submit(trainer.refresh)
+            assert began.wait(60) and score(arriving[250:300]) == 300 and not training.done()
+            released.set()
+        assert isinstance(training.exception(), FloatingPointError) and len(scorer.versions.all()) == 1
+        assert trainer.refresh().n_windows == 300 and score(arriving[300:]) == len(arriving)
     finally:
         stream.stop()
 
-    versions = sorted(job.versions().collect())
-    assert [(version.number, version.n_windows) for version in versions] == [(0, 0), (1, 300)]
-    for version, rows in zip(versions, (history[:300], history[300:]), strict=True):
+    scorer.apply(spark.createDataFrame(arriving[250:300]), batch_id=2)
+    for version, rows in zip(scorer.versions.all(), (arriving[:300], arriving[300:]), strict=True):
         expected = RiskModels.load(spark, version.models).score(spark.createDataFrame(rows), ["row_no"])
-        scored = job.table().where(f"model_version = {version.number}")
+        scored = scorer.table().where(f"model_version = {version.number}")
         assert_same_rows(scored.select("row_no", "risk_supervised"), expected.drop("anomaly_score"))
+
+
+@pytest.mark.parametrize("first_batch", [1, 30])
+def test_the_first_version_scores_on_the_scale_of_the_history_however_batches_are_cut(
+    spark, odd_folder, tmp_path, first_batch
+):
+    tables = LandedTables(spark, odd_folder)
+    scorer = LiveScorer(spark, str(tmp_path), tables.path("saved_models"), tables.history())
+    for batch_id, rows in enumerate((ODD["window_history"][:first_batch], ODD["window_history"][first_batch:])):
+        scorer.apply(spark.createDataFrame(rows), batch_id)
+    at_once = RiskModels.load(spark, tables.path("saved_models")).risks(tables.history(), ["row_no"])
+    assert_same_rows(scorer.table().select("row_no", *RISKS), at_once)
