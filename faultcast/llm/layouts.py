@@ -1,8 +1,8 @@
 """Labelled example pages in common web layouts, so that the content model can start without hand labels.
 
 Pages that mark up their article teach nothing about those that do not. These examples put filler text into
-semantic elements, into ``div`` elements with telling names, and into ones without, and surround it with the
-usual clutter. The model reads no words, so the filler need only vary in length and punctuation.
+semantic elements, into ``div`` elements with or without telling names, and into tables, and surround it with
+the usual clutter. The model reads no words, so the filler need only vary in length and punctuation.
 """
 
 import random
@@ -99,9 +99,11 @@ class _Layout:
         inner = self._some(0, 1, self._heading) + self._some(1, 6, comment) + self._some(0, 1, self._form)
         return self._box("section", "comments", inner, marked)
 
+    def _legal(self) -> str:
+        return self._line("© " * self._chance(0.6) + self._words(2, 30) + ". " + self._some(0, 1, self._link))
+
     def _footer(self, marked: bool = False) -> str:
-        legal = self._line("© " * self._chance(0.6) + self._words(2, 30) + ".")
-        return self._box("footer", "footer", self._some(0, 1, self._links) + legal, marked)
+        return self._box("footer", "footer", self._some(0, 1, self._links) + self._legal(), marked)
 
     def _paragraph(self, tag: str = "p") -> str:
         words = self._kept("© " * self._chance(0.02) + self._prose()).split(" ")
@@ -130,7 +132,7 @@ class _Layout:
             lambda: self._any(lambda: self._sidebar(marked=True), self._menu, self._form),
         )
 
-    def _article(self) -> str:
+    def _article(self, bare: float = 0.08) -> str:
         level, tag = self._random.choice(["h1", "h1", "h1", "h2"]), self._random.choice(["p"] * 7 + ["div"])
         title = f"<{level}>{self._kept(self._words(1, 12))}</{level}>" if self._chance(0.85) else ""
         title = self._box("header", "post-header", title) if title and self._chance(0.2) else title
@@ -138,11 +140,20 @@ class _Layout:
         body = self._paragraph(tag) + self._some(0, more, lambda: self._block(tag))
         body = self._box("div", "entry-content", body) if self._chance(0.3) else body
         ending = "".join(part(marked=True) for part in (self._footer, self._comments) if self._chance(0.15))
-        if self._chance(0.08):
+        if self._chance(bare):
             return title + body + ending
         return self._box(self._random.choice(["article", "article", "main"]), "post", title + body + ending)
 
+    def _table(self) -> str:
+        """The old way to lay out a page: everything in the cells of one table."""
+        cells = [self._article(bare=0.7), self._links(), self._some(0, 1, self._sidebar)]
+        middle = "<td>".join(self._random.sample(cells, len(cells)))
+        rows = filter(None, [self._some(0, 1, self._masthead), middle, self._some(0, 1, self._legal)])
+        return "<table>" + "".join(f"<tr><td>{row}" for row in rows) + "</table>"
+
     def page(self) -> str:
+        if self._chance(0.06):
+            return self._table()
         if self._chance(0.05):
             return self._any(self._article, lambda: self._some(1, 3, self._paragraph), lambda: self._paragraph("span"))
         middle = self._article() + self._some(0, 1, self._comments) if self._chance(0.93) else ""

@@ -76,7 +76,7 @@ def _packed_passages(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(bags.sizes), pa.array(blobs)], ["n_passages", "passages"])
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
+def training_sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
     """Labelled documents in the order of their ids' hashes, as far as both bounds allow, described in tasks."""
     known = labels.select("doc_id", F.col("label").cast("double")).where("label BETWEEN 0 AND 1")
     averaged = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -115,7 +115,7 @@ class QualityModel:
         labels are averaged, and of its texts the greatest is used. If all labels agree, every text gets
         that label as its score; with none at all, nothing speaks against a text and it scores 1.
         """
-        sample = _training_sample(documents, labels, max_documents, max_passages)
+        sample = training_sample(documents, labels, max_documents, max_passages)
         targets, sizes = sample["label"].to_numpy(), sample["n_passages"].to_numpy()
         if len(set(targets)) < 2:
             return cls(None, float(targets[0]) if len(targets) else 1.0)
