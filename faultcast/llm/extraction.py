@@ -90,7 +90,7 @@ class ContentModel:
         for pages in sample.combine_chunks().to_batches(_PAGES_PER_STEP):
             forest = Forest(pages["html"].to_pylist())
             batches.append((_trees(forest), node_states(forest, pages["main_text"].to_pylist())))
-        return cls(TreeCrf.fit(batches, len(STATES), steps, decay=1e-3))
+        return cls(TreeCrf.fit(batches, len(STATES), steps, decay=1e-4))
 
     def _main_texts(self, sources: pa.Array) -> pa.Array:
         forest = Forest(sources.to_pylist())

@@ -6,7 +6,7 @@ the forward algorithm runs once per distinct word of a batch. Runs of over 31 by
 spaces, are read as several words, which keeps the sums within the range of a double.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -131,14 +131,17 @@ class LanguageModel:
             of_texts[:, column] = np.bincount(words.texts, of_words[words.entries], len(texts))
         return of_texts
 
+    def _log_posteriors(self, texts: pa.Array) -> np.ndarray:
+        logs = self.log_likelihoods(texts)
+        logs -= logs.max(axis=1, keepdims=True)
+        return logs[:, :-1] - np.logaddexp.reduce(logs, axis=1, keepdims=True)
+
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            logs = self.log_likelihoods(texts)
-            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-            lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
-            best[lettered] = logs[lettered, :-1].argmax(axis=1)
-            scores[lettered] = odds[lettered, best[lettered]] / odds[lettered].sum(axis=1)
+            lettered = _has_letter(texts)
+            logs = self._log_posteriors(texts)[lettered]
+            best[lettered], scores[lettered] = logs.argmax(axis=1), np.exp(logs.max(axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -153,10 +156,25 @@ class LanguageModel:
         verdict = text_function(self._verdicts, "lang_pred string, score double", _SLICE_BYTES)(text)
         return documents.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
-    def accepted(self, documents: DataFrame, least_score: float = 0.5) -> DataFrame:
-        """The documents that are in one of the model's languages with at least this probability, unchanged."""
-        verdict = text_function(self._verdicts, "lang_pred string, score double", _SLICE_BYTES)("text")
-        return documents.where(verdict["score"] >= least_score)
+    def accepted(
+        self, documents: DataFrame, languages: Collection[str] | None = None, least_score: float = 0.5
+    ) -> DataFrame:
+        """The documents, unchanged, that are in one of ``languages`` with at least this probability.
+
+        By default any known language will do. Texts without a letter always go. A model that knows no
+        language has nothing else to judge by, and lets the others pass.
+        """
+        wanted = [number for number, name in enumerate(self.languages) if languages is None or name in languages]
+
+        def passes(texts: pa.Array) -> pa.Array:
+            chances = np.exp(self._log_posteriors(texts)[:, wanted]).sum(axis=1) if self.languages else 1
+            return pa.array(_has_letter(texts) & (chances >= least_score))
+
+        return documents.where(text_function(passes, "boolean", _SLICE_BYTES)("text"))
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
 
 def _can_occur(piece: bytes) -> bool:

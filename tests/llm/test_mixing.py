@@ -35,7 +35,7 @@ def test_targets_equal_repeated_resharing(tight, share):
 
 
 def test_whole_epochs_come_first_and_the_lowest_keys_fill_the_rest(spark, tight):
-    names = ["B", "a", "￿", "\U0001f600", None]
+    names = ["B", "a", "\uffff", "\U0001f600", None]
     rows = [(n, names[max(n % 8 - 3, 0)], prose(n, n % 23)) for n in range(400)]
     table = cluttered(small_frame(tight, rows, DOCUMENTS), "size", "weight", "quality", "_id", "n_rows")
     mix = Mix(table, WEIGHTS, 1.5, 2).decisions().toPandas().sort_values("sampling_key", ignore_index=True)

@@ -58,8 +58,9 @@ def test_a_crowded_group_split_into_blocks_loses_no_link(tight):
 
 def test_thresholds_and_odd_texts(spark):
     distinct = [f"w{n}" for n in range(22)]
-    texts = [" ".join(distinct), " ".join(distinct[:19]), " ".join(distinct[4:]), None, "", " \n", "", "a", "A\t", "a b"]
-    texts += ["É b c", "é b c", "a b", "a a a", "a a a a a", prose(1, 200_000), prose(1, 190_000), prose(1, 150_000)]
+    texts = [" ".join(distinct), " ".join(distinct[:19]), " ".join(distinct[4:]), None, "", " \n", ""]
+    texts += ["a", "A\t", "a b", "É b c", "é b c", "a\xa0b", "a a a", "a a a a a"]
+    texts += [prose(1, 200_000), prose(1, 190_000), prose(1, 150_000)]
     rows = cluttered(documents(spark, texts), "root", "anchor", "bucket", "sketch", "kept", "n_rows")
     found = sorted(duplicate_classes(rows, TRIPLES).collect())
     assert found == brute_force(texts, TRIPLES)
@@ -93,7 +94,8 @@ def test_the_least_matches_are_where_the_posterior_crosses_the_miss_probability(
     grid = np.linspace(0.85, 1, 30_001)
     for batch, least in enumerate(TRIPLES.least_matches().tolist(), 1):
         n = 32 * batch
-        below, at = (np.trapezoid((n + 1.0) * math.comb(n, m) * grid**m * (1 - grid) ** (n - m), grid) for m in (least - 1, least))
+        densities = [(n + 1.0) * math.comb(n, m) * grid**m * (1 - grid) ** (n - m) for m in (least - 1, least)]
+        below, at = np.trapezoid(densities, grid)
         assert below < TRIPLES.miss_probability <= at
     assert (1 - 0.85**6) ** TRIPLES.n_bands <= TRIPLES.miss_probability < (1 - 0.85**6) ** (TRIPLES.n_bands - 1)
 

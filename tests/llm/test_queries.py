@@ -54,7 +54,10 @@ def test_fixed_results_equal_their_sql(results, folder, name):
 
 @pytest.mark.parametrize(
     ("name", "table", "guess", "truth", "folds"),
-    [("quality_scores", "labels", "predicted", "quality", (4, 2)), ("languages", "documents", "lang_pred", "lang", (3, 1))],
+    [
+        ("quality_scores", "labels", "predicted", "quality", (4, 2)),
+        ("languages", "documents", "lang_pred", "lang", (3, 1)),
+    ],
 )
 def test_held_out_accuracy(results, folder, name, table, guess, truth, folds):
     rows = beside(results[name], folder, table)

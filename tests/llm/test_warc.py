@@ -28,7 +28,8 @@ def sha1(data: bytes) -> str:
 
 def archive(spark, rows: list[tuple], folder, chunk_bytes: int = warc.CHUNK_BYTES):
     pages = cluttered(small_frame(spark, rows, PAGES), "payload", "body", "response", "chunk_no", "n_rows")
-    warc.write_archives(warc.split_payloads(warc.page_records(pages, WHEN), chunk_bytes), str(folder), segment_bytes=900)
+    chunks = warc.split_payloads(warc.page_records(pages, WHEN), chunk_bytes)
+    warc.write_archives(chunks, str(folder), segment_bytes=900)
     return warc.read_archives(spark, str(folder), chunk_bytes)
 
 

@@ -16,7 +16,7 @@ from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
 from faultcast.llm.words import Words
 from tests.llm.samples import prose
 
-AWKWARD = st.text(st.sampled_from("ab'sé1 \t\n\x0b\x00  \U0001f600"), max_size=40)
+AWKWARD = st.text(st.sampled_from("ab'sé1 \t\n\x0b\x00\xa0\u2028\U0001f600"), max_size=40)
 REPEATABLE = settings(database=None, derandomize=True, deadline=None, max_examples=300)
 
 
