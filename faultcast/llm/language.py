@@ -85,7 +85,8 @@ class LanguageModel:
         trie = PieceTrie(piece for piece in pieces if _can_occur(piece))
         usable = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
         usable = usable.where(F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
-        sizes = usable.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+        counted = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
+        sizes = counted.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
         rates = [(lang, number, texts_per_language / n_texts) for number, (lang, n_texts) in enumerate(sizes)]
