@@ -63,26 +63,31 @@ def _crossing_cells(divided: DataFrame, capacity: int) -> DataFrame:
     return seekers.union(targets).toDF(*kept, "seeker_block", "target_block", "is_seeker", "is_target")
 
 
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` occurs among ``members``."""
+    listed = members.select("doc_id").distinct().withColumn("n_rows", F.lit(1))
+    return Lookup.of(listed, ["doc_id"]).matched(rows).drop("n_rows")
+
+
+def _linked(cells: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    filled = profiles.join(cells.hint("shuffle_hash"), "doc_id")
+    dealt = filled.repartition(shuffle_partitions(cells.sparkSession), *CELL)
+    ordered = dealt.sortWithinPartitions(*CELL, F.desc("is_seeker"), F.expr("doc_id != anchor"), "doc_id")
+    return ordered.mapInArrow(CellLinker(scheme, scheme.least_matches()), ROOTS)
+
+
 def _near_links(texts: DataFrame, entries: DataFrame, scheme: MinHashScheme, capacity: int) -> DataFrame:
     """Rows of ``doc_id`` and ``root`` that connect the same documents as all verified pairs would."""
     members = _neighbourhoods(entries)
-    candidates = Lookup.of(aggregate(members, ["doc_id"], {"n_rows": "min(1)"}), ["doc_id"])
-    profile = text_function(scheme.profiles, PROFILE)("text")
-    profiles = spool(candidates.matched(texts).select("doc_id", profile.alias("profile")).select("doc_id", "profile.*"))
-    linker, n_tasks = CellLinker(scheme, scheme.least_matches()), shuffle_partitions(texts.sparkSession)
-
-    def linked(cells: DataFrame) -> DataFrame:
-        filled = profiles.join(cells.hint("shuffle_hash"), "doc_id").repartition(n_tasks, *CELL)
-        ordered = filled.sortWithinPartitions(*CELL, F.desc("is_seeker"), F.expr("doc_id != anchor"), "doc_id")
-        return ordered.mapInArrow(linker, ROOTS)
-
+    profile = text_function(scheme.profiles, PROFILE)("text").alias("profile")
+    profiles = spool(_of_members(texts, members).select("doc_id", profile).select("doc_id", "profile.*"))
     blocked, _ = _in_blocks(members, capacity)
-    roots = materialize(linked(_own_cells(blocked)))
+    roots = materialize(_linked(_own_cells(blocked), profiles, scheme))
     outcomes = aggregate(roots, ["anchor", "doc_id"], {"root": "min(root)", "joined": "any(joined)"})
     divided = blocked.where("n_blocks > 1").join(outcomes, ["anchor", "doc_id"])
     divided, (n_strays,) = measured(divided, "count_if(NOT joined)")
     if n_strays:
-        roots = roots.union(linked(_crossing_cells(divided, capacity)))
+        roots = roots.union(_linked(_crossing_cells(divided, capacity), _of_members(profiles, divided), scheme))
     return roots.select("doc_id", "root")
 
 
