@@ -1,6 +1,6 @@
 """Working through Arrow batches of texts in slices of bounded size, and the ragged arrays that result."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -20,16 +20,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 
+def plain_text(name: str = "text") -> Column:
+    """A column as text that Python can decode: null is empty, and broken UTF-8 becomes replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that hands ``compute`` a slice of texts at a time, with nulls as empty texts."""
+) -> Callable[[str], Column]:
+    """A column function that hands ``compute`` a slice of a column's :func:`plain_text` at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in slices(texts, slice_bytes)])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
     function = F.arrow_udf(over_texts, returns)
-    return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return lambda name: function(plain_text(name))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import slices
+from faultcast.llm.batches import plain_text, slices
 from faultcast.llm.tokens import ByteLevelBpe
 from faultcast.operators.joins import Lookup
 from faultcast.operators.ordering import running
@@ -34,7 +34,7 @@ _SLAB_ROWS = 100
 
 def _turns(conversations: DataFrame) -> DataFrame:
     """The turns with their order and ``size``. Wrapped in a struct, a null id joins like any other."""
-    plain = conversations.selectExpr("conv_id", "turn", "string(role) AS role", "nvl(string(text), '') AS text")
+    plain = conversations.select("conv_id", "turn", F.col("role").cast("string"), plain_text())
     return plain.selectExpr(
         "struct(conv_id) AS conversation",
         "turn IS NULL AS unnumbered",

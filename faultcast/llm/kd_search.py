@@ -132,7 +132,8 @@ def exact_top_k(
     """For each query its ``k`` best items: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. If both hold integers, scores
-    are exact 64-bit integers, and otherwise doubles. ``EUCLIDEAN`` scores by the negated squared distance.
+    are exact integers, which must fit into 64 bits, and otherwise doubles. ``EUCLIDEAN`` scores by the
+    negated squared distance.
 
     A query never finds an item of its own id or of another length, and gets fewer rows if fewer remain.
     Ties go to the smaller id. Rows with a null id, or a vector that is null, empty or holds a null or

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import owners, ranges, slices, text_function
+from faultcast.llm.batches import owners, plain_text, ranges, slices, text_function
 from faultcast.llm.lattice import Lattice, PieceTrie
 from faultcast.llm.words import LETTERS, Words
 from faultcast.session import small_frame
@@ -92,7 +92,7 @@ class LanguageModel:
         rates = [(lang, number, texts_per_language / n_texts) for number, (lang, n_texts) in enumerate(sizes)]
         quota = F.broadcast(small_frame(labelled.sparkSession, rates, "lang string, language int, rate double"))
         chosen = usable.join(quota, "lang").where("shiftrightunsigned(xxhash64(text), 1) < rate * pow(2, 63)")
-        sample = spool(chosen.select("language", "text").distinct().sortWithinPartitions("language"))
+        sample = spool(chosen.select("language", plain_text()).distinct().sortWithinPartitions("language"))
         uniform = np.full((len(sizes), len(trie.pieces)), 1 / len(trie.pieces))
         model = cls(trie, tuple(lang for lang, _ in sizes), uniform)
         for _ in range(rounds if sizes else 0):

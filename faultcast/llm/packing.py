@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import slices, text_function
+from faultcast.llm.batches import plain_text, slices, text_function
 from faultcast.llm.bm25 import CorpusStatistics, ShardIndex
 from faultcast.llm.tokens import ByteLevelBpe
 from faultcast.session import shuffle_partitions
@@ -26,8 +26,8 @@ _PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
     "relevance double, ids binary"
 )
-# How many documents of one topic stay together. More are dealt over several partitions.
-_TOPIC_DOCUMENTS = 128
+# The share of a partition that one topic may fill. A larger topic is dealt over several.
+_TOPIC_SHARE = 1 / 16
 
 
 class Piece(NamedTuple):
@@ -123,11 +123,12 @@ def pack_by_retrieval(
     null or repeated id. Ties, and seeds without a related text, take the shard's next unused document.
     Other columns are ignored. Sequence ids are unique but have gaps.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.expr("nvl(string(text), '') AS text"))
+    texts = documents.select(F.col("doc_id").cast("long"), plain_text())
     statistics = CorpusStatistics.of(texts)
     n_partitions = min(math.ceil((statistics.n_bytes + 1) / shard_bytes), shuffle_partitions(documents.sparkSession))
     routed = texts.withColumn("route", text_function(statistics.topics, "topic long, reach long")("text"))
-    salt = F.expr(f"pmod(xxhash64(doc_id, text), route.reach div {_TOPIC_DOCUMENTS} + 1)")
+    together = int(_TOPIC_SHARE * statistics.n_documents / n_partitions) + 1
+    salt = F.expr(f"pmod(xxhash64(doc_id, text), route.reach div {together} + 1)")
     dealt = routed.repartition(n_partitions, "route.topic", salt)
     ordered = dealt.sortWithinPartitions("route.topic", "doc_id", "text").drop("route")
     return ordered.mapInArrow(_Packer(tokenizer, statistics, capacity, end_id, shard_bytes), _PIECES)

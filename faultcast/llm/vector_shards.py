@@ -22,6 +22,8 @@ from faultcast.storage import measured, spool
 #: A query is an id together with its vector's hash, so that different vectors under one id stay apart.
 QUERY_KEY = ["query_id", "variant"]
 
+_MOST_COMPONENTS = 1 << 22
+
 
 class Hits(NamedTuple):
     """Scores of pairs of a query and a shard's row, both given by their position in the task."""
@@ -73,13 +75,17 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 class VectorShards:
-    """Usable vectors, stored once, to be searched in shards of about ``shard_rows``."""
+    """Usable vectors, stored once, to be searched in shards of about ``shard_rows`` by blocks of ``block_rows``.
+
+    Long vectors make both smaller, so that neither exceeds about 32 MiB.
+    """
 
     def __init__(self, vectors: DataFrame, shard_rows: int, block_rows: int):
         dealt = vectors.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
-        self.vectors, (self.n_rows,) = measured(dealt, "count(*)", store=spool)
-        self.shards = range(max(math.ceil(self.n_rows / shard_rows), 1))
-        self._block_rows = block_rows
+        self.vectors, (self.n_rows, width) = measured(dealt, "count(*)", "avg(size(vector))", store=spool)
+        most_rows = _MOST_COMPONENTS / (width or 1)
+        self.shards = range(max(math.ceil(self.n_rows / min(shard_rows, most_rows)), 1))
+        self._block_rows = min(block_rows, most_rows)
 
     def search(
         self, queries: DataFrame, n_queries: int, shards: range, compute: Callable[[Tile], dict], columns: str

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from faultcast.llm.batches import slices
+from faultcast.llm.batches import slices, text_function
 from faultcast.llm.queries import TOKENIZER
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
@@ -42,6 +42,13 @@ def test_slices_hold_whole_texts_and_are_bounded():
     assert slices(texts[:0]) == []
 
 
+def test_tasks_see_neither_nulls_nor_broken_utf8(spark):
+    # The byte FF is deliberate corruption, made up for the test.
+    rows = spark.sql("SELECT explode(array(string(X'61FF'), NULL)) AS text")
+    decoded = text_function(lambda texts: pa.array(texts.to_pylist()), "string")
+    assert rows.select(decoded("text")).collect() == [("a\ufffd",), ("",)]
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     path = vocabulary_file(TOKENIZER)
