@@ -18,6 +18,8 @@ from faultcast.session import shuffle_partitions
 
 BLOCK_WINDOWS = 60
 BLOCK_KEY = ["block", "node_id"]
+# An *era* is as many blocks as one task takes of a node, whose span a stray clock can stretch over centuries.
+_ERA_BLOCKS = 1 << 15
 
 # The numbers of the first and last window of the row's ``block``.
 FIRST_WINDOW = f"block * {BLOCK_WINDOWS}"
@@ -51,6 +53,15 @@ def by_block(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
 
 
+def _by_era(ranges: DataFrame) -> DataFrame:
+    """Each node's non-empty ranges, cut where an era ends."""
+    size = _ERA_BLOCKS * BLOCK_WINDOWS
+    era = f"explode(sequence({floor_div('first_window', size)}, {floor_div('last_window', size)})) AS era"
+    first, last = f"greatest(first_window, era * {size})", f"least(last_window, (era + 1) * {size} - 1)"
+    cut = ranges.where("first_window <= last_window").selectExpr("node_id", "first_window", "last_window", era)
+    return cut.selectExpr("node_id", f"{first} AS first_window", f"{last} AS last_window")
+
+
 def by_window(blocked: DataFrame) -> DataFrame:
     """After :func:`by_block`, one row per ``window_no`` of the range that lies in the row's block."""
     inside = {
@@ -89,8 +100,9 @@ def as_blocks(ranges: DataFrame) -> DataFrame:
 
 def spine_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
     """All of each node's own windows, with or without samples."""
-    blocks = by_block(grid.node_spans(samples))
-    return blocks.selectExpr(*BLOCK_KEY, f"{range_mask()} AS windows")
+    eras = _by_era(grid.node_spans(samples))
+    dealt = eras.repartition(shuffle_partitions(samples.sparkSession), "node_id", "first_window")
+    return by_block(dealt).selectExpr(*BLOCK_KEY, f"{range_mask()} AS windows")
 
 
 def sampled_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -122,22 +134,22 @@ def near(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
 def covered(blocks: DataFrame, **evidence: DataFrame) -> DataFrame:
     """For each named table of ranges, add the mask of those ``windows`` that a range of the node covers.
 
-    A range is recorded once, in the block where it begins, together with how far it reaches. Later
-    blocks look back at the furthest reach. So a range of decades costs no more than one of a minute.
+    A range is recorded once per era, in the block where it begins, together with how far it reaches. Later
+    blocks look back at the furthest reach. So a range of years costs no more than one of a minute.
     """
     pieces = blocks.select(*BLOCK_KEY, "windows")
     merges = {"windows": "bit_or(windows)"}
     looks_back, masks = [], []
-    earlier = "PARTITION BY node_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY node_id, era ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     for name, ranges in evidence.items():
-        begun = ranges.where("first_window <= last_window").withColumn("block", F.expr(block_of("first_window")))
+        begun = _by_era(ranges).withColumn("block", F.expr(block_of("first_window")))
         recorded = begun.selectExpr(*BLOCK_KEY, f"{range_mask()} AS {name}", f"last_window AS {name}_reach")
         pieces = pieces.unionByName(recorded, allowMissingColumns=True)
         merges |= {name: f"coalesce(bit_or({name}), 0L)", f"{name}_reach": f"max({name}_reach)"}
         looks_back.append(f"max({name}_reach) OVER ({earlier}) AS {name}_until")
         masks.append(f"windows & ({name} | {range_mask(FIRST_WINDOW, f'{name}_until')}) AS {name}")
-    merged = aggregate(pieces, BLOCK_KEY, merges).selectExpr("*", *looks_back)
-    return merged.where("windows != 0").selectExpr(*BLOCK_KEY, "windows", *masks)
+    merged = aggregate(pieces, BLOCK_KEY, merges | {"era": floor_div("block", _ERA_BLOCKS)})
+    return merged.selectExpr("*", *looks_back).where("windows != 0").selectExpr(*BLOCK_KEY, "windows", *masks)
 
 
 def packed(windows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Aggregating rows over each node's hopping windows."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import SECOND
@@ -56,11 +58,15 @@ def _within_blocks(
     gathered = blocked.join(wanted.drop("n_rows"), BLOCK_KEY).repartition(*BLOCK_KEY)
     if not quantiles:
         return aggregate(_members(gathered, grid), _WINDOW, totals)
-    ordered = [f"sort_array(array_compact(members.{of.column})) AS {name}" for name, of in quantiles.items()]
+    # Infinity stands in for null in the lists: arrays without nulls are thinned and sorted in generated code.
+    ranked, absent = {of.column for of in quantiles.values()}, "double('inf')"
+    filled = gathered.withColumns({name: F.coalesce(name, F.lit(math.inf)) for name in ranked})
+    ordered = [f"sort_array(array_remove(members.{of.column}, {absent})) AS {name}" for name, of in quantiles.items()]
     picked = [f"{quantile.of_sorted(name)} AS {name}" for name, quantile in quantiles.items()]
-    windows = _member_lists(gathered, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
+    windows = _member_lists(filled, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
     # No list is empty. The outer variant only keeps Catalyst from slicing a second time to make sure.
     members = _timed(windows.selectExpr(*_WINDOW, *quantiles, "inline_outer(members)"), grid)
+    members = members.withColumns({name: F.expr(f"nullif({name}, {absent})") for name in ranked})
     return aggregate(members, _WINDOW, {**totals, **{name: f"max({name})" for name in quantiles}})
 
 

@@ -13,8 +13,8 @@ from faultcast.functions.sql import aggregate, quoted
 from faultcast.functions.times import utc_date
 from faultcast.models.scaler import feature_names
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
-from faultcast.plans.ingest import MANIFEST, SOURCES, read_interim
-from faultcast.schema import LABEL, WINDOW_DAY
+from faultcast.plans.ingest import MANIFEST, SOURCES
+from faultcast.schema import LABEL, TELEMETRY_FEATURES, WINDOW_DAY
 from faultcast.session import in_parallel, time_formats
 from faultcast.sources.files import is_parquet, read_table, write_table
 from faultcast.sources.telemetry import samples_of
@@ -22,6 +22,11 @@ from faultcast.sources.tickets import outages_of
 
 DATASET, FEATURE_LIST, ADDRESS_MAP = "dataset.parquet", "feature_cols.json", "address_map.parquet"
 
+# Computed features hardly ever repeat, so Parquet would build a dictionary of each only to throw it away.
+_PLAIN_ENCODING = {
+    f"parquet.enable.dictionary#{name}": "false" for name in TELEMETRY_FEATURES if not name.endswith(("_min", "_max"))
+}
+
 
 class Dataset(NamedTuple):
     """Labelled windows, and the names of their model features in order."""
@@ -33,13 +38,15 @@ class Dataset(NamedTuple):
 def _fusion(spark: SparkSession, interim: str, grid: WindowGrid) -> Fusion:
     has_manifest = storage.exists(spark, f"{interim}/{MANIFEST}")
     manifest = storage.read_json(spark, f"{interim}/{MANIFEST}") if has_manifest else {"sources": {}}
-    filled = {"telemetry", *(source for source, entry in manifest["sources"].items() if entry["rows_kept"])}
 
     def read(source: str) -> DataFrame | None:
-        if source != "telemetry" and not storage.exists(spark, f"{interim}/{source}.parquet"):
+        path, entry = f"{interim}/{source}.parquet", manifest["sources"].get(source, {})
+        if source == "telemetry" or entry.get("rows_kept"):
+            return read_table(spark, path, entry.get("schema"))
+        if not storage.exists(spark, path):
             return None
-        rows = read_interim(spark, interim, source)
-        return rows if source in filled or not rows.isEmpty() else None
+        rows = read_table(spark, path)
+        return None if rows.isEmpty() else rows
 
     telemetry, flows, events, tickets, sites = in_parallel(spark, [partial(read, source) for source in SOURCES])
     # Tickets are stored as they were written, so the formats that they were ingested under still apply.
@@ -68,7 +75,8 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
     )
     if found:
         rows = regions.with_indicators(rows, regions.indicator_names(found)).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
-    write_table(rows.withColumn(WINDOW_DAY, utc_date("window_start")), f"{processed}/{DATASET}", [WINDOW_DAY])
+    dated = rows.withColumn(WINDOW_DAY, utc_date("window_start"))
+    write_table(dated, f"{processed}/{DATASET}", [WINDOW_DAY], **_PLAIN_ENCODING)
     storage.write_json(spark, f"{processed}/{FEATURE_LIST}", feature_names(rows))
 
 

@@ -12,7 +12,6 @@ from faultcast.operators.joins import Lookup
 from faultcast.sources.flows import parse_flows
 from faultcast.storage import materialize
 from faultcast.streaming.job import IncrementalJob
-from faultcast.streaming.tables import KeyedTable, PartitionedLog
 
 _KEY = ["src_addr", "window_start"]
 _BLOCK_KEY = ["block", "src_addr"]
@@ -34,8 +33,8 @@ class BotnetBursts(IncrementalJob):
         super().__init__(spark, folder)
         self.rule = rule
         self.grid = grid
-        self._traffic = PartitionedLog(spark, f"{folder}/traffic", _TRAFFIC, "block", "src_addr")
-        self._table = KeyedTable(spark, f"{folder}/table", _BURSTS, block_starting(grid), "src_addr", key=_KEY)
+        self._traffic = self._log("traffic", _TRAFFIC, "block", "src_addr")
+        self._table = self._keyed_table(_BURSTS, block_starting(grid), _KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(by_block(traffic_by_address(parse_flows(batch), self.grid)).drop("packets", "seconds"))

@@ -9,7 +9,6 @@ from faultcast.operators.joins import Lookup
 from faultcast.sources.syslog import critical_events, parse_syslog
 from faultcast.storage import materialize, measured
 from faultcast.streaming.job import IncrementalJob
-from faultcast.streaming.tables import KeyedTable
 
 _KEY = ["node_id", "first_ts"]
 _DAY = floor_div("unix_micros(first_ts)", DAY)
@@ -28,7 +27,7 @@ class SyslogIncidents(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 5):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self._table = KeyedTable(spark, f"{folder}/table", _SCHEMA, _DAY, key=_KEY)
+        self._table = self._keyed_table(_SCHEMA, _DAY, _KEY)
 
     def prepare(self, syslog_lines: DataFrame) -> DataFrame:
         return critical_events(parse_syslog(syslog_lines)).select("node_id", "ts", "event_type")

@@ -27,7 +27,7 @@ from faultcast.sources.syslog import parse_syslog
 from faultcast.sources.telemetry import samples_of, validated
 from faultcast.sources.tickets import outages_of
 from faultcast.streaming.job import DeliveryJob, IncrementalJob, delivery_start
-from faultcast.streaming.tables import Cell, KeyedTable, PartitionedLog
+from faultcast.streaming.tables import Cell, PartitionedLog
 
 _LABELS = f"node_id string, window_start timestamp, in_outage int, has_critical int, {LABEL} int"
 _CORRECTED_LABELS = f"node_id string, window_start timestamp, {LABEL} int, relabelled_at timestamp"
@@ -76,9 +76,9 @@ class LiveLabels(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str, grid: WindowGrid = DEFAULT_GRID):
         super().__init__(spark, folder)
         self.grid = grid
-        self._sampled = PartitionedLog(spark, f"{folder}/sampled", _BLOCKS, "block")
-        self._evidence = PartitionedLog(spark, f"{folder}/evidence", _RANGES, "shelf")
-        self._table = KeyedTable(spark, f"{folder}/table", _LABELS, block_starting(grid), key=WINDOW_KEY)
+        self._sampled = self._log("sampled", _BLOCKS, "block")
+        self._evidence = self._log("evidence", _RANGES, "shelf")
+        self._table = self._keyed_table(_LABELS, block_starting(grid), WINDOW_KEY)
 
     def prepare(self, telemetry: DataFrame, syslog_lines: DataFrame, tickets: DataFrame) -> DataFrame:
         kinds = {
@@ -131,8 +131,8 @@ class TicketCorrections(DeliveryJob):
         super().__init__(spark, folder)
         self.grid = grid
         self._initialized = f"{folder}/initialized"
-        self._quiet = PartitionedLog(spark, f"{folder}/quiet_windows", _BLOCKS, "block")
-        self._table = KeyedTable(spark, f"{folder}/table", _CORRECTED_LABELS, block_starting(grid), key=WINDOW_KEY)
+        self._quiet = self._log("quiet_windows", _BLOCKS, "block")
+        self._table = self._keyed_table(_CORRECTED_LABELS, block_starting(grid), WINDOW_KEY)
 
     def initialize(self, samples: DataFrame, events: DataFrame) -> None:
         """Label the nodes' windows that hold a sample by their critical events, unless that was done before."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from faultcast.features import regions
 from faultcast.features.flows import assign_addresses, node_flow_features
 from faultcast.features.fusion import Fusion
-from faultcast.features.labels import MetricRule, outage_labels
+from faultcast.features.labels import MetricRule, outage_labels, outage_ranges
 from faultcast.features.logs import log_features
 from faultcast.features.telemetry import window_features
+from faultcast.operators.blocks import covered, spine_blocks
 from faultcast.operators.grid import WindowGrid
 from faultcast.schema import FLOW_FEATURES, METRICS, TELEMETRY_FEATURES, WINDOW_KEY, doubles
 from faultcast.session import small_frame
@@ -105,6 +106,14 @@ def test_outages_must_overlap_not_merely_touch(spark, interval, expected):
     assert marked(labels, "in_outage") == expected
 
 
+def test_a_span_of_decades_is_built_and_marked_in_many_tasks(spark):
+    spine = spine_blocks(cpu_samples(spark, (-28_000_000, 1.0), (0, 1.0)), WindowGrid())
+    sizes = [n for _, n in spine.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+    blocks = covered(spine, down=outage_ranges(outages(spark, (-20_000_000, -1_000_000)), WindowGrid()))
+    assert blocks.selectExpr("sum(bit_count(windows))", "sum(bit_count(down))").first() == (28_000_000, 19_000_004)
+
+
 def test_addresses_are_dealt_out_in_text_order(spark):
     capture = flows(spark, *[flow_line(0, address) for address in ("10.0.0.9", "10.0.0.10", "", "10.0.0.9")])
     nodes = small_frame(spark, [("b",), ("B",), ("b",)], "node_id string")

@@ -103,7 +103,8 @@ def stored_files(folder: Path) -> list[Path]:
 
 
 def test_a_keyed_table_replaces_withdraws_and_compacts_only_the_cells_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", "length(k)", "length(k)", compact_after=2, key=["k"])
+    schema = "k string, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, "length(k)", "k", n_buckets=1, compact_after=2, key=["k"])
     batches = [
         [("a", 1, None), ("a", 1, None), ("b", 1, None), ("c", 1, None), ("far", 1, None)],
         [("b", 2, False), ("c", 1, True)],
@@ -112,7 +113,7 @@ def test_a_keyed_table_replaces_withdraws_and_compacts_only_the_cells_it_touches
     ]
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 3):
-        table.write(small_frame(spark, batches[batch_id], "k string, v int, withdrawn boolean"), batch_id)
+        table.write(small_frame(spark, batches[batch_id], f"{schema}, withdrawn boolean"), batch_id)
     assert sorted(file.split("/")[-2] for file in table.read().inputFiles()) == ["step=0", "step=5"]
     assert sorted(table.read().collect()) == [("a", 1), ("a", 1), ("b", 3), ("far", 1)]
     assert sorted(table.read(before=1).collect()) == [("a", 1), ("a", 1), ("b", 1), ("c", 1), ("far", 1)]
