@@ -1,16 +1,20 @@
 """Working through Arrow batches of texts in slices of bounded size, and the ragged arrays that result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of whole texts, each about ``size`` bytes plus its last text."""
@@ -25,16 +29,34 @@ def plain_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[str], Column]:
-    """A column function that hands ``compute`` a slice of a column's :func:`plain_text` at a time."""
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand small batches to Python, unless the session has chosen a size itself.
+
+    Each batch is held several times outside the JVM's heap, by allocators that keep their peak. At Spark's
+    default of 64 MiB that costs an executor hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def text_column(
+    rows: DataFrame, name: str, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """What ``compute`` makes of the :func:`plain_text` of a column of ``rows``, given a slice at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
-    function = F.arrow_udf(over_texts, returns)
-    return lambda name: function(plain_text(name))
+    _limit_batches(rows.sparkSession)
+    return F.arrow_udf(over_texts, returns)(plain_text(name))
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts or other large values."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from faultcast.llm.batches import bounds_of, owners, ranges, slices, tally
+from faultcast.llm.batches import bounds_of, map_batches, owners, ranges, slices, tally
 from faultcast.llm.words import LETTERS, Words, scrambled
 
 K1, B = 1.2, 0.75
@@ -84,7 +84,7 @@ class CorpusStatistics:
 
     @classmethod
     def of(cls, documents: DataFrame) -> "CorpusStatistics":
-        counted = documents.select("text").mapInArrow(_count, _STRIPES).repartition("stripe")
+        counted = map_batches(documents.select("text"), _count, _STRIPES).repartition("stripe")
         totals = counted.mapInArrow(lambda batches: iter([_stripes(_added(batches))]), _STRIPES)
         table = _added(totals.toArrow().to_batches())
         return cls(table[:_COUNTERS].astype(np.float32), *table[_COUNTERS : _COUNTERS + 3].tolist())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import plain_text, slices
+from faultcast.llm.batches import map_batches, plain_text, slices
 from faultcast.llm.tokens import ByteLevelBpe
 from faultcast.operators.joins import Lookup
 from faultcast.operators.ordering import running
@@ -131,4 +131,4 @@ def with_token_masks(dialogues: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame
     """
     dialogues = dialogues.drop("input_ids", "loss_mask")
     added = StructType.fromDDL("input_ids array<int>, loss_mask array<boolean>")
-    return dialogues.mapInArrow(partial(_tokenize, tokenizer), StructType([*dialogues.schema, *added]))
+    return map_batches(dialogues, partial(_tokenize, tokenizer), StructType([*dialogues.schema, *added]))

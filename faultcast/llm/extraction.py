@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import text_function
+from faultcast.llm.batches import text_column
 from faultcast.llm.dom import Forest
 from faultcast.llm.dom_features import features_of, name_hints
 from faultcast.llm.sampling import bounded_sample
@@ -66,7 +66,7 @@ def labelled_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     else. It is null for the other pages.
     """
     sample = bounded_sample(pages.select("html"), "html", max_pages)
-    return sample.select("html", text_function(_declared_texts, "string")("html").alias("main_text"))
+    return sample.select("html", text_column(sample, "html", _declared_texts, "string").alias("main_text"))
 
 
 @dataclass(frozen=True)
@@ -107,5 +107,5 @@ class ContentModel:
         text. Broken markup is read as far as it goes, at any length and depth. Every row stays, with its
         other columns; columns that have the two new names are replaced.
         """
-        found = text_function(self._main_texts, "text string, confidence double")(html)
+        found = text_column(pages, html, self._main_texts, "text string, confidence double")
         return pages.withColumns({"text": found["text"], "confidence": found["confidence"]})

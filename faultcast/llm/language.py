@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import owners, plain_text, ranges, slices, text_function
+from faultcast.llm.batches import BATCH_BYTES, map_batches, owners, plain_text, ranges, slices, text_column
 from faultcast.llm.lattice import Lattice, PieceTrie
 from faultcast.llm.words import LETTERS, Words
 from faultcast.session import small_frame
@@ -26,7 +26,6 @@ MAX_LANGUAGES = 500
 
 _WORD_BYTES = 31
 _LATTICE_WORDS = 16_384
-_SLICE_BYTES = 4 << 20
 # The part of each language's probability that is spread evenly, for pieces that its sample lacks.
 _SMOOTHING = 0.05
 
@@ -104,7 +103,7 @@ class LanguageModel:
             for language in batch["language"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
                 counts = np.zeros(len(self.trie.pieces))
-                for part in slices(texts, _SLICE_BYTES):
+                for part in slices(texts, BATCH_BYTES):
                     words = _DistinctWords.of(texts[part])
                     frequencies = np.bincount(words.entries)
                     for lot, lattice in words.lattices(self.trie):
@@ -113,7 +112,7 @@ class LanguageModel:
                 yield pa.record_batch({"cell": language * len(counts) + used, "expected": counts[used]})
 
     def _reestimated(self, sample: DataFrame) -> "LanguageModel":
-        expected = sample.mapInArrow(self._expected_counts, "cell long, expected double")
+        expected = map_batches(sample, self._expected_counts, "cell long, expected double")
         totals = expected.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
         counts = np.full(self.probabilities.shape, 1e-12)
         counts.flat[totals["cell"].to_numpy()] += totals["expected"].to_numpy()
@@ -154,7 +153,7 @@ class LanguageModel:
         is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
         Every row stays, with its other columns; columns that have the two new names are replaced.
         """
-        verdict = text_function(self._verdicts, "lang_pred string, score double", _SLICE_BYTES)(text)
+        verdict = text_column(documents, text, self._verdicts, "lang_pred string, score double", BATCH_BYTES)
         return documents.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
     def accepted(
@@ -171,7 +170,7 @@ class LanguageModel:
             chances = np.exp(self._log_posteriors(texts)[:, wanted]).sum(axis=1) if self.languages else 1
             return pa.array(_has_letter(texts) & (chances >= least_score))
 
-        return documents.where(text_function(passes, "boolean", _SLICE_BYTES)("text"))
+        return documents.where(text_column(documents, "text", passes, "boolean", BATCH_BYTES))
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import text_function
+from faultcast.llm.batches import map_batches, text_column
 from faultcast.llm.components import connected_components
 from faultcast.llm.minhash import PROFILE, SKETCH, MinHashScheme
 from faultcast.llm.verification import CELL, ROOTS, CellLinker
@@ -73,13 +73,13 @@ def _linked(cells: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> Dat
     filled = profiles.join(cells.hint("shuffle_hash"), "doc_id")
     dealt = filled.repartition(shuffle_partitions(cells.sparkSession), *CELL)
     ordered = dealt.sortWithinPartitions(*CELL, F.desc("is_seeker"), F.expr("doc_id != anchor"), "doc_id")
-    return ordered.mapInArrow(CellLinker(scheme, scheme.least_matches()), ROOTS)
+    return map_batches(ordered, CellLinker(scheme, scheme.least_matches()), ROOTS)
 
 
 def _near_links(texts: DataFrame, entries: DataFrame, scheme: MinHashScheme, capacity: int) -> DataFrame:
     """Rows of ``doc_id`` and ``root`` that connect the same documents as all verified pairs would."""
     members = _neighbourhoods(entries)
-    profile = text_function(scheme.profiles, PROFILE)("text").alias("profile")
+    profile = text_column(texts, "text", scheme.profiles, PROFILE).alias("profile")
     profiles = spool(_of_members(texts, members).select("doc_id", profile).select("doc_id", "profile.*"))
     blocked, _ = _in_blocks(members, capacity)
     roots = materialize(_linked(_own_cells(blocked), profiles, scheme))
@@ -104,7 +104,7 @@ def duplicate_classes(
     texts. A pair right at the threshold is linked. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketch = text_function(scheme.sketches, SKETCH)("text")
+    sketch = text_column(texts, "text", scheme.sketches, SKETCH)
     sketches = spool(texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"))
     comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     alike = aggregate(comparable, ["fingerprint"], {"root": "min(doc_id)", "n_rows": "count(*)"})

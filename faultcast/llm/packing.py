@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import plain_text, slices, text_function
+from faultcast.llm.batches import map_batches, plain_text, slices, text_column
 from faultcast.llm.bm25 import CorpusStatistics, ShardIndex
 from faultcast.llm.tokens import ByteLevelBpe
 from faultcast.session import shuffle_partitions
@@ -126,12 +126,12 @@ def pack_by_retrieval(
     texts = documents.select(F.col("doc_id").cast("long"), plain_text())
     statistics = CorpusStatistics.of(texts)
     n_partitions = min(math.ceil((statistics.n_bytes + 1) / shard_bytes), shuffle_partitions(documents.sparkSession))
-    routed = texts.withColumn("route", text_function(statistics.topics, "topic long, reach long")("text"))
+    routed = texts.withColumn("route", text_column(texts, "text", statistics.topics, "topic long, reach long"))
     together = int(_TOPIC_SHARE * statistics.n_documents / n_partitions) + 1
     salt = F.expr(f"pmod(xxhash64(doc_id, text), route.reach div {together} + 1)")
     dealt = routed.repartition(n_partitions, "route.topic", salt)
     ordered = dealt.sortWithinPartitions("route.topic", "doc_id", "text").drop("route")
-    return ordered.mapInArrow(_Packer(tokenizer, statistics, capacity, end_id, shard_bytes), _PIECES)
+    return map_batches(ordered, _Packer(tokenizer, statistics, capacity, end_id, shard_bytes), _PIECES)
 
 
 def sequences_of(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

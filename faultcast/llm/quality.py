@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.attention import Bags, GatedAttention
-from faultcast.llm.batches import bounds_of, owners, ranges, tally, text_function
+from faultcast.llm.batches import bounds_of, owners, ranges, tally, text_column
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.words import Words, ngram_hashes
 from faultcast.models.network import sigmoid
@@ -84,7 +84,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_documents: int,
     chosen = bounded_sample(present, "doc_id", max_documents, n_present)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     once = texts.groupBy("draw").agg(F.max("label").alias("label"), F.max("text").alias("text"))
-    bag = text_function(_packed_passages, "n_passages long, passages binary")("text")
+    bag = text_column(once, "text", _packed_passages, "n_passages long, passages binary")
     described = spool(once.select("draw", "label", bag.alias("bag")).select("draw", "label", "bag.*"))
     described = described.where(F.col("n_passages") <= max_passages)
     sizes = described.select("draw", "n_passages").toArrow().sort_by("draw")
@@ -132,8 +132,8 @@ class QualityModel:
         weights = pa.ListArray.from_arrays(bounds_of(bags.sizes).astype(np.int32), attention.astype(np.float32))
         return pa.StructArray.from_arrays([pa.array(scores.round(12)), weights], ["score", "attention"])
 
-    def _verdict(self, text: str) -> Column:
-        return text_function(self._verdicts, "score double, attention array<float>")(text)
+    def _verdict(self, documents: DataFrame, text: str) -> Column:
+        return text_column(documents, text, self._verdicts, "score double, attention array<float>")
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability of label 1, and ``attention``, the weight of each passage in it.
@@ -141,9 +141,9 @@ class QualityModel:
         A null text scores like an empty one, which is a single empty passage. Every row stays, with its
         other columns; columns that have the two new names are replaced.
         """
-        verdict = self._verdict(text)
+        verdict = self._verdict(documents, text)
         return documents.withColumns({"score": verdict["score"], "attention": verdict["attention"]})
 
     def accepted(self, documents: DataFrame, least_score: float) -> DataFrame:
         """The documents that reach this score, unchanged."""
-        return documents.where(self._verdict("text")["score"] >= least_score)
+        return documents.where(self._verdict(documents, "text")["score"] >= least_score)

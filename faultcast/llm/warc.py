@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import slices
+from faultcast.llm.batches import map_batches, slices
 from faultcast.llm.warc_records import CHUNKS, RECORD, read_records, write_records
 from faultcast.operators.joins import Lookup
 from faultcast.session import shuffle_partitions
@@ -90,7 +90,7 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 3, segment_bytes
     """
     folder = qualified(chunks.sparkSession, folder)
     columns = chunks.select(*StructType.fromDDL(RECORD).names, "chunk_no", "is_last", "data")
-    segments = columns.mapInArrow(partial(_write_partition, folder, level, segment_bytes), _SEGMENTS)
+    segments = map_batches(columns, partial(_write_partition, folder, level, segment_bytes), _SEGMENTS)
     segments.write.parquet(f"{folder}/index")
 
 

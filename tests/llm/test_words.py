@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from faultcast.llm.batches import slices, text_function
+from faultcast.llm.batches import BATCH_BYTES, map_batches, slices, text_column
 from faultcast.llm.queries import TOKENIZER
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
@@ -45,8 +45,21 @@ def test_slices_hold_whole_texts_and_are_bounded():
 def test_tasks_see_neither_nulls_nor_broken_utf8(spark):
     # The byte FF is deliberate corruption, made up for the test.
     rows = spark.sql("SELECT explode(array(string(X'61FF'), NULL)) AS text")
-    decoded = text_function(lambda texts: pa.array(texts.to_pylist()), "string")
-    assert rows.select(decoded("text")).collect() == [("a\ufffd",), ("",)]
+    decoded = text_column(rows, "text", lambda texts: pa.array(texts.to_pylist()), "string")
+    assert rows.select(decoded).collect() == [("a\ufffd",), ("",)]
+
+
+def test_tasks_get_small_batches_however_large_the_partition(spark):
+    def long_texts():
+        return spark.newSession().range(0, 300, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    rows = long_texts()
+    size = text_column(rows, "text", lambda texts: pa.array([texts.nbytes] * len(texts)), "long", slice_bytes=1 << 30)
+    for measured in (rows.select(size), map_batches(long_texts(), sizes, "size long")):
+        assert max(measured.collect())[0] < 1.1 * BATCH_BYTES
 
 
 @pytest.fixture(scope="module")
