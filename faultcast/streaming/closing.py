@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultcast import storage
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import MINUTE
+from faultcast.operators.blocks import by_block, by_window, spread
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, each_window
 from faultcast.schema import METRICS, doubles
 from faultcast.session import in_parallel
@@ -69,10 +70,10 @@ class ClosedWindows(IncrementalJob):
         def advance() -> None:
             timely = samples.withColumn("first_window", F.greatest("first_window", "open_from"))
             totals = {name: f"sum({share})" for name, share in _SHARES.items()}
-            shares = each_window(aggregate(timely, ["node_id", "first_window", "last_window"], totals))
-            carried = self._steps.latest(before=step).where("NOT closed").drop("closed")
-            parts = carried.unionByName(shares.select(carried.columns))
-            windows = aggregate(parts, _WINDOW, {name: f"sum({name})" for name in _SHARES})
+            strides = aggregate(timely, ["node_id", "first_window", "last_window"], totals)
+            carried = self._steps.latest(before=step).where("NOT closed").select(*_WINDOW, "window_no", *_SHARES)
+            shares = by_window(spread(by_block(strides.union(carried))))
+            windows = aggregate(shares, ["block", *_WINDOW], {name: f"sum({name})" for name in _SHARES}).drop("block")
             self._record(windows, previous if reached is None else reached, step)
 
         in_parallel(self.spark, [set_late_aside, advance])
