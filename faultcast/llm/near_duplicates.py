@@ -7,9 +7,13 @@
 3. A neighbourhood is cut into blocks of bounded size, each with a copy of the anchor, and linked block by
    block. Most documents of a large group of near copies are connected to the anchor by then.
 4. The *strays* that are not are compared with every block of their neighbourhood, so no link is lost.
+   Where they fill many blocks themselves, as the pages of one template do, that work would grow with their
+   square. Such a neighbourhood is first broken up by the shingles that tell its members apart.
 5. Connected components merge the links of all cells.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from faultcast.functions.sql import aggregate
 from faultcast.llm.batches import map_batches, text_column
 from faultcast.llm.components import connected_components
 from faultcast.llm.minhash import PROFILE, SKETCH, MinHashScheme
+from faultcast.llm.telling_shingles import TELLING, telling_rows
 from faultcast.llm.verification import CELL, ROOTS, CellLinker
 from faultcast.operators.joins import Lookup, salted_join
 from faultcast.session import shuffle_partitions
@@ -24,13 +29,17 @@ from faultcast.storage import materialize, measured, spool
 
 # What a document weighs in a block beside its shingles, which bounds the number of short ones.
 _ROW_WEIGHT = 500
+# A neighbourhood is broken up if its strays fill more blocks than this, and its parts in turn up to this depth.
+_STRAY_BLOCKS, _DEPTH = 8, 2
+
 
+def _neighbourhoods(entries: DataFrame, pull: str = "sum(n_rows) OVER (PARTITION BY doc_id)") -> DataFrame:
+    """From a row per document and ``bucket``, a row per ``anchor`` and document, with the buckets they share.
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """From a row per document and ``bucket``, a row per ``anchor`` and document, with the buckets they share."""
+    A bucket's anchor is its document with the most ``pull``: by default, the one that meets most others.
+    """
     shared = Lookup.of(aggregate(entries, ["bucket"], {"n_rows": "count(*)"}).where("n_rows > 1"), ["bucket"])
-    pull = F.expr("sum(n_rows) OVER (PARTITION BY doc_id)")
-    sharing = materialize(salted_join(entries, shared, "doc_id").withColumn("pull", pull).drop("n_rows"))
+    sharing = materialize(salted_join(entries, shared, "doc_id").withColumn("pull", F.expr(pull)).drop("n_rows"))
     anchors = aggregate(sharing, ["bucket"], {"anchor": "max(struct(pull, doc_id)).doc_id", "n_rows": "count(*)"})
     anchored = salted_join(sharing, Lookup.of(anchors, ["bucket"]), "doc_id")
     summary = {"buckets": "collect_set(bucket)", "weight": f"max(n_shingles) + {_ROW_WEIGHT}"}
@@ -45,10 +54,10 @@ def _in_blocks(members: DataFrame, capacity: int) -> tuple[DataFrame, Lookup]:
     return dealt.drop("n_rows"), blocks
 
 
-def _own_cells(blocked: DataFrame) -> DataFrame:
+def _own_cells(blocked: DataFrame, *carried: str) -> DataFrame:
     """Each block against itself and its anchor."""
     block = "explode(if(doc_id = anchor, sequence(0, n_blocks - 1), array(block)))"
-    cells = blocked.selectExpr("anchor", "doc_id", "buckets", "doc_id AS root", f"{block} AS seeker_block")
+    cells = blocked.selectExpr("anchor", "doc_id", *carried, f"{block} AS seeker_block")
     return cells.selectExpr("*", "seeker_block AS target_block", "true AS is_seeker", "true AS is_target")
 
 
@@ -69,11 +78,49 @@ def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return Lookup.of(listed, ["doc_id"]).matched(rows).drop("n_rows")
 
 
-def _linked(cells: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _gathered(cells: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each cell's rows with their profiles, together in one task: seekers first, and among them the anchor."""
     filled = profiles.join(cells.hint("shuffle_hash"), "doc_id")
     dealt = filled.repartition(shuffle_partitions(cells.sparkSession), *CELL)
-    ordered = dealt.sortWithinPartitions(*CELL, F.desc("is_seeker"), F.expr("doc_id != anchor"), "doc_id")
-    return map_batches(ordered, CellLinker(scheme, scheme.least_matches()), ROOTS)
+    return dealt.sortWithinPartitions(*CELL, F.desc("is_seeker"), F.expr("doc_id != anchor"), "doc_id")
+
+
+def _linked(cells: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    return map_batches(_gathered(cells, profiles), CellLinker(scheme, scheme.least_matches()), ROOTS)
+
+
+def _broken_up(divided: DataFrame, profiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Smaller neighbourhoods, in which every stray still meets each member that it could be linked with."""
+    cells = _gathered(_own_cells(divided, "joined"), profiles)
+    telling = map_batches(cells, partial(telling_rows, scheme.percent), TELLING)
+    telling = spool(telling.selectExpr("xxhash64(anchor, shingle) AS bucket", "* EXCEPT (anchor, shingle)"))
+    limits = {"least": "min(n_shingles)", "most": "max(largest_partner)", "settled": "every(joined)"}
+    buckets = aggregate(telling, ["bucket"], {**limits, "n_rows": "count(*)"})
+    promising = Lookup.of(buckets.where("n_rows > 1 AND least <= most AND NOT settled"), ["bucket"])
+    entries = salted_join(telling, promising, "doc_id").where("largest_partner >= least AND n_shingles <= most")
+    # What is left in a bucket is there because it may be linked with the smallest set.
+    return _neighbourhoods(materialize(entries.select("doc_id", "n_shingles", "bucket")), pull="-n_shingles")
+
+
+def _links(members: DataFrame, profiles: DataFrame, scheme: MinHashScheme, capacity: int, depth: int) -> DataFrame:
+    """The links within neighbourhoods, which may be broken up ``depth`` more times."""
+    blocked, _ = _in_blocks(members, capacity)
+    roots = materialize(_linked(_own_cells(blocked, "buckets", "doc_id AS root"), profiles, scheme))
+    outcomes = aggregate(roots, ["anchor", "doc_id"], {"root": "min(root)", "joined": "any(joined)"})
+    divided = blocked.where("n_blocks > 1").join(outcomes, ["anchor", "doc_id"])
+    stray_blocks = f"sum(if(joined, 0, least(weight, {capacity}))) / {capacity}"
+    divided, (n_stray_blocks,) = measured(divided, stray_blocks)
+    if not n_stray_blocks:
+        return roots
+    needed = _of_members(profiles, divided)
+    if depth and n_stray_blocks > _STRAY_BLOCKS:
+        loads = aggregate(divided, ["anchor"], {"load": stray_blocks, "n_rows": "count(*)"})
+        loose = Lookup.of(loads.where(f"load > {_STRAY_BLOCKS}"), ["anchor"])
+        if loose.n_keys:
+            parts = _broken_up(loose.matched(divided), needed, scheme)
+            roots = roots.union(_links(parts, _of_members(profiles, parts), scheme, capacity, depth - 1))
+            divided = loose.unmatched(divided)
+    return roots.union(_linked(_crossing_cells(divided, capacity), needed, scheme))
 
 
 def _near_links(texts: DataFrame, entries: DataFrame, scheme: MinHashScheme, capacity: int) -> DataFrame:
@@ -81,14 +128,7 @@ def _near_links(texts: DataFrame, entries: DataFrame, scheme: MinHashScheme, cap
     members = _neighbourhoods(entries)
     profile = text_column(texts, "text", scheme.profiles, PROFILE).alias("profile")
     profiles = spool(_of_members(texts, members).select("doc_id", profile).select("doc_id", "profile.*"))
-    blocked, _ = _in_blocks(members, capacity)
-    roots = materialize(_linked(_own_cells(blocked), profiles, scheme))
-    outcomes = aggregate(roots, ["anchor", "doc_id"], {"root": "min(root)", "joined": "any(joined)"})
-    divided = blocked.where("n_blocks > 1").join(outcomes, ["anchor", "doc_id"])
-    divided, (n_strays,) = measured(divided, "count_if(NOT joined)")
-    if n_strays:
-        roots = roots.union(_linked(_crossing_cells(divided, capacity), _of_members(profiles, divided), scheme))
-    return roots.select("doc_id", "root")
+    return _links(members, profiles, scheme, capacity, _DEPTH).select("doc_id", "root")
 
 
 def duplicate_classes(

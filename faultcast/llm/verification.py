@@ -17,6 +17,13 @@ ROOTS = "anchor long, doc_id long, root long, joined boolean"
 _ROWS_AT_ONCE = 512
 
 
+def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """Each cell's anchor and rows, from batches that are sorted by cell."""
+    lots = (batch.slice(i, _ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), _ROWS_AT_ONCE))
+    for (anchor, *_), rows in groupby((row for lot in lots for row in lot.to_pylist()), itemgetter(*CELL)):
+        yield anchor, list(rows)
+
+
 class _Sets:
     """Non-empty sets of 64-bit values, renumbered so that intersections are counted by marking."""
 
@@ -78,10 +85,8 @@ class CellLinker:
         return roots
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lots = (batch.slice(i, _ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), _ROWS_AT_ONCE))
         found = []
-        for (anchor, *_), rows in groupby((row for lot in lots for row in lot.to_pylist()), itemgetter(*CELL)):
-            cell = list(rows)
+        for anchor, cell in cells_of(batches):
             roots = self.roots(cell).tolist()
             found += [
                 {"anchor": anchor, "doc_id": row["doc_id"], "root": root, "joined": root == roots[0]}

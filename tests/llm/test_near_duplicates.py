@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faultcast.llm import near_duplicates
 from faultcast.llm.components import connected_components
 from faultcast.llm.minhash import MinHashScheme
 from faultcast.llm.near_duplicates import deduplicated, duplicate_classes
+from faultcast.llm.telling_shingles import telling_shingles
 from faultcast.llm.verification import CellLinker
 from faultcast.session import small_frame
 from tests.llm.samples import cluttered, documents, prose, words
@@ -56,6 +58,39 @@ def test_a_crowded_group_split_into_blocks_loses_no_link(tight):
     assert sorted(duplicate_classes(documents(tight, texts), TRIPLES, block_shingles=8000).collect()) == expected
 
 
+def templated(page: int, n_own_words: int) -> str:
+    return " ".join([*words(0, 200), *(f"{page}-{n}" for n in range(n_own_words))])
+
+
+def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatch):
+    texts = [templated(page, 22 + page % 20) for page in range(400)]
+    texts += [templated(page, 20) for page in range(0, 400, 5)] + [templated(400, 12)]
+    n_compared, link = [], near_duplicates._linked
+
+    def counting(cells, *arguments):
+        n_compared.append(cells.count())
+        return link(cells, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counting)
+    expected = brute_force(texts, TRIPLES)
+    assert 300 < sum(kept for *_, kept in expected) < 400
+    assert sorted(duplicate_classes(documents(spark, texts), TRIPLES, block_shingles=3000).collect()) == expected
+    # In blocks of four, comparing each with each would send every page to about 200 cells.
+    assert sum(n_compared) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_linked_sets_share_a_telling_shingle_that_allows_both_sizes(percent):
+    chance = np.random.default_rng(percent)
+    anchor, *sets = [np.flatnonzero(chance.random(12) < share) for share in [0.5, *np.linspace(0.6, 0.95, 150)]]
+    telling = [dict(zip(*telling_shingles(one, anchor, percent), strict=True)) for one in sets]
+    pairs = combinations(zip(map(set, sets), telling, strict=True), 2)
+    linked = [(a, b, of_a, of_b) for (a, of_a), (b, of_b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+    assert linked
+    for a, b, of_a, of_b in linked:
+        assert any(of_a[shingle] >= len(b) and of_b[shingle] >= len(a) for shingle in of_a.keys() & of_b.keys())
+
+
 def test_thresholds_and_odd_texts(spark):
     distinct = [f"w{n}" for n in range(22)]
     texts = [" ".join(distinct), " ".join(distinct[:19]), " ".join(distinct[4:]), None, "", " \n", ""]
