@@ -1,5 +1,6 @@
 """Reading and writing CSV, text and Parquet files. Compressed files are read by their suffix."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from faultcast.functions.sql import quoted
 from faultcast.operators.ordering import numbered
-from faultcast.storage import exists, glob, materialize
+from faultcast.storage import entries, glob, is_file, materialize, write_bytes
 
 _CSV = {"escape": '"', "timeZone": "UTC"}
 _CSV_WRITING = {
@@ -21,33 +22,38 @@ _CSV_WRITING = {
 # An unquoted empty field is always null. Naming a null marker that never occurs keeps "" an empty string.
 _CSV_READING = {**_CSV, "nullValue": "\0null\0"}
 
+_OWNER_MARK = "_FAULTCAST"
+# What writers leave in a table's folder: data files, partitions, markers and checksums.
+_TABLE_ENTRY = re.compile(r"part-.+|\w+=.+|_.+|\..+\.crc")
+
 
 def is_parquet(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def _is_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
-    """Whether a path holds nothing but an earlier table, finished or not."""
-    if exists(spark, f"{path}/_SUCCESS"):
-        return True
-    beginnings = ("part-", "_", ".", *[f"{name}=" for name in partition_by])
-    return all(entry.rpartition("/")[2].startswith(beginnings) for entry in glob(spark, f"{path}/*"))
+def _is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether a path is unused, or holds nothing but what :func:`write_table` began or finished there."""
+    if is_file(spark, path):
+        return False
+    names = {entry.rpartition("/")[2] for entry in entries(spark, path)} - {"_temporary"}
+    return not names or (_OWNER_MARK in names and all(map(_TABLE_ENTRY.fullmatch, names)))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
     """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
 
-    CSV holds arrays as JSON text. ``options`` go to Spark's writer. That empties the folder first, so a
-    folder with other content is refused.
+    CSV holds arrays as JSON text. ``options`` go to Spark's writer. That empties the folder first, so only
+    a table that this function wrote is replaced. A file, another program's table or any other content is refused.
     """
-    if not _is_replaceable(rows.sparkSession, path, partition_by):
-        raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+    if not _is_replaceable(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a table of this library and will not be replaced")
     if not is_parquet(path):
         arrays = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}
         rows, options = rows.withColumns(arrays), _CSV_WRITING | options
     file_format = "parquet" if is_parquet(path) else "csv"
     writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
+    write_bytes(rows.sparkSession, f"{path}/{_OWNER_MARK}")
     if partition_by and not glob(rows.sparkSession, f"{path}/{partition_by[0]}=*"):
         # Without rows there is no partition, and so no file that would hold the columns.
         rows.limit(0).write.save(path, file_format, "append", **options)

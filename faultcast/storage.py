@@ -19,22 +19,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+def _sorted_paths(spark: SparkSession, statuses) -> list[str]:
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     if not paths:
         return []
     # One call into the JVM for all paths, not several for each.
     return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return _sorted_paths(spark, file_system.globStatus(location))
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in a folder, whose name is taken literally; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    return _sorted_paths(spark, file_system.listStatus(location)) if file_system.exists(location) else []
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write one small file, creating its folders and replacing earlier content."""
     file_system, location = _locate(spark, path)

@@ -28,6 +28,33 @@ def test_tables_survive_a_round_trip_and_replace_earlier_ones(spark, tmp_path, n
     assert sorted(row.value for row in copy.collect()) == [row[2] for row in rows]
 
 
+@pytest.mark.parametrize(
+    ("target", "files"),
+    [
+        ("feed.csv", ["feed.csv"]),
+        ("checkout", ["checkout/.git/HEAD"]),
+        ("theirs.parquet", ["theirs.parquet/_SUCCESS", "theirs.parquet/part-00000.parquet"]),
+        ("run[1]", ["run[1]/notes.txt"]),
+    ],
+)
+def test_what_others_made_is_never_replaced(spark, tmp_path, target, files):
+    for name in files:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path / target))
+    assert all((tmp_path / name).read_text() == "kept" for name in files)
+
+
+def test_an_interrupted_table_is_replaced_but_not_one_that_was_added_to(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    write_table(spark.range(1), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
