@@ -1,10 +1,11 @@
-"""BM25 (Robertson and Zaragoza, 2009): statistics of a whole corpus, and an inverted index of one shard.
+"""BM25 (Robertson and Zaragoza, 2009): statistics of a whole corpus, and inverted indexes of parts of it.
 
 Terms are the runs of letters of a text, with A to Z in lower case.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from faultcast.llm.batches import bounds_of, map_batches, owners, ranges, slices, tally
-from faultcast.llm.words import LETTERS, Words, scrambled
+from faultcast.llm.words import LETTERS, Words
 
 K1, B = 1.2, 0.75
 
@@ -22,6 +23,11 @@ _TEXT_BITS = 20
 _COUNTERS, _STRIPE = 1 << 20, 1 << 10
 _STRIPES = "stripe long, counts binary"
 
+# A term that links more than this share of all pairs of a query and a text is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 300
+# How many terms are multiplied, and how many pairs are listed, at a time.
+_STEP_TERMS, _STEP_PAIRS = 1 << 9, 1 << 18
+
 
 @dataclass(frozen=True)
 class Postings:
@@ -96,40 +102,70 @@ class CorpusStatistics:
         damping = K1 * (1 - B + B * postings.text_lengths * (self.n_documents / max(self.n_words, 1)))
         return rarity * postings.frequencies * (K1 + 1) / (postings.frequencies + damping[postings.texts])
 
-    def topics(self, texts: pa.Array) -> pa.Array:
-        """For each text one of its terms, ``topic``, and a bound on the documents that hold it, ``reach``.
 
-        The term is drawn by weighted min-hashing, so two texts agree on it about as often as their BM25
-        weights overlap. Texts without a telling term have topic 0, which any document may have.
-        """
-        postings = Postings.of(texts)
-        draws = self.weights(postings) / -np.log(((scrambled(postings.terms) >> 12) + 0.5) / 2.0**52)
-        best = np.zeros(len(texts))
-        np.maximum.at(best, postings.texts, draws)
-        won = np.flatnonzero((draws == best[postings.texts]) & (draws > 0))
-        topic, reach = np.zeros(len(texts), np.int64), np.full(len(texts), self.n_documents)
-        topic[postings.texts[won]] = postings.terms[won]
-        reach[postings.texts[won]] = self.document_frequencies[postings.counters[won]]
-        return pa.StructArray.from_arrays([topic, reach], ["topic", "reach"])
+@dataclass
+class InvertedIndex:
+    """The distinct ``terms`` in ascending order, each with a list of ``sizes`` of the ``texts`` and ``weights``."""
 
+    terms: np.ndarray
+    sizes: np.ndarray
+    texts: np.ndarray
+    weights: np.ndarray
+    n_texts: int
 
-class ShardIndex:
-    """An inverted index of some texts, each of which can be put to it as a query."""
+    @cached_property
+    def _bounds(self) -> np.ndarray:
+        return bounds_of(self.sizes)
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        postings = Postings.of(texts)
-        weights = statistics.weights(postings)
-        _, list_lengths = tally(postings.terms)
-        self._texts, self._weights, self._n_texts = postings.texts, weights, len(texts)
-        starts, lengths = np.repeat(bounds_of(list_lengths)[:-1], list_lengths), np.repeat(list_lengths, list_lengths)
-        # Terms without weight, or in a single text, cannot add to another text's score.
-        useful = np.flatnonzero((weights > 0) & (lengths > 1))
-        by_text = np.sort(postings.texts[useful] << 40 | useful) & (1 << 40) - 1
-        self._list_starts, self._list_lengths = starts[by_text], lengths[by_text]
-        self._query_bounds = bounds_of(np.bincount(postings.texts[useful], minlength=len(texts)))
+    @cached_property
+    def _lists_by_text(self) -> list[np.ndarray]:
+        ends = np.cumsum(np.bincount(self.texts, minlength=self.n_texts))
+        return np.split(owners(self.sizes)[np.argsort(self.texts, kind="stable")], ends[:-1])
+
+    def _entries(self, lists: np.ndarray) -> np.ndarray:
+        return ranges(self._bounds[lists], self.sizes[lists])
+
+    def _matrix(self, lists: np.ndarray, weighted: bool) -> np.ndarray:
+        matrix, entries = np.zeros((len(lists), self.n_texts), np.float32), self._entries(lists)
+        matrix[owners(self.sizes[lists]), self.texts[entries]] = self.weights[entries] if weighted else 1
+        return matrix
+
+    def only(self, wanted: np.ndarray) -> "InvertedIndex":
+        """The index of the texts that a mask selects, which are numbered anew."""
+        kept = np.flatnonzero(wanted.take(self.texts))
+        sizes = np.diff(np.searchsorted(kept, self._bounds))
+        texts = (np.cumsum(wanted) - 1).take(self.texts[kept])
+        return InvertedIndex(self.terms[sizes > 0], sizes[sizes > 0], texts, self.weights[kept], int(wanted.sum()))
 
     def scores(self, query: int) -> np.ndarray:
-        """The score of every other text for the distinct terms of the whole text numbered ``query``."""
-        terms = slice(self._query_bounds[query], self._query_bounds[query + 1])
-        entries = ranges(self._list_starts[terms], self._list_lengths[terms])
-        return np.bincount(self._texts.take(entries), self._weights.take(entries), self._n_texts).astype(float)
+        """The score of every text for the distinct terms of the whole text numbered ``query``."""
+        entries = self._entries(self._lists_by_text[query])
+        return np.bincount(self.texts.take(entries), self.weights.take(entries), self.n_texts).astype(float)
+
+    def scores_for(self, queries: "InvertedIndex") -> np.ndarray:
+        """Like :meth:`scores`, with a row for each text of another index, in single precision."""
+        places = np.searchsorted(queries.terms, self.terms)
+        held = np.flatnonzero(places < len(queries.terms))
+        held = held[queries.terms[places[held]] == self.terms[held]]
+        n_pairs = queries.sizes[places[held]].astype(np.int64) * self.sizes[held]
+        scores = np.zeros((queries.n_texts, self.n_texts), np.float32)
+        dense = n_pairs > _DENSE_SHARE * scores.size
+        for lists in np.split(held[dense], range(_STEP_TERMS, dense.sum(), _STEP_TERMS)):
+            scores += queries._matrix(places[lists], weighted=False).T @ self._matrix(lists, weighted=True)
+        steps = np.flatnonzero(np.diff(np.cumsum(n_pairs[~dense]) // _STEP_PAIRS)) + 1
+        for lists in np.split(held[~dense], steps):
+            entries, asked = self._entries(lists), np.repeat(places[lists], self.sizes[lists])
+            cells = queries.texts.take(queries._entries(asked)) * np.int64(self.n_texts)
+            cells += np.repeat(self.texts[entries], queries.sizes[asked])
+            np.add.at(scores.reshape(-1), cells, np.repeat(self.weights[entries], queries.sizes[asked]))
+        return scores
+
+
+class ShardIndex(InvertedIndex):
+    """The index of some texts, weighted by the statistics of their corpus."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
+        postings = Postings.of(texts)
+        weights = statistics.weights(postings).astype(np.float32)
+        useful = weights > 0
+        super().__init__(*tally(postings.terms[useful]), postings.texts[useful], weights[useful], len(texts))

@@ -1,33 +1,40 @@
 """Packing documents into training sequences by lexical retrieval, so that a window holds related texts.
 
-BM25 statistics are counted over the whole corpus. Documents are then shuffled once, by a characteristic
-term, and cut into shards of bounded size. In a shard, each window's seed document is put to an inverted
-index, and its best unused neighbours fill the window. The neighbour that overflows seeds the next one, so
-only a shard's last window is ever short.
+Each window's seed document is put to the BM25 indexes of the whole corpus, and its best unused neighbours
+fill the window. The neighbour that overflows seeds the next one. Many such chains advance side by side, so
+that one pass over the indexes serves a block of seeds; a seed whose hits were taken by others asks again.
+At last the ends of all chains are packed together with the few documents left, so only one window is short.
+
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import map_batches, plain_text, slices, text_column
-from faultcast.llm.bm25 import CorpusStatistics, ShardIndex
+from faultcast.llm.batches import bounds_of
+from faultcast.llm.bm25 import InvertedIndex
+from faultcast.llm.indexed_corpus import IndexedCorpus, Neighbours
 from faultcast.llm.tokens import ByteLevelBpe
-from faultcast.session import shuffle_partitions
+from faultcast.session import shuffle_partitions, small_frame
+from faultcast.storage import work_folder
 
 _PIECES = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
     "relevance double, ids binary"
 )
-# The share of a partition that one topic may fill. A larger topic is dealt over several.
-_TOPIC_SHARE = 1 / 16
+# One pass serves so many seeds at most, which are at most this share of all documents and fill so many shards.
+_BLOCK_SEEDS, _BLOCK_SHARE, _BLOCK_SHARDS = 1 << 12, 1 / 16, 8
+# The hits that all tasks of a pass return together, and that one seed gets at first. Neither limits its choice.
+_PASS_HITS, _SEED_HITS = 1 << 21, 1 << 9
+# Every document counts for so many bytes more than its text, so that a run of empty ones is bounded too.
+_ROW_BYTES = 128
+_WRITTEN_PIECES = 1 << 16
 
 
 class Piece(NamedTuple):
@@ -39,8 +46,8 @@ class Piece(NamedTuple):
     relevance: float | None
 
 
-def fill_windows(lengths: list[int], contents: np.ndarray, index: ShardIndex, capacity: int) -> Iterator[Piece]:
-    """Lay out a shard's documents. Those with equal ``contents`` share a window only if nothing else is left."""
+def fill_windows(lengths: list[int], contents: np.ndarray, index: InvertedIndex, capacity: int) -> Iterator[Piece]:
+    """Lay out an index's documents. Those with equal ``contents`` share a window only if nothing else is left."""
     barred = np.zeros(len(lengths))
     n_unused, window, overflow = len(lengths), 0, None
     while n_unused or overflow:
@@ -66,48 +73,113 @@ def fill_windows(lengths: list[int], contents: np.ndarray, index: ShardIndex, ca
             overflow = (last, length) if length < lengths[last] else None
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A partition's rows in runs of about ``size`` bytes of text."""
-    rest = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        parts = [rows[part] for part in slices(rows["text"], size)]
-        yield from parts[:-1]
-        rest = parts[-1:]
-    yield from rest
-
-
-@dataclass(frozen=True)
-class _Packer:
-    tokenizer: ByteLevelBpe
-    statistics: CorpusStatistics
-    capacity: int
-    end_id: int
-    shard_bytes: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence, encode = TaskContext.get().partitionId() << 32, None
-        for shard in _shards(batches, self.shard_bytes):
-            encode = encode or self.tokenizer.encoder()
-            texts = shard["text"]
-            ids = [np.append(encode(text), np.uint32(self.end_id)).astype("<u4") for text in texts.to_pylist()]
-            lengths = [len(document) for document in ids]
-            contents = texts.dictionary_encode().indices.to_numpy()
-            pieces = list(fill_windows(lengths, contents, ShardIndex(texts, self.statistics), self.capacity))
-            document, start, length, window, offset, relevance = zip(*pieces, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": shard["doc_id"].take(list(document)),
-                    "doc_tokens": np.take(lengths, document),
-                    "start": np.array(start),
-                    "length": np.array(length),
-                    "sequence_id": first_sequence + np.array(window),
-                    "offset": np.array(offset),
-                    "relevance": pa.array(relevance, pa.float64()),
-                    "ids": pa.array([ids[p.document][p.start : p.start + p.length].tobytes() for p in pieces]),
-                }
-            )
-            first_sequence += window[-1] + 1
+class _Layout:
+    """Decides where every token of a corpus goes, one window after the other."""
+
+    def __init__(self, corpus: IndexedCorpus, capacity: int, shard_bytes: int):
+        self._corpus, self._capacity, self._shard_bytes = corpus, capacity, shard_bytes
+        self._sizes = corpus.n_bytes + _ROW_BYTES
+        self._unused = np.ones(len(corpus.lengths), bool)
+        # The documents that overflowed, each with its first token still to place and the window that it seeds.
+        self._waiting: dict[int, tuple[int, int]] = {}
+
+    def pieces(self) -> Iterator[Piece]:
+        depth = least_depth = max(_SEED_HITS // self._corpus.n_tasks, 1)
+        drained = False
+        while not drained and self._sizes[self._unused].sum() > self._shard_bytes:
+            seeds, n_served = self._seeds(depth), 0
+            for seed, found in zip(seeds.tolist(), self._corpus.search(seeds, self._unused, depth), strict=True):
+                if self._unused[seed] or seed in self._waiting:
+                    pieces = self._windows(seed, found)
+                    if not pieces:
+                        drained |= found.complete and self._unused.sum() <= self._capacity
+                        continue
+                    self._place(pieces)
+                    yield from pieces
+                n_served += 1
+            if 2 * n_served < len(seeds):
+                depth *= 2
+            elif n_served == len(seeds):
+                depth = max(depth // 2, least_depth)
+        yield from self._rest()
+
+    def _seeds(self, depth: int) -> np.ndarray:
+        """The next block: documents that overflowed, and while there is room unused ones, which start new chains."""
+        most = min(_BLOCK_SEEDS, int(_BLOCK_SHARE * len(self._unused)), _PASS_HITS // (depth * self._corpus.n_tasks))
+        most = max(most, 1)
+        seeds = np.array([*self._waiting, *np.flatnonzero(self._unused)[:most]][:most])
+        return np.sort(seeds[bounds_of(self._sizes[seeds])[:-1] < _BLOCK_SHARDS * self._shard_bytes])
+
+    def _candidates(self, seed: int, found: Neighbours) -> Iterator[tuple[int, float]]:
+        """The hits that are still unused, best first. A text comes a second time only if no other is left."""
+        contents, free = self._corpus.contents, self._unused[found.documents] & (found.documents != seed)
+        seen, copies = {contents[seed]}, []
+        for document, score in zip(found.documents[free].tolist(), found.scores[free].tolist(), strict=True):
+            if contents[document] in seen:
+                copies.append((document, score))
+            else:
+                seen.add(contents[document])
+                yield document, score
+        if found.complete:
+            yield from copies
+
+    def _windows(self, seed: int, found: Neighbours) -> list[Piece]:
+        """The rest of a seed and the neighbours that fill its last window; nothing if too few were found."""
+        lengths, capacity = self._corpus.lengths, self._capacity
+        start, first_window = self._waiting.get(seed, (0, seed + 1 << 32))
+        pieces = [
+            Piece(seed, cut, min(lengths[seed] - cut, capacity), window, 0, None)
+            for window, cut in enumerate(range(start, lengths[seed], capacity), first_window)
+        ]
+        filled, window = pieces[-1].length, pieces[-1].window
+        for document, score in self._candidates(seed, found):
+            if filled == capacity:
+                break
+            pieces.append(Piece(document, 0, min(lengths[document], capacity - filled), window, filled, score))
+            filled += pieces[-1].length
+        return pieces if filled == capacity else []
+
+    def _place(self, pieces: list[Piece]) -> None:
+        self._unused[[piece.document for piece in pieces]] = False
+        self._waiting.pop(pieces[0].document, None)
+        last = pieces[-1]
+        if last.start + last.length < self._corpus.lengths[last.document]:
+            self._waiting[last.document] = last.start + last.length, last.window + 1
+
+    def _rest(self) -> Iterator[Piece]:
+        """The ends of the chains and the unused documents, which are now few enough for one index."""
+        documents = np.array(sorted([*self._waiting, *np.flatnonzero(self._unused)]), np.int64)
+        starts = np.array([self._waiting.get(document, (0, 0))[0] for document in documents.tolist()], np.int64)
+        lengths, contents = (self._corpus.lengths[documents] - starts).tolist(), self._corpus.contents[documents]
+        for piece in fill_windows(lengths, contents, self._corpus.index_of(documents), self._capacity):
+            yield piece._replace(document=documents[piece.document], start=starts[piece.document] + piece.start)
+
+
+def _placements(corpus: IndexedCorpus, pieces: tuple[Piece, ...]) -> pa.Table:
+    document, start, length, window, offset, relevance = zip(*pieces, strict=True)
+    return pa.table(
+        {
+            "shard": corpus.shard.take(document),
+            "row": corpus.row.take(document),
+            "start": np.array(start),
+            "length": np.array(length),
+            "sequence_id": np.array(window),
+            "offset": np.array(offset),
+            "relevance": pa.array(relevance, pa.float64()),
+        }
+    )
+
+
+def _cut(shard: pa.Table, placements: pa.Table) -> pa.Table:
+    """The pieces of a shard's documents, with their ids."""
+    lengths, ids = shard["lengths"][0].values.to_numpy(), np.frombuffer(shard["ids"][0].as_py(), "<u4")
+    row, start, length = (placements[name].to_numpy() for name in ("row", "start", "length"))
+    firsts = bounds_of(lengths)[row] + start
+    return pa.table(
+        {"doc_id": shard["doc_ids"][0].values.take(row), "doc_tokens": lengths[row]}
+        | {name: placements[name] for name in ("start", "length", "sequence_id", "offset", "relevance")}
+        | {"ids": [ids[first:end].tobytes() for first, end in zip(firsts, firsts + length, strict=True)]}
+    )
 
 
 def pack_by_retrieval(
@@ -118,20 +190,21 @@ def pack_by_retrieval(
     Returns a row per piece: ``length`` of its document's ``doc_tokens`` ids from ``start`` on, which lie at
     ``offset`` in the sequence ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers.
     ``relevance`` is the document's BM25 score for the window's seed, and null for the seed itself.
+    ``shard_bytes`` is how much text one index holds; a seed's neighbours come from all of them.
 
     A null or empty text is just ``end_id``, and a long one spans windows. Every row is packed, also with a
-    null or repeated id. Ties, and seeds without a related text, take the shard's next unused document.
+    null or repeated id. Ties, and seeds without a related text, take the unused document with the smallest id.
     Other columns are ignored. Sequence ids are unique but have gaps.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), plain_text())
-    statistics = CorpusStatistics.of(texts)
-    n_partitions = min(math.ceil((statistics.n_bytes + 1) / shard_bytes), shuffle_partitions(documents.sparkSession))
-    routed = texts.withColumn("route", text_column(texts, "text", statistics.topics, "topic long, reach long"))
-    together = int(_TOPIC_SHARE * statistics.n_documents / n_partitions) + 1
-    salt = F.expr(f"pmod(xxhash64(doc_id, text), route.reach div {together} + 1)")
-    dealt = routed.repartition(n_partitions, "route.topic", salt)
-    ordered = dealt.sortWithinPartitions("route.topic", "doc_id", "text").drop("route")
-    return map_batches(ordered, _Packer(tokenizer, statistics, capacity, end_id, shard_bytes), _PIECES)
+    spark, corpus = documents.sparkSession, IndexedCorpus(documents, tokenizer, end_id, shard_bytes)
+    if not len(corpus.lengths):
+        return small_frame(spark, [], _PIECES)
+    path = work_folder(spark, "placements")
+    for pieces in batched(_Layout(corpus, capacity, shard_bytes).pieces(), _WRITTEN_PIECES):
+        spark.createDataFrame(_placements(corpus, pieces)).write.mode("append").parquet(path)
+    sides = corpus.shards.select("shard", "doc_ids", "lengths", "ids"), spark.read.parquet(path)
+    shards, placements = (side.repartition(shuffle_partitions(spark), "shard").groupBy("shard") for side in sides)
+    return shards.cogroup(placements).applyInArrow(_cut, _PIECES)
 
 
 def sequences_of(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from faultcast.llm import packing
 from faultcast.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
 from faultcast.llm.packing import pack_by_retrieval, sequences_of
 from faultcast.llm.queries import TOKENIZER
@@ -25,6 +26,15 @@ def ids_of(content: bytes) -> list[int]:
     return np.frombuffer(content, "<u4").tolist()
 
 
+def all_scores(texts: list[str]) -> np.ndarray:
+    """BM25 by its formula, with a row for each text as the query."""
+    bags = [Counter(text.split()) for text in texts]
+    counts = np.array([[bag[term] for bag in bags] for term in set().union(*bags)]).T
+    holding, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarities = np.maximum(np.log((len(texts) - holding + 0.5) / (holding + 0.5)), 0)
+    return (counts > 0) @ (rarities * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean()))).T
+
+
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(n, 5 + 3 * n) for n in range(40)]
     bags = [Counter(text.split()) for text in texts]
@@ -69,6 +79,36 @@ def test_a_window_is_filled_with_the_seeds_neighbours_but_not_its_copies(spark,
     assert (pieces.relevance.isna() == (pieces.offset == 0)).all() and pieces.relevance.min() > 0
 
 
+@pytest.mark.parametrize("few_hits", [False, True])
+def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, tokenizer, monkeypatch, few_hits):
+    if few_hits:
+        monkeypatch.setattr(packing, "_SEED_HITS", 1)
+    texts = [prose(n, 6 + n % 20) for n in range(96)]
+    rows = documents(spark, texts).repartition(3)
+    pieces = pack_by_retrieval(rows, tokenizer, capacity=128, end_id=0, shard_bytes=2_000).toPandas()
+    placed, scores = pieces.sort_values("offset"), all_scores(texts)
+    seeds, found = placed.groupby("sequence_id").doc_id.transform("first"), placed.offset > 0
+    assert placed.relevance[found].tolist() == pytest.approx(scores[seeds[found], placed.doc_id[found]], rel=1e-5)
+
+    def takes_the_best(window: list[int], unused: set[int]) -> bool:
+        own, places = scores[window[0]], range(1, len(window))
+        return all(own[window[n]] > own[other] - 1e-4 for n in places for other in unused - {*window[:n]})
+
+    windows, unused = placed.groupby("sequence_id").doc_id.agg(list).tolist(), set(range(len(texts)))
+    while window := next((window for window in windows if takes_the_best(window, unused)), None):
+        windows.remove(window)
+        unused -= set(window)
+    assert not windows and not unused
+    assert (pieces.groupby("sequence_id").length.sum() < 128).sum() <= 1
+
+
+def test_shards_of_nothing_but_copies_and_empty_texts_fill_their_windows(spark, tokenizer):
+    rows = documents(spark, [" cat dog"] * 14 + [""] * 18)
+    pieces = pack_by_retrieval(rows, tokenizer, capacity=20, end_id=0, shard_bytes=500).toPandas()
+    assert pieces.groupby("doc_id").length.sum().tolist() == [3] * 14 + [1] * 18
+    assert pieces.groupby("sequence_id").length.sum().tolist() == [20] * 3
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark, tokenizer):
     rows = small_frame(spark, [(None, " a"), (1, None), (1, None)], "doc_id long, text string")
     pieces = pack_by_retrieval(rows, tokenizer, capacity=8, end_id=5).collect()
