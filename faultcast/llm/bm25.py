@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faultcast.llm.batches import bounds_of, map_batches, owners, ranges, slices, tally
 from faultcast.llm.words import LETTERS, Words
@@ -19,9 +20,10 @@ K1, B = 1.2, 0.75
 
 # A posting is one 64-bit value: the term's hash, followed by the number of the text in its batch.
 _TEXT_BITS = 20
-# Document frequencies are counted in a hash table of fixed size, which is added up stripe by stripe.
-_COUNTERS, _STRIPE = 1 << 20, 1 << 10
-_STRIPES = "stripe long, counts binary"
+# A task counts so many postings before it passes their sums on.
+_COUNTED_POSTINGS = 1 << 22
+# The numbers of texts and words are summed under keys that sort before all terms.
+_TOTALS = [-2, -1]
 
 # A term that links more than this share of all pairs of a query and a text is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 300
@@ -47,57 +49,62 @@ class Postings:
         entries, frequencies = tally(words.hashes() << _TEXT_BITS | owners(lengths).view(np.uint64))
         return cls(entries >> _TEXT_BITS, (entries & (1 << _TEXT_BITS) - 1).view(np.int64), frequencies, lengths)
 
-    @property
-    def counters(self) -> np.ndarray:
-        return (self.terms & _COUNTERS - 1).view(np.int64)
 
+def _matches(terms: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``terms`` that are among the ascending ``known``, and where each term belongs there."""
+    places = np.searchsorted(known, terms)
+    inside = np.flatnonzero(places < len(known))
+    return inside[known[places[inside]] == terms[inside]], places
 
-def _stripes(table: np.ndarray) -> pa.RecordBatch:
-    rows = table.reshape(-1, _STRIPE)
-    used = np.flatnonzero(rows.any(axis=1))
-    return pa.record_batch({"stripe": used, "counts": pa.array([rows[i].tobytes() for i in used], pa.binary())})
 
-
-def _added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    table = np.zeros(_COUNTERS + _STRIPE, np.int64)
-    for batch in batches:
-        for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-            table.reshape(-1, _STRIPE)[stripe] += np.frombuffer(counts, np.int64)
-    return table
+def _summed(held: list[np.ndarray]) -> pa.RecordBatch:
+    terms, counts = tally(np.concatenate(held))
+    return pa.record_batch({"term": terms.view(np.int64), "n": counts})
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's document frequencies, followed by its numbers of texts, words and bytes."""
-    table = np.zeros(_COUNTERS + _STRIPE, np.int64)
+    """Partial sums of a partition's document frequencies, followed by its numbers of texts and words."""
+    held, totals = [], np.zeros(len(_TOTALS), np.int64)
     for batch in batches:
         texts = batch["text"].fill_null("")
         for part in slices(texts):
             postings = Postings.of(texts[part])
-            np.add.at(table, postings.counters, 1)
-            n_bytes = pc.sum(pc.binary_length(texts[part])).as_py()
-            table[_COUNTERS : _COUNTERS + 3] += len(postings.text_lengths), postings.text_lengths.sum(), n_bytes
-    yield _stripes(table)
+            totals += len(postings.text_lengths), postings.text_lengths.sum()
+            held.append(postings.terms)
+            if sum(map(len, held)) >= _COUNTED_POSTINGS:
+                yield _summed(held)
+                held = []
+    if held:
+        yield _summed(held)
+    yield pa.record_batch({"term": _TOTALS, "n": totals})
 
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What BM25 needs to know of all documents. Its size is fixed: terms that share a counter add up."""
+    """What BM25 needs to know of all documents. A term missing from the ascending ``terms`` is in just one."""
 
+    terms: np.ndarray
     document_frequencies: np.ndarray
-    n_documents: int
-    n_words: int
-    n_bytes: int
+    n_documents: int = 0
+    n_words: int = 0
 
     @classmethod
     def of(cls, documents: DataFrame) -> "CorpusStatistics":
-        counted = map_batches(documents.select("text"), _count, _STRIPES).repartition("stripe")
-        totals = counted.mapInArrow(lambda batches: iter([_stripes(_added(batches))]), _STRIPES)
-        table = _added(totals.toArrow().to_batches())
-        return cls(table[:_COUNTERS].astype(np.float32), *table[_COUNTERS : _COUNTERS + 3].tolist())
+        counted = map_batches(documents.select("text"), _count, "term long, n long")
+        summed = counted.groupBy("term").agg(F.sum("n").alias("n")).where("n > 1 OR term < 0")
+        terms, counts = (column.to_numpy() for column in summed.toArrow().sort_by("term").columns)
+        return cls(terms[terms >= 0].view(np.uint64), counts[terms >= 0], *counts[terms < 0].tolist())
+
+    def holding(self, terms: np.ndarray) -> np.ndarray:
+        """How many documents hold each of some terms of the corpus."""
+        found, places = _matches(terms, self.terms)
+        counts = np.ones(len(terms), np.int64)
+        counts[found] = self.document_frequencies[places[found]]
+        return counts
 
     def weights(self, postings: Postings) -> np.ndarray:
         """What each posting adds to its text's score. A term in over half of all documents adds nothing."""
-        holding = self.document_frequencies[postings.counters]
+        holding = self.holding(postings.terms)
         rarity = np.log(np.maximum((self.n_documents - holding + 0.5) / (holding + 0.5), 1))
         damping = K1 * (1 - B + B * postings.text_lengths * (self.n_documents / max(self.n_words, 1)))
         return rarity * postings.frequencies * (K1 + 1) / (postings.frequencies + damping[postings.texts])
@@ -144,9 +151,7 @@ class InvertedIndex:
 
     def scores_for(self, queries: "InvertedIndex") -> np.ndarray:
         """Like :meth:`scores`, with a row for each text of another index, in single precision."""
-        places = np.searchsorted(queries.terms, self.terms)
-        held = np.flatnonzero(places < len(queries.terms))
-        held = held[queries.terms[places[held]] == self.terms[held]]
+        held, places = _matches(self.terms, queries.terms)
         n_pairs = queries.sizes[places[held]].astype(np.int64) * self.sizes[held]
         scores = np.zeros((queries.n_texts, self.n_texts), np.float32)
         dense = n_pairs > _DENSE_SHARE * scores.size

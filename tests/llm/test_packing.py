@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,13 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     assert index.scores(0)[1:] == pytest.approx([bm25(bags[30], bag) for bag in bags[31:]], rel=1e-5)
 
 
+def test_rare_terms_keep_their_weight_among_very_many_common_ones(spark):
+    terms = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    texts = [" ".join(terms[:2_000]), " ".join(terms[1_000:3_000]), *[" ".join(terms[3_000:])] * 5]
+    index = ShardIndex(pa.array(texts), CorpusStatistics.of(documents(spark, texts).repartition(3)))
+    assert index.scores(0) == pytest.approx(all_scores(texts)[0], rel=1e-5)
+
+
 def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, tokenizer):
     texts = [prose(n, n * 7 % 90, "fi") for n in range(200)] + [None, "", "a <|endoftext|> b", prose(1, 60_000)]
     texts += [" a" * 63, " a" * 64, " a" * 127]
