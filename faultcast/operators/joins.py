@@ -58,20 +58,24 @@ class Lookup:
         return rows.join(self._heavy, self.keys).unionByName(rest)
 
 
-def salted_join(rows: DataFrame, lookup: Lookup, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: Lookup, spread_by: str, how: str = "inner", columns: Sequence[str] | None = None
+) -> DataFrame:
     """Join through a shuffle in one scan of ``rows``, for a lookup table that grows in step with them.
 
-    The rows of a key that would overload a task are dealt over several by their column ``spread_by``.
+    The rows of a key that would overload a task are dealt over several by their column ``spread_by``, or
+    by all their columns if that is ``*``. They get the table's ``columns``, by default all of them.
     """
     spark, keys = rows.sparkSession, lookup.keys
+    table = lookup.table if columns is None else lookup.table.select(*keys, *columns)
     limit = task_rows(spark)
     if lookup.largest <= limit:
-        return rows.join(lookup.table.hint("merge"), keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     crowded = lookup.table.where(f"n_rows > {limit}").orderBy(F.desc("n_rows"), *keys).limit(broadcast_rows(spark))
     salts = F.broadcast(crowded.selectExpr(*keys, f"ceil(n_rows / {limit}) AS _salts"))
     left = rows.join(salts, keys, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_salts, 1))"))
     every_salt = F.expr("explode(sequence(0, nvl(_salts, 1) - 1))")
-    right = lookup.table.join(salts, keys, "left").withColumn("_salt", every_salt)
+    right = table.join(salts, keys, "left").withColumn("_salt", every_salt)
     return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -3,7 +3,11 @@
 A Spark window sends each group to one task, which fails for a whole table or a dominant key. Here the
 rows are cut into *slabs*: ranges of about equal size in the order (keys, order columns). The window runs
 within each slab. Only the first group of a slab can have begun earlier, so what it has to inherit is one
-row per slab, which is broadcast.
+row per slab.
+
+Both steps take as many levels as the number of slabs needs. Ranges are cut into finer ranges, so that no task
+sorts more than a bounded sample, and the slabs' totals are summed up and down a tree, so that none sees more
+than a few of them.
 
 The cut points come from a sample, but they only balance the work: results are exact for any cut points,
 and since these are frozen into the plan, a retried task sees the same slabs. The input is scanned
@@ -13,17 +17,28 @@ several times, so pass a stored table or a materialized result.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from faultcast.functions.sql import computed_once
+from faultcast.functions.sql import aggregate, computed_once
+from faultcast.operators.joins import Lookup, salted_join
 from faultcast.session import shuffle_partitions, task_rows
+from faultcast.storage import materialize
 
-_MAX_SLABS = 32_768
 _SLABS_PER_PARTITION = 16
 _SAMPLES_PER_SLAB = 30
+# One level cuts a range into at most so many parts, and one node of the tree sums so many slabs or nodes.
+_CUT_FAN, _CARRY_FAN = 4096, 64
+
+
+class _Total(NamedTuple):
+    """An aggregate ``of_rows`` in a slab, and how to ``merge`` a column of such values of consecutive slabs."""
+
+    of_rows: Column
+    merge: Callable[[str], Column]
 
 
 def with_bucket(rows: DataFrame, value: str, cuts: str, n_cuts: int, name: str) -> DataFrame:
@@ -39,32 +54,70 @@ def with_bucket(rows: DataFrame, value: str, cuts: str, n_cuts: int, name: str)
     return computed_once(rows, name, F.col(name))
 
 
-def _cut_points(rows: DataFrame, position: Column, n_rows: int, slab_rows: int | None) -> tuple[Column | None, int]:
-    """A constant sorted array of positions that divide the rows evenly, and its length."""
-    spark = rows.sparkSession
-    slab_rows = min(slab_rows or math.inf, task_rows(spark))
-    n_slabs = min(math.ceil(n_rows / slab_rows), shuffle_partitions(spark) * _SLABS_PER_PARTITION, _MAX_SLABS)
-    if n_slabs < 2:
-        return None, 0
-    sample = rows.sample(min(1.0, n_slabs * _SAMPLES_PER_SLAB / n_rows), seed=1).select(position.alias("at"))
-    evenly = f"transform(sequence(1L, {n_slabs - 1}L), i -> get(drawn, int(i * size(drawn) div {n_slabs})))"
-    text, n_cuts = (
-        sample.selectExpr("sort_array(collect_list(at)) AS drawn")
-        .selectExpr(f"{evenly} AS cuts")
-        .selectExpr("filter(cuts, (cut, i) -> NOT cut <=> get(cuts, i - 1)) AS cuts")
-        .selectExpr("to_json(cuts)", "size(cuts)")
-        .first()
-    )
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["at"].dataType))), n_cuts
+def _with_cuts(samples: DataFrame, n_parts: int) -> DataFrame:
+    """Replace each sorted array ``_drawn`` by ``_cuts``: its distinct values that divide it evenly."""
+    evenly = f"transform(sequence(1L, {n_parts - 1}L), i -> get(_drawn, int(i * size(_drawn) div {n_parts})))"
+    spaced = samples.selectExpr("* EXCEPT (_drawn)", f"{evenly} AS _cuts")
+    return spaced.withColumn("_cuts", F.expr("filter(_cuts, (cut, i) -> NOT cut <=> get(_cuts, i - 1))"))
+
+
+def _narrowed(ranged: DataFrame, n_parts: int) -> DataFrame:
+    """Move each row into the part of its ``_range`` that lies between two of its ``_cuts``."""
+    part = {
+        "_range": f"_range * {n_parts} + _passed",
+        "_below": "coalesce(get(_cuts, _passed - 1), _below)",
+        "_above": "coalesce(get(_cuts, _passed), _above)",
+    }
+    bucketed = with_bucket(ranged, "_position", "_cuts", n_parts - 1, "_passed")
+    return bucketed.withColumns({name: F.expr(value) for name, value in part.items()}).drop("_cuts", "_passed")
+
+
+def _first_ranges(placed: DataFrame, n_rows: int, n_parts: int) -> DataFrame:
+    """Cut all rows by their ``_position``, at points that become a constant of the plan."""
+    sample = placed.select("_position").sample(min(1.0, n_parts * _SAMPLES_PER_SLAB / n_rows), seed=1)
+    drawn = sample.selectExpr("sort_array(collect_list(_position)) AS _drawn")
+    (text,) = _with_cuts(drawn, n_parts).selectExpr("to_json(_cuts)").first()
+    kind = placed.schema["_position"].dataType
+    cuts, unbounded = F.sort_array(F.from_json(F.lit(text), ArrayType(kind))), F.lit(None).cast(kind)
+    whole = {"_cuts": cuts, "_range": F.lit(0).cast("long"), "_below": unbounded, "_above": unbounded}
+    return _narrowed(placed.withColumns(whole), n_parts)
+
+
+def _finer_ranges(ranged: DataFrame, n_rows: int, n_ranges: int, n_parts: int) -> DataFrame:
+    """Cut each range again, at points that are stored in a table and reach its rows through a shuffle."""
+    share = min(1.0, n_ranges * n_parts * _SAMPLES_PER_SLAB / n_rows)
+    between_cuts = "sort_array(collect_list(if(_below <=> _position, NULL, _position)))"
+    summary = {"_drawn": between_cuts, "n_rows": f"ceil(count(*) / {share}D)"}
+    cuts = _with_cuts(aggregate(ranged.sample(share, seed=n_ranges), ["_range"], summary), n_parts)
+    return _narrowed(salted_join(ranged, Lookup.of(cuts, ["_range"]), "*", "left", ["_cuts"]), n_parts)
+
+
+def _with_carry(totals: DataFrame, keys: Sequence[str], merges: Mapping[str, Column], n_slabs: int) -> DataFrame:
+    """Add ``_carry`` to the totals of each group and slab: the merged totals of the group's earlier slabs.
+
+    Slabs are merged into parents, whose carries are found in the same way. A parent's carry then stands in
+    for all that precedes its children, as a row ahead of them.
+    """
+    family = totals.withColumn("_parent", F.expr(f"_slab div {_CARRY_FAN}"))
+    if n_slabs > _CARRY_FAN:
+        family = materialize(family)
+        parents = family.groupBy(*keys, "_parent").agg(*[merge.alias(name) for name, merge in merges.items()])
+        n_parents = math.ceil(n_slabs / _CARRY_FAN)
+        above = _with_carry(parents.withColumnRenamed("_parent", "_slab"), keys, merges, n_parents)
+        leading = above.selectExpr(*keys, "_slab AS _parent", "-1L AS _slab", "_carry.*")
+        family = family.unionByName(leading, allowMissingColumns=True)
+    earlier = Window.partitionBy(*keys, "_parent").orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*[merge.over(earlier).alias(name) for name, merge in merges.items()])
+    return family.withColumn("_carry", carry).where("_slab >= 0")
 
 
 @dataclass(frozen=True)
 class _Slabs:
-    """Rows with their ``_slab``. Odd slabs hold the rows that equal a cut point, even ones the rest."""
+    """Rows with their ``_slab``. Each range has an odd one for the rows that equal its cut, and an even one."""
 
     rows: DataFrame
     keys: Sequence[str]
-    divided: bool
+    n_ranges: int
 
     @classmethod
     def cut(
@@ -75,53 +128,50 @@ class _Slabs:
         n_rows: int | None = None,
         slab_rows: int | None = None,
     ) -> "_Slabs":
+        spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+        slab_rows = min(slab_rows or math.inf, task_rows(spark))
+        wanted = min(math.ceil(n_rows / slab_rows), shuffle_partitions(spark) * _SLABS_PER_PARTITION)
+        if wanted < 2:
+            return cls(computed_once(rows, "_slab", F.lit(0)), keys, 1)
+
         # The cast makes the fields nullable like those of the cut points, which saves a copy per comparison.
         position = F.struct(*keys, *order).cast(rows.selectExpr(*keys, *order).schema.toNullable())
-        cuts, n_cuts = _cut_points(rows, position, rows.count() if n_rows is None else n_rows, slab_rows)
-        if not n_cuts:
-            return cls(computed_once(rows, "_slab", F.lit(0)), keys, divided=False)
+        n_ranges = min(wanted, _CUT_FAN)
+        ranged = _first_ranges(rows.withColumn("_position", position), n_rows, n_ranges)
+        while n_ranges < wanted:
+            n_parts = min(math.ceil(wanted / n_ranges), _CUT_FAN)
+            ranged, n_ranges = _finer_ranges(ranged, n_rows, n_ranges, n_parts), n_ranges * n_parts
 
         def in_group_of(cut: str) -> str:
             return " AND ".join([f"{cut} IS NOT NULL", *(f"{cut}.{key} <=> {key}" for key in keys)])
 
-        below, above = "get(_cuts, _passed - 1)", "get(_cuts, _passed)"
-        placed = rows.withColumns({"_cuts": cuts, "_position": position})
-        slabbed = with_bucket(placed, "_position", "_cuts", n_cuts, "_passed").selectExpr(
-            "* EXCEPT (_cuts, _position, _passed)",
-            f"2 * _passed - int({below} <=> _position) AS _slab",
-            f"{in_group_of(below)} AS _continues",
-            f"{in_group_of(below)} OR {in_group_of(above)} AS _straddles",
+        slabbed = ranged.selectExpr(
+            "* EXCEPT (_position, _range, _below, _above)",
+            "2 * _range - int(_below <=> _position) AS _slab",
+            f"{in_group_of('_below')} AS _continues",
+            f"{in_group_of('_below')} OR {in_group_of('_above')} AS _straddles",
         )
-        return cls(slabbed, keys, divided=True)
-
-    def inherit(
-        self,
-        local: DataFrame,
-        totals: Mapping[str, Column],
-        carry: Callable[[WindowSpec], Column],
-        updates: Mapping[str, Column],
-    ) -> DataFrame:
+        return cls(slabbed, keys, n_ranges)
+
+    def inherit(self, local: DataFrame, totals: Mapping[str, _Total], updates: Mapping[str, Column]) -> DataFrame:
         """Correct per-slab results in ``local`` by what earlier slabs of the same group hold.
 
-        ``totals`` summarise a slab, ``carry`` reads those summaries through a window over the group's
-        slabs, and ``updates`` are the corrected columns, which find the carried value in ``_carry``.
+        ``updates`` are the corrected columns. They find the ``totals`` of the earlier slabs in ``_carry`` and,
+        if there can be any, those of the row's slab in ``_own``.
         """
-        if not self.divided:
+        if self.n_ranges == 1:
             return local.drop("_slab")
-        group = [*self.keys, "_straddles"]
-        carried = (
-            self.rows.where("_straddles")
-            .groupBy(*group, "_slab", "_continues")
-            .agg(*[total.alias(name) for name, total in totals.items()])
-            .select("_slab", "_continues", carry(Window.partitionBy(*group).orderBy("_slab")).alias("_carry"))
-            .where("_continues")
-        )
-        joined = local.join(F.broadcast(carried), ["_slab", "_continues"], "left")
-        return joined.withColumns(dict(updates)).drop("_slab", "_continues", "_straddles", "_carry")
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+        place = ["_slab", "_continues"]
+        straddling = self.rows.where("_straddles").groupBy(*self.keys, *place)
+        summed = straddling.agg(F.count("*").alias("_n"), *[of.of_rows.alias(name) for name, of in totals.items()])
+        merges = {name: total.merge(name) for name, total in totals.items()}
+        carried = _with_carry(summed, self.keys, merges, 2 * self.n_ranges).where("_continues")
+        carried = carried.select(*place, "_carry", F.struct(*totals).alias("_own"), F.col("_n").alias("n_rows"))
+        if self.n_ranges <= _CUT_FAN:
+            joined = local.join(F.broadcast(carried.drop("n_rows")), place, "left")
+        else:
+            joined = salted_join(local, Lookup.of(carried, place), "*", "left", ["_carry", "_own"])
+        return joined.withColumns(dict(updates)).drop(*place, "_straddles", "_carry", "_own")
 
 
 def running(
@@ -145,10 +195,7 @@ def running(
     so_far = Window.partitionBy(*keys, "_slab").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return slabs.inherit(
         slabs.rows.withColumns({name: fold(value).over(so_far) for name, (fold, value) in folds.items()}),
-        totals={name: fold(value) for name, (fold, value) in folds.items()},
-        carry=lambda across: F.struct(
-            *[fold(name).over(_before(across)).alias(name) for name, (fold, _) in folds.items()]
-        ),
+        totals={name: _Total(fold(value), fold) for name, (fold, value) in folds.items()},
         updates={name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in sums}
         | {name: F.expr(f"least({name}, _carry.{name})") for name in minima},
     )
@@ -168,9 +215,8 @@ def with_previous(
     in_slab = Window.partitionBy(*keys, "_slab").orderBy(*order)
     return slabs.inherit(
         slabs.rows.withColumn("previous", F.lag(values).over(in_slab)),
-        totals={"_last": F.max_by(values, F.struct(*order))},
-        carry=lambda across: F.lag("_last").over(across),
-        updates={"previous": F.coalesce("previous", "_carry")},
+        totals={"_last": _Total(F.max_by(values, F.struct(*order)), lambda name: F.max_by(name, "_slab"))},
+        updates={"previous": F.coalesce("previous", "_carry._last")},
     )
 
 
@@ -182,12 +228,12 @@ def with_average_rank(rows: DataFrame, keys: Sequence[str], value: str, name: st
     """
     slabs = _Slabs.cut(rows, keys, [value])
     on_cut = F.col("_slab") % 2 == 1
-    salted = slabs.rows.withColumn("_salt", F.when(on_cut, F.xxhash64(*rows.columns) % _MAX_SLABS))
+    n_salts = shuffle_partitions(rows.sparkSession) * _SLABS_PER_PARTITION
+    salted = slabs.rows.withColumn("_salt", F.when(on_cut, F.xxhash64(*rows.columns) % n_salts))
     in_slab = Window.partitionBy(*keys, "_slab", "_salt").orderBy(value)
-    local_rank = F.when(on_cut, (F.col("_carry.size") + 1) / 2).otherwise(F.col(name))
+    local_rank = F.when(on_cut, (F.col("_own._size") + 1) / 2).otherwise(F.col(name))
     return slabs.inherit(
         salted.withColumn(name, (F.rank().over(in_slab) + F.count("*").over(in_slab)) / 2).drop("_salt"),
-        totals={"size": F.count("*")},
-        carry=lambda across: F.struct("size", F.sum("size").over(_before(across)).alias("below")),
-        updates={name: local_rank + F.coalesce("_carry.below", F.lit(0))},
+        totals={"_size": _Total(F.count("*"), F.sum)},
+        updates={name: local_rank + F.coalesce("_carry._size", F.lit(0))},
     )

@@ -11,7 +11,7 @@ from faultcast.operators.grid import WindowGrid
 from faultcast.operators.joins import Lookup
 from faultcast.operators.quantiles import Quantile, grouped_quantiles, table_quantiles
 from faultcast.operators.vectors import sum_over_partitions
-from faultcast.session import small_frame
+from faultcast.session import in_parallel, small_frame
 from faultcast.storage import materialize
 
 N_ROWS = 9000
@@ -70,6 +70,28 @@ def test_ties_share_their_average_rank(rows, skewed):
     assert result.place.tolist() == skewed.sort_values("id").groupby("key").tied.rank().tolist()
 
 
+def test_slabs_are_cut_and_summed_over_several_levels(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "_CUT_FAN", 4)
+    monkeypatch.setattr(ordering, "_CARRY_FAN", 5)
+    session = spark.newSession()
+    session.conf.set("spark.faultcast.taskRows", 200)
+    rows = materialize(session.createDataFrame(pa.Table.from_pandas(skewed)).replace("7", None, "key"))
+    totals, steps, ranks = in_parallel(
+        session,
+        [
+            lambda: by_id(ordering.running(rows, ["key"], ["id"], {"n_rows": rows.id}, {"least": rows.holed})),
+            lambda: by_id(ordering.with_previous(rows, ["key"], ["id"], ["holed"]).select("id", "previous.holed")),
+            lambda: by_id(ordering.with_average_rank(rows, [], "tied", "place")),
+        ],
+    )
+    ordered = skewed.sort_values("id", ignore_index=True)
+    assert list(totals.columns) == [*skewed.columns, "n_rows", "least"]
+    assert totals.n_rows.tolist() == ordered.groupby("key").id.cumsum().tolist()
+    assert totals.least.fillna(np.inf).tolist() == ordered.fillna(np.inf).groupby("key").holed.cummin().tolist()
+    np.testing.assert_array_equal(steps.holed, ordered.groupby("key").holed.shift())
+    assert ranks.place.tolist() == ordered.tied.rank().tolist()
+
+
 def test_one_group_and_one_value_are_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.faultcast.taskRows", 100)
