@@ -29,7 +29,7 @@ def plain_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
     """Have Spark hand small batches to Python, unless the session has chosen a size itself.
 
     Each batch is held several times outside the JVM's heap, by allocators that keep their peak. At Spark's
@@ -47,7 +47,7 @@ def text_column(
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return F.arrow_udf(over_texts, returns)(plain_text(name))
 
 
@@ -55,7 +55,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for rows that hold texts or other large values."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.llm import warc
+from faultcast.llm.bpe import BpeCodec
 from faultcast.llm.chat import rotate_perspectives, with_token_masks
 from faultcast.llm.cross_polytope import CosineIndex
+from faultcast.llm.divergence import DivergenceAudit
 from faultcast.llm.extraction import ContentModel, labelled_by_markup
 from faultcast.llm.kd_search import exact_top_k
 from faultcast.llm.language import LanguageModel
 from faultcast.llm.layouts import example_layouts
+from faultcast.llm.merkle import MerkleManifest, row_hash, verified
 from faultcast.llm.minhash import MinHashScheme
 from faultcast.llm.mixing import Mix, weights_in_turn
 from faultcast.llm.near_duplicates import duplicate_classes
@@ -26,6 +29,7 @@ from faultcast.sources.landed import LandedTables
 from faultcast.storage import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.7
 SEQUENCE_TOKENS = 1024
@@ -121,3 +125,27 @@ def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return training_mix(LandedTables(spark, folder).read("documents")).decisions()
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: how far each source's vocabulary is from every other's, and its fifty most telling terms."""
+    return DivergenceAudit().report(LandedTables(spark, folder).read("documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    codec = BpeCodec.from_file(vocabulary_file(RANKS))
+    decoded = codec.decode(codec.encode(LandedTables(spark, folder).read("documents")))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def checked_against_manifest(documents: DataFrame, presented_text: str) -> DataFrame:
+    """Build the manifest of ``documents``, and tell for each whether the text in another column passes for its own."""
+    described = ("doc_id", "source", "lang", "n_chars")
+    presented = {"presented": row_hash([*described, presented_text])}
+    entries = verified(MerkleManifest([*described, "text"]).entries(documents, presented), "presented")
+    siblings = "array_join(flatten(transform(proof, step -> step.before || step.after)), '')"
+    return entries.selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )

@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level BPE tokenizers split a text before they merge bytes.
-_PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The fast encoder's pattern matcher runs out of stack on runs of about a million like characters.
 _FAST_CHARS = 250_000
@@ -70,7 +70,7 @@ class ByteLevelBpe:
             for piece, rank in model["vocab"].items()
             if piece not in special
         }
-        return tiktoken.Encoding("byte-level", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
+        return tiktoken.Encoding("byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
     def encoder(self) -> Encode:
         """Build the tokenizer. This takes a moment, so do it once per task."""

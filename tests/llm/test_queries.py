@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import pandas as pd
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from faultcast.llm import queries, queries_sql
+from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
 from faultcast.session import in_parallel
 from faultcast.storage import spool
 from tests.compare import assert_same_rows, run_sql
@@ -20,8 +22,8 @@ DOCUMENTS = pa.schema(
 )
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 NAMES = (
-    "near_duplicate_classes archive_round_trip top_inner_products quality_scores main_texts languages "
-    "nearest_by_cosine packed_pieces rotated_dialogues source_mix"
+    "near_duplicate_classes archive_round_trip top_inner_products source_divergences quality_scores main_texts "
+    "languages nearest_by_cosine packed_pieces rotated_dialogues source_mix token_round_trip"
 ).split()
 
 
@@ -47,7 +49,7 @@ def write_corpus(folder, documents: list[tuple], labels: list[tuple]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", NAMES[:3])
+@pytest.mark.parametrize("name", NAMES[:4])
 def test_fixed_results_equal_their_sql(results, folder, name):
     assert_same_rows(results[name], run_sql(getattr(queries_sql, name.upper()), folder))
 
@@ -71,6 +73,16 @@ def test_every_page_gives_the_blocks_of_its_article(results, folder):
     assert (pages.n_chars == pages.text.str.len()).all() and not pages.text.str.contains("·|track").any()
 
 
+def test_token_digests_equal_those_of_another_encoder(results, folder):
+    rows = beside(results["token_round_trip"], folder, "documents")
+    encode = ByteLevelBpe.from_file(vocabulary_file(queries.TOKENIZER)).encoder()
+    assert len(rows) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
+    for row in rows.itertuples():
+        ids = encode(row.text)
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), sha256(ids.tobytes()).hexdigest())
+        assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()
+
+
 def test_the_other_queries_cover_their_tables(results, folder):
     n_documents = pq.read_metadata(f"{folder}/documents.parquet").num_rows
     pieces, mix = results["packed_pieces"].to_pandas(), results["source_mix"].to_pandas()
