@@ -12,6 +12,7 @@ from faultcast.models.network import Architecture
 from faultcast.models.scaler import Scaler
 from faultcast.session import small_frame
 from faultcast.sources.files import is_parquet, write_table
+from faultcast.sources.versions import Versions
 from faultcast.storage import exists
 
 CLASSIFIER, AUTOENCODER = "classifier", "autoencoder"
@@ -63,7 +64,8 @@ def load_models(spark: SparkSession, path: str, *names: str) -> list[Model | Non
     """Load models by name from a model folder, or from one ``.parquet`` table of models; None if absent."""
     tables = [path] if is_parquet(path) else [f"{path}/{name}.parquet" for name in names]
     found = {}
-    if tables := [table for table in tables if exists(spark, table)]:
+    published = [Versions.of(spark, table).current() for table in tables]
+    if tables := [table for table in published if exists(spark, table)]:
         stored = spark.read.schema(SCHEMA).parquet(*tables).where(F.col("model_name").isin(*names))
         found = {row.model_name: Model.from_row(row) for row in stored.collect()}
     return [found.get(name) for name in names]

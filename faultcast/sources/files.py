@@ -1,15 +1,19 @@
 """Reading and writing CSV, text and Parquet files. Compressed files are read by their suffix."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from faultcast import storage
 from faultcast.functions.sql import quoted
 from faultcast.operators.ordering import numbered
-from faultcast.storage import entries, glob, is_file, materialize, write_bytes
+from faultcast.sources.csv_records import csv_records, has_quoted_breaks
+from faultcast.sources.versions import Versions
 
 _CSV = {"escape": '"', "timeZone": "UTC"}
 _CSV_WRITING = {
@@ -22,6 +26,10 @@ _CSV_WRITING = {
 # An unquoted empty field is always null. Naming a null marker that never occurs keeps "" an empty string.
 _CSV_READING = {**_CSV, "nullValue": "\0null\0"}
 
+# Suffixes of the compressions that cannot be read from the middle, and how much they commonly shrink a feed.
+_UNSPLITTABLE, _COMPRESSION_RATIO = (".gz", ".deflate", ".lz4", ".snappy", ".zst"), 8
+
+# The last file written to a table. It holds the schema and, for CSV, whether any value has a line break.
 _OWNER_MARK = "_FAULTCAST"
 # What writers leave in a table's folder: data files, partitions, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.+|\w+=.+|_.+|\..+\.crc")
@@ -33,52 +41,159 @@ def is_parquet(path: str) -> bool:
 
 def _is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether a path is unused, or holds nothing but what :func:`write_table` began or finished there."""
-    if is_file(spark, path):
+    if storage.is_file(spark, path):
         return False
-    names = {entry.rpartition("/")[2] for entry in entries(spark, path)} - {"_temporary"}
+    names = {entry.rpartition("/")[2] for entry in storage.entries(spark, path)} - {"_temporary"}
     return not names or (_OWNER_MARK in names and all(map(_TABLE_ENTRY.fullmatch, names)))
 
 
+def _write_csv(rows: DataFrame, path: str, options: Mapping[str, str | int]) -> bool:
+    """Write headed CSV, and tell whether some value holds a line break."""
+    breaks = [rf"{quoted(name)} RLIKE '[\r\n]'" for name, kind in rows.dtypes if kind == "string"]
+
+    def write(observed: DataFrame) -> None:
+        observed.write.options(**_CSV_WRITING | options).csv(path)
+
+    _, (found,) = storage.measured(rows, f"any({' OR '.join(['false', *breaks])})", store=write)
+    return bool(found) or any(re.search(r"[\r\n]", name) for name in rows.columns)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
     """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
 
-    CSV holds arrays as JSON text. ``options`` go to Spark's writer. That empties the folder first, so only
-    a table that this function wrote is replaced. A file, another program's table or any other content is refused.
+    The table is published only once it is complete, so a failed write leaves the earlier one in place, and the
+    rows may be read from that one. It is kept as a version; see :class:`faultcast.sources.versions.Versions`.
+    A file, another program's table or any other content at the path is refused.
+
+    Only Parquet is partitioned, and CSV holds arrays as JSON text. ``options`` go to Spark's writer.
     """
-    if not _is_replaceable(rows.sparkSession, path):
+    spark, versions = rows.sparkSession, Versions.of(rows.sparkSession, path)
+    if not _is_replaceable(spark, path):
         raise FileExistsError(f"{path} holds something other than a table of this library and will not be replaced")
+    with storage.staging_folder(spark, versions.folder) as staged:
+        mark = {}
+        if is_parquet(path):
+            rows.write.options(**options).parquet(staged, partitionBy=list(partition_by) or None)
+            if partition_by and not any("=" in entry.rpartition("/")[2] for entry in storage.entries(spark, staged)):
+                # Without rows there is no partition, and so no file that would show other readers the columns.
+                rows.limit(0).write.parquet(staged, "append")
+        else:
+            arrays = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}
+            rows = rows.withColumns(arrays)
+            mark["line_breaks"] = _write_csv(rows, staged, options)
+        storage.write_json(spark, f"{staged}/{_OWNER_MARK}", mark | {"schema": rows.schema.jsonValue()})
+        versions.publish(staged)
+
+
+def replace_days(rows: DataFrame, path: str, column: str, days: Sequence[date], **options: str | int) -> None:
+    """Replace some ``days`` of a Parquet table that :func:`write_table` partitioned by the date ``column``.
+
+    Rows of other days are left out, and a day without rows ends up empty. Each day is published on its own once
+    all are written, so after a failure every day is either the old or the new one.
+    """
+    spark, versions = rows.sparkSession, Versions.of(rows.sparkSession, path)
+    versions.settle()
+    if not (stored := _mark_of(spark, path).get("schema")):
+        raise FileNotFoundError(f"{path} holds no table of this library to replace days in")
+    if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored)}:
+        raise ValueError(f"the new days have other columns than the rest of {path}: write the whole table anew")
+    with storage.staging_folder(spark, versions.folder) as staged:
+        rows.where(F.col(column).isin(*days)).write.partitionBy(column).options(**options).parquet(staged)
+        for name in (f"{column}={day}" for day in sorted(set(days))):
+            if not storage.exists(spark, f"{staged}/{name}"):
+                rows.drop(column).limit(0).write.parquet(f"{staged}/{name}")
+            versions.of_part(name).publish(f"{staged}/{name}")
+    spark.catalog.refreshByPath(path)
+
+
+def _mark_of(spark: SparkSession, path: str) -> dict:
+    mark = f"{path}/{_OWNER_MARK}"
+    return json.loads(storage.read_bytes(spark, mark) or "{}") if storage.is_file(spark, mark) else {}
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, back: int = 0) -> DataFrame:
+    """Read a table by its suffix, as it is or as it was ``back`` writes ago.
+
+    A table that :func:`write_table` wrote knows its schema. Other CSV takes an extra scan to guess the types.
+    """
+    versions = Versions.of(spark, path)
+    if back > len(earlier := versions.earlier() if back else []):
+        raise FileNotFoundError(f"{path} has only {len(earlier)} earlier versions")
+    folder = earlier[-back] if back else versions.current()
+    mark = _mark_of(spark, folder)
+    if schema is None and mark:
+        schema = StructType.fromJson(mark["schema"])
     if not is_parquet(path):
-        arrays = {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}
-        rows, options = rows.withColumns(arrays), _CSV_WRITING | options
-    file_format = "parquet" if is_parquet(path) else "csv"
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    writer.save(path, file_format, "overwrite", partitionOverwriteMode="static", **options)
-    write_bytes(rows.sparkSession, f"{path}/{_OWNER_MARK}")
-    if partition_by and not glob(rows.sparkSession, f"{path}/{partition_by[0]}=*"):
-        # Without rows there is no partition, and so no file that would hold the columns.
-        rows.limit(0).write.save(path, file_format, "append", **options)
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read what :func:`write_table` wrote. Without a schema, CSV takes an extra scan to guess its types."""
+        return _read_csv(spark, folder, schema, header=True, multiline=mark.get("line_breaks", True))
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if is_parquet(path):
-        return reader.parquet(path)
-    return reader.options(**_CSV_READING).csv(path, header=True, multiLine=True, inferSchema=schema is None)
+    rows = reader.parquet(folder)
+    for name, waiting in ({} if back else versions.interrupted_parts()).items():
+        rows = rows.unionByName(reader.option("basePath", waiting.removesuffix(name)).parquet(waiting))
+    return rows
+
+
+def _has_large_archives(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether some compressed file holds more than one task should parse."""
+    files = spark.read.format("binaryFile").load(paths)
+    if not any(file.endswith(_UNSPLITTABLE) for file in files.inputFiles()):
+        return False
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not files.where(F.col("length") > task_bytes // _COMPRESSION_RATIO).isEmpty()
+
+
+def _guessed_schema(records: DataFrame, names: Sequence[str]) -> StructType:
+    spark = records.sparkSession
+    texts = getattr(records.select("record")._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    guessed = DataFrame(spark.read.options(**_CSV_READING, inferSchema=True, lineSep="\0")._jreader.csv(texts), spark)
+    kinds = [field.dataType for field in guessed.schema] + [StringType()] * len(names)
+    return StructType(list(map(StructField, names, kinds)))
+
+
+def _without_headers(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records that are rows. Reading them fails if a file's header does not hold just these ``names``."""
+    written = F.from_csv("record", ", ".join(f"c{place} string" for place in range(len(names) + 1)), _CSV_READING)
+    expected = F.struct(*[F.lit(name).alias(f"c{place}") for place, name in enumerate(names)])
+    differs = F.lower(F.to_json(written)) != F.lower(F.to_json(expected))
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema: "), "file"))
+    return records.where(F.when(F.col("row_no").isNotNull(), True).when(differs, refusal).otherwise(False))
+
+
+def _read_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType | str | None,
+    header: bool,
+    multiline: bool,
+    number_as: str | None = None,
+) -> DataFrame:
+    """Parse CSV in as many tasks as its size calls for: by Spark's reader where that can split the files."""
+    reader = spark.read.options(**_CSV_READING, header=header, enforceSchema=False)
+    if not _has_large_archives(spark, paths) and not (multiline and has_quoted_breaks(spark, paths)):
+        rows = reader.csv(paths, schema, inferSchema=schema is None)
+        return with_file_order(rows, number_as) if number_as else rows
+    declared = reader.csv(paths, schema, multiLine=multiline).schema
+    records = _without_headers(csv_records(spark, paths, header, multiline), declared.names)
+    schema = _guessed_schema(records, declared.names) if schema is None else declared
+    values = F.inline(F.array(F.from_csv("record", schema.toDDL(), _CSV_READING)))
+    return records.select(values, F.col("row_no").alias(number_as)) if number_as else records.select(values)
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str | list[str], column_names: Sequence[str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    column_names: Sequence[str] | None = None,
+    multiline: bool = False,
+    number_as: str | None = None,
 ) -> DataFrame:
     """A CSV feed with every column declared as text, so that a bad value spoils only its own field.
 
-    The names come from the header, which must agree across files, unless ``column_names`` says that
-    there is none. ``multiline`` allows line breaks inside quotes; a file can then not be split over tasks.
+    The names come from the header, which must agree across files, unless ``column_names`` says that there is
+    none. ``multiline`` allows line breaks inside quotes, at the cost of a scan that looks for them. A feed that
+    has no column ``number_as`` gets one, which numbers its rows from 1 by file name and place.
     """
-    options = {**_CSV_READING, "header": not column_names, "multiLine": multiline}
-    names = column_names or spark.read.options(**options).csv(path).columns
+    names = column_names or spark.read.options(**_CSV_READING).csv(path, header=True, multiLine=multiline).columns
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**options).csv(path, schema, enforceSchema=False)
+    return _read_csv(spark, path, schema, not column_names, multiline, None if number_as in names else number_as)
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -93,5 +208,5 @@ def with_file_order(rows: DataFrame, name: str) -> DataFrame:
         "_split": "_metadata.file_block_start",
         "_step": "monotonically_increasing_id()",
     }
-    placed = materialize(rows.selectExpr("*", *[f"{source} AS {part}" for part, source in place.items()]))
+    placed = storage.materialize(rows.selectExpr("*", *[f"{source} AS {part}" for part, source in place.items()]))
     return numbered(placed, list(place), name).drop(*place)

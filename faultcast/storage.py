@@ -2,10 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,24 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return _sorted_paths(spark, file_system.listStatus(location)) if file_system.exists(location) else []
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to an unused path, creating that path's folders."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new folder to write to and move into place. Whatever is still there afterwards is removed."""
+    file_system, location = _locate(spark, f"{parent}/staged-{uuid.uuid4().hex}")
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write one small file, creating its folders and replacing earlier content."""
     file_system, location = _locate(spark, path)
@@ -106,19 +125,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, **options: str | int) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for wide rows of which most passes need few columns."""
     path = work_folder(rows.sparkSession, "spool")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(
-    rows: DataFrame, *aggregates: str, store: Callable[[DataFrame], Any] = materialize
+    rows: DataFrame, *aggregates: str | Column, store: Callable[[DataFrame], Any] = materialize
 ) -> tuple[Any, list]:
     """``store(rows)``, and the values of some SQL aggregates over the rows, taken in the same pass."""
     observation = Observation()
-    named = [F.expr(aggregate).alias(f"measure_{i}") for i, aggregate in enumerate(aggregates)]
+    columns = [F.expr(aggregate) if isinstance(aggregate, str) else aggregate for aggregate in aggregates]
+    named = [column.alias(f"measure_{i}") for i, column in enumerate(columns)]
     stored = store(rows.observe(observation, *named))
     # Spark reports nothing for a plan that it found to be empty.
     values = observation.get.values() if observation._jo.getRow().size() else rows.limit(0).agg(*named).first()
