@@ -4,14 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from faultcast.operators.blocks import BLOCK_KEY, by_block, sampled_blocks
+from faultcast.operators.blocks import BLOCK_KEY, by_block, packed, sampled_blocks, unpacked
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.operators.hopping import aggregate_windows
 from faultcast.operators.joins import Lookup
+from faultcast.operators.panes import Moment, window_moments
 from faultcast.operators.quantiles import Quantile
 from faultcast.schema import METRICS, TELEMETRY_FEATURES, TRENDED_METRICS
 from faultcast.sources.columns import FeedColumns
 
+# Where a sample lies in so many windows or more, merging their panes costs less than copying it into each.
+_PANED_OVERLAP = 8
+
 
 def _slope(metric: str) -> str:
     """Least-squares change per second. A single missing reading makes the trend untrustworthy, hence 0."""
@@ -34,6 +38,13 @@ def _definitions(columns: Sequence[str]) -> dict[str, str | Quantile]:
     return known
 
 
+def _moments(columns: Sequence[str]) -> dict[str, Moment]:
+    """Those of the :func:`_definitions` that can be merged from panes."""
+    kinds = ("mean", "std", "min", "max", "slope")
+    known = {f"{metric}_{kind}": Moment(kind, metric) for metric in METRICS if metric in columns for kind in kinds}
+    return known | {"n_samples": Moment("rows")}
+
+
 def blocked_samples(samples: DataFrame, grid: WindowGrid) -> DataFrame:
     """Each sample's node, time and metrics, once for every block that has a window which holds it."""
     metrics = [metric for metric in METRICS if metric in samples.columns]
@@ -57,10 +68,18 @@ def features_of_blocks(
     chosen = {name: known[name] for name in names if name in known} | extra
     if accuracy:
         chosen = {name: how.estimate(accuracy) if isinstance(how, Quantile) else how for name, how in chosen.items()}
-    totals = {name: how for name, how in chosen.items() if isinstance(how, str)}
+    blocked = blocked.drop(*[metric for metric in METRICS if not any(name.startswith(metric) for name in chosen)])
+    mergeable = _moments(blocked.columns) if grid.overlap >= _PANED_OVERLAP else {}
+    moments = {name: mergeable[name] for name in chosen if name in mergeable}
+    totals = {name: how for name, how in chosen.items() if isinstance(how, str) and name not in moments}
     quantiles = {name: how for name, how in chosen.items() if isinstance(how, Quantile)}
-    unused = [metric for metric in METRICS if not any(name.startswith(metric) for name in chosen)]
-    windows = aggregate_windows(blocked.drop(*unused), wanted, grid, totals, quantiles)
+    if not moments:
+        windows = aggregate_windows(blocked, wanted, grid, totals, quantiles)
+    else:
+        windows = window_moments(blocked, wanted.table, grid, moments)
+        if totals or quantiles:
+            others = packed(aggregate_windows(blocked, wanted, grid, totals, quantiles), [*totals, *quantiles], "rest")
+            windows = windows.join(others, BLOCK_KEY).withColumn("rest", unpacked("rest")).select("*", "rest.*")
     return windows.selectExpr("block", "node_id", "window_no", *chosen)
 
 

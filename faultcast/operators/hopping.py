@@ -14,7 +14,7 @@ from faultcast.operators.joins import Lookup
 from faultcast.operators.quantiles import Quantile, grouped_quantiles
 from faultcast.session import task_rows
 
-_WINDOW = [*BLOCK_KEY, "window_no"]
+WINDOW = [*BLOCK_KEY, "window_no"]
 
 
 def _timed(members: DataFrame, grid: WindowGrid) -> DataFrame:
@@ -26,7 +26,7 @@ def _members(blocked: DataFrame, grid: WindowGrid) -> DataFrame:
     return _timed(by_window(grid.holding(blocked)).where(f"{flag('windows')} = 1"), grid)
 
 
-def _member_lists(gathered: DataFrame, grid: WindowGrid) -> DataFrame:
+def member_lists(gathered: DataFrame, grid: WindowGrid) -> DataFrame:
     """One row for each of a block's ``windows``, with the array ``members`` of its rows.
 
     Collecting a list per window is slow. But with a block's rows in time order, each window is a slice of
@@ -44,7 +44,7 @@ def _member_lists(gathered: DataFrame, grid: WindowGrid) -> DataFrame:
         for name, edge in edges.items()
     ]
     windows = expand(aggregate(gathered, block, lists)).selectExpr("*", *places)
-    return windows.selectExpr(*_WINDOW, "slice(listed, start_place, end_place - start_place) AS members")
+    return windows.selectExpr(*WINDOW, "slice(listed, start_place, end_place - start_place) AS members")
 
 
 def _within_blocks(
@@ -57,17 +57,19 @@ def _within_blocks(
     """Shuffle each block to one task, and only there copy its rows into their windows."""
     gathered = blocked.join(wanted.drop("n_rows"), BLOCK_KEY).repartition(*BLOCK_KEY)
     if not quantiles:
-        return aggregate(_members(gathered, grid), _WINDOW, totals)
+        return aggregate(_members(gathered, grid), WINDOW, totals)
     # Infinity stands in for null in the lists: arrays without nulls are thinned and sorted in generated code.
     ranked, absent = {of.column for of in quantiles.values()}, "double('inf')"
     filled = gathered.withColumns({name: F.coalesce(name, F.lit(math.inf)) for name in ranked})
     ordered = [f"sort_array(array_remove(members.{of.column}, {absent})) AS {name}" for name, of in quantiles.items()]
     picked = [f"{quantile.of_sorted(name)} AS {name}" for name, quantile in quantiles.items()]
-    windows = _member_lists(filled, grid).selectExpr("*", *ordered).selectExpr(*_WINDOW, "members", *picked)
+    windows = member_lists(filled, grid).selectExpr("*", *ordered).selectExpr(*WINDOW, "members", *picked)
+    if not totals:
+        return windows.drop("members")
     # No list is empty. The outer variant only keeps Catalyst from slicing a second time to make sure.
-    members = _timed(windows.selectExpr(*_WINDOW, *quantiles, "inline_outer(members)"), grid)
+    members = _timed(windows.selectExpr(*WINDOW, *quantiles, "inline_outer(members)"), grid)
     members = members.withColumns({name: F.expr(f"nullif({name}, {absent})") for name in ranked})
-    return aggregate(members, _WINDOW, {**totals, **{name: f"max({name})" for name in quantiles}})
+    return aggregate(members, WINDOW, {**totals, **{name: f"max({name})" for name in quantiles}})
 
 
 def aggregate_windows(
@@ -91,8 +93,8 @@ def aggregate_windows(
     crowded = Lookup(wanted.table.where(f"n_rows > {limit}"), BLOCK_KEY)
     members = _members(crowded.matched(blocked).drop("n_rows"), grid)
     if quantiles:
-        reduced = grouped_quantiles(members, _WINDOW, quantiles, totals)
+        reduced = grouped_quantiles(members, WINDOW, quantiles, totals)
     else:
-        reduced = aggregate(members, _WINDOW, totals)
+        reduced = aggregate(members, WINDOW, totals)
     ordinary = _within_blocks(crowded.unmatched(blocked), wanted.table, grid, totals, quantiles)
     return ordinary.unionByName(reduced.repartition(*BLOCK_KEY))

@@ -38,6 +38,10 @@ WINDOW_STATS_OTHER_GRIDS = sql.statement(
     sql.SAMPLES, " UNION ALL ".join(f"FROM ({_on_grid(*grid)})" for grid in ((60, 15), (7, 3), (2, 5)))
 )
 
+HOUR_LONG_WINDOW_FEATURES = sql.statement(
+    sql.SAMPLES, sql.spine(size=60), sql.TELEMETRY_STATS, "SELECT * EXCLUDE (window_end) FROM stats"
+)
+
 TELEMETRY_SILENCES = sql.statement(
     sql.SAMPLES,
     sql.TICKETS,

@@ -9,9 +9,10 @@ from faultcast.features.flows import assign_addresses, node_flow_features
 from faultcast.features.fusion import Fusion
 from faultcast.features.labels import MetricRule, outage_labels, outage_ranges
 from faultcast.features.logs import log_features
-from faultcast.features.telemetry import window_features
+from faultcast.features.telemetry import blocked_samples, window_features
 from faultcast.operators.blocks import covered, spine_blocks
 from faultcast.operators.grid import WindowGrid
+from faultcast.operators.panes import panes_of
 from faultcast.schema import FLOW_FEATURES, METRICS, TELEMETRY_FEATURES, WINDOW_KEY, doubles
 from faultcast.session import small_frame
 from faultcast.sources.columns import FeedColumns
@@ -91,6 +92,22 @@ def test_a_busy_node_gets_exact_or_closely_estimated_tails(request, limits):
         assert low <= estimated[start] <= high
 
 
+@pytest.mark.parametrize("grid", [WindowGrid(60, 1), WindowGrid(50, 4)])
+def test_long_windows_are_merged_from_panes_without_losing_precision(spark, grid):
+    random = np.random.default_rng(2)
+    minutes, wobble = np.sort(random.uniform(0, 70, 3000).round(3)), random.integers(0, 64, 3000) / 64
+    samples = cpu_samples(spark, *zip(minutes.tolist(), (1e6 + wobble).tolist(), strict=True))
+    assert panes_of(blocked_samples(samples, grid), grid, {"n": "count(*)"}).count() <= 2 * 70
+    names = ["n_samples", *[f"cpu_pct_{kind}" for kind in ("mean", "min", "std", "slope")]]
+    windows = window_features(samples, grid, names)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange") < plan.index("partial_var_pop")
+    for start, found in by_minute(windows.withColumn("all", F.array(*names)), "all").items():
+        inside = (start <= minutes) & (minutes < start + grid.size_minutes)
+        own, slope = wobble[inside], np.polyfit(60 * minutes[inside], wobble[inside], 1)[0]
+        assert found == pytest.approx([len(own), 1e6 + own.mean(), 1e6 + own.min(), own.std(), slope], abs=1e-8)
+
+
 @pytest.mark.parametrize(
     ("interval", "expected"),
     [
