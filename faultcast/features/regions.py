@@ -16,7 +16,10 @@ from faultcast.storage import materialize, measured
 UNKNOWN = "unknown"
 PREFIX = "region_"
 
-_MOST_INDICATORS = 10_000
+# A dataset with more regions than this holds their names alone, and the models take those as slots.
+MOST_INDICATOR_COLUMNS = 1_000
+# A model has weights for each region, and has to fit into one task.
+_MOST_REGIONS = 1_000_000
 
 
 class SiteList:
@@ -40,11 +43,11 @@ class SiteList:
 
 
 def distinct_regions(rows: DataFrame) -> list[str]:
-    """The regions that occur, sorted. Each becomes a column, so an absurd number of them is an error."""
-    regions = rows.select("region").distinct().orderBy("region").take(_MOST_INDICATORS + 1)
-    if len(regions) > _MOST_INDICATORS:
-        raise ValueError(f"more than {_MOST_INDICATORS} regions: is the site list's region column right?")
-    return [row.region for row in regions]
+    """The regions that occur, sorted. Each becomes an input of the models, so an absurd number of them is an error."""
+    regions = rows.select("region").distinct().take(_MOST_REGIONS + 1)
+    if len(regions) > _MOST_REGIONS:
+        raise ValueError(f"more than {_MOST_REGIONS} regions: is the site list's region column right?")
+    return sorted(row.region for row in regions)
 
 
 def _caseless(text: str) -> str:

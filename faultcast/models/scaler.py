@@ -1,5 +1,6 @@
 """Feature vectors and their standardization."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from faultcast.functions.sql import aggregate, double_array, double_literal, quoted
+from faultcast.models.inputs import InputLayout, Matrix, SlotMatrix
 from faultcast.models.splits import TRAIN, part
 from faultcast.schema import LABEL
 from faultcast.session import small_frame
@@ -20,6 +22,13 @@ def feature_names(rows: DataFrame) -> tuple[str, ...]:
     return tuple(name for name in usable if name not in ("row_no", LABEL))
 
 
+def _region_shares(rows: DataFrame, regions: Sequence[str]) -> list[float]:
+    """The mean of each region's indicator."""
+    counts = dict(rows.groupBy("region").count().collect())
+    n_rows = sum(counts.values())
+    return [counts.get(region, 0) / n_rows for region in regions]
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Maps each feature to ``(x - mean) / scale``. The order of ``features`` is a model's input order."""
@@ -31,7 +40,8 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Take the mean and the population deviation; a constant feature gets the scale 1."""
-        cells = rows.selectExpr(f"posexplode({double_array(features)}) AS (slot, x)")
+        layout = InputLayout.of(rows, features)
+        cells = rows.selectExpr(f"posexplode({double_array(layout.columns)}) AS (slot, x)")
         moments = {
             "mean": "if(min(x) = max(x), min(x), avg(x))",
             "scale": "if(min(x) = max(x), 1D, stddev_pop(x))",
@@ -42,7 +52,10 @@ class Scaler:
             raise ValueError(f"features with null, NaN or infinite values: {', '.join(broken)}")
         if not fitted:
             return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
-        return cls(tuple(features), tuple(row.mean for row in fitted), tuple(row.scale for row in fitted))
+        shares = _region_shares(rows, layout.regions) if layout.regions else []
+        deviations = [math.sqrt(share * (1 - share)) or 1.0 for share in shares]
+        means, scales = [row.mean for row in fitted] + shares, [row.scale for row in fitted] + deviations
+        return cls(tuple(features), tuple(means), tuple(scales))
 
     def standardized(self) -> Column:
         """A row's scaled features as one array."""
@@ -52,8 +65,9 @@ class Scaler:
         ]
         return F.expr(f"array({', '.join(entries)})")
 
-    def standardize(self, matrix: np.ndarray) -> np.ndarray:
-        return (matrix - np.array(self.mean)) / np.array(self.scale)
+    def standardize(self, matrix: Matrix) -> Matrix:
+        mean, scale = np.array(self.mean), np.array(self.scale)
+        return matrix.standardized(mean, scale) if isinstance(matrix, SlotMatrix) else (matrix - mean) / scale
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.features, range(len(self.features)), self.mean, self.scale, strict=True)

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultcast.features import regions
-from faultcast.functions.sql import double_array
+from faultcast.models.inputs import InputLayout, Matrix, row_ranges
 from faultcast.models.network import sigmoid
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, Model, load_models
 from faultcast.operators.ordering import numbered
-from faultcast.operators.vectors import as_matrix
 from faultcast.schema import FLOW_FEATURES
 from faultcast.storage import materialize
 
@@ -23,9 +22,6 @@ RISKS = ("risk_supervised", "risk_unsupervised", "risk_final")
 ALERT_THRESHOLD = 0.5
 SCORE_DECIMALS = 9
 
-# Small enough for a layer's activations to stay in the processor's cache.
-_ROWS_AT_ONCE = 1024
-
 logger = logging.getLogger(__name__)
 
 
@@ -56,18 +52,19 @@ def _map_features(
     features: Sequence[str],
     keep: Sequence[str],
     outputs: Mapping[str, str],
-    compute: Callable[[np.ndarray], Sequence[np.ndarray]],
+    compute: Callable[[Matrix], Sequence[np.ndarray]],
 ) -> DataFrame:
     """The ``keep`` columns, and the typed ``outputs`` that ``compute`` makes of a matrix of features."""
-    inputs = aligned(rows, features).selectExpr(*keep, f"{double_array(features)} AS _features")
-    types = dict(inputs.dtypes[:-1]) | dict(outputs)
+    layout = InputLayout.of(rows, features)
+    inputs = aligned(rows, layout.columns).selectExpr(*keep, *layout.selection())
+    types = dict(inputs.dtypes[:-2]) | dict(outputs)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = as_matrix(batch["_features"])
-            pieces = map(compute, np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE)))
+            matrix = layout.matrix(batch)
+            pieces = (compute(matrix[part]) for part in row_ranges(matrix))
             results = [pa.array(np.concatenate(parts)) for parts in zip(*pieces, strict=True)]
-            yield pa.record_batch([*batch.columns[:-1], *results], names=list(types))
+            yield pa.record_batch([*batch.columns[:-2], *results], names=list(types))
 
     return inputs.mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
@@ -77,7 +74,7 @@ def apply_model(
     model: Model | None,
     keep: Sequence[str],
     outputs: Mapping[str, str],
-    compute: Callable[[np.ndarray], Sequence[np.ndarray]],
+    compute: Callable[[Matrix], Sequence[np.ndarray]],
 ) -> DataFrame:
     """The ``keep`` columns and what ``compute`` makes of the model's scaled inputs. No model gives no rows."""
     if model is None:
@@ -90,7 +87,7 @@ def apply_model(
 def classify(rows: DataFrame, classifier: Model | None, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns with the classifier's ``logit`` and its ``probability`` of a crisis."""
 
-    def compute(scaled: np.ndarray) -> Sequence[np.ndarray]:
+    def compute(scaled: Matrix) -> Sequence[np.ndarray]:
         logits = classifier.output(scaled)[:, 0]
         return logits, sigmoid(logits)
 
@@ -110,7 +107,8 @@ def explain(rows: DataFrame, classifier: Model | None, keep: Sequence[str], n_re
     names = np.array(classifier.scaler.features, object)
     places = range(1, min(n_reasons, len(names)) + 1)
 
-    def compute(raw: np.ndarray) -> Sequence[np.ndarray]:
+    def compute(inputs: Matrix) -> Sequence[np.ndarray]:
+        raw = np.asarray(inputs)
         scaled = classifier.scaler.standardize(raw)
         logits = classifier.output(scaled)[:, 0]
         is_alert = sigmoid(logits).round(SCORE_DECIMALS) >= ALERT_THRESHOLD
@@ -134,7 +132,7 @@ def reconstruct(rows: DataFrame, autoencoder: Model | None, keep: Sequence[str])
     error, ``top_error``. ``baseline_error`` is the score of a model that always answers with the mean.
     """
 
-    def compute(scaled: np.ndarray) -> Sequence[np.ndarray]:
+    def compute(scaled: Matrix) -> Sequence[np.ndarray]:
         errors = np.square(autoencoder.output(scaled) - scaled)
         names = np.array(autoencoder.scaler.features, dtype=object)
         return errors.mean(axis=1), names[errors.argmax(axis=1)], errors.max(axis=1), np.square(scaled).mean(axis=1)
@@ -186,12 +184,14 @@ class RiskModels:
         models = [model for model in (classifier, autoencoder) if model]
         if not models:
             return rows.selectExpr(*keep, "0D AS risk_supervised", "0D AS anomaly_score")
-        features = list(dict.fromkeys(name for model in models for name in model.scaler.features))
+        features = tuple(dict.fromkeys(name for model in models for name in model.scaler.features))
+        places = {name: place for place, name in enumerate(features)}
 
-        def inputs(model: Model, raw: np.ndarray) -> np.ndarray:
-            return model.scaler.standardize(raw[:, [features.index(name) for name in model.scaler.features]])
+        def inputs(model: Model, raw: Matrix) -> Matrix:
+            own = model.scaler.features
+            return model.scaler.standardize(raw if own == features else np.asarray(raw)[:, [*map(places.get, own)]])
 
-        def compute(raw: np.ndarray) -> Sequence[np.ndarray]:
+        def compute(raw: Matrix) -> Sequence[np.ndarray]:
             probability = anomaly = np.zeros(len(raw))
             if classifier:
                 probability = sigmoid(classifier.output(inputs(classifier, raw))[:, 0])

@@ -1,4 +1,4 @@
-"""Further ways to train the classifier: a warm start, a linear baseline, a backtest and a search."""
+"""Further ways to train the classifier: a warm start, a linear baseline, a backtest, searches and comparisons."""
 
 import math
 from collections.abc import Sequence
@@ -127,6 +127,11 @@ def _train_candidate(data: TrainingData, settings: ClassifierSettings) -> tuple[
     return candidate, trainer.best_model(progress)
 
 
+def _test_area(rows: DataFrame, classifier: Model) -> float | None:
+    tested = classify(part(rows, TEST), classifier, [LABEL])
+    return metrics.summarize(metrics.tally(tested, "probability")).first().roc_auc
+
+
 def search_settings(
     dataset: Dataset,
     models: str,
@@ -155,7 +160,32 @@ def search_settings(
         trained = dict(in_parallel(spark, [partial(_train_candidate, data, settings) for settings in variants]))
     best = min(trained)
     save_model(spark, trained[best], models)
-    tested = classify(part(rows, TEST), trained[best], [LABEL])
-    area = metrics.summarize(metrics.tally(tested, "probability")).first().roc_auc
+    area = _test_area(rows, trained[best])
     results = [(*run, data.train.n_rows, run == best, area if run == best else None) for run in trained]
     return small_frame(spark, results, schema)
+
+
+def compare_shard_counts(
+    dataset: Dataset, counts: Sequence[int] = (1, 4, 16), base: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
+    """Train the classifier once per number of shards, to show what training side by side costs in quality.
+
+    One shard is sequential training. Returns how each run was divided, its validation loss and its test ROC area.
+    """
+    spark = dataset.rows.sparkSession
+    rows = split_by_time(dataset.rows, base.split, base.schedule.seed)
+    scaler = train_scaler(rows, dataset.features)
+
+    def run(n_shards: int) -> tuple | None:
+        settings = replace(base, schedule=replace(base.schedule, shards=n_shards))
+        with training_data(rows, scaler, settings.schedule) as data:
+            if not data.train.n_rows:
+                return None
+            candidate, model = _train_candidate(data, settings)
+        return *data.train.division, candidate.best_epoch, candidate.val_loss, _test_area(rows, model)
+
+    schema = (
+        "n_shards int, team_size int, step_rows int, mixes_per_epoch int, block_momentum double, "
+        "best_epoch int, val_loss double, test_roc_auc double"
+    )
+    return small_frame(spark, filter(None, in_parallel(spark, [partial(run, count) for count in counts])), schema)

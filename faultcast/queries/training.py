@@ -103,6 +103,11 @@ def classifier_config_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def classifier_shard_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """The classifier trained sequentially and in 4 and 16 shards, to check that sharding leaves it as good."""
+    return experiments.compare_shard_counts(_history(spark, folder))
+
+
 def forecast_next_window(spark: SparkSession, folder: str) -> DataFrame:
     """Train an early warning: for each normal window, the chance that the one five minutes on is a crisis."""
     history, work = LandedTables(spark, folder).path("window_history"), work_folder(spark, "forecaster")

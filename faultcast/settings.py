@@ -11,7 +11,7 @@ from faultcast.operators.grid import WindowGrid
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """``multiline`` names the CSV feeds with line breaks inside quotes. Each of their files is one task."""
+    """``multiline`` names the CSV feeds that may have line breaks inside quotes. In the others a line is a row."""
 
     device_column_names: tuple[str, ...] = ()
     multiline: tuple[str, ...] = ("outages", "sites")
@@ -34,8 +34,8 @@ class SplitShares:
 class Schedule:
     """Training ends after ``epochs``, or once ``patience`` epochs in a row did not improve.
 
-    ``shards`` train side by side and are averaged after every ``mix_every`` batches. Fewer shards take more
-    steps per epoch and so learn more in it; without a number there are as many as each has batches.
+    ``shards`` train side by side and are averaged after every ``mix_every`` steps. Their number and the
+    ``block_momentum`` of the averaged update follow from the rows unless given; see :mod:`faultcast.models.mixing`.
     """
 
     learning_rate: float = 0.001
@@ -45,11 +45,14 @@ class Schedule:
     seed: int = 7
     shards: int | None = None
     mix_every: int = 128
+    block_momentum: float | None = None
 
     def __post_init__(self):
         counts = self.batch_size, self.epochs, self.patience, self.mix_every, 1 if self.shards is None else self.shards
         if min(self.learning_rate, *counts) <= 0:
             raise ValueError(f"the learning rate and all counts must be positive: {self}")
+        if not 0 <= (self.block_momentum or 0) < 1:
+            raise ValueError(f"the block momentum must be at least 0 and less than 1: {self}")
 
 
 @dataclass(frozen=True)
