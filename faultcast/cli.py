@@ -13,7 +13,7 @@ from faultcast.features.labels import BurstRule, MetricRule
 from faultcast.models.scoring import RiskModels
 from faultcast.plans.chain import Chain
 from faultcast.plans.correlate import correlate
-from faultcast.plans.dataset import build_dataset, read_dataset
+from faultcast.plans.dataset import Period, build_dataset, read_dataset, rebuild_days
 from faultcast.plans.diagnose import diagnose
 from faultcast.plans.evaluate import evaluate
 from faultcast.plans.forecast import train_forecaster
@@ -30,6 +30,7 @@ from faultcast.sources.files import write_table
 from faultcast.sources.landed import LandedTables
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.tickets import outages_of
+from faultcast.sources.versions import Versions
 from faultcast.streaming.bursts import BotnetBursts
 from faultcast.streaming.closing import ClosedWindows
 from faultcast.streaming.counters import CounterThroughput
@@ -72,6 +73,7 @@ _PATHS = {
     "output": "where the result goes",
 }
 _EXPORT = "afterwards, write the table as it stands to this path"
+_DAYS = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,8 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("run", "run all stages from raw files to ranked risk", "raw", "output")
     option("--until", help="the last stage to run")
     option("--from-scratch", action="store_true", help="redo finished stages too")
-    command("ingest", "load raw files into interim tables", "raw", "interim")
-    command("build-dataset", "build the labelled window dataset", "interim", "dataset")
+    option = command("ingest", "load raw files into interim tables", "raw", "interim")
+    option("--days", **_DAYS, help="add or replace just these days of an earlier ingest")
+    option = command("build-dataset", "build the labelled window dataset", "interim", "dataset")
+    option("--days", **_DAYS, help="add or replace just these days of an earlier build")
+    option = command("roll-back", "publish the previous version of a table again")
+    option("table", help="a path that one of the jobs wrote")
     option = command("onboard", "turn another collector's CSV files into labelled windows", "raw", "output")
     option("--node-column", default=FeedColumns.node, help="what the files call the node")
     option("--time-column", default=FeedColumns.time, help="what the telemetry calls its time")
@@ -195,7 +201,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         case "run":
             Chain(spark, args.raw, args.output, settings).run(args.until, reuse=not args.from_scratch)
         case "ingest":
-            ingest(spark, args.raw, args.interim, settings.ingest)
+            ingest(spark, args.raw, args.interim, settings.ingest, args.days and Period(*args.days).days())
+        case "roll-back":
+            Versions.of(spark, args.table).roll_back()
+        case "build-dataset" if args.days:
+            rebuild_days(spark, args.interim, args.dataset, Period(*args.days))
         case "build-dataset":
             build_dataset(spark, args.interim, args.dataset, settings.window)
         case "onboard":

@@ -1,6 +1,6 @@
 """The four signs that a window was in crisis: a ticket, a critical log event, bad metrics, a botnet burst."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,24 @@ class BurstRule:
         return self.is_busy() & (F.col("flow_botnet_frac") >= BURST_BOTNET_SHARE)
 
 
+@dataclass(frozen=True)
+class LabelRules:
+    """The thresholds that a dataset was labelled by. Without a ``metric`` rule, tickets and logs decide."""
+
+    metric: MetricRule | None = None
+    burst: BurstRule | None = None
+
+    def to_json(self) -> dict:
+        metric = self.metric and asdict(self.metric) | {"absent": sorted(self.metric.absent)}
+        return {"metric": metric, "burst": self.burst and asdict(self.burst)}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "LabelRules":
+        metric, burst = saved["metric"], saved["burst"]
+        metric = metric and MetricRule(**metric | {"absent": frozenset(metric["absent"])})
+        return cls(metric, burst and BurstRule(**burst))
+
+
 def outage_ranges(outages: DataFrame, grid: WindowGrid) -> DataFrame:
     """The windows that each outage overlaps. Merely touching a window is no overlap."""
     return grid.overlapping(outages, "start_ts", "end_ts")

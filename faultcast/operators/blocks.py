@@ -105,10 +105,11 @@ def spine_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
     return by_block(dealt).selectExpr(*BLOCK_KEY, f"{range_mask()} AS windows")
 
 
-def sampled_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
+def sampled_blocks(samples: DataFrame, grid: WindowGrid, spans: DataFrame | None = None) -> DataFrame:
     """Each node's own windows that hold a sample, and in ``n_rows`` how many samples reach the block.
 
-    Every sampled node has a row, even if it has no window.
+    Every sampled node has a row, even if it has no window. Where the samples are only part of the history,
+    ``spans`` must give each node's range of own windows.
     """
     census = aggregate(
         by_block(grid.holding(samples)),
@@ -120,7 +121,7 @@ def sampled_blocks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
         "min(first_ts) OVER (PARTITION BY node_id) AS node_first",
         "max(last_ts) OVER (PARTITION BY node_id) AS node_last",
     )
-    spanned = grid.spanning(extremes, "node_first", "node_last")
+    spanned = grid.spanning(extremes, "node_first", "node_last") if spans is None else census.join(spans, "node_id")
     return spanned.selectExpr(*BLOCK_KEY, f"held & {range_mask()} AS windows", "n_rows")
 
 

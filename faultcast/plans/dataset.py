@@ -1,26 +1,32 @@
-"""Build the labelled window dataset from the interim tables, read it back, and export it."""
+"""Build the labelled window dataset from the interim tables, whole or day by day, read it back, and export it."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import date, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultcast import storage
 from faultcast.features import regions
-from faultcast.features.fusion import Fusion
+from faultcast.features.fusion import Excerpt, Fusion
+from faultcast.features.labels import LabelRules
 from faultcast.functions.sql import aggregate, quoted
-from faultcast.functions.times import utc_date
+from faultcast.functions.times import DAY, MINUTE, instant, utc_date
 from faultcast.models.scaler import feature_names
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
-from faultcast.plans.ingest import MANIFEST, SOURCES
-from faultcast.schema import LABEL, TELEMETRY_FEATURES, WINDOW_DAY
+from faultcast.plans.ingest import INDEXES, SOURCES, TIME_AND_KEY, read_interim, read_manifest
+from faultcast.schema import EVENT_DAY, LABEL, TELEMETRY_FEATURES, WINDOW_DAY
 from faultcast.session import in_parallel, time_formats
-from faultcast.sources.files import is_parquet, read_table, write_table
+from faultcast.sources.files import is_parquet, read_table, replace_days, write_table
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.tickets import outages_of
+from faultcast.sources.versions import Versions
 
 DATASET, FEATURE_LIST, ADDRESS_MAP = "dataset.parquet", "feature_cols.json", "address_map.parquet"
+BUILD_RECORD = "build.json"
 
 # Computed features hardly ever repeat, so Parquet would build a dictionary of each only to throw it away.
 _PLAIN_ENCODING = {
@@ -35,18 +41,58 @@ class Dataset(NamedTuple):
     features: tuple[str, ...]
 
 
-def _fusion(spark: SparkSession, interim: str, grid: WindowGrid) -> Fusion:
-    has_manifest = storage.exists(spark, f"{interim}/{MANIFEST}")
-    manifest = storage.read_json(spark, f"{interim}/{MANIFEST}") if has_manifest else {"sources": {}}
+class Period(NamedTuple):
+    """The UTC days from ``first`` through ``last``."""
+
+    first: date
+    last: date
+
+    def days(self) -> list[date]:
+        if self.last < self.first:
+            raise ValueError(f"the period ends before it begins: {self}")
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
+    def micros(self) -> tuple[int, int]:
+        """Its start and its end, in microseconds since 1970."""
+        first, last = ((day - date(1970, 1, 1)).days for day in self)
+        return first * DAY, (last + 1) * DAY
+
+
+def _around(rows: DataFrame, time: str, period: Period, grid: WindowGrid) -> DataFrame:
+    """The rows that the period's windows can hold: those of its days, and of one window's length beyond."""
+    start, end = period.micros()
+    end += grid.size_minutes * MINUTE
+    days = [F.date_from_unix_date(F.lit(micros // DAY)) for micros in (start, end - 1)]
+    return rows.where(F.col(EVENT_DAY).between(*days) & (F.col(time) < instant(end)))
+
+
+def _excerpt(spark: SparkSession, interim: str, period: Period, grid: WindowGrid) -> Excerpt:
+    """Each node's own windows that start in the period, and all addresses, from the indexes alone."""
+    node_days, addresses = (read_interim(spark, interim, INDEXES[source]) for source in ("telemetry", "flows"))
+    bounds = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
+    spans = grid.spanning(aggregate(node_days.where("node_id IS NOT NULL"), ["node_id"], bounds), *bounds)
+    first, end = (-(-micros // (grid.stride_minutes * MINUTE)) for micros in period.micros())
+    inside = f"greatest(first_window, {first}L) AS first_window", f"least(last_window, {end - 1}L) AS last_window"
+    return Excerpt(spans.selectExpr("node_id", *inside), addresses)
+
+
+def fuse_interim(
+    spark: SparkSession, interim: str, grid: WindowGrid = DEFAULT_GRID, period: Period | None = None
+) -> Fusion:
+    """The fusion of the interim tables, or of just the windows that start in a ``period``.
+
+    Those have the same features either way, but of the feeds only the period's days and the next are opened.
+    """
+    manifest = read_manifest(spark, interim)
 
     def read(source: str) -> DataFrame | None:
-        path, entry = f"{interim}/{source}.parquet", manifest["sources"].get(source, {})
-        if source == "telemetry" or entry.get("rows_kept"):
-            return read_table(spark, path, entry.get("schema"))
-        if not storage.exists(spark, path):
+        path = f"{interim}/{source}.parquet"
+        if source != "telemetry" and not storage.exists(spark, Versions.of(spark, path).current()):
             return None
         rows = read_table(spark, path)
-        return None if rows.isEmpty() else rows
+        if source != "telemetry" and not manifest["sources"].get(source, {}).get("rows_kept") and rows.isEmpty():
+            return None
+        return _around(rows, TIME_AND_KEY[source][0], period, grid) if period and source in TIME_AND_KEY else rows
 
     telemetry, flows, events, tickets, sites = in_parallel(spark, [partial(read, source) for source in SOURCES])
     # Tickets are stored as they were written, so the formats that they were ingested under still apply.
@@ -54,39 +100,71 @@ def _fusion(spark: SparkSession, interim: str, grid: WindowGrid) -> Fusion:
     outages = None if tickets is None else outages_of(tickets, formats)
     if sites is not None and not {"node_id", "region"} <= set(sites.columns):
         sites = None
-    return Fusion(samples_of(telemetry), flows, events, outages, sites, grid)
+    excerpt = period and _excerpt(spark, interim, period, grid)
+    return Fusion(samples_of(telemetry), flows, events, outages, sites, grid, excerpt=excerpt)
+
+
+def window_days(spark: SparkSession, interim: str, grid: WindowGrid = DEFAULT_GRID) -> list[date]:
+    """The days on which a window that holds a sample can start, in order."""
+    indexed = read_table(spark, f"{interim}/{INDEXES['telemetry']}.parquet").where("node_id IS NOT NULL")
+    reach = indexed.withColumn("reach", F.timestamp_micros(F.unix_micros("first_ts") - grid.size_minutes * MINUTE + 1))
+    days = reach.select(F.explode(F.sequence(F.unix_date(utc_date("reach")), F.unix_date(EVENT_DAY)))).distinct()
+    return sorted(date(1970, 1, 1) + timedelta(day) for (day,) in days.collect())
+
+
+def _as_stored(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    if 0 < len(indicators) <= regions.MOST_INDICATOR_COLUMNS:
+        rows = regions.with_indicators(rows, indicators).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
+    return rows.withColumn(WINDOW_DAY, utc_date("window_start"))
 
 
 def build_dataset(spark: SparkSession, interim: str, processed: str, grid: WindowGrid = DEFAULT_GRID) -> None:
     """Replace the dataset, its feature list and the address-to-node map in the ``processed`` folder.
 
-    An optional source that is empty or absent adds no features. With sites, the dataset has one indicator
-    per region, in sorted order, and the region's name for reports. It is partitioned by ``window_day``.
+    An optional source that is empty or absent adds no features. With sites, the dataset has the region's name,
+    and the feature list one indicator per region, in sorted order. Up to a thousand of these are also written as
+    columns. The dataset is partitioned by ``window_day``.
     """
-    fusion = _fusion(spark, interim, grid)
+    fusion = fuse_interim(spark, interim, grid)
     has_regions = "region" in fusion.context.columns
-    rows, found, _ = in_parallel(
+    (rows, rules), found, _ = in_parallel(
         spark,
         [
-            fusion.labelled,
+            fusion.fit_labels,
             lambda: regions.distinct_regions(fusion.context) if has_regions else [],
             lambda: write_table(fusion.addresses, f"{processed}/{ADDRESS_MAP}"),
         ],
     )
-    if found:
-        rows = regions.with_indicators(rows, regions.indicator_names(found)).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
-    dated = rows.withColumn(WINDOW_DAY, utc_date("window_start"))
-    write_table(dated, f"{processed}/{DATASET}", [WINDOW_DAY], **_PLAIN_ENCODING)
-    storage.write_json(spark, f"{processed}/{FEATURE_LIST}", feature_names(rows))
+    indicators = regions.indicator_names(found)
+    write_table(_as_stored(rows, indicators), f"{processed}/{DATASET}", [WINDOW_DAY], **_PLAIN_ENCODING)
+    storage.write_json(spark, f"{processed}/{FEATURE_LIST}", [*feature_names(rows), *indicators])
+    storage.write_json(spark, f"{processed}/{BUILD_RECORD}", {"grid": asdict(grid), "rules": rules.to_json()})
+
+
+def rebuild_days(spark: SparkSession, interim: str, processed: str, period: Period) -> None:
+    """Add or replace some days of a built dataset, at a cost that does not grow with the rest of the history.
+
+    The grid, the label thresholds and the regions stay those of the last full build, so that the days fit the
+    others and the models. A region that is new since then sets no indicator.
+
+    A new day's samples also reach into the last windows of the day before. And a node's windows end before its
+    last sample, so one that reports again after a silence can gain a window on the day that it fell silent.
+    """
+    built = storage.read_json(spark, f"{processed}/{BUILD_RECORD}")
+    features = storage.read_json(spark, f"{processed}/{FEATURE_LIST}")
+    fusion = fuse_interim(spark, interim, WindowGrid(**built["grid"]), period)
+    rows = fusion.labelled(LabelRules.from_json(built["rules"]))
+    stored = _as_stored(rows, [name for name in features if name.startswith(regions.PREFIX)])
+    replace_days(stored, f"{processed}/{DATASET}", WINDOW_DAY, period.days(), **_PLAIN_ENCODING)
 
 
 def read_dataset(spark: SparkSession, path: str) -> Dataset:
     """Read a folder that :func:`build_dataset` wrote, or a bare ``.parquet`` table of labelled windows."""
     if is_parquet(path):
-        rows = spark.read.parquet(path)
+        rows = read_table(spark, path)
         return Dataset(rows, feature_names(rows))
     features = storage.read_json(spark, f"{path}/{FEATURE_LIST}")
-    return Dataset(spark.read.parquet(f"{path}/{DATASET}"), tuple(features))
+    return Dataset(read_table(spark, f"{path}/{DATASET}"), tuple(features))
 
 
 def export_dataset(dataset: Dataset, paths: Sequence[str]) -> DataFrame:

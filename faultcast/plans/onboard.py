@@ -32,7 +32,7 @@ _FEEDS = {
 
 @dataclass(frozen=True)
 class Collector:
-    """How a collector writes its feeds. ``multiline`` names those that have line breaks inside quotes.
+    """How a collector writes its feeds. ``multiline`` names those that may have line breaks inside quotes.
 
     ``time_formats`` are as for :func:`faultcast.functions.times.read_time`.
     """
@@ -60,7 +60,8 @@ def onboard(
     """
 
     def load(source: str) -> dict:
-        return collector.feed(spark, f"{raw}/{source}.csv", source).write(f"{output}/{source}.parquet")
+        feed = collector.feed(spark, f"{raw}/{source}.csv", source)
+        return feed.write(partial(write_table, path=f"{output}/{source}.parquet"))
 
     counts = dict(zip(_FEEDS, in_parallel(spark, [partial(load, source) for source in _FEEDS]), strict=True))
     storage.write_json(spark, f"{output}/{MANIFEST}", {"sources": counts})

@@ -21,6 +21,8 @@ WINDOW_KEY = ("node_id", "window_start")
 LABEL = "crisis"
 # The UTC date of a window's start, by which stored datasets are partitioned.
 WINDOW_DAY = "window_day"
+# The UTC date of a row's own time, by which the interim tables are partitioned.
+EVENT_DAY = "event_day"
 
 # Stands in for a null host name or source address, so that such rows still form one group.
 MISSING_ID = "nan"

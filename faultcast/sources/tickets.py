@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import computed_once
@@ -21,7 +21,11 @@ def outages_of(tickets: DataFrame, formats: Sequence[str] | None = None) -> Data
     return tickets.where("node_id IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL")
 
 
-def with_reject_reason(tickets: DataFrame) -> DataFrame:
-    """Add ``reason``: why a ticket is no outage, or null if it is one."""
+def reject_reason(tickets: DataFrame) -> Column:
+    """Why a ticket is no outage, or null if it is one."""
     untimed = read_time(tickets, "start_ts").isNull() | read_time(tickets, "end_ts").isNull()
-    return tickets.withColumn("reason", F.when(untimed, "bad_time").when(F.isnull("node_id"), "no_node"))
+    return F.when(untimed, "bad_time").when(F.isnull("node_id"), "no_node")
+
+
+def with_reject_reason(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("reason", reject_reason(tickets))
