@@ -46,18 +46,40 @@ def merge_overlapping(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(stretches, [*keys, "stretch"], {"low": "min(at)", "high": "max(at)"}).drop("stretch")
 
 
+def _integrals(intervals: DataFrame, steps: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Over each distinct interval, the integral of some named step functions, given by their steps ``at`` places.
+
+    Up to a place x, that is the sum of step * (x - at) over the steps passed. Two running sums give it at both
+    ends of an interval, and the result is the difference.
+    """
+    ends = intervals.selectExpr("node_id", "low", "high", "stack(2, low, -1, high, 1) AS (at, side)")
+    marks, (n_rows,) = measured(ends.unionByName(steps, allowMissingColumns=True).fillna(0, list(names)), "count(*)")
+    sums = {f"{name}_level": F.col(name) for name in names}
+    sums |= {f"{name}_passed": F.expr(f"{name} * at") for name in names}
+    swept = running(marks, ["node_id"], ["at", "low", "high"], sums, n_rows=n_rows)
+    totals = {name: f"sum(side * ({name}_level * at - {name}_passed))" for name in names}
+    return aggregate(swept.where("side IS NOT NULL"), ["node_id", "low", "high"], totals)
+
+
 def with_length_covered(intervals: DataFrame, cover: DataFrame) -> DataFrame:
-    """Each distinct ``node_id``, ``low`` and ``high``, with how much of it the node's intervals in ``cover`` hold.
+    """Each distinct ``node_id``, ``low`` and ``high``, with how much of it the node's intervals in ``cover`` hold."""
+    steps = merge_overlapping(cover, ["node_id"]).selectExpr("node_id", "stack(2, low, 1, high, -1) AS (at, covered)")
+    return _integrals(intervals, steps, ["covered"])
+
+
+def with_length_held(intervals: DataFrame, ground: DataFrame) -> DataFrame:
+    """How much of a node's disjoint ``ground`` intervals each interval has ``held``, and ``held_alone``.
 
-    Up to a place x, disjoint intervals cover the sum of x - low and of high - x over their bounds passed.
-    Two running sums give that at both ends of an interval, and ``covered`` is the difference.
+    The intervals must be distinct and not empty. Each stands for ``n`` equal ones, which share all that they hold.
     """
-    steps = merge_overlapping(cover, ["node_id"]).selectExpr("node_id", "stack(2, low, 1, high, -1) AS (at, step)")
-    ends = intervals.selectExpr("node_id", "low", "high", "stack(2, low, -1, high, 1) AS (at, side)", "0 AS step")
-    marks, (n_rows,) = measured(ends.unionByName(steps, allowMissingColumns=True), "count(*)")
-    swept = running(marks, ["node_id"], ["at"], {"depth": F.col("step"), "passed": F.expr("step * at")}, n_rows=n_rows)
-    covered = {"covered": "sum(side * (depth * at - passed))"}
-    return aggregate(swept.where("side IS NOT NULL"), ["node_id", "low", "high"], covered)
+    claims = intervals.selectExpr("node_id", "stack(2, low, n, high, -n) AS (at, claims)", "0 AS rise")
+    shores = ground.selectExpr("node_id", "0L AS claims", "stack(2, low, 1, high, -1) AS (at, rise)")
+    steps = aggregate(claims.unionByName(shores), ["node_id", "at"], {"claims": "sum(claims)", "rise": "sum(rise)"})
+    steps, (n_rows,) = measured(steps, "count(*)")
+    levels = running(steps, ["node_id"], ["at"], {"depth": F.col("claims"), "height": F.col("rise")}, n_rows=n_rows)
+    alone = "height * int(depth = 1) - (height - rise) * int(depth - claims = 1)"
+    changes = levels.selectExpr("node_id", "at", "rise AS held", f"{alone} AS held_alone")
+    return _integrals(intervals, changes, ["held", "held_alone"])
 
 
 def points_inside(intervals: DataFrame, points: DataFrame) -> DataFrame:

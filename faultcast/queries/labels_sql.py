@@ -85,3 +85,49 @@ DATASET_EXPORT_FORMATS = sql.statement(
            sum(list_sum([abs(x) FOR x IN {sql.FEATURE_VECTOR}])) AS feature_total
     FROM history GROUP BY node_id""",
 )
+
+TICKET_LABEL_AUDIT = sql.statement(
+    sql.SAMPLES,
+    sql.windows_around(bounded=True),
+    f"""filed AS MATERIALIZED (
+    SELECT row_number() OVER () AS ticket, node_id, start_ts, end_ts,
+           {sql.time_of("start_ts")} AS began, {sql.time_of("end_ts")} AS ended
+    FROM outages),
+marks AS (
+    SELECT ticket, count(*) OVER (PARTITION BY w.node_id, w.window_start) AS n_tickets
+    FROM filed t JOIN windows w ON t.node_id = w.node_id AND t.began < w.window_end AND t.ended > w.window_start),
+counted AS (
+    SELECT *, (SELECT count(*) FROM marks m WHERE m.ticket = t.ticket) AS n_windows,
+           (SELECT count(*) FROM marks m WHERE m.ticket = t.ticket AND n_tickets = 1) AS n_sole,
+           (SELECT count(*) FROM windows w WHERE w.node_id = t.node_id) AS node_windows
+    FROM filed t)""",
+    """SELECT node_id, start_ts, end_ts,
+           CASE WHEN began IS NULL OR ended IS NULL THEN 'bad_time' WHEN node_id IS NULL THEN 'no_node'
+                WHEN node_id NOT IN (SELECT node_id FROM samples) THEN 'unknown_node'
+                WHEN n_windows = 0 THEN 'no_window' ELSE 'used' END AS status,
+           n_windows, n_sole, n_windows / nullif(node_windows, 0) AS node_share
+    FROM counted""",
+)
+
+LABEL_REVISIONS = sql.statement(
+    sql.SAMPLES,
+    sql.TICKETS,
+    sql.spine(),
+    f"""versions AS (
+    SELECT node_id, {sql.IN_OUTAGE} AS now,
+           EXISTS (FROM tickets t WHERE {sql.OVERLAPS} AND t.landed_at <= t.start_ts + INTERVAL 1 HOUR) AS earlier
+    FROM windows w)""",
+    """SELECT node_id, count(*) AS n_windows, count(*) FILTER (earlier) AS n_earlier,
+           count(*) FILTER (now) AS n_current, count(*) FILTER (now != earlier) AS n_changed
+    FROM versions GROUP BY node_id""",
+)
+
+DATASET_FEATURES_BY_DAY = sql.statement(
+    sql.SAMPLES,
+    sql.EVENTS,
+    sql.TICKETS,
+    sql.FUSED,
+    f"""SELECT node_id, window_start, {", ".join(TELEMETRY_FEATURES + FLOW_FEATURES)},
+           ({sql.IN_OUTAGE})::INT AS in_outage, ({sql.HAS_CRITICAL})::INT AS has_critical
+    FROM fused w""",
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.analysis import outages
+from faultcast.analysis.log_patterns import pattern_lifts
 from faultcast.analysis.signals import signal_columns
 from faultcast.features.regions import region_from_indicators
 from faultcast.operators import correlation
@@ -19,6 +20,12 @@ def outage_log_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return outages.log_evidence(tables.outages(), tables.events())
 
 
+def syslog_pattern_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The log's message patterns, and which of them come before or with outages, known failure phrases or not."""
+    tables = LandedTables(spark, folder)
+    return pattern_lifts(tables.events(), tables.outages())
+
+
 def outage_metric_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Each cause's signature: the metrics during its outages, next to their mean in quiet times."""
     tables = LandedTables(spark, folder)
@@ -34,7 +41,7 @@ def node_downtime(spark: SparkSession, folder: str) -> DataFrame:
 def site_shared_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The sites whose nodes go down together, which points to a common cause such as power or a cable."""
     tables = LandedTables(spark, folder)
-    return outages.shared_outages(tables.samples(), tables.outages(), tables.sites())
+    return outages.shared_outages(tables.outages(), tables.sites(), tables.last_landing("telemetry", "outages"))
 
 
 def crisis_rate_by_region_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,9 +50,10 @@ NODE_DOWNTIME = sql.statement(
 )
 
 SITE_SHARED_OUTAGES = sql.statement(
-    sql.SAMPLES,
     sql.TICKETS,
-    """present AS (SELECT max(ts) AS now FROM (SELECT ts FROM samples UNION ALL SELECT start_ts FROM tickets)),
+    """present AS (
+    SELECT make_timestamp(max(epoch_us(landed_at))) AS now
+    FROM (SELECT landed_at FROM telemetry UNION ALL SELECT landed_at FROM outages)),
 windows AS (
     SELECT node_id, unnest(range(date_trunc('minute', start_ts) - INTERVAL 4 MINUTE,
                                  least(end_ts, (FROM present) + INTERVAL 1 MICROSECOND), INTERVAL 1 MINUTE)) AS start
@@ -137,3 +138,28 @@ NODE_METRIC_CORRELATION = sql.statement(
     FROM (SELECT DISTINCT node_id, metric FROM pairs) LEFT JOIN ranked USING (node_id, metric)
     GROUP BY node_id, metric""",
 )
+
+SYSLOG_PATTERN_DISCOVERY = sql.statement(
+    sql.EVENTS,
+    sql.TICKETS,
+    r"""worded AS (
+    SELECT *, regexp_extract_all(translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                 '[^\s\v]+') AS words
+    FROM log_events),
+placed AS (
+    SELECT node_id, line_no IN (SELECT line_no FROM critical) AS is_critical,
+           coalesce(array_to_string([
+               CASE WHEN regexp_matches(words[i], '[0-9]') THEN '<*>' ELSE words[i] END
+               FOR i IN range(1, len(words) + 1)
+               IF i = 1 OR NOT (regexp_matches(words[i], '[0-9]') AND regexp_matches(words[i - 1], '[0-9]'))
+           ], ' '), '') AS pattern,
+           EXISTS (FROM tickets t WHERE t.node_id = e.node_id AND t.start_ts <= e.ts AND e.ts < t.end_ts) AS during,
+           EXISTS (FROM tickets t WHERE t.node_id = e.node_id AND e.ts < t.start_ts
+                   AND t.start_ts <= e.ts + INTERVAL 5 MINUTE) AS ahead
+    FROM worded e)""",
+    """SELECT pattern, count(*) AS n_events, count(DISTINCT node_id) AS n_nodes,
+           count(*) FILTER (is_critical) AS n_critical, count(*) FILTER (during) AS n_during,
+           count(*) FILTER (ahead AND NOT during) AS n_before,
+           avg((during OR ahead)::INT) / nullif((SELECT avg((during OR ahead)::INT) FROM placed), 0) AS lift
+    FROM placed GROUP BY pattern""",
+)

@@ -1,9 +1,12 @@
 """A folder of landed tables: the raw feeds, the stored feature table and the saved models, as Parquet."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faultcast.functions.times import read_time
 from faultcast.schema import METRICS
 from faultcast.sources.flows import parse_flows
 from faultcast.sources.syslog import parse_syslog
@@ -25,6 +28,11 @@ class LandedTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def last_landing(self, *names: str) -> int:
+        """When the last row of these tables arrived, in microseconds since 1970. No device's clock can move that."""
+        arrivals = reduce(DataFrame.union, [self.read(name).select("landed_at") for name in names])
+        return arrivals.select(F.max(F.unix_micros(read_time(arrivals, "landed_at")))).first()[0] or 0
+
     def samples(self) -> DataFrame:
         return samples_of(self.read("telemetry"))
 

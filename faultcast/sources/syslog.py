@@ -1,6 +1,6 @@
 """Device logs: lines of the form ``TIME node=NODE severity=LEVEL msg="MESSAGE"``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import computed_once
@@ -36,9 +36,13 @@ def parse_syslog(lines: DataFrame) -> DataFrame:
     return events.replace("", "OTHER", "event_type").drop("raw_line")
 
 
+def is_critical() -> Column:
+    """Whether an event reports a failure, with its words one space apart, at a critical severity."""
+    return F.col("severity").isin(*CRITICAL_SEVERITIES) & F.col("event_type").isin(*FAILURE_TYPES)
+
+
 def critical_events(events: DataFrame) -> DataFrame:
-    """The events that report a failure, with its words one space apart, at a critical severity."""
-    return events.where(F.col("severity").isin(*CRITICAL_SEVERITIES) & F.col("event_type").isin(*FAILURE_TYPES))
+    return events.where(is_critical())
 
 
 def with_reject_reason(lines: DataFrame) -> DataFrame:
