@@ -7,9 +7,10 @@ nothing is shuffled and the result is the same however the corpus is divided.
 
 import base64
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cache
-from itertools import batched, chain
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,10 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import limit_batches, plain_text, slices
+from faultcast.llm.batches import bounds_of, limit_batches, plain_text, slices
 from faultcast.llm.merge_replay import Merges, buffers_of, strings_of
 from faultcast.llm.tokens import PRE_TOKEN
 
-# So many words are held as Python strings at a time.
-_LOOSE_WORDS = 1 << 16
 # A code point that Unicode will never assign.
 _UNASSIGNED = "\uffff"
 
@@ -89,17 +88,16 @@ class BpeCodec:
             words = map(regex.Match.group, matches) if seen == text else (text[m.start() : m.end()] for m in matches)
             yield filter(None, words)
 
-    def _words(self, block: list[pa.Array]) -> pa.DictionaryArray:
-        """The words of all texts, with a null after each text."""
-        words = chain.from_iterable(chain(own, [None]) for texts in block for own in self._split(texts))
-        lots = [pa.array(lot, pa.large_string()) for lot in batched(words, _LOOSE_WORDS)]
-        return pc.dictionary_encode(pa.concat_arrays(lots))
-
-    def _encoded(self, block: list[pa.Array]) -> pa.Array:
-        words = self._words(block)
-        ends = np.flatnonzero(words.indices.is_null())
-        spelled = strings_of(*self._merges.replay(words.dictionary))
-        return _joined(spelled.take(words.indices.drop_null()), np.append(0, ends - np.arange(len(ends))))
+    def _encoded(self, block: list[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each part of a block. Until the merges are replayed, a text is just its words' numbers."""
+        numbers = defaultdict(count().__next__)
+        number_of = numbers.__getitem__
+        numbered = [[np.fromiter(map(number_of, words), np.int32) for words in self._split(part)] for part in block]
+        distinct = pa.array(list(numbers), pa.large_string())
+        numbers.clear()
+        spelled = strings_of(*self._merges.replay(distinct))
+        for texts in numbered:
+            yield _joined(spelled.take(np.concatenate(texts)), bounds_of([len(text) for text in texts]))
 
     def _decoded(self, encoded: pa.Array) -> pa.Array:
         usable = pc.equal(pc.bit_wise_and(pc.binary_length(encoded), 3), 0).fill_null(False)
@@ -118,7 +116,8 @@ class BpeCodec:
         """
 
         def encode_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(self._encoded, _blocks(batches, self._block_bytes))
+            for block in _blocks(batches, self._block_bytes):
+                yield from self._encoded(block)
 
         limit_batches(documents.sparkSession)
         encoded = documents.withColumn("ids", F.arrow_udf(encode_blocks, "binary")(plain_text(text)))

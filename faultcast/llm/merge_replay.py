@@ -14,8 +14,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from faultcast.llm.batches import bounds_of
-
 # The token of a position that was joined to its left neighbour, and of the position beyond a word's ends.
 _NONE = -1
 
@@ -73,8 +71,8 @@ class Merges:
         for pair, token in zip(self.pairs[by_rank].tolist(), self.make[by_rank].tolist(), strict=True):
             if pair in corpus.index:
                 corpus.merge(pair, token)
-        left = corpus.tokens[:-1] != _NONE
-        return corpus.tokens[:-1][left].astype("<u4"), bounds_of(left)[offsets]
+        left = np.flatnonzero(corpus.tokens != _NONE)
+        return corpus.tokens[left].astype("<u4"), left.searchsorted(offsets)
 
 
 class _LinkedWords:
@@ -91,7 +89,7 @@ class _LinkedWords:
         self._before, self._after = positions - 1, positions + 1
         self._before[offsets[:-1]] = self._after[offsets[1:] - 1] = self._after[outside] = outside
         self.index: dict[int, list[np.ndarray]] = defaultdict(list)
-        for part in np.array_split(positions, 1 + (outside >> 20)):
+        for part in np.array_split(positions, 1 + (outside >> 18)):
             self._enter(part)
 
     def _pairs_at(self, positions: np.ndarray) -> np.ndarray:
