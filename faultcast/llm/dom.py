@@ -15,14 +15,15 @@ import numpy as np
 
 TEXT, ROOT = "#text", "#root"
 
-# Element names by their role in the HTML standard.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var".split()
+# Element names by their role in the HTML standard. As in a browser, an element that is not listed is inline.
+_BLOCKS = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
+_UNSHOWN = frozenset("annotation annotation-xml audio button canvas datalist object select svg template video".split())
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -114,7 +115,7 @@ class _PageReader:
 
     def _start(self, tag: str, source: str) -> None:
         attributes = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(source)}
-        is_block = tag not in _INLINE and tag not in _UNSHOWN
+        is_block = tag in _BLOCKS
         if tag == "a":
             self._end(tag)
         if is_block:
@@ -139,7 +140,7 @@ class _PageReader:
             return
         level = self._levels[tag][-1]
         if self._open[level - 1].node != self._open[-1].node:
-            if tag in _INLINE and tag != "a":
+            if tag not in _BLOCKS and tag not in _UNSHOWN and tag != "a":
                 return
             self._end_run()
         while len(self._open) > level:

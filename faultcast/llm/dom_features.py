@@ -21,32 +21,41 @@ _TAG_GROUPS = (
     "blockquote pre figure figcaption",
     "article",
     "main",
+    "section",
     "header",
     "nav menu aside footer dialog",
     "form",
 )
 _GROUP_OF = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 
-# Words that web authors commonly use in classes, ids and roles, for the article and for what surrounds it.
+# Words that web authors commonly use in classes, ids and roles: for the article, for what surrounds it, and for
+# either, as these also name the topics of an article's own sections.
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 CLUTTER_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments contentinfo footer masthead "
+    "nav navbar newsletter pagination popup promo replies reply respond sidebar signup sponsored subscribe "
+    "toolbar".split()
+)
+AMBIGUOUS_NAMES = frozenset(
+    "alert complementary consent cookie cookies copyright dialog discussion gdpr login menu modal navigation notice "
+    "recommended related search share sharing side social sponsor widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _SENTENCE_ENDS = tuple(".!?。！？")
 
 
 def name_hints(forest: Forest) -> np.ndarray:
-    """Three rows: whether each node's names suggest content, clutter or a header."""
-    hints = {}
-    for names in {node.names for node in forest.nodes}:
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        clutter = bool(words & CLUTTER_NAMES)
-        hints[names] = bool(words & CONTENT_NAMES) and not clutter, clutter, "header" in words
-    return np.array([hints[node.names] for node in forest.nodes]).T
+    """Four rows: whether each node's names suggest content, clutter, either of them or a header.
+
+    A heading's names say nothing. They are mostly an anchor that is made of its own words.
+    """
+    names, hints = ["" if node.tag in _HEADINGS else node.names for node in forest.nodes], {}
+    for own in set(names):
+        words = {word.lower() for word in _NAME_WORD.findall(own)}
+        clutter, either = bool(words & CLUTTER_NAMES), bool(words & AMBIGUOUS_NAMES)
+        hints[own] = bool(words & CONTENT_NAMES) and not clutter and not either, clutter, either, "header" in words
+    return np.array([hints[own] for own in names]).T
 
 
 def features_of(forest: Forest) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultcast.llm.batches import text_column
 from faultcast.llm.dom import Forest
-from faultcast.llm.dom_features import features_of, name_hints
+from faultcast.llm.dom_features import features_of
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.tree_crf import TreeCrf, Trees
 from faultcast.storage import materialize
@@ -52,18 +52,21 @@ def node_states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
 def _declared_texts(sources: pa.Array) -> pa.Array:
     forest = Forest(sources.to_pylist())
     tags = np.array([node.tag for node in forest.nodes], object)
-    aside = forest.path_sums(np.isin(tags, list(_SIDE_TAGS)) | name_hints(forest)[1]) > 0
-    articles = (tags == "article") & ~aside
-    unambiguous = np.add.reduceat(articles.astype(int), forest.roots)[forest.pages] == 1
-    declared = forest.texts((forest.path_sums(articles) > 0) & ~aside & unambiguous)
+    aside = forest.path_sums(np.isin(tags, list(_SIDE_TAGS))) > 0
+    articles = (tags == "article") & ~aside & (forest.subtree_sums(tags == "h1") > 0)
+    inside = (forest.path_sums(articles) > 0) & ~aside
+    doubtful = inside & ~articles & ((tags == "article") | np.array([bool(node.names) for node in forest.nodes]))
+    unambiguous = np.add.reduceat((articles | doubtful).astype(int), forest.roots)[forest.pages] == 1
+    declared = forest.texts(inside & unambiguous)
     return pa.array([text or None for text in declared], pa.string())
 
 
 def labelled_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     """Training pages for free: a sample of ``html`` with the ``main_text`` that its authors declare.
 
-    That is the text of a page's one ``article`` element, without the parts that are marked as something
-    else. It is null for the other pages.
+    That is the text of a page's one ``article`` element with a headline, without its asides, menus and forms.
+    Names play no part, as the model is to learn what they mean. So it is null for a page whose article has
+    a named part, which could be anything, as it is for the pages without such an article.
     """
     sample = bounded_sample(pages.select("html"), "html", max_pages)
     return sample.select("html", text_column(sample, "html", _declared_texts, "string").alias("main_text"))
@@ -105,7 +108,7 @@ class ContentModel:
         Character references are decoded, white space and ``<br>`` within a block become one space, and
         blocks are joined in page order by a blank line. Null HTML and pages without content give an empty
         text. Broken markup is read as far as it goes, at any length and depth. Every row stays, with its
-        other columns; columns that have the two new names are replaced.
+        other columns; columns that have the two new names are replaced. An empty table stays empty.
         """
         found = text_column(pages, html, self._main_texts, "text string, confidence double")
         return pages.withColumns({"text": found["text"], "confidence": found["confidence"]})

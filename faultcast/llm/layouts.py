@@ -7,12 +7,15 @@ the usual clutter. The model reads no words, so the filler need only vary in len
 
 import random
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faultcast.session import small_frame
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
+# Anchors of an article's sections. Some share a word with the names of clutter.
+_ANCHORS = "background methods results discussion related-work informed-consent search-strategy social-impact".split()
 
 
 class _Layout:
@@ -21,6 +24,7 @@ class _Layout:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._semantic, self._named = self._random.choice([(1, 0.5), (1, 1), (0.5, 1), (0, 1), (0, 0.6), (0, 0)])
+        self._interrupted = self._random.choice([0, 0, 0, 0.7])
         self.main: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -72,7 +76,7 @@ class _Layout:
         text = self._line(self._words(2, 45) + ". " + self._some(0, 1, self._link))
         if self._chance(0.15) and "<p>" not in text:
             return f'<p class="notice">{text}</p>'
-        return self._box("div", "advert", text, marked)
+        return self._box("div", self._random.choice(["advert", "advert", "cookie-consent"]), text, marked)
 
     def _form(self) -> str:
         return f"<form>{self._some(0, 1, self._heading)}{self._line(self._words(1, 25))}<input></form>"
@@ -84,9 +88,9 @@ class _Layout:
         return self._box("article", "post", f"<h3>{self._link(8)}</h3><p>{self._words(8, 30)}.</p>")
 
     def _sidebar(self, marked: bool = False) -> str:
-        parts = self._teaser, lambda: self._links(7), lambda: f"<p>{self._words(8, 60)}.</p>", self._form
+        parts = self._teaser, lambda: self._links(7), lambda: self._line(f"{self._words(8, 60)}."), self._form
         inner = self._some(0, 1, self._heading) + self._some(1, 3, lambda: self._any(*parts))
-        return self._box("aside", "sidebar", inner, marked)
+        return self._box("aside", "sidebar" if marked else self._random.choice(["sidebar", "related"]), inner, marked)
 
     def _comment(self) -> str:
         author = self._some(0, 1, lambda: f"<div>{self._any(self._link, lambda: self._words(1, 4))}</div>")
@@ -116,8 +120,17 @@ class _Layout:
     def _subheading(self) -> str:
         return f"<h2>{self._kept(self._words(1, 7))}</h2>"
 
+    def _section(self) -> str:
+        tag, anchor = self._random.choice(["section", "section", "div"]), self._random.choice(_ANCHORS)
+        return f'<{tag} id="{anchor}">{self._subheading()}{self._some(1, 3, self._paragraph)}</{tag}>'
+
     def _block(self, tag: str) -> str:
-        return self._insert() if self._chance(0.35) else self._paragraph(tag)
+        block = self._insert() if self._chance(0.35) else self._paragraph(tag)
+        return block + (self._interruption() if self._chance(self._interrupted) else "")
+
+    def _interruption(self) -> str:
+        marked = [partial(part, marked=True) for part in (self._notice, self._notice, self._sidebar)]
+        return self._any(*marked, self._menu, self._form)
 
     def _insert(self) -> str:
         """Something other than a paragraph in the middle of the article, which may or may not belong to it."""
@@ -126,10 +139,10 @@ class _Layout:
             lambda: f"<ul>{self._items('li', 15)}</ul>",
             lambda: "<table>" + self._some(1, 3, lambda: f"<tr>{self._items('td', 3)}</tr>") + "</table>",
             lambda: f"<blockquote>{self._line(self._kept(self._prose()))}</blockquote>",
-            lambda: f"<section>{self._subheading()}{self._some(1, 3, self._paragraph)}</section>",
+            self._section,
+            self._section,
             lambda: self._kept(self._prose()) + "<hr>",
-            lambda: self._notice(marked=True),
-            lambda: self._any(lambda: self._sidebar(marked=True), self._menu, self._form),
+            self._interruption,
         )
 
     def _article(self, bare: float = 0.08) -> str:
@@ -139,7 +152,8 @@ class _Layout:
         more = self._random.choice([1, 4, 12])
         body = self._paragraph(tag) + self._some(0, more, lambda: self._block(tag))
         body = self._box("div", "entry-content", body) if self._chance(0.3) else body
-        ending = "".join(part(marked=True) for part in (self._footer, self._comments) if self._chance(0.15))
+        endings = [part for part in (self._footer, self._comments) if self._chance(self._interrupted or 0.15)]
+        ending = "".join(part(marked=True) for part in endings)
         if self._chance(bare):
             return title + body + ending
         return self._box(self._random.choice(["article", "article", "main"]), "post", title + body + ending)

@@ -81,6 +81,8 @@ def test_marginals_and_gradient_equal_an_enumeration_of_all_states():
         ("<ul><li>a<ul><li>b<li>c</ul>d<li>e</ul></div></ul>", ["a", "b", "c", "d", "e"]),
         ("<![bad[x]]>&#" + "9" * 5000 + ";<p <a href='x", ["�"]),
         ("a<script>never closed <p>b", ["a"]),
+        ("Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold.", ["Let x=2 hold."]),
+        ("<p>Price <x-price>12 euros</x-price> per head.", ["Price 12 euros per head."]),
     ],
 )
 def test_markup_dissolves_into_blocks(source, expected):
@@ -92,6 +94,16 @@ def test_the_article_is_found_in_any_style(spark, model, style):
     assert extracted(spark, model, [PAGES[style]]) == [ARTICLE]
 
 
+def test_parts_of_an_article_stay_whatever_their_topic(spark, model):
+    parts = [f'<h2 id="{name}">More</h2><p>{OPINION}</p>' for name in ("side-effects", "comments-in-code")]
+    for name in ("discussion", "related-work", "side-effects", "cookies", "market-share"):
+        parts.append(f'<section id="{name}"><h2>More</h2><p>{OPINION}</p></section>')
+    pages = [f"<nav>{MENU}</nav><article>{BODY}{part}</article><footer>© Us</footer>" for part in parts]
+    assert extracted(spark, model, pages) == [f"{ARTICLE}\n\nMore\n\n{OPINION}"] * len(pages)
+    teasers = f'<article>{BODY}<div class="related"><h2>More</h2>{MENU}</div></article>'
+    assert extracted(spark, model, [teasers]) == [ARTICLE]
+
+
 def test_held_out_layouts(spark, model):
     sources, wanted = zip(*map(example_page, range(5000, 5300)), strict=True)
     found, true = (
@@ -109,9 +121,9 @@ def test_odd_pages(spark, model):
     assert extracted(spark, model, []) == []
 
 
-def test_only_pages_with_one_article_label_themselves(spark):
-    sources = [PAGES["semantic"], PAGES["clutter inside"], PAGES["table"], "<article>a</article><article>b", None]
+def test_only_pages_with_one_plain_article_label_themselves(spark):
+    sources = [PAGES["semantic"], PAGES["clutter inside"], PAGES["table"], "<article><h1>a</h1></article>" * 2, None]
     pages = small_frame(spark, [(source,) for source in sources * 2], "html string")
-    assert dict(labelled_by_markup(pages).collect()) == dict(zip(sources, [ARTICLE] * 2 + [None] * 3, strict=True))
+    assert dict(labelled_by_markup(pages).collect()) == dict(zip(sources, [ARTICLE] + [None] * 4, strict=True))
     with pytest.raises(ValueError, match="no labelled page"):
         ContentModel.fit(labelled_by_markup(pages.where("html IS NULL")))

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
@@ -67,10 +68,32 @@ def test_held_out_accuracy(results, folder, name, table, guess, truth, folds):
     assert (rows[guess] == rows[truth])[rows.held_out].mean() >= 0.97 and rows.score.between(0, 1).all()
 
 
-def test_every_page_gives_the_blocks_of_its_article(results, folder):
+class ArticleReader(HTMLParser):
+    """The blocks of a page's ``article`` element, by Python's own parser."""
+
+    def __init__(self, source: str):
+        super().__init__()
+        self.blocks, self._inside = [], False
+        self.feed(source)
+
+    def handle_starttag(self, tag, attributes):
+        self._inside |= tag == "article"
+        self.blocks += [""] * (tag in ("article", "h1", "p"))
+        self.handle_data(" " * (tag == "br"))
+
+    def handle_endtag(self, tag):
+        self._inside &= tag != "article"
+
+    def handle_data(self, data):
+        if self._inside:
+            self.blocks[-1] += data
+
+
+def test_every_page_gives_exactly_the_text_of_its_article(results, folder):
     pages = beside(results["main_texts"], folder, "pages")
-    assert (pages.text.str.count("\n\n") == pages.html.str.count("<p>")).all()
-    assert (pages.n_chars == pages.text.str.len()).all() and not pages.text.str.contains("·|track").any()
+    blocks = [[" ".join(block.split()) for block in ArticleReader(source).blocks] for source in pages.html]
+    assert pages.text.tolist() == ["\n\n".join(filter(None, own)) for own in blocks]
+    assert (pages.n_chars == pages.text.str.len()).all()
 
 
 def test_token_digests_equal_those_of_another_encoder(results, folder):
