@@ -3,7 +3,7 @@
 Terms are the runs of letters of a text, with A to Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.batches import bounds_of, map_batches, owners, ranges, slices, tally
+from faultcast.llm.shared_files import stored_batches
 from faultcast.llm.words import LETTERS, Words
+from faultcast.storage import measured, qualified, work_folder
 
 K1, B = 1.2, 0.75
 
@@ -26,9 +28,9 @@ _COUNTED_POSTINGS = 1 << 22
 _TOTALS = [-2, -1]
 
 # A term that links more than this share of all pairs of a query and a text is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 300
+_DENSE_SHARE = 1 / 700
 # How many terms are multiplied, and how many pairs are listed, at a time.
-_STEP_TERMS, _STEP_PAIRS = 1 << 9, 1 << 18
+_STEP_TERMS, _STEP_PAIRS = 1 << 10, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -81,30 +83,36 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What BM25 needs to know of all documents. A term missing from the ascending ``terms`` is in just one."""
+    """What BM25 needs to know of all documents. A term missing from the table ``frequencies`` is in just one.
 
-    terms: np.ndarray
-    document_frequencies: np.ndarray
-    n_documents: int = 0
-    n_words: int = 0
+    That table grows with the vocabulary, so it stays on shared storage and tasks stream through it.
+    """
+
+    frequencies: str
+    n_documents: int
+    n_words: int
 
     @classmethod
     def of(cls, documents: DataFrame) -> "CorpusStatistics":
+        spark = documents.sparkSession
         counted = map_batches(documents.select("text"), _count, "term long, n long")
         summed = counted.groupBy("term").agg(F.sum("n").alias("n")).where("n > 1 OR term < 0")
-        terms, counts = (column.to_numpy() for column in summed.toArrow().sort_by("term").columns)
-        return cls(terms[terms >= 0].view(np.uint64), counts[terms >= 0], *counts[terms < 0].tolist())
+        folder = qualified(spark, work_folder(spark, "frequencies"))
+        totals = [f"coalesce(max(if(term = {key}, n, 0)), 0)" for key in _TOTALS]
+        _, sums = measured(summed.sortWithinPartitions("term"), *totals, store=lambda rows: rows.write.parquet(folder))
+        return cls(folder, *sums)
 
     def holding(self, terms: np.ndarray) -> np.ndarray:
-        """How many documents hold each of some terms of the corpus."""
-        found, places = _matches(terms, self.terms)
-        counts = np.ones(len(terms), np.int64)
-        counts[found] = self.document_frequencies[places[found]]
-        return counts
-
-    def weights(self, postings: Postings) -> np.ndarray:
+        """How many documents hold each of some ascending terms of the corpus."""
+        distinct, repeats = tally(terms)
+        counts = np.ones(len(distinct), np.int64)
+        for batch in stored_batches(self.frequencies, n_rows=1 << 18):
+            found, places = _matches(batch["term"].to_numpy().view(np.uint64), distinct)
+            counts[places[found]] = batch["n"].to_numpy()[found]
+        return np.repeat(counts, repeats)
+
+    def weights(self, postings: Postings, holding: np.ndarray) -> np.ndarray:
         """What each posting adds to its text's score. A term in over half of all documents adds nothing."""
-        holding = self.holding(postings.terms)
         rarity = np.log(np.maximum((self.n_documents - holding + 0.5) / (holding + 0.5), 1))
         damping = K1 * (1 - B + B * postings.text_lengths * (self.n_documents / max(self.n_words, 1)))
         return rarity * postings.frequencies * (K1 + 1) / (postings.frequencies + damping[postings.texts])
@@ -137,12 +145,20 @@ class InvertedIndex:
         matrix[owners(self.sizes[lists]), self.texts[entries]] = self.weights[entries] if weighted else 1
         return matrix
 
-    def only(self, wanted: np.ndarray) -> "InvertedIndex":
-        """The index of the texts that a mask selects, which are numbered anew."""
-        kept = np.flatnonzero(wanted.take(self.texts))
+    def only(self, wanted: Sequence[int]) -> "InvertedIndex":
+        """The index of some distinct texts, which are numbered anew by their place among those."""
+        numbers = np.full(self.n_texts, -1, np.int32)
+        numbers[wanted] = np.arange(len(wanted))
+        texts = numbers.take(self.texts)
+        kept = np.flatnonzero(texts >= 0)
         sizes = np.diff(np.searchsorted(kept, self._bounds))
-        texts = (np.cumsum(wanted) - 1).take(self.texts[kept])
-        return InvertedIndex(self.terms[sizes > 0], sizes[sizes > 0], texts, self.weights[kept], int(wanted.sum()))
+        return InvertedIndex(self.terms[sizes > 0], sizes[sizes > 0], texts[kept], self.weights[kept], len(wanted))
+
+    def sharing_terms_with(self, other: "InvertedIndex") -> "InvertedIndex":
+        """The index of just the terms that another one has too."""
+        held, _ = _matches(self.terms, other.terms)
+        kept = self._entries(held)
+        return InvertedIndex(self.terms[held], self.sizes[held], self.texts[kept], self.weights[kept], self.n_texts)
 
     def scores(self, query: int) -> np.ndarray:
         """The score of every text for the distinct terms of the whole text numbered ``query``."""
@@ -157,20 +173,34 @@ class InvertedIndex:
         dense = n_pairs > _DENSE_SHARE * scores.size
         for lists in np.split(held[dense], range(_STEP_TERMS, dense.sum(), _STEP_TERMS)):
             scores += queries._matrix(places[lists], weighted=False).T @ self._matrix(lists, weighted=True)
-        steps = np.flatnonzero(np.diff(np.cumsum(n_pairs[~dense]) // _STEP_PAIRS)) + 1
-        for lists in np.split(held[~dense], steps):
-            entries, asked = self._entries(lists), np.repeat(places[lists], self.sizes[lists])
-            cells = queries.texts.take(queries._entries(asked)) * np.int64(self.n_texts)
-            cells += np.repeat(self.texts[entries], queries.sizes[asked])
-            np.add.at(scores.reshape(-1), cells, np.repeat(self.weights[entries], queries.sizes[asked]))
+        # The other terms are added up query by query, so that the scores being added to stay in the cache.
+        rare = held[~dense]
+        askers = queries.texts[queries._entries(places[rare])].astype(np.min_scalar_type(queries.n_texts))
+        order = np.argsort(askers, kind="stable")
+        rows, asked = askers[order] * np.int64(self.n_texts), np.repeat(rare, queries.sizes[places[rare]])[order]
+        steps = np.flatnonzero(np.diff(np.cumsum(self.sizes[asked]) // _STEP_PAIRS)) + 1
+        weights = self.weights.astype(np.float32)
+        for firsts, lists in zip(np.split(rows, steps), np.split(asked, steps), strict=True):
+            entries = self._entries(lists)
+            cells = np.repeat(firsts, self.sizes[lists]) + self.texts.take(entries)
+            np.add.at(scores.reshape(-1), cells, weights.take(entries))
         return scores
 
 
 class ShardIndex(InvertedIndex):
-    """The index of some texts, weighted by the statistics of their corpus."""
+    """The index of some texts, weighted by the statistics of their corpus.
+
+    A text's entry in ``topics`` is its most ordinary term, by its frequency there times that in the corpus. Texts
+    that agree in it tend to be of one language, and so to share their other common terms.
+    """
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         postings = Postings.of(texts)
-        weights = statistics.weights(postings).astype(np.float32)
+        holding = statistics.holding(postings.terms)
+        weights = statistics.weights(postings, holding).astype(np.float32)
         useful = weights > 0
         super().__init__(*tally(postings.terms[useful]), postings.texts[useful], weights[useful], len(texts))
+        commonness, most = postings.frequencies * holding, np.zeros(len(texts), np.int64)
+        np.maximum.at(most, postings.texts, commonness)
+        self.topics = np.zeros(len(texts), np.uint64)
+        np.maximum.at(self.topics, postings.texts, postings.terms * (commonness == most[postings.texts]))

@@ -1,47 +1,41 @@
 """A corpus stored as shards of token ids and inverted indexes, and exact BM25 search over all of them.
 
-Texts, ids and indexes stay on the executors. The submitting process holds a few numbers per document.
+The shards are written once and never move: a task that holds a block of seeds reads them from shared storage one
+after the other. What Spark shuffles is one narrow row per document, which says where in a shard it lies.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import map_batches, owners, plain_text, ranges, slices, tally
+from faultcast.functions.sql import aggregate
+from faultcast.llm.batches import map_batches, plain_text, ranges, slices, tally
 from faultcast.llm.bm25 import CorpusStatistics, InvertedIndex, ShardIndex
+from faultcast.llm.shared_files import stored_batches, stored_group
 from faultcast.llm.tokens import ByteLevelBpe
-from faultcast.storage import work_folder
+from faultcast.llm.words import scrambled
+from faultcast.operators.ordering import running
+from faultcast.session import shuffle_partitions
+from faultcast.storage import qualified, work_folder
+
+# Stored weights are whole multiples of one in so many, which makes their sums independent of the order of adding.
+WEIGHT_STEPS = 1024
+SHARD = ["file", "group"]
 
 _SHARDS = (
-    "shard long, doc_ids array<long>, lengths array<long>, n_bytes array<long>, contents array<long>, ids binary, "
+    "documents array<struct<doc_id: long, content: long, doc_tokens: long, topic: long, n_terms: long>>, ids binary, "
     "terms binary, sizes binary, texts binary, weights binary"
 )
-_INDEX = {"terms": "<u8", "sizes": "<i2", "texts": "<i2", "weights": "<f4"}
+_INDEX = {"terms": "<u8", "sizes": "<i2", "texts": "<i2", "weights": "<u2"}
 _SHARD_ROWS = 1 << 11
-# A row holds megabytes, so Parquet must look at the size of its row group after each.
-_LAYOUT = {
-    "compression": "zstd",
-    "parquet.block.size": 8 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": False,
-}
-# A hit is one 64-bit value that sorts by merit: the bits of its score, followed by its document's number inverted.
-_NUMBER = (1 << 32) - 1
-
-
-class Neighbours(NamedTuple):
-    """The head of a seed's ranking, in which its own copies come last. If ``complete``, only copies are missing."""
-
-    documents: np.ndarray
-    scores: np.ndarray
-    complete: bool
+_LAYOUT = {"compression": "zstd", "parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
+# A block of documents holds about so many postings and hits. Each document counts for some more, to bound their number.
+_BLOCK_LOAD, _ROW_LOAD = 1 << 22, 1024
+_HIT = np.dtype([("seed", np.int64), ("key", np.int64), ("score", np.float32), ("tie", np.uint64)])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -56,6 +50,17 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield from rest
 
 
+def _byte_planes(ids: np.ndarray) -> bytes:
+    """Token ids with all their lowest bytes first, which compresses well as the highest are mostly zero."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def stored_tokens(file: str, group: int) -> tuple[pa.StructArray, np.ndarray]:
+    """A shard's documents, and their token ids one after the other."""
+    documents, planes = (column[0] for column in stored_group(file, group, ["documents", "ids"]).columns)
+    return documents.values, np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 @dataclass(frozen=True)
 class _Indexer:
     tokenizer: ByteLevelBpe
@@ -65,44 +70,131 @@ class _Indexer:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for number, shard in enumerate(_shards(batches, self.shard_bytes), TaskContext.get().partitionId() << 32):
-            encode = encode or self.tokenizer.encoder()
-            texts = shard["text"]
-            ids = [np.append(encode(text), np.uint32(self.end_id)).astype("<u4") for text in texts.to_pylist()]
-            index = ShardIndex(texts, self.statistics)
-            lists = {
-                "doc_ids": shard["doc_id"].to_pylist(),
-                "lengths": [len(document) for document in ids],
-                "n_bytes": pc.binary_length(texts).to_pylist(),
-                "contents": shard["content"].to_pylist(),
-            }
+        for shard in _shards(batches, self.shard_bytes):
+            encode, texts = encode or self.tokenizer.encoder(), shard["text"].to_pylist()
+            ids = {text: np.append(encode(text), np.uint32(self.end_id)) for text in set(texts)}
+            index = ShardIndex(shard["text"], self.statistics)
+            index.weights = np.rint(index.weights * WEIGHT_STEPS)
+            documents = pa.record_batch(
+                {
+                    "doc_id": shard["doc_id"],
+                    "content": shard["content"],
+                    "doc_tokens": [len(ids[text]) for text in texts],
+                    "topic": index.topics.view(np.int64),
+                    "n_terms": np.bincount(index.texts, minlength=len(texts)),
+                }
+            )
             yield pa.record_batch(
-                {"shard": [number]}
-                | {name: pa.array([values], pa.list_(pa.int64())) for name, values in lists.items()}
-                | {"ids": [np.concatenate(ids).tobytes()]}
+                {"documents": pa.ListArray.from_arrays([0, len(texts)], documents.to_struct_array())}
+                | {"ids": [_byte_planes(np.concatenate([ids[text] for text in texts]))]}
                 | {name: [getattr(index, name).astype(kind).tobytes()] for name, kind in _INDEX.items()}
             )
 
 
-def _indexes(
-    batches: Iterator[pa.RecordBatch], members: dict[int, np.ndarray], bits: np.ndarray
-) -> Iterator[tuple[InvertedIndex, np.ndarray, np.ndarray]]:
-    """For each shard the index, numbers and contents of those documents whose bit is set."""
-    mask = np.unpackbits(bits).view(bool)
-    for batch in batches:
-        for row, shard in enumerate(batch["shard"].to_pylist()):
-            wanted = mask[members[shard]]
-            if wanted.any():
-                arrays = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _INDEX.items())
-                contents = batch["contents"][row].values.to_numpy()
-                yield InvertedIndex(*arrays, len(wanted)).only(wanted), members[shard][wanted], contents[wanted]
+def _stored_index(file: str, group: int) -> InvertedIndex:
+    stored = stored_group(file, group, _INDEX)
+    arrays = (np.frombuffer(stored[name][0].as_buffer(), kind) for name, kind in _INDEX.items())
+    return InvertedIndex(*arrays, _SHARD_ROWS)
+
+
+def index_of(documents: pa.Table) -> InvertedIndex:
+    """One index of a block of documents from any shards, numbered by their place in the block."""
+    placed = documents.append_column("place", [np.arange(len(documents))]).sort_by("row")
+    parts = []
+    for shard in placed.group_by(SHARD, use_threads=False).aggregate([("row", "list"), ("place", "list")]).to_pylist():
+        index = _stored_index(shard["file"], shard["group"]).only(shard["row_list"])
+        places = np.array(shard["place_list"], np.int16)
+        parts.append((np.repeat(index.terms, index.sizes), places[index.texts], index.weights))
+    terms, texts, weights = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(terms)
+    return InvertedIndex(*tally(terms), texts[order], weights[order], len(documents))
+
+
+def in_blocks(documents: DataFrame, n_rows: int, extra_load: int = 0) -> GroupedData:
+    """Group documents into blocks that a task can index, keeping those of one topic and of like size together."""
+    load = {"_through": F.col("n_terms") + (_ROW_LOAD + extra_load)}
+    loaded = running(documents, [], ["topic", "n_terms", "content", "key"], load, n_rows=n_rows, slab_rows=_SHARD_ROWS)
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    blocks = loaded.selectExpr("* EXCEPT (_through)", f"_through div {_BLOCK_LOAD} AS block")
+    dealt = blocks.withColumn("task", F.expr(f"int(block % {n_tasks})")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "block")
+
+
+class _BestHits:
+    """The ``depth`` best documents so far for each seed of a block, and the ``floors`` that a better one must reach."""
+
+    def __init__(self, seed_keys: np.ndarray, depth: int):
+        self._salts, self._depth = scrambled(seed_keys.view(np.uint64)), depth
+        self._held = [np.empty(0, _HIT)]
+        self.floors = np.ones(len(seed_keys), np.float32)
+
+    def add(self, scores: np.ndarray, keys: np.ndarray) -> None:
+        room = len(scores) * self._depth
+        if np.count_nonzero(reached := scores >= self.floors[:, None]) > room:
+            np.maximum(self.floors, np.partition(scores, -self._depth)[:, -self._depth], out=self.floors)
+            reached = scores >= self.floors[:, None]
+        seeds, columns = np.divmod(np.flatnonzero(reached), len(keys))
+        # Each seed breaks ties its own way, so that they do not all ask for the same one of many copies.
+        ties = scrambled(self._salts[seeds] + keys[columns].view(np.uint64))
+        self._held.append(np.rec.fromarrays([seeds, keys[columns], scores[seeds, columns], ties], _HIT))
+        if sum(map(len, self._held)) > 2 * room:
+            self.ranked()
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hits, and the place of each among those of its seed."""
+        hits = np.concatenate(self._held)
+        hits = hits[hits["score"] >= self.floors[hits["seed"]]]
+        hits = hits[np.lexsort((hits["tie"], (hits["seed"] << 32) - hits["score"].view(np.int32)))]
+        places = ranges(0, np.bincount(hits["seed"]))
+        last = hits[places == self._depth - 1]
+        self.floors[last["seed"]], self._held = last["score"], [hits[places < self._depth]]
+        return self._held[0], places[places < self._depth]
+
+
+def _searched(seeds: pa.Table, listing: str, depth: int) -> pa.Table:
+    """Put a block of seeds to every shard. On both sides, the copies of a text are scored once."""
+    keys = seeds["key"].to_numpy()
+    asking, firsts, query_of = np.unique(seeds["content"], return_index=True, return_inverse=True)
+    queries, best = index_of(seeds.take(firsts)), _BestHits(keys, depth)
+    for shards in stored_batches(listing, n_rows=64):
+        for file, group, members in zip(*shards.columns, strict=True):
+            rows, their_keys, contents = (field.to_numpy() for field in members.values.flatten())
+            index = _stored_index(file.as_py(), group.as_py()).sharing_terms_with(queries)
+            # A document that could not reach any seed's floor with all the block's terms is not scored.
+            promising = np.bincount(index.texts, index.weights, index.n_texts)[rows] >= best.floors.min()
+            if promising.any():
+                offered, firsts, text_of = np.unique(contents[promising], return_index=True, return_inverse=True)
+                scores = index.only(rows[promising][firsts]).scores_for(queries)
+                scores[np.intersect1d(asking, offered, return_indices=True)[1:]] = 0
+                best.add(scores.take(text_of, axis=1)[query_of], their_keys[promising])
+    hits, places = best.ranked()
+    relevance = hits["score"].astype(float) / WEIGHT_STEPS
+    return pa.table({"seed": keys[hits["seed"]], "key": hits["key"].copy(), "place": places, "relevance": relevance})
+
+
+def search(seeds: DataFrame, candidates: DataFrame, depth: int, n_seeds: int) -> DataFrame:
+    """For each of about ``n_seeds`` seeds, the ``depth`` candidates with the highest BM25 score for all its terms.
+
+    Both are rows of :attr:`IndexedCorpus.documents` with a unique ``key``. Returns the ``seed``, the hit's ``key``,
+    its ``place`` from 0 and its ``relevance``. A seed's own copies, and texts that score nothing, are no hits.
+    """
+    spark = seeds.sparkSession
+    listing = qualified(spark, work_folder(spark, "candidates"))
+    members = {"members": "sort_array(collect_list(struct(row, key, content)))"}
+    aggregate(candidates, SHARD, members).write.parquet(listing)
+
+    def best_hits(block: pa.Table) -> pa.Table:
+        return _searched(block, listing, depth)
+
+    blocks = in_blocks(seeds, n_seeds, extra_load=2 * depth)
+    return blocks.applyInArrow(best_hits, "seed long, key long, place long, relevance double")
 
 
 class IndexedCorpus:
-    """Documents (``doc_id``, ``text``), tokenized and indexed once, and numbered in order of their ids.
+    """Documents (``doc_id``, ``text``), tokenized and indexed once. A shard is a Parquet row group of one row.
 
-    By that number, ``lengths`` holds their token counts, ``n_bytes`` their sizes, ``contents`` their texts'
-    hashes, and ``shard`` and ``row`` their places in ``shards``.
+    ``documents`` has a narrow row for each: its shard and ``row``, its ``doc_tokens``, the hash of its ``content``,
+    its number of distinct terms, and as its ``topic`` the hash of its most ordinary term.
     """
 
     def __init__(self, documents: DataFrame, tokenizer: ByteLevelBpe, end_id: int, shard_bytes: int):
@@ -111,65 +203,6 @@ class IndexedCorpus:
         indexer = _Indexer(tokenizer, CorpusStatistics.of(texts), end_id, shard_bytes)
         indexed = map_batches(texts.withColumn("content", F.xxhash64("text")), indexer, _SHARDS)
         indexed.write.options(**_LAYOUT).parquet(path)
-        self.shards, self._context = spark.read.schema(_SHARDS).parquet(path), spark.sparkContext
-
-        listed = self.shards.select("shard", "doc_ids", "lengths", "n_bytes", "contents").toArrow()
-        doc_ids, lengths, n_bytes, contents = (pc.list_flatten(c).fill_null(0).to_numpy() for c in listed.columns[1:])
-        counts, order = pc.list_value_length(listed["lengths"]).to_numpy(), np.lexsort((contents, doc_ids))
-        if len(order) > _NUMBER >> 1:
-            raise ValueError(f"a corpus holds at most {_NUMBER >> 1} documents")
-        self.lengths, self.n_bytes, self.contents = lengths[order], n_bytes[order], contents[order]
-        self.shard, self.row = listed["shard"].to_numpy()[owners(counts)[order]], ranges(0, counts)[order]
-        numbers = np.split(np.argsort(order), np.cumsum(counts))[:-1]
-        self._members = self._context.broadcast(dict(zip(listed["shard"].to_pylist(), numbers, strict=True)))
-        self.n_tasks = max(min(len(counts), self._context.defaultParallelism), 1)
-        self._searched = self.shards.select("shard", "contents", *_INDEX).coalesce(self.n_tasks)
-
-    def index_of(self, documents: np.ndarray) -> InvertedIndex:
-        """One index of a few documents, given by their numbers in ascending order."""
-        wanted = np.zeros(len(self.lengths), bool)
-        wanted[documents] = True
-        members, bits = self._members, np.packbits(wanted)
-
-        def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for index, numbers, _ in _indexes(batches, members.value, bits):
-                terms = np.repeat(index.terms.view(np.int64), index.sizes)
-                texts = np.searchsorted(documents, numbers).astype(np.int32)[index.texts]
-                yield pa.record_batch({"term": terms, "text": texts, "weight": index.weights})
-
-        found = map_batches(self._searched, postings, "term long, text int, weight float").toArrow()
-        terms, texts, weights = (column.to_numpy() for column in found.columns)
-        order = np.argsort(terms)
-        return InvertedIndex(*tally(terms.view(np.uint64)), texts[order], weights[order], len(documents))
-
-    def search(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> Iterator[Neighbours]:
-        """For each of the ascending ``seeds``, at least its ``depth`` best among all documents marked ``unused``."""
-        members = self._members
-        asked = self._context.broadcast((self.index_of(seeds), self.contents[seeds], np.packbits(unused)))
-
-        def best_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queries, own_contents, bits = asked.value
-            best, more = np.empty((queries.n_texts, 0), np.int64), False
-            for index, numbers, contents in _indexes(batches, members.value, bits):
-                scores = index.scores_for(queries)
-                np.negative(scores, out=scores, where=own_contents[:, None] == contents)
-                hits = np.left_shift(scores.view(np.int32), 32, dtype=np.int64)
-                hits |= _NUMBER - numbers
-                best = np.hstack([best, hits])
-                if best.shape[1] > depth:
-                    best.partition(-depth)
-                    best, more = best[:, -depth:].copy(), True
-            yield pa.record_batch({"hits": [best.tobytes()], "more": [more]})
-
-        found = map_batches(self._searched, best_hits, "hits binary, more boolean").toArrow()
-        asked.destroy()
-        parts = [np.frombuffer(hits.as_buffer(), np.int64).reshape(len(seeds), -1) for hits in found["hits"]]
-        # Below the last hit of a task that has more, the merged ranking could have gaps.
-        floors = np.full(len(seeds), np.iinfo(np.int64).min)
-        for part, more in zip(parts, found["more"].to_pylist(), strict=True):
-            if more:
-                np.maximum(floors, part.min(axis=1), out=floors)
-        for seed, floor in enumerate(floors):
-            hits = np.concatenate([part[seed] for part in parts])
-            hits = np.sort(hits[hits >= floor])[::-1]
-            yield Neighbours(~hits & _NUMBER, np.abs((hits >> 32).astype(np.int32).view(np.float32)), floor < 0)
+        places = "_metadata.file_path AS file", "_metadata.row_index AS group"
+        listed = spark.read.schema(_SHARDS).parquet(path).selectExpr(*places, "posexplode(documents) AS (row, entry)")
+        self.documents = listed.select(*SHARD, "row", "entry.*")

@@ -1,15 +1,23 @@
 """Packing documents into training sequences by lexical retrieval, so that a window holds related texts.
 
-Each window's seed document is put to the BM25 indexes of the whole corpus, and its best unused neighbours
-fill the window. The neighbour that overflows seeds the next one. Many such chains advance side by side, so
-that one pass over the indexes serves a block of seeds; a seed whose hits were taken by others asks again.
-At last the ends of all chains are packed together with the few documents left, so only one window is short.
+A long document first gives up the whole windows that it fills alone. What is unused of each document then lies in
+a table, the *pool*, which is worked off in rounds:
 
-Every seed is scored against every unused document, so the work grows with the square of the corpus.
+1. The documents with the most terms become seeds. As neighbours, they would head every seed's ranking.
+2. Each seed is put to the BM25 index of every shard, and gets its best unused neighbours in the whole corpus.
+3. A document that several seeds ask for goes to the one that ranks it highest.
+4. A seed fills its window greedily with what it got, best first, and the last neighbour overflows. A seed that got
+   too little takes nothing, and has a few more turns at what the others did not need.
+
+The rounds end when they have little left to do, or stop filling windows, as among texts that are all copies or
+share no term. The rest is packed in blocks of one topic, each greedily from its own index.
+
+The search is exact and skips what its score bounds rule out, but its work still grows with the square of the corpus.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,24 +25,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.sql import aggregate
 from faultcast.llm.batches import bounds_of
 from faultcast.llm.bm25 import InvertedIndex
-from faultcast.llm.indexed_corpus import IndexedCorpus, Neighbours
+from faultcast.llm.indexed_corpus import SHARD, WEIGHT_STEPS, IndexedCorpus, in_blocks, index_of, search, stored_tokens
 from faultcast.llm.tokens import ByteLevelBpe
-from faultcast.session import shuffle_partitions, small_frame
-from faultcast.storage import work_folder
-
-_PIECES = (
-    "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, "
-    "relevance double, ids binary"
-)
-# One pass serves so many seeds at most, which are at most this share of all documents and fill so many shards.
-_BLOCK_SEEDS, _BLOCK_SHARE, _BLOCK_SHARDS = 1 << 12, 1 / 16, 8
-# The hits that all tasks of a pass return together, and that one seed gets at first. Neither limits its choice.
-_PASS_HITS, _SEED_HITS = 1 << 21, 1 << 9
-# Every document counts for so many bytes more than its text, so that a run of empty ones is bounded too.
-_ROW_BYTES = 128
-_WRITTEN_PIECES = 1 << 16
+from faultcast.operators.ordering import numbered, running
+from faultcast.session import shuffle_partitions
+from faultcast.storage import materialize, measured
+
+_PLACED = "start long, length long, sequence_id long, offset long, relevance double"
+_PLACEMENTS = f"file string, group long, row int, {_PLACED}"
+_PIECES = f"doc_id long, doc_tokens long, {_PLACED}, ids binary"
+# A round has seeds for this share of the windows still to fill, which ask for so many hits per unused document.
+_SEED_SHARE, _HITS_PER_DOCUMENT = 0.7, 40
+# In so many turns, a document is offered to the best of so many seeds. A seed that is still open searches again.
+_TURNS, _CLAIMS = 3, 8
+# A round that places less than this share of the unused tokens is the last.
+_LEAST_PROGRESS = 0.1
 
 
 class Piece(NamedTuple):
@@ -73,145 +81,146 @@ def fill_windows(lengths: list[int], contents: np.ndarray, index: InvertedIndex,
             overflow = (last, length) if length < lengths[last] else None
 
 
-class _Layout:
-    """Decides where every token of a corpus goes, one window after the other."""
-
-    def __init__(self, corpus: IndexedCorpus, capacity: int, shard_bytes: int):
-        self._corpus, self._capacity, self._shard_bytes = corpus, capacity, shard_bytes
-        self._sizes = corpus.n_bytes + _ROW_BYTES
-        self._unused = np.ones(len(corpus.lengths), bool)
-        # The documents that overflowed, each with its first token still to place and the window that it seeds.
-        self._waiting: dict[int, tuple[int, int]] = {}
-
-    def pieces(self) -> Iterator[Piece]:
-        depth = least_depth = max(_SEED_HITS // self._corpus.n_tasks, 1)
-        drained = False
-        while not drained and self._sizes[self._unused].sum() > self._shard_bytes:
-            seeds, n_served = self._seeds(depth), 0
-            for seed, found in zip(seeds.tolist(), self._corpus.search(seeds, self._unused, depth), strict=True):
-                if self._unused[seed] or seed in self._waiting:
-                    pieces = self._windows(seed, found)
-                    if not pieces:
-                        drained |= found.complete and self._unused.sum() <= self._capacity
-                        continue
-                    self._place(pieces)
-                    yield from pieces
-                n_served += 1
-            if 2 * n_served < len(seeds):
-                depth *= 2
-            elif n_served == len(seeds):
-                depth = max(depth // 2, least_depth)
-        yield from self._rest()
-
-    def _seeds(self, depth: int) -> np.ndarray:
-        """The next block: documents that overflowed, and while there is room unused ones, which start new chains."""
-        most = min(_BLOCK_SEEDS, int(_BLOCK_SHARE * len(self._unused)), _PASS_HITS // (depth * self._corpus.n_tasks))
-        most = max(most, 1)
-        seeds = np.array([*self._waiting, *np.flatnonzero(self._unused)[:most]][:most])
-        return np.sort(seeds[bounds_of(self._sizes[seeds])[:-1] < _BLOCK_SHARDS * self._shard_bytes])
-
-    def _candidates(self, seed: int, found: Neighbours) -> Iterator[tuple[int, float]]:
-        """The hits that are still unused, best first. A text comes a second time only if no other is left."""
-        contents, free = self._corpus.contents, self._unused[found.documents] & (found.documents != seed)
-        seen, copies = {contents[seed]}, []
-        for document, score in zip(found.documents[free].tolist(), found.scores[free].tolist(), strict=True):
-            if contents[document] in seen:
-                copies.append((document, score))
-            else:
-                seen.add(contents[document])
-                yield document, score
-        if found.complete:
-            yield from copies
-
-    def _windows(self, seed: int, found: Neighbours) -> list[Piece]:
-        """The rest of a seed and the neighbours that fill its last window; nothing if too few were found."""
-        lengths, capacity = self._corpus.lengths, self._capacity
-        start, first_window = self._waiting.get(seed, (0, seed + 1 << 32))
-        pieces = [
-            Piece(seed, cut, min(lengths[seed] - cut, capacity), window, 0, None)
-            for window, cut in enumerate(range(start, lengths[seed], capacity), first_window)
-        ]
-        filled, window = pieces[-1].length, pieces[-1].window
-        for document, score in self._candidates(seed, found):
-            if filled == capacity:
-                break
-            pieces.append(Piece(document, 0, min(lengths[document], capacity - filled), window, filled, score))
-            filled += pieces[-1].length
-        return pieces if filled == capacity else []
-
-    def _place(self, pieces: list[Piece]) -> None:
-        self._unused[[piece.document for piece in pieces]] = False
-        self._waiting.pop(pieces[0].document, None)
-        last = pieces[-1]
-        if last.start + last.length < self._corpus.lengths[last.document]:
-            self._waiting[last.document] = last.start + last.length, last.window + 1
-
-    def _rest(self) -> Iterator[Piece]:
-        """The ends of the chains and the unused documents, which are now few enough for one index."""
-        documents = np.array(sorted([*self._waiting, *np.flatnonzero(self._unused)]), np.int64)
-        starts = np.array([self._waiting.get(document, (0, 0))[0] for document in documents.tolist()], np.int64)
-        lengths, contents = (self._corpus.lengths[documents] - starts).tolist(), self._corpus.contents[documents]
-        for piece in fill_windows(lengths, contents, self._corpus.index_of(documents), self._capacity):
-            yield piece._replace(document=documents[piece.document], start=starts[piece.document] + piece.start)
-
-
-def _placements(corpus: IndexedCorpus, pieces: tuple[Piece, ...]) -> pa.Table:
-    document, start, length, window, offset, relevance = zip(*pieces, strict=True)
-    return pa.table(
-        {
-            "shard": corpus.shard.take(document),
-            "row": corpus.row.take(document),
-            "start": np.array(start),
-            "length": np.array(length),
-            "sequence_id": np.array(window),
-            "offset": np.array(offset),
-            "relevance": pa.array(relevance, pa.float64()),
-        }
-    )
+class _Pool(NamedTuple):
+    """The documents that have ``n_left`` unused tokens from ``start`` on, fewer than a window holds."""
+
+    rows: DataFrame
+    n_documents: int
+    n_tokens: int
 
+    @classmethod
+    def after(cls, taking: DataFrame) -> tuple[DataFrame, "_Pool"]:
+        """Store rows of which ``length`` tokens each are being placed, and return them with the pool that remains."""
+        taking, (n_documents, n_tokens) = measured(taking, "count_if(length < n_left)", "sum(n_left - length)")
+        rest = {"start": F.expr("start + length"), "n_left": F.expr("n_left - length")}
+        rows = taking.withColumns(rest).select(*SHARD, "row", "key", "content", "topic", "n_terms", "is_seed", *rest)
+        return taking, cls(rows.where("n_left > 0"), n_documents, n_tokens or 0)
 
-def _cut(shard: pa.Table, placements: pa.Table) -> pa.Table:
-    """The pieces of a shard's documents, with their ids."""
-    lengths, ids = shard["lengths"][0].values.to_numpy(), np.frombuffer(shard["ids"][0].as_py(), "<u4")
+
+def _whole_windows(corpus: IndexedCorpus, capacity: int) -> tuple[DataFrame, _Pool]:
+    """The windows that single documents fill, and the pool of what those leave.
+
+    A document's ``key`` is the id of the one window that it may seed. Those before it are for its whole windows.
+    """
+    listed, (n_rows,) = measured(corpus.documents, "count(*)")
+    order, n_whole = ["doc_id", "content", *SHARD, "row"], f"doc_tokens div {capacity}"
+    keyed = running(listed, [], order, {"key": F.expr(f"{n_whole} + 1")}, n_rows=n_rows, slab_rows=10_000)
+    unused = keyed.selectExpr("*", "0L AS start", "doc_tokens AS n_left", f"{n_whole} * {capacity} AS length")
+    taking, pool = _Pool.after(unused.withColumn("is_seed", F.lit(False)))
+    windows = taking.where("length > 0").selectExpr("*", f"explode(sequence(0L, {n_whole} - 1)) AS i")
+    piece = f"i * {capacity} AS start", f"{capacity}L AS length", f"key - {n_whole} + i AS sequence_id", "0L AS offset"
+    return windows.selectExpr(*SHARD, "row", *piece, "double(NULL) AS relevance"), pool
+
+
+def _turn(pool: _Pool, claims: DataFrame, capacity: int) -> tuple[DataFrame, _Pool]:
+    """Offer each document to the open seed with the best claim: the windows that this fills, and the pool left."""
+    standing = claims.join(pool.rows.where("is_seed").selectExpr("key AS seed"), "seed", "semi")
+    best = aggregate(standing, ["key"], {"claim": "min(struct(rank, seed, place, relevance))"}).select("key", "claim.*")
+    offered = pool.rows.join(best, "key", "left").withColumn("sequence_id", F.coalesce("seed", "key"))
+    # The seed has no place, and so comes first. Of several copies of a text, only the first is of use.
+    window, so_far = "PARTITION BY sequence_id", "ORDER BY place ROWS UNBOUNDED PRECEDING"
+    usable = f"if(count(*) OVER ({window}, content {so_far}) = 1, n_left, 0) AS usable"
+    fills = f"any(is_seed) OVER ({window}) AND sum(usable) OVER ({window}) >= {capacity} AS fills"
+    taking, pool = _Pool.after(
+        offered.repartition("sequence_id")
+        .selectExpr("*", usable)
+        .selectExpr("*", f"sum(usable) OVER ({window} {so_far}) - usable AS offset", fills)
+        .withColumn("length", F.expr(f"if(fills, greatest(least(usable, {capacity} - offset), 0), 0)"))
+    )
+    placed = taking.where("length > 0").select(*SHARD, "row", "start", "length", "sequence_id", "offset", "relevance")
+    return placed, pool
+
+
+def _round(pool: _Pool, capacity: int) -> tuple[list[DataFrame], _Pool]:
+    """The windows that one search fills, and the pool that is left."""
+    n_seeds = math.ceil(_SEED_SHARE * pool.n_tokens / capacity)
+    ranked = numbered(pool.rows.selectExpr("*", "-n_terms AS fewer"), ["fewer", "key"], "n", n_rows=pool.n_documents)
+    rows = materialize(ranked.withColumn("is_seed", F.col("n") <= n_seeds).drop("fewer", "n"))
+    depth = math.ceil(_HITS_PER_DOCUMENT * pool.n_documents / n_seeds)
+    hits = search(rows.where("is_seed"), rows.where("NOT is_seed"), depth, n_seeds)
+    rank = "row_number() OVER (PARTITION BY key ORDER BY place, xxhash64(seed, key)) AS rank"
+    claims = materialize(hits.selectExpr("*", rank).where(f"rank <= {_CLAIMS}"))
+    placements, pool = [], pool._replace(rows=rows)
+    for _ in range(_TURNS):
+        placed, pool = _turn(pool, claims, capacity)
+        placements.append(placed)
+    return placements, pool
+
+
+def _remaining_windows(pool: _Pool, capacity: int) -> DataFrame:
+    """The windows of what the rounds have left. The last of each block may be short."""
+
+    def lay_out(block: pa.Table) -> pa.Table:
+        block = block.sort_by("key")
+        pieces = fill_windows(block["n_left"].to_pylist(), block["content"].to_numpy(), index_of(block), capacity)
+        document, start, length, window, offset, relevance = map(np.array, zip(*pieces, strict=True))
+        placed = block.take(document)
+        return pa.table(
+            {name: placed[name] for name in (*SHARD, "row")}
+            | {"start": placed["start"].to_numpy() + start, "length": length}
+            | {"sequence_id": placed["key"].to_numpy()[offset == 0][window], "offset": offset}
+            | {"relevance": pa.array(relevance.astype(float) / WEIGHT_STEPS, mask=offset == 0)}
+        )
+
+    return in_blocks(pool.rows, pool.n_documents).applyInArrow(lay_out, _PLACEMENTS)
+
+
+def _cut(placements: pa.Table) -> pa.Table:
+    """The pieces of one shard's documents, with their ids."""
+    documents, ids = stored_tokens(*[placements[name][0].as_py() for name in SHARD])
+    lengths = documents.field("doc_tokens").to_numpy()
     row, start, length = (placements[name].to_numpy() for name in ("row", "start", "length"))
     firsts = bounds_of(lengths)[row] + start
     return pa.table(
-        {"doc_id": shard["doc_ids"][0].values.take(row), "doc_tokens": lengths[row]}
+        {"doc_id": documents.field("doc_id").take(row), "doc_tokens": lengths[row]}
         | {name: placements[name] for name in ("start", "length", "sequence_id", "offset", "relevance")}
         | {"ids": [ids[first:end].tobytes() for first, end in zip(firsts, firsts + length, strict=True)]}
     )
 
 
 def pack_by_retrieval(
-    documents: DataFrame, tokenizer: ByteLevelBpe, capacity: int, end_id: int, shard_bytes: int = 3 << 20
+    documents: DataFrame,
+    tokenizer: ByteLevelBpe,
+    capacity: int,
+    end_id: int,
+    shard_bytes: int = 8 << 20,
+    leftover_share: float = 1 / 16,
 ) -> DataFrame:
     """Pack ``documents`` (``doc_id``, ``text``), each followed by ``end_id``, into sequences of ``capacity`` ids.
 
     Returns a row per piece: ``length`` of its document's ``doc_tokens`` ids from ``start`` on, which lie at
     ``offset`` in the sequence ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit integers.
     ``relevance`` is the document's BM25 score for the window's seed, and null for the seed itself.
-    ``shard_bytes`` is how much text one index holds; a seed's neighbours come from all of them.
+    ``shard_bytes`` is how much text one index holds; the result depends neither on that nor on the partitions.
+    The rounds over the whole corpus go on until no more than ``leftover_share`` of all tokens is unused.
 
     A null or empty text is just ``end_id``, and a long one spans windows. Every row is packed, also with a
-    null or repeated id. Ties, and seeds without a related text, take the unused document with the smallest id.
-    Other columns are ignored. Sequence ids are unique but have gaps.
+    null or repeated id, and copies of a text share a window only if nothing else is left. Ties go by a hash.
+    Other columns are ignored, and an empty table gives no pieces. Sequence ids are unique but have gaps.
     """
-    spark, corpus = documents.sparkSession, IndexedCorpus(documents, tokenizer, end_id, shard_bytes)
-    if not len(corpus.lengths):
-        return small_frame(spark, [], _PIECES)
-    path = work_folder(spark, "placements")
-    for pieces in batched(_Layout(corpus, capacity, shard_bytes).pieces(), _WRITTEN_PIECES):
-        spark.createDataFrame(_placements(corpus, pieces)).write.mode("append").parquet(path)
-    sides = corpus.shards.select("shard", "doc_ids", "lengths", "ids"), spark.read.parquet(path)
-    shards, placements = (side.repartition(shuffle_partitions(spark), "shard").groupBy("shard") for side in sides)
-    return shards.cogroup(placements).applyInArrow(_cut, _PIECES)
+    whole, pool = _whole_windows(IndexedCorpus(documents, tokenizer, end_id, shard_bytes), capacity)
+    placements, n_tokens = [whole], pool.n_tokens + capacity * whole.count()
+    while pool.n_tokens >= max(capacity, leftover_share * n_tokens):
+        # Spark frees the shuffle files of finished steps only when its driver collects garbage.
+        documents.sparkSession._jvm.System.gc()
+        before, (placed, pool) = pool.n_tokens, _round(pool, capacity)
+        placements += placed
+        if pool.n_tokens > (1 - _LEAST_PROGRESS) * before:
+            break
+    placed = reduce(DataFrame.union, placements, _remaining_windows(pool, capacity))
+    by_shard = placed.repartition(shuffle_partitions(documents.sparkSession), *SHARD).groupBy(*SHARD)
+    return by_shard.applyInArrow(_cut, _PIECES)
 
 
 def sequences_of(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """Join pieces into a row per sequence: its ``n_tokens``, where its pieces start, and its padded ``ids``."""
+    """Join pieces into a row per sequence: its ``n_tokens``, where its pieces start, and its ``ids``.
+
+    These are padded to ``capacity``, unless their number is a power of two.
+    """
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.expr("sort_array(collect_list(struct(offset, ids))) AS pieces")
     )
-    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', int({capacity} - n_tokens)))"
+    n_missing = f"if(bit_count(n_tokens) = 1, 0, int({capacity} - n_tokens))"
+    padding = f"unhex(repeat('{pad_id.to_bytes(4, 'little').hex()}', {n_missing}))"
     ids = f"concat(aggregate(pieces.ids, X'', (before, piece) -> concat(before, piece)), {padding})"
     return joined.selectExpr("sequence_id", "n_tokens", "pieces.offset AS offsets", f"{ids} AS ids")

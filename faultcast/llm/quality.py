@@ -119,7 +119,8 @@ class QualityModel:
         targets, sizes = sample["label"].to_numpy(), sample["n_passages"].to_numpy()
         if len(set(targets)) < 2:
             return cls(None, float(targets[0]) if len(targets) else 1.0)
-        instances = np.frombuffer(b"".join(sample["passages"].to_pylist()), np.uint8).reshape(sizes.sum(), -1)
+        bags = [np.frombuffer(passages.as_buffer(), np.uint8) for passages in sample["passages"]]
+        instances = np.concatenate(bags).reshape(sizes.sum(), -1)
         return cls(GatedAttention.fit(Bags(instances, sizes), targets, least_scale=32, steps=steps))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
@@ -139,7 +140,7 @@ class QualityModel:
         """Add ``score``, the probability of label 1, and ``attention``, the weight of each passage in it.
 
         A null text scores like an empty one, which is a single empty passage. Every row stays, with its
-        other columns; columns that have the two new names are replaced.
+        other columns; columns that have the two new names are replaced. An empty table stays empty.
         """
         verdict = self._verdict(documents, text)
         return documents.withColumns({"score": verdict["score"], "attention": verdict["attention"]})

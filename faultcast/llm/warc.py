@@ -10,10 +10,8 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from faultcast.functions.sql import aggregate
 from faultcast.llm.batches import map_batches, slices
+from faultcast.llm.shared_files import locate
 from faultcast.llm.warc_records import CHUNKS, RECORD, read_records, write_records
 from faultcast.operators.joins import Lookup
 from faultcast.session import shuffle_partitions
@@ -35,11 +34,6 @@ _ROW_BYTES = 1024
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a task reaches a fully qualified Hadoop path."""
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def split_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of records that have their ``payload`` in one value; null counts as empty."""
     whole = records.withColumn("payload", F.expr("nvl(payload, X'')"))
@@ -68,7 +62,7 @@ def _write_partition(
     chunks = (row for batch in batches for part in slices(batch["data"]) for row in batch[part].to_pylist())
     if (first := next(chunks, None)) is None:
         return
-    file_system, base = _locate(folder)
+    file_system, base = locate(folder)
     name = f"crawl-{TaskContext.get().partitionId():06}-{uuid.uuid4().hex}.warc.gz"
     file_system.create_dir(base)
     cuts = [0, 0]
@@ -97,7 +91,7 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 3, segment_bytes
 def _read_segments(chunk_bytes: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for segment in (row for batch in batches for row in batch.to_pylist()):
-        file_system, path = _locate(segment["path"])
+        file_system, path = locate(segment["path"])
         with file_system.open_input_file(path) as archive:
             stream = archive.get_stream(segment["start"], segment["length"])
             plain = pa.CompressedInputStream(stream, "gzip") if path.endswith(".gz") else stream

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import product
 from string import ascii_lowercase
 
@@ -10,12 +11,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from faultcast.llm import packing
+from faultcast.llm import indexed_corpus
 from faultcast.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from faultcast.llm.indexed_corpus import WEIGHT_STEPS, IndexedCorpus, search
 from faultcast.llm.packing import pack_by_retrieval, sequences_of
 from faultcast.llm.queries import TOKENIZER
 from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
-from faultcast.session import small_frame
+from faultcast.session import in_parallel, small_frame
+from tests.compare import assert_same_rows
 from tests.llm.samples import cluttered, documents, prose
 
 
@@ -28,13 +31,14 @@ def ids_of(content: bytes) -> list[int]:
     return np.frombuffer(content, "<u4").tolist()
 
 
-def all_scores(texts: list[str]) -> np.ndarray:
-    """BM25 by its formula, with a row for each text as the query."""
+def all_scores(texts: list[str], steps: int | None = None) -> np.ndarray:
+    """BM25 by its formula, with a row for each text as the query. Weights are rounded to ``steps``, if given."""
     bags = [Counter(text.split()) for text in texts]
     counts = np.array([[bag[term] for bag in bags] for term in set().union(*bags)]).T
     holding, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
     rarities = np.maximum(np.log((len(texts) - holding + 0.5) / (holding + 0.5)), 0)
-    return (counts > 0) @ (rarities * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean()))).T
+    weights = rarities * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / lengths.mean()))
+    return (counts > 0) @ (np.rint(weights.astype(np.float32) * steps) / steps if steps else weights).T
 
 
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
@@ -76,7 +80,8 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, tokeniz
     assert sequences.n_tokens.max() == 64 and sequences.n_tokens.mean() > 0.99 * 64
     contents = placed.groupby("sequence_id").ids.agg(b"".join)
     for row in sequences.itertuples():
-        assert ids_of(row.ids) == ids_of(contents[row.sequence_id]) + [70_000] * (64 - row.n_tokens)
+        padding = [] if row.n_tokens.bit_count() == 1 else [70_000] * (64 - row.n_tokens)
+        assert ids_of(row.ids) == ids_of(contents[row.sequence_id]) + padding
 
 
 def test_a_window_is_filled_with_the_seeds_neighbours_but_not_its_copies(spark, tokenizer):
@@ -88,27 +93,42 @@ def test_a_window_is_filled_with_the_seeds_neighbours_but_not_its_copies(spark,
     assert (pieces.relevance.isna() == (pieces.offset == 0)).all() and pieces.relevance.min() > 0
 
 
-@pytest.mark.parametrize("few_hits", [False, True])
-def test_neighbours_are_the_best_unused_documents_of_all_shards(spark, tokenizer, monkeypatch, few_hits):
-    if few_hits:
-        monkeypatch.setattr(packing, "_SEED_HITS", 1)
+def test_the_search_finds_exactly_the_best_documents_of_all_shards(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(indexed_corpus, "_BLOCK_LOAD", 10_000)
+    texts = [prose(n % 110, 6 + n % 22, ["en", "fi"][n % 2]) for n in range(150)]
+    corpus = IndexedCorpus(documents(spark, texts).repartition(3), tokenizer, end_id=0, shard_bytes=2_000)
+    rows, scores = corpus.documents.withColumnRenamed("doc_id", "key"), all_scores(texts, WEIGHT_STEPS)
+    hits = search(rows.where("key % 3 = 0"), rows.where("key % 3 > 0"), depth=4, n_seeds=50).toPandas()
+    assert hits.relevance.tolist() == scores[hits.seed, hits.key].tolist()
+    for seed in range(0, len(texts), 3):
+        others = [scores[seed, key] for key, text in enumerate(texts) if key % 3 and text != texts[seed]]
+        best = sorted(filter(None, others), reverse=True)[:4]
+        assert hits[hits.seed == seed].sort_values("place").relevance.tolist() == best
+
+
+def test_windows_hold_close_neighbours_best_first_however_the_corpus_is_divided(spark, tokenizer):
     texts = [prose(n, 6 + n % 20) for n in range(96)]
-    rows = documents(spark, texts).repartition(3)
-    pieces = pack_by_retrieval(rows, tokenizer, capacity=128, end_id=0, shard_bytes=2_000).toPandas()
-    placed, scores = pieces.sort_values("offset"), all_scores(texts)
-    seeds, found = placed.groupby("sequence_id").doc_id.transform("first"), placed.offset > 0
-    assert placed.relevance[found].tolist() == pytest.approx(scores[seeds[found], placed.doc_id[found]], rel=1e-5)
-
-    def takes_the_best(window: list[int], unused: set[int]) -> bool:
-        own, places = scores[window[0]], range(1, len(window))
-        return all(own[window[n]] > own[other] - 1e-4 for n in places for other in unused - {*window[:n]})
-
-    windows, unused = placed.groupby("sequence_id").doc_id.agg(list).tolist(), set(range(len(texts)))
-    while window := next((window for window in windows if takes_the_best(window, unused)), None):
-        windows.remove(window)
-        unused -= set(window)
-    assert not windows and not unused
-    assert (pieces.groupby("sequence_id").length.sum() < 128).sum() <= 1
+
+    def packed(n_partitions: int, shard_bytes: int) -> pa.Table:
+        rows = documents(spark, texts).repartition(n_partitions)
+        return pack_by_retrieval(rows, tokenizer, capacity=128, end_id=0, shard_bytes=shard_bytes).toArrow()
+
+    pieces, otherwise = in_parallel(spark, [partial(packed, 2, 2_000), partial(packed, 7, 1 << 20)])
+    assert_same_rows(pieces, otherwise)
+    placed, scores = pieces.to_pandas().sort_values("offset"), all_scores(texts, WEIGHT_STEPS)
+    windows = placed.groupby("sequence_id")
+    seeds, found = windows.doc_id.transform("first"), placed.offset > 0
+    assert placed.relevance[found].tolist() == scores[seeds[found], placed.doc_id[found]].tolist()
+    assert not (windows.relevance.diff() > 0).any() and (windows.length.sum() < 128).sum() <= 1
+    # Whatever a seed scores higher than its first neighbour was needed elsewhere, and that is not much.
+    second = placed[windows.cumcount() == 1]
+    assert np.median((scores[seeds[second.index]] > second.relevance.to_numpy()[:, None]).sum(axis=1)) <= 5
+
+
+def test_sequences_are_not_padded_at_a_power_of_two(spark):
+    rows = [(n, 0, n, bytes(4 * n)) for n in (3, 4, 12)]
+    pieces = small_frame(spark, rows, "sequence_id long, offset long, length long, ids binary")
+    assert sorted(len(row.ids) // 4 for row in sequences_of(pieces, 12, pad_id=9).collect()) == [4, 12, 12]
 
 
 def test_shards_of_nothing_but_copies_and_empty_texts_fill_their_windows(spark, tokenizer):
