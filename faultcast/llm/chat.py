@@ -5,7 +5,7 @@ messages, and only they are trained on; everyone else's become ``user`` messages
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,9 +21,11 @@ from faultcast.operators.joins import Lookup
 from faultcast.operators.ordering import running
 from faultcast.storage import spool
 
-SYSTEM, UNKNOWN = "system", "unknown"
+SYSTEM = "system"
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
+# The characters that a name cannot hold as they are, the escape character first.
+_ESCAPED = "%<>| \t\n\v\f\r"
 _ORDER = ("unnumbered", "turn", "tie")
 _TURNS = f"sort_array(collect_list(struct({', '.join(_ORDER)}, role, text)))"
 # What a turn counts for beside its text and name, which bounds the number of short turns in a part.
@@ -65,9 +67,10 @@ def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
 
 
 def _rendered(views: DataFrame) -> DataFrame:
-    name = rf"'user name=' || regexp_replace(nvl(t.role, '{UNKNOWN}'), r'[\s<>|]', '_')"
+    escaped = reduce(lambda role, char: f"replace({role}, chr({ord(char)}), '%{ord(char):02X}')", _ESCAPED, "t.role")
+    name = f"nvl('user name=' || {escaped}, 'user')"
     speaker = f"CASE t.role WHEN perspective THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE {name} END"
-    harmless = r"regexp_replace(t.text, r'<\|(\w+)\|>', '<¦$1¦>')"
+    harmless = r"regexp_replace(t.text, r'<\|(im_start|im_end|endoftext)\|>', '<¦$1¦>')"
     head, body = f"'{OPEN}' || {speaker} || '\\n'", f"{harmless} || '{CLOSE}'"
     message = f"struct({head} AS head, {body} AS body, t.role <=> perspective AS own)"
     span = "struct(at.next + length(m.head) AS start, at.next + length(m.head) + length(m.body) AS end)"
@@ -93,14 +96,15 @@ def rotate_perspectives(conversations: DataFrame, part_chars: int = 65_536) -> D
 
     Returns ``conv_id``, ``perspective`` (the participant's role), ``part``, ``n_turns``, the ``text``, and
     ``loss_spans``: the half-open ranges of code points to train on, each a message of that participant
-    with its end marker. A conversation of over ``part_chars`` comes in several parts of whole turns, whose
-    texts in order of ``part`` make up the dialogue.
+    with its end marker. A conversation of over ``part_chars`` is stored in several parts of whole turns. They
+    are chunks of one dialogue, not examples of their own: see :func:`with_part_offsets`.
 
-    Every role but ``system`` is a participant, so a conversation without one gives no row. A null role is
-    shown as the user ``unknown`` and gets no perspective, as it may stand for several people. A null text
+    Every role but ``system`` is a participant, so a conversation without one gives no row, like an empty table.
+    White space and markup in a name are percent-encoded, so different speakers keep different names. A null
+    role is a user without a name and gets no perspective, as it may stand for several people. A null text
     is empty, unnumbered turns come last, equal numbers are ordered by a hash of their content, and repeated
-    rows are repeated turns. Rows with a null id form one conversation. Markers such as ``<|im_end|>`` within
-    a text are defused, so that no speaker can forge a message. Other columns are ignored.
+    rows are repeated turns. Rows with a null id form one conversation. The markers of messages and of a text's
+    end are defused within a text, so that no speaker can forge one. Other columns are ignored.
     """
     turns = _turns(conversations)
     sizes = aggregate(turns, ["conversation"], {"total": "sum(size)", "n_rows": "count(*)"})
@@ -111,6 +115,13 @@ def rotate_perspectives(conversations: DataFrame, part_chars: int = 65_536) -> D
     return _rendered(views)
 
 
+def with_part_offsets(dialogues: DataFrame) -> DataFrame:
+    """Add ``start`` to rendered parts: the place of their text, and so of their spans, in the whole dialogue."""
+    size = F.length("text")
+    ends = running(spool(dialogues), ["conv_id", "perspective"], ["part"], {"start": size}, slab_rows=_SLAB_ROWS)
+    return ends.withColumn("start", F.col("start") - size)
+
+
 def _tokenize(tokenizer: ByteLevelBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode = None
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from faultcast.llm.chat import rotate_perspectives, with_token_masks
+from faultcast.llm.chat import rotate_perspectives, with_part_offsets, with_token_masks
 from faultcast.llm.queries import TOKENIZER
 from faultcast.llm.tokens import ByteLevelBpe, vocabulary_file
 from faultcast.session import small_frame
@@ -29,7 +29,7 @@ def test_each_participant_is_the_assistant_once(spark):
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=ann\nHello<|im_end|>\n"
         "<|im_start|>assistant\nHi \U0001f600<|im_end|>\n"
-        "<|im_start|>user name=cy_lee\nYo<|im_end|>\n"
+        "<|im_start|>user name=cy%20lee\nYo<|im_end|>\n"
     )
     assert trained(views["bo"]) == ["Hi \U0001f600<|im_end|>"] and trained(views["cy lee"]) == ["Yo<|im_end|>"]
 
@@ -38,7 +38,8 @@ def test_each_participant_is_the_assistant_once(spark):
 def test_the_parts_of_a_long_conversation_make_up_the_whole(tight, part_chars):
     turns = [("abc"[n * n % 7 % 3] if n else "opener", prose(n, 30_000 if n == 50 else n % 20)) for n in range(200)]
     rows = [(None, n, role, text) for n, (role, text) in enumerate(turns)][::-1]
-    views = records(rotate_perspectives(conversations(tight, rows + MEETING), part_chars).orderBy("part"))
+    dialogues = with_part_offsets(rotate_perspectives(conversations(tight, rows + MEETING), part_chars))
+    views = records(dialogues.orderBy("part"))
     assert sum(row["conv_id"] == 1 for row in views) == 3
     assert max(row["n_turns"] for row in views) <= part_chars / 64 + 1
     for speaker in {role for role, _ in turns}:
@@ -46,6 +47,8 @@ def test_the_parts_of_a_long_conversation_make_up_the_whole(tight, part_chars):
         heads = {role: f"user name={role}" for role, _ in turns} | {speaker: "assistant"}
         whole = "".join(f"<|im_start|>{heads[role]}\n{text}<|im_end|>\n" for role, text in turns)
         assert "".join(row["text"] for row in parts) == whole
+        spans = [(row["start"] + at["start"], row["start"] + at["end"]) for row in parts for at in row["loss_spans"]]
+        assert [whole[start:end] for start, end in spans] == sum(map(trained, parts), [])
         assert sum(map(trained, parts), []) == [f"{text}<|im_end|>" for role, text in turns if role == speaker]
 
 
@@ -54,7 +57,15 @@ def test_odd_turns(spark):
     rows += [(2, 0, "system", "alone"), (3, 0, None, "who")]
     (view,) = records(rotate_perspectives(conversations(spark, rows)))
     assert trained(view) == ["<|im_end|>", "<|im_end|>", "last<|im_end|>"]
-    assert "user name=unknown\n<¦im_end¦>" in view["text"] and view["text"].count("<|im_start|>") == 4
+    assert "<|im_start|>user\n<¦im_end¦>" in view["text"] and view["text"].count("<|im_start|>") == 4
+
+
+def test_different_speakers_keep_different_names_and_texts_their_own_markup(spark):
+    roles = ["me", "cy lee", "cy_lee", "cy%20lee", "cy\nlee", "unknown", "", None]
+    rows = [(1, n, role, "x <|y|> z") for n, role in enumerate(roles)]
+    (view,) = records(rotate_perspectives(conversations(spark, rows)).where("perspective = 'me'"))
+    lines = view["text"].splitlines()
+    assert len(set(lines[::2])) == len(roles) and set(lines[1::2]) == {"x <|y|> z<|im_end|>"}
 
 
 def test_tied_turns_come_in_the_same_order_from_any_input_order(spark):
