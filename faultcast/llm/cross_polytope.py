@@ -159,7 +159,7 @@ class CosineIndex:
     """All rows of ``items`` (``vec_id``, ``embedding``), hashed shard by shard as they are searched.
 
     Rows with a null id, or a vector that is null, empty, zero or holds a null or non-finite value, take no
-    part, as items or as queries. Other columns are ignored.
+    part, as items or as queries. Other columns are ignored, and an empty table on either side gives no rows.
     """
 
     def __init__(
@@ -177,8 +177,8 @@ class CosineIndex:
         return ranked(found, k)
 
     def probes_for(self, recall: float, k: int, sample_rows: int = 200) -> int:
-        """The probes per table that find this share of the true ``k`` nearest of up to ``sample_rows`` items."""
-        sample = bounded_sample(self._collection.vectors, "vector", sample_rows, self._collection.n_rows)
+        """The probes per table that find this share of the true ``k`` nearest of up to ``sample_rows`` vectors."""
+        sample = bounded_sample(self._collection.vectors, "vector", sample_rows)
         sound = partial(_sound_tile, self.hashing, k)
         depths = self._search(materialize(as_queries(sample)), sample_rows, sound, k, ", depth long").toArrow()["depth"]
         return int(np.quantile(depths.to_numpy(), recall, method="higher")) if len(depths) else 1

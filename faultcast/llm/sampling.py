@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(rows: DataFrame, by: str, size: int, n_rows: int | None = None) -> DataFrame:
+def bounded_sample(rows: DataFrame, by: str, size: int, n_values: int | None = None) -> DataFrame:
     """At most ``size`` rows, one per value of the column ``by``: those whose hash, ``draw``, is lowest.
 
-    The choice does not depend on how the rows are partitioned. A threshold that follows from their number
-    rejects nearly all of them where they are read.
+    The choice does not depend on how the rows are partitioned. A threshold that follows from the number of
+    distinct values, which is estimated unless given, rejects nearly all rows where they are read.
     """
-    share = 2 * size / max(rows.count() if n_rows is None else n_rows, 1)
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(by), 1))
+    if n_values is None:
+        (n_values,) = drawn.select(F.approx_count_distinct("draw")).first()
+    share = 2 * size / max(n_values, 1)
     return drawn.where(F.col("draw") < share * 2.0**63).dropDuplicates(["draw"]).orderBy("draw").limit(size)

@@ -54,6 +54,12 @@ def test_recall_is_reached_without_comparing_everything(spark, points, most_cand
     assert np.isin(index.hashing.buckets(points), probed).any(axis=1).mean() < most_candidates
 
 
+def test_a_flood_of_copies_does_not_thin_the_calibration(spark):
+    items = vectors(spark, enumerate(SCATTERED[:100].tolist())).select("vec_id", "embedding")
+    flood = spark.range(100, 20_100).selectExpr("id", "array_repeat(1D, 40)")
+    assert CosineIndex(items.union(flood)).probes_for(0.9, 5, sample_rows=20) > 20
+
+
 def test_odd_rows_and_neighbours_that_no_probe_reaches(spark):
     rows = [(0, [1.0, 0]), (0, [1.0, 0]), (2, [1e300, 0]), (1, [1e-300, 0]), (3, [-1.0, 0]), (3, [-1.0, 0])]
     rows += [(4, [0.0, 0]), (None, [1.0, 0]), (5, None), (6, []), (7, [1.0, None]), (8, [np.nan, 1]), (9, [7.0])]

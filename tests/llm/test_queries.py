@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -106,6 +107,15 @@ def test_token_digests_equal_those_of_another_encoder(results, folder):
         assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()
 
 
+def test_the_approximate_search_finds_nine_in_ten_of_the_true_neighbours(results, folder):
+    table, found = pd.read_parquet(f"{folder}/embeddings.parquet"), results["nearest_by_cosine"].to_pandas()
+    ids, points = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = np.where(np.eye(len(ids)), -2, points @ points.T)[ids % 50 == 0]
+    fifth_best = dict(zip(ids[ids % 50 == 0], np.sort(cosines)[:, -5], strict=True))
+    assert (found.score >= found.query_id.map(fifth_best) - 1e-12).sum() >= 0.9 * 5 * len(fifth_best)
+
+
 def test_the_other_queries_cover_their_tables(results, folder):
     n_documents = pq.read_metadata(f"{folder}/documents.parquet").num_rows
     pieces, mix = results["packed_pieces"].to_pandas(), results["source_mix"].to_pandas()
