@@ -132,12 +132,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return rows
 
 
-def _has_large_archives(spark: SparkSession, paths: str | list[str]) -> bool:
-    """Whether some compressed file holds more than one task should parse."""
-    files = spark.read.format("binaryFile").load(paths)
+def _has_large_archives(files: DataFrame) -> bool:
+    """Whether some compressed file of a listing holds more than one task should parse."""
     if not any(file.endswith(_UNSPLITTABLE) for file in files.inputFiles()):
         return False
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    task_bytes = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     return not files.where(F.col("length") > task_bytes // _COMPRESSION_RATIO).isEmpty()
 
 
@@ -166,10 +165,15 @@ def _read_csv(
     multiline: bool,
     number_as: str | None = None,
 ) -> DataFrame:
-    """Parse CSV in as many tasks as its size calls for: by Spark's reader where that can split the files."""
+    """Parse CSV in as many tasks as its size calls for: by Spark's reader where that can split the files.
+
+    That reader is also left the tables that keep columns in the names of their folders, a whole file per task.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    in_folders = files.columns[-1] != "content"
     reader = spark.read.options(**_CSV_READING, header=header, enforceSchema=False)
-    if not _has_large_archives(spark, paths) and not (multiline and has_quoted_breaks(spark, paths)):
-        rows = reader.csv(paths, schema, inferSchema=schema is None)
+    if in_folders or not (_has_large_archives(files) or multiline and has_quoted_breaks(spark, paths)):
+        rows = reader.csv(paths, schema, inferSchema=schema is None, multiLine=multiline and in_folders)
         return with_file_order(rows, number_as) if number_as else rows
     declared = reader.csv(paths, schema, multiLine=multiline).schema
     records = _without_headers(csv_records(spark, paths, header, multiline), declared.names)

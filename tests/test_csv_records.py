@@ -91,3 +91,9 @@ def test_cut_off_quotes_and_other_headers_are_refused(spark, tmp_path):
     (tmp_path / "2.csv").write_text('a,b\n2,"cut\n3,4\n')
     with pytest.raises(ValueError, match="2.csv ends inside a quoted value"):
         read_raw_csv(spark, str(tmp_path), multiline=True)
+
+
+def test_columns_in_the_names_of_folders_are_kept(spark, tmp_path):
+    (tmp_path / "site=west").mkdir()
+    (tmp_path / "site=west" / "1.csv").write_text('note\n"x\ny"\n')
+    assert read_table(spark, str(tmp_path)).collect() == [("x\ny", "west")]
