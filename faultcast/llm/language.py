@@ -2,8 +2,8 @@
 
 Each language has its own probability for every piece. A text is lower-cased and read as its runs of
 letters, each after a space; no piece spans two of them, so its likelihood is the product of theirs, and
-the forward algorithm runs once per distinct word of a batch. Runs of over 31 bytes, as in scripts without
-spaces, are read as several words, which keeps the sums within the range of a double.
+the forward algorithm runs once per distinct word of a batch. A run is one word however long it is, as in
+scripts without spaces, and all its segmentations count.
 """
 
 from collections.abc import Collection, Iterable, Iterator
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.batches import BATCH_BYTES, map_batches, owners, plain_text, ranges, slices, text_column
-from faultcast.llm.lattice import Lattice, PieceTrie
+from faultcast.llm.batches import BATCH_BYTES, map_batches, owners, plain_text, slices, text_column
+from faultcast.llm.lattice import Lattice, PieceTrie, ScaledLattice
 from faultcast.llm.words import LETTERS, Words
 from faultcast.session import small_frame
 from faultcast.storage import spool
@@ -24,8 +24,10 @@ from faultcast.storage import spool
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-_WORD_BYTES = 31
-_LATTICE_WORDS = 16_384
+# The probability of a word of up to so many bytes fits into a double without scaling.
+_UNSCALED_BYTES = 31
+_LATTICE_WORDS, _SCALED_LATTICE_WORDS = 16_384, 512
+_MODELS_AT_ONCE = 8
 # The part of each language's probability that is spread evenly, for pieces that its sample lacks.
 _SMOOTHING = 0.05
 
@@ -40,28 +42,32 @@ class _DistinctWords:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_DistinctWords":
-        runs = Words.of(pc.utf8_lower(texts), LETTERS)
-        n_parts = -(-runs.lengths // _WORD_BYTES)
-        skipped = _WORD_BYTES * ranges(0, n_parts)
-        lengths = np.minimum(np.repeat(runs.lengths, n_parts) - skipped, _WORD_BYTES)
-        words = replace(runs, starts=np.repeat(runs.starts, n_parts) + skipped, lengths=lengths)
+        words = Words.of(pc.utf8_lower(texts), LETTERS)
         encoded = pa.array(words.hashes()).dictionary_encode()
         entries = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[entries] = np.arange(len(entries))
-        distinct = replace(words, starts=words.starts[examples], lengths=lengths[examples])
+        distinct = replace(words, starts=words.starts[examples], lengths=words.lengths[examples])
         return cls(distinct, owners(np.diff(words.bounds)), entries)
 
-    def lattices(self, trie: PieceTrie) -> Iterator[tuple[np.ndarray, Lattice]]:
+    def _spelled(self, lot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column of bytes for each of some entries, beginning with a space, and how many of them count."""
+        words, lengths = self.distinct, self.distinct.lengths[lot] + 1
+        spelling = words.data.take(words.starts[lot] + np.arange(-1, lengths.max() - 1)[:, None], mode="clip")
+        spelling[0] = ord(" ")
+        return spelling, lengths
+
+    def lattices(self, trie: PieceTrie) -> Iterator[tuple[np.ndarray, Lattice | ScaledLattice]]:
         """The distinct words in lots of similar length: their entries, and their lattice."""
-        words = self.distinct
-        by_length = np.argsort(words.lengths.astype(np.uint8), kind="stable")
-        for first in range(0, len(by_length), _LATTICE_WORDS):
-            lot = by_length[first : first + _LATTICE_WORDS]
-            lengths = words.lengths[lot] + 1
-            spelling = words.data.take(words.starts[lot] + np.arange(-1, lengths.max() - 1)[:, None], mode="clip")
-            spelling[0] = ord(" ")
-            yield lot, Lattice(trie, spelling, lengths)
+        lengths = self.distinct.lengths
+        short, long = np.flatnonzero(lengths <= _UNSCALED_BYTES), np.flatnonzero(lengths > _UNSCALED_BYTES)
+        _, octaves = np.frexp(lengths[long])
+        groups = [(short[np.argsort(lengths[short].astype(np.uint8), kind="stable")], Lattice, _LATTICE_WORDS)]
+        groups += [(long[octaves == octave], ScaledLattice, _SCALED_LATTICE_WORDS) for octave in np.unique(octaves)]
+        for entries, kind, size in groups:
+            for first in range(0, len(entries), size):
+                lot = entries[first : first + size]
+                yield lot, kind(trie, *self._spelled(lot))
 
 
 @dataclass(frozen=True)
@@ -124,12 +130,14 @@ class LanguageModel:
         models = [*self.probabilities, np.full(len(self.trie.pieces), 1 / len(self.trie.pieces))]
         words = _DistinctWords.of(texts)
         lattices = list(words.lattices(self.trie))
-        of_words, of_texts = np.empty(len(words.distinct.starts)), np.empty((len(texts), len(models)))
-        for column, probabilities in enumerate(models):
+        of_texts = []
+        for first in range(0, len(models), _MODELS_AT_ONCE):
+            some = np.array(models[first : first + _MODELS_AT_ONCE])
+            of_words = np.empty((len(some), len(words.distinct.starts)))
             for lot, lattice in lattices:
-                of_words[lot] = lattice.log_likelihoods(probabilities)
-            of_texts[:, column] = np.bincount(words.texts, of_words[words.entries], len(texts))
-        return of_texts
+                of_words[:, lot] = lattice.log_likelihoods(some)
+            of_texts += [np.bincount(words.texts, logs[words.entries], len(texts)) for logs in of_words]
+        return np.stack(of_texts, axis=1, dtype=np.float64)
 
     def _log_posteriors(self, texts: pa.Array) -> np.ndarray:
         logs = self.log_likelihoods(texts)
@@ -151,7 +159,8 @@ class LanguageModel:
         All languages are equally likely beforehand, and so is "none of them", which spells with all pieces
         alike: a text in an unknown script scores near 0. Ties go to the first language by name. A text that
         is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
-        Every row stays, with its other columns; columns that have the two new names are replaced.
+        Every row stays, with its other columns; columns that have the two new names are replaced. Texts count
+        whole, and an empty table stays empty.
         """
         verdict = text_column(documents, text, self._verdicts, "lang_pred string, score double", BATCH_BYTES)
         return documents.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})

@@ -5,12 +5,16 @@ adds these up over every segmentation; with the backward pass it gives each piec
 (Kudo, 2018). Many words advance together, one byte position at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 from faultcast.llm.batches import bounds_of
 
+# In place of a piece: bytes that spell none, and the certain step from one position beyond a word's end to the next.
+_NO_PIECE, _PADDING = -1, -2
+_STRETCH_BYTES = 8192
+
 
 class PieceTrie:
     """The pieces as a prefix tree in flat arrays. Every single byte is a piece, so any word can be spelled."""
@@ -30,7 +34,7 @@ class PieceTrie:
         self._base = (stretches[:-1] - lowest).astype(np.int32)
         self._children = np.zeros(stretches[-1], np.int32)
         self._children[self._base[parents] + last_bytes] = np.arange(1, len(prefixes))
-        self.piece_at = np.full(len(prefixes), -1, np.int32)
+        self.piece_at = np.full(len(prefixes), _NO_PIECE, np.int32)
         self.piece_at[[node_of[piece] for piece in self.pieces]] = np.arange(len(self.pieces))
 
     def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
@@ -40,7 +44,7 @@ class PieceTrie:
 
 
 class Lattice:
-    """Where pieces occur in some words. ``spelling`` has one column of bytes per word, padded at will."""
+    """Where pieces occur in some short words. ``spelling`` has one column of bytes per word, padded at will."""
 
     def __init__(self, trie: PieceTrie, spelling: np.ndarray, lengths: np.ndarray):
         self._lengths = lengths
@@ -66,8 +70,8 @@ class Lattice:
         return alpha
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The log of each word's probability, summed over all its segmentations."""
-        return np.log(self._forward(probabilities)[self._ends])
+        """The log of each word's probability, summed over all its segmentations, under one model or a row of each."""
+        return np.log(np.apply_along_axis(lambda model: self._forward(model)[self._ends], -1, probabilities))
 
     def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if the words occur with the given frequencies."""
@@ -80,3 +84,66 @@ class Lattice:
             beta[start][words] += onward
             np.add.at(counts, pieces, alpha[start].take(words) * onward)
         return counts
+
+
+class ScaledLattice:
+    """The sums of :class:`Lattice` for words so long that their probability is too small for a double.
+
+    Each forward sum is kept relative to the one before it, and a word's probability is the product of these ratios.
+    Pieces are looked up a stretch at a time, and what they add beyond its end is carried into the next.
+    """
+
+    def __init__(self, trie: PieceTrie, spelling: np.ndarray, lengths: np.ndarray):
+        self._trie, self._spelling, self._lengths = trie, spelling, lengths
+        positions, step = range(lengths.max()), max(_STRETCH_BYTES // len(lengths), 1)
+        self._stretches = [positions[first : first + step] for first in positions[::step]]
+
+    def _pieces(self, stretch: range) -> np.ndarray:
+        """The pieces that start in a stretch, by start, length and word."""
+        inside = np.array(stretch)[:, None] < self._lengths
+        starts, words = np.nonzero(inside)
+        nodes, by_length = np.zeros(len(words), np.int32), []
+        while len(words):
+            lasts = stretch.start + starts + len(by_length)
+            nodes = self._trie.step(nodes, self._spelling[lasts, words])
+            by_length.append(np.full(inside.shape, _NO_PIECE))
+            by_length[-1][starts, words] = self._trie.piece_at[nodes]
+            going = (nodes > 0) & (lasts + 1 < self._lengths[words])
+            starts, words, nodes = starts[going], words[going], nodes[going]
+        by_length[0][~inside] = _PADDING
+        return np.stack(by_length, axis=1)
+
+    def _log_ratios(self, probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """For each stretch, by position, word and model: the log of the forward sum after a byte over that before."""
+        models = probabilities.shape[:-1]
+        chances = np.concatenate([probabilities.T, np.ones((1, *models)), np.zeros((1, *models))])
+        carried = np.zeros((0, len(self._lengths), *models))
+        for stretch in self._stretches:
+            weights = chances[self._pieces(stretch)]
+            reach = max(weights.shape[1], len(carried))
+            sums = np.zeros((len(stretch) + reach - 1, *carried.shape[1:]))
+            sums[: len(carried)] = carried
+            for start, by_length in enumerate(weights):
+                sums[start : start + len(by_length)] += by_length
+                sums[start + 1 : start + reach] /= sums[start]
+            carried = sums[len(stretch) :]
+            yield np.log(sums[: len(stretch)])
+
+    def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
+        return sum(logs.sum(axis=0) for logs in self._log_ratios(probabilities)).T
+
+    def expected_counts(self, probabilities: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """A word's frequency flows back from its end, each piece taking its share of the forward sum where it ends."""
+        forward = np.vstack([np.zeros(len(frequencies)), *self._log_ratios(probabilities)]).cumsum(axis=0)
+        log_chances = np.append(np.log(probabilities), [0, -np.inf])
+        passing, counts = np.zeros_like(forward), np.zeros(len(log_chances))
+        passing[-1] = frequencies
+        for stretch in reversed(self._stretches):
+            pieces, starts = self._pieces(stretch), np.array(stretch)[:, None]
+            ends = np.minimum(starts + 1 + np.arange(pieces.shape[1]), len(forward) - 1)
+            flows = np.exp(forward[starts] + log_chances[pieces] - forward[ends])
+            for start, own_ends, own in zip(reversed(stretch), ends[::-1], flows[::-1], strict=True):
+                own *= passing.take(own_ends, axis=0)
+                passing[start] = own.sum(axis=0)
+            np.add.at(counts, pieces.ravel(), flows.ravel())
+        return counts[: len(probabilities)]
