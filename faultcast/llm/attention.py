@@ -4,6 +4,7 @@ Each instance is encoded, weighted by a learned softmax over its bag, and the we
 Only bags have labels; which instances matter is learned along the way.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +27,11 @@ class Bags:
     def totals(self, values: np.ndarray, fold: np.ufunc = np.add) -> np.ndarray:
         return fold.reduceat(values, bounds_of(self.sizes)[:-1])
 
+    def softmax(self, values: np.ndarray) -> np.ndarray:
+        bag = owners(self.sizes)
+        weights = np.exp(values - self.totals(values, np.maximum)[bag])
+        return weights / self.totals(weights)[bag]
+
     def chosen(self, bags: np.ndarray) -> "Bags":
         return Bags(self.instances[ranges(bounds_of(self.sizes)[bags], self.sizes[bags])], self.sizes[bags])
 
@@ -60,18 +66,33 @@ class GatedAttention:
         places = pairwise(bounds_of([np.prod(shape) for shape in shapes]))
         return [self.parameters[start:end].reshape(shape) for (start, end), shape in zip(places, shapes, strict=True)]
 
-    def pool(self, bags: Bags) -> Pooling:
-        encoder, encoder_bias, to_signal, to_gate, to_attention, to_logit, logit_bias = self._weights()
-        bag = owners(bags.sizes)
-        inputs = (bags.instances - self.centre) / self.scale
+    def _encode(self, instances: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each instance standardised, encoded, as signal and gate, and the salience that follows from these two."""
+        encoder, encoder_bias, to_signal, to_gate, to_attention, _, _ = self._weights()
+        inputs = (instances - self.centre) / self.scale
         encoded = np.tanh(inputs @ encoder + encoder_bias)
         signal, gate = np.tanh(encoded @ to_signal), (1 + np.tanh(encoded @ to_gate / 2)) / 2
-        salience = (signal * gate) @ to_attention
-        attention = np.exp(salience - bags.totals(salience, np.maximum)[bag])
-        attention /= bags.totals(attention)[bag]
+        return inputs, encoded, signal, gate, (signal * gate) @ to_attention
+
+    def pool(self, bags: Bags) -> Pooling:
+        *_, to_logit, logit_bias = self._weights()
+        inputs, encoded, signal, gate, salience = self._encode(bags.instances)
+        attention = bags.softmax(salience)
         pooled = bags.totals(attention[:, None] * encoded)
         return Pooling(inputs, encoded, signal, gate, attention, pooled, pooled @ to_logit + logit_bias)
 
+    def judge(self, runs: Iterable[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logits and attention of :meth:`pool`, for bags whose instances arrive in runs that are cut anywhere.
+
+        The logit is linear in the weighted mean, so two numbers per instance are all that is kept of a run.
+        """
+        *_, to_logit, logit_bias = self._weights()
+        kept = [(encoded @ to_logit, salience) for _, encoded, _, _, salience in map(self._encode, runs)]
+        votes, salience = map(np.concatenate, zip(*kept, strict=True))
+        bags = Bags(votes, sizes)
+        attention = bags.softmax(salience)
+        return bags.totals(attention * votes) + logit_bias, attention
+
     def gradient(self, bags: Bags, labels: np.ndarray) -> np.ndarray:
         """The gradient of the bags' mean cross-entropy."""
         _, _, to_signal, to_gate, to_attention, to_logit, _ = self._weights()

@@ -6,6 +6,7 @@ long text is judged as a whole, and a bad stretch in it is not averaged away.
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultcast.llm.attention import Bags, GatedAttention
-from faultcast.llm.batches import bounds_of, owners, ranges, tally, text_column
+from faultcast.llm.batches import SLICE_BYTES, bounds_of, owners, ranges, text_column
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.words import Words, ngram_hashes
 from faultcast.models.network import sigmoid
@@ -22,52 +23,105 @@ from faultcast.storage import measured, spool
 
 PASSAGE_WORDS = 64
 
+_RUN_PASSAGES = 2048
 _WORD_BUCKETS = 256
 _LENGTH_BUCKETS = 16
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, ".,", " \n")
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], np.float32)
 
 
-def _shares(passages: np.ndarray, values: np.ndarray, n_passages: int, n_values: int) -> np.ndarray:
-    """For each passage, how its items are distributed over the values."""
-    counts = np.bincount(passages * n_values + values, minlength=n_passages * n_values).reshape(n_passages, n_values)
+def _counts(passages: np.ndarray, values: np.ndarray, n_passages: int, n_values: int) -> np.ndarray:
+    """For each passage, how many of its items have each value."""
+    return np.bincount(passages * n_values + values, minlength=n_passages * n_values).reshape(n_passages, n_values)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.float32) / np.maximum(counts.sum(axis=1, keepdims=True), 1).astype(np.float32)
 
 
-def _repeated_share(groups: np.ndarray, hashes: np.ndarray, n_groups: int) -> np.ndarray:
-    """For each group, the share of its items that repeat an earlier one."""
-    distinct, _ = tally(groups << 32 | (hashes >> 32).astype(np.int64))
-    n_items = np.bincount(groups, minlength=n_groups)
-    return (n_items - np.bincount(distinct >> 32, minlength=n_groups)) / np.maximum(n_items, 1)
+def _keys(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return groups << 32 | (hashes >> 32).astype(np.int64)
 
 
-def passages_of(texts: pa.Array) -> Bags:
-    """Cut each text into equally long passages and describe them by shares, stored as one byte each.
+def _repeated_share(keys: np.ndarray, n_groups: int) -> np.ndarray:
+    """For each group, the share of its items that repeat an earlier one. The items' :func:`_keys` get sorted."""
+    keys.sort()
+    edges = np.arange(n_groups + 1) << 32
+    repeats = keys[1:][keys[1:] == keys[:-1]]
+    return np.diff(repeats.searchsorted(edges)) / np.maximum(np.diff(keys.searchsorted(edges)), 1)
 
-    The shares are those of every byte value, kind of character, word length and hashed word, and of the
-    words and word triples that are repeats. A text without words is one empty passage.
+
+class Passages:
+    """Some texts, each cut into ``sizes`` equally long passages. A text without words is one empty passage.
+
+    Passages are described a bounded run at a time. Of a whole text only three numbers per word are held.
     """
-    words = Words.of(texts)
-    hashes, n_words = words.hashes(), np.diff(words.bounds)
-    sizes = np.maximum(-(-n_words // PASSAGE_WORDS), 1)
-    first_passages, n_passages, text = bounds_of(sizes)[:-1], int(sizes.sum()), owners(n_words)
-    passage = first_passages[text] + ranges(0, n_words) * sizes[text] // n_words[text]
-    words_in = np.bincount(passage, minlength=n_passages)
-
-    first_bytes = np.append(words.starts, 0)[bounds_of(words_in)[:-1]]
-    first_bytes[first_passages] = words.text_offsets[:-1]
-    byte_shares = _shares(owners(np.diff(first_bytes, append=len(words.data))), words.data, n_passages, 256)
-    within = np.flatnonzero(text[:-2] == text[2:])
-    features = [
-        byte_shares,
-        byte_shares @ _KIND_OF_BYTE,
-        _shares(passage, np.minimum(words.lengths, _LENGTH_BUCKETS) - 1, n_passages, _LENGTH_BUCKETS),
-        _shares(passage, (hashes % _WORD_BUCKETS).astype(np.int64), n_passages, _WORD_BUCKETS),
-        _repeated_share(passage, hashes, n_passages)[:, None],
-        _repeated_share(text[within], ngram_hashes(hashes, 3)[within], len(sizes))[owners(sizes), None],
-        words_in[:, None] / PASSAGE_WORDS,
-    ]
-    return Bags(np.rint(255 * np.sqrt(np.hstack(features, dtype=np.float32))).astype(np.uint8), sizes)
+
+    def __init__(self, texts: pa.Array):
+        self._words = words = Words.of(texts)
+        n_words = np.diff(words.bounds)
+        self.sizes = np.maximum(-(-n_words // PASSAGE_WORDS), 1)
+        self._texts = text = owners(self.sizes)
+        skipped = -(-ranges(0, self.sizes) * n_words[text] // self.sizes[text])
+        self._word_bounds = np.append(words.bounds[text] + skipped, len(words.starts))
+        self._byte_bounds = np.append(words.text_offsets[text], len(words.data))
+        later = np.flatnonzero(skipped)
+        self._byte_bounds[later] = words.starts[self._word_bounds[later]]
+        self._runs = [(first, min(first + _RUN_PASSAGES, len(text))) for first in range(0, len(text), _RUN_PASSAGES)]
+
+    def _hashes(self, first: int, end: int) -> np.ndarray:
+        """The hashes of a range of the words."""
+        starts, lengths = self._words.starts[first:end], self._words.lengths[first:end]
+        low, high = (starts[0], starts[-1] + lengths[-1]) if len(starts) else (0, 0)
+        return Words(self._words.data[low:high], np.array([0, high - low]), starts - low, lengths).hashes()
+
+    def _repeated_triples(self) -> np.ndarray:
+        """For each text, the share of its word triples that repeat an earlier one."""
+        keys, n_keys, bounds = np.empty(len(self._words.starts), np.int64), 0, self._words.bounds
+        for first, end in self._word_bounds[self._runs]:
+            triples = ngram_hashes(self._hashes(first, end + 2), 3)
+            text = owners(np.diff(bounds.clip(first, first + len(triples) + 2)))
+            within = np.flatnonzero(text[:-2] == text[2:])
+            keys[n_keys : n_keys + len(within)] = _keys(text[within], triples[within])
+            n_keys += len(within)
+        return _repeated_share(keys[:n_keys], len(self.sizes))
+
+    def _byte_counts(self, bounds: np.ndarray) -> np.ndarray:
+        """Counted a slice at a time, as even a single word may be of any length."""
+        counts = np.zeros((len(bounds) - 1, 256), np.int64)
+        for low in range(bounds[0], bounds[-1], SLICE_BYTES):
+            inside = bounds.clip(low, low + SLICE_BYTES)
+            counts += _counts(owners(np.diff(inside)), self._words.data[low : inside[-1]], *counts.shape)
+        return counts
+
+    def described(self) -> Iterator[np.ndarray]:
+        """Runs of rows, one per passage, of shares that are stored as one byte each.
+
+        The shares are those of every byte value, kind of character, word length and hashed word, and of the
+        passage's words and the text's word triples that are repeats.
+        """
+        repeated_triples = self._repeated_triples()
+        for first, end in self._runs:
+            bounds, n_passages = self._word_bounds[first : end + 1], end - first
+            hashes, lengths = self._hashes(bounds[0], bounds[-1]), self._words.lengths[bounds[0] : bounds[-1]]
+            passage = owners(np.diff(bounds))
+            byte_shares = _shares(self._byte_counts(self._byte_bounds[first : end + 1]))
+            features = [
+                byte_shares,
+                byte_shares @ _KIND_OF_BYTE,
+                _shares(_counts(passage, np.minimum(lengths, _LENGTH_BUCKETS) - 1, n_passages, _LENGTH_BUCKETS)),
+                _shares(_counts(passage, (hashes % _WORD_BUCKETS).astype(np.int64), n_passages, _WORD_BUCKETS)),
+                _repeated_share(_keys(passage, hashes), n_passages)[:, None],
+                repeated_triples[self._texts[first:end], None],
+                np.diff(bounds)[:, None] / PASSAGE_WORDS,
+            ]
+            yield np.rint(255 * np.sqrt(np.hstack(features, dtype=np.float32))).astype(np.uint8)
+
+
+def passages_of(texts: pa.Array) -> Bags:
+    """Each text as the bag of its described passages."""
+    passages = Passages(texts)
+    return Bags(np.vstack(list(passages.described())), passages.sizes)
 
 
 def _packed_passages(texts: pa.Array) -> pa.Array:
@@ -124,13 +178,13 @@ class QualityModel:
         return cls(GatedAttention.fit(Bags(instances, sizes), targets, least_scale=32, steps=steps))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
-        bags = passages_of(texts)
+        passages = Passages(texts)
         if self.network is None:
-            scores, attention = np.full(len(texts), self.constant), np.repeat(1 / bags.sizes, bags.sizes)
+            scores, attention = np.full(len(texts), self.constant), np.repeat(1 / passages.sizes, passages.sizes)
         else:
-            pooling = self.network.pool(bags)
-            scores, attention = sigmoid(pooling.logits), pooling.attention
-        weights = pa.ListArray.from_arrays(bounds_of(bags.sizes).astype(np.int32), attention.astype(np.float32))
+            logits, attention = self.network.judge(passages.described(), passages.sizes)
+            scores = sigmoid(logits)
+        weights = pa.ListArray.from_arrays(bounds_of(passages.sizes).astype(np.int32), attention.astype(np.float32))
         return pa.StructArray.from_arrays([pa.array(scores.round(12)), weights], ["score", "attention"])
 
     def _verdict(self, documents: DataFrame, text: str) -> Column:
@@ -145,6 +199,10 @@ class QualityModel:
         verdict = self._verdict(documents, text)
         return documents.withColumns({"score": verdict["score"], "attention": verdict["attention"]})
 
+    def quality(self, documents: DataFrame, text: str = "text") -> Column:
+        """The score alone, as a column to filter or weigh ``documents`` by."""
+        return self._verdict(documents, text)["score"]
+
     def accepted(self, documents: DataFrame, least_score: float) -> DataFrame:
         """The documents that reach this score, unchanged."""
-        return documents.where(self._verdict(documents, "text")["score"] >= least_score)
+        return documents.where(self.quality(documents) >= least_score)

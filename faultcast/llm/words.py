@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from faultcast.llm.batches import bounds_of, ranges
+from faultcast.llm.batches import BATCH_BYTES, bounds_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -51,7 +51,8 @@ class Words:
         offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
         data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        inside = word_bytes.take(data)
+        # Looked up in parts, because numpy widens every index to eight bytes.
+        inside = np.concatenate([word_bytes.take(part) for part in np.array_split(data, 1 + len(data) // BATCH_BYTES)])
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[offsets] = False

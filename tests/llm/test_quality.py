@@ -1,5 +1,9 @@
-"""The quality classifier, by its gradient and by held-out accuracy. The junk texts are made up."""
+"""The quality classifier, by its gradient, plain loops and held-out accuracy. The junk texts are made up."""
 
+import math
+import re
+import string
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +12,7 @@ import pytest
 
 from faultcast.llm.attention import Bags, GatedAttention
 from faultcast.llm.quality import PASSAGE_WORDS, QualityModel, passages_of, training_sample
+from faultcast.llm.words import Words
 from faultcast.session import small_frame
 from tests.llm.samples import cluttered, documents, junk, prose, records
 
@@ -16,6 +21,42 @@ def text_of(seed: int, n_passages: int, bad_passage: int | None) -> str:
     return " ".join((junk if n == bad_passage else prose)(seed * 5000 + n, PASSAGE_WORDS) for n in range(n_passages))
 
 
+def plain_passages(text: str) -> list[list[float]]:
+    """The shares that describe each passage of a text, counted one by one."""
+
+    def shares(items, values) -> list[float]:
+        return [items.count(value) / max(len(items), 1) for value in values]
+
+    def repeated(items: list) -> float:
+        return (len(items) - len(set(items))) / max(len(items), 1)
+
+    data = text.encode()
+    found = list(re.finditer(rb"\S+", data))
+    size = max(math.ceil(len(found) / PASSAGE_WORDS), 1)
+    groups = [[match for n, match in enumerate(found) if n * size // len(found) == number] for number in range(size)]
+    cuts = [0, *[group[0].start() for group in groups[1:]], len(data)]
+    triples = [tuple(match[0] for match in found[n : n + 3]) for n in range(len(found) - 2)]
+    kinds = string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation, ".,", " \n"
+    rows = []
+    for number, group in enumerate(groups):
+        own, words = data[cuts[number] : cuts[number + 1]], [match[0] for match in group]
+        buckets = [int(Words.of(pa.array([word])).hashes()[0]) % 256 for word in words]
+        row = shares(own, range(256)) + [sum(shares(own, kind.encode())) for kind in kinds]
+        row += shares([min(len(word), 16) for word in words], range(1, 17)) + shares(buckets, range(256))
+        rows.append([*row, repeated(words), repeated(triples), len(words) / PASSAGE_WORDS])
+    return rows
+
+
+def plain_score(network: GatedAttention, passages: np.ndarray) -> float:
+    encoder, encoder_bias, to_signal, to_gate, to_attention, to_logit, (logit_bias,) = network._weights()
+    pooled = total = 0
+    for passage in passages:
+        encoded = np.tanh((passage - network.centre) / network.scale @ encoder + encoder_bias)
+        weight = math.exp(np.tanh(encoded @ to_signal) / (1 + np.exp(-encoded @ to_gate)) @ to_attention)
+        pooled, total = pooled + weight * encoded, total + weight
+    return 1 / (1 + math.exp(-(pooled / total @ to_logit + logit_bias)))
+
+
 def labels(spark, rows):
     return cluttered(small_frame(spark, rows, "doc_id long, label int"), "text", "draw")
 
@@ -61,6 +102,30 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert clean["score"] > max(0.7, spoiled["score"]) and np.argmax(spoiled["attention"]) == 2999
 
 
+def test_scores_equal_those_of_plain_loops_wherever_the_runs_are_cut(spark, model, monkeypatch):
+    texts = ["", " \n", "one", "two wörds", text_of(3, 7, 5) + " end", "  " + (prose(2, 50) + "\t") * 9, "", "x" * 999]
+    scored = [row.score for row in model.score(documents(spark, texts)).collect()]
+    monkeypatch.setattr("faultcast.llm.quality._RUN_PASSAGES", 3)
+    monkeypatch.setattr("faultcast.llm.quality.SLICE_BYTES", 100)
+    bags = passages_of(pa.array(texts))
+    unrounded = 255 * np.sqrt([row for text in texts for row in plain_passages(text)])
+    np.testing.assert_allclose(bags.instances, unrounded, atol=0.5001)
+    expected = [plain_score(model.network, bag) for bag in np.split(bags.instances, bags.sizes.cumsum()[:-1])]
+    np.testing.assert_allclose(scored, expected, atol=1e-9)
+    np.testing.assert_allclose(model._verdicts(pa.array(texts)).field("score"), expected, atol=1e-9)
+
+
+def test_a_huge_text_takes_a_few_times_its_own_size_in_memory(model):
+    texts = pa.array([((prose(1, 20_000) + " ") * 250)[:20_000_000]])
+    tracemalloc.start()
+    try:
+        model._verdicts(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+
+
 def test_odd_rows(spark, model):
     rows = [(None, None), (1, ""), (2, prose(5, 90)), (2, prose(5, 90)), (3, junk(5, 90))]
     odd = cluttered(small_frame(spark, rows, "doc_id long, text string"), "score")
