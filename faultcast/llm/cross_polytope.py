@@ -2,28 +2,37 @@
 
 A hash rotates a unit vector by three rounds of random signs and a fast Hadamard transform, and names the
 nearest signed axis. A table's bucket is a pair of such hashes. A query probes the buckets that lie best
-aligned with it in every table of every shard, and what it finds there is reranked by the exact cosine.
+aligned with it in every table, and what it finds there is reranked by the exact cosine. Each vector is hashed
+once, and a query is sent only to the tasks that hold its buckets (see :mod:`faultcast.llm.bucket_cells`).
 
 How many buckets to probe depends on how much nearer neighbours are than the rest. So it is measured: a
 sample of the indexed rows is searched by brute force, which shows how deep their true neighbours lie.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import owners, ranges, tally
+from faultcast.llm.batches import map_batches, owners, ranges, tally
+from faultcast.llm.bucket_cells import BucketCells
 from faultcast.llm.sampling import bounded_sample
 from faultcast.llm.vector_shards import QUERY_KEY, Hits, Tile, VectorShards, as_queries, ranked, usable_vectors
+from faultcast.operators.vectors import as_matrix
 from faultcast.storage import materialize, measured
 
 _ROUNDS = 3
 _LEAST_WIDTH = 16
 _VALUES_AT_ONCE = 1 << 17
+# How many times more buckets a query probes when its first probes found too few items.
+_DEEPER = 8
+_CANDIDATES = "query_id long, variant long, vec_id long, score double, lot long"
 
 
 def hadamard(values: np.ndarray) -> np.ndarray:
@@ -92,6 +101,10 @@ class CrossPolytopeHash:
         first, second = np.take_along_axis(axes[:, 0], i[best], 1), np.take_along_axis(axes[:, 1], j[best], 1)
         return self._bucket(first, second, n_axes).ravel()
 
+    def probed_buckets(self, vectors: np.ndarray, n_probes: int) -> np.ndarray:
+        """A row of :meth:`probes` for each of a lot of queries."""
+        return np.array([self.probes(aligned, n_probes) for aligned in self.alignments(vectors)])
+
     def probes_needed(self, query: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
         """For each neighbour, a number of probes per table with which the query finds it."""
         aligned = self.alignments(np.vstack([query, neighbours]))
@@ -124,19 +137,37 @@ class _Reranker:
         return [self.best(query, slice(None)) for query in range(len(self._queries))]
 
 
-def _probe_tile(hashing: CrossPolytopeHash, n_probes: int, k: int, tile: Tile) -> dict:
-    buckets = hashing.buckets(tile.vectors).ravel()
-    rows = np.argsort(buckets) // hashing.n_tables
-    used, sizes = tally(buckets)
-    starts = np.cumsum(sizes) - sizes
-    reranker, found = _Reranker(tile, k), []
-    for aligned in (one for lot in hashing.lots(tile.query_vectors) for one in hashing.alignments(lot)):
-        probed = np.sort(hashing.probes(aligned, n_probes))
-        places = np.minimum(np.searchsorted(used, probed), len(used) - 1)
-        places = places[used[places] == probed]
-        candidates, _ = tally(rows[ranges(starts[places], sizes[places])])
-        found.append(reranker.best(len(found), candidates))
-    return tile.result(Hits.best(found, k))
+def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add each ``vector``'s ``width``, and the ``buckets`` that ``choose`` names for a lot of equally long vectors."""
+    sized = rows.selectExpr("*", "size(vector) AS width")
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width in batch["width"].unique():
+                alike = batch.filter(pc.equal(batch["width"], width))
+                for chosen in map(choose, hashing.lots(as_matrix(alike["vector"]))):
+                    bounds = np.arange(len(chosen) + 1, dtype=np.int32) * chosen.shape[1]
+                    lot, alike = alike.take(np.arange(len(chosen))), alike[len(chosen) :]
+                    yield lot.append_column("buckets", pa.ListArray.from_arrays(bounds, chosen.ravel()))
+
+    return map_batches(sized, hash_batches, f"{sized.schema.toNullable().toDDL()}, buckets array<long>")
+
+
+def _probe_cell(k: int, members: pa.Table, visitors: pa.Table) -> pa.Table:
+    """For each visitor the ``k`` nearest of the members that share a bucket with it."""
+    if not (len(members) and len(visitors)):
+        return pa.table({})
+    members = members.sort_by([("vec_id", "ascending"), ("lot", "ascending")])
+    tile, entries = Tile.of(members, visitors), members["buckets"].combine_chunks()
+    buckets = entries.flatten().to_numpy()
+    rows = owners(entries.value_lengths().to_numpy())[np.argsort(buckets)]
+    buckets, reranker, found = np.sort(buckets), _Reranker(tile, k), []
+    for query, probed in enumerate(visitors["buckets"]):
+        starts, ends = (buckets.searchsorted(probed.values.to_numpy(), side) for side in ("left", "right"))
+        candidates, _ = tally(rows[ranges(starts, ends - starts)])
+        found.append(reranker.best(query, candidates))
+    hits = Hits.best(found, k)
+    return pa.table(tile.result(hits, lot=members["lot"].take(hits.rows)))
 
 
 def _scan_tile(k: int, tile: Tile) -> dict:
@@ -156,7 +187,9 @@ def _directed(rows: DataFrame) -> DataFrame:
 
 
 class CosineIndex:
-    """All rows of ``items`` (``vec_id``, ``embedding``), hashed shard by shard as they are searched.
+    """All rows of ``items`` (``vec_id``, ``embedding``), in hash tables that are built at the first search.
+
+    A task holds about ``shard_rows`` items and ``block_rows`` queries, which has no influence on the result.
 
     Rows with a null id, or a vector that is null, empty, zero or holds a null or non-finite value, take no
     part, as items or as queries. Other columns are ignored, and an empty table on either side gives no rows.
@@ -183,19 +216,33 @@ class CosineIndex:
         depths = self._search(materialize(as_queries(sample)), sample_rows, sound, k, ", depth long").toArrow()["depth"]
         return int(np.quantile(depths.to_numpy(), recall, method="higher")) if len(depths) else 1
 
+    @cached_property
+    def cells(self) -> BucketCells:
+        hashed = _with_buckets(self._collection.vectors, self.hashing, self.hashing.buckets)
+        return BucketCells(hashed, self._collection.shard_rows)
+
+    def _probed(self, asked: DataFrame, k: int, n_probes: int) -> DataFrame:
+        """The nearest items in each query's buckets. One that is found through several tables counts once."""
+        probing = _with_buckets(asked, self.hashing, partial(self.hashing.probed_buckets, n_probes=n_probes))
+        found = self.cells.search(probing, self._collection.block_rows, partial(_probe_cell, k), _CANDIDATES)
+        return ranked(aggregate(found, [*QUERY_KEY, "vec_id", "lot"], {"score": "max(score)"}).drop("lot"), k)
+
     def nearest(self, queries: DataFrame, k: int, n_probes: int) -> DataFrame:
         """For each query the ``k`` nearest items found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
-        A query never finds an item of its own id or of another length. One whose probes find fewer than
-        ``k`` is compared with all items, so it gets fewer rows only if there are no more. Ties go to the
-        smaller id. A repeated item counts each time, and a repeated query is answered once.
+        A query never finds an item of its own id or of another length. One whose probes find fewer than ``k``
+        probes deeper, and failing that is compared with all items, so it gets fewer rows only if there are no
+        more. Ties go to the smaller id. A repeated item counts each time, and a repeated query is answered once.
         """
-        asked, (n_queries,) = measured(as_queries(_directed(queries)), "count(*)")
-        probed = self._search(asked, n_queries, partial(_probe_tile, self.hashing, n_probes, k), k)
-        found, (n_found,) = measured(probed, "count(*)")
-        if n_found < k * n_queries:
-            served = aggregate(found, QUERY_KEY, {"n": "count(*)"}).where(f"n = {k}")
-            short, (n_short,) = measured(asked.join(served, QUERY_KEY, "anti"), "count(*)")
-            scanned = self._search(short, n_short, partial(_scan_tile, k), k)
-            found = found.join(served, QUERY_KEY, "semi").unionByName(scanned)
-        return found.select("query_id", "rank", "vec_id", "score")
+        asked, (n_asked,) = measured(as_queries(_directed(queries)), "count(*)")
+        answers = []
+        for depth in (n_probes, _DEEPER * n_probes):
+            found = materialize(self._probed(asked, k, depth))
+            served = found.where(f"rank = {k}").select(*QUERY_KEY)
+            answers.append(found.join(served, QUERY_KEY, "semi"))
+            asked, (n_asked,) = measured(asked.join(served, QUERY_KEY, "anti"), "count(*)")
+            if not n_asked:
+                break
+        else:
+            answers.append(self._search(asked, n_asked, partial(_scan_tile, k), k))
+        return reduce(DataFrame.unionByName, answers).select("query_id", "rank", "vec_id", "score")

@@ -52,6 +52,11 @@ class Tile:
     query_vectors: np.ndarray
     queries: pa.Table
 
+    @classmethod
+    def of(cls, shard: pa.Table, block: pa.Table) -> "Tile":
+        vectors, asked = (as_matrix(side["vector"].combine_chunks()) for side in (shard, block))
+        return cls(shard["vec_id"].to_numpy(), vectors, block["query_id"].to_numpy(), asked, block)
+
     def result(self, hits: Hits, **more: np.ndarray) -> dict:
         asked = self.queries.select(QUERY_KEY).take(hits.queries)
         return {name: asked[name] for name in QUERY_KEY} | {"vec_id": self.ids[hits.rows], "score": hits.scores} | more
@@ -84,8 +89,8 @@ class VectorShards:
         dealt = vectors.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
         self.vectors, (self.n_rows, width) = measured(dealt, "count(*)", "avg(size(vector))", store=spool)
         most_rows = _MOST_COMPONENTS / (width or 1)
-        self.shards = range(max(math.ceil(self.n_rows / min(shard_rows, most_rows)), 1))
-        self._block_rows = min(block_rows, most_rows)
+        self.shard_rows, self.block_rows = (math.ceil(min(rows, most_rows)) for rows in (shard_rows, block_rows))
+        self.shards = range(max(math.ceil(self.n_rows / self.shard_rows), 1))
 
     def search(
         self, queries: DataFrame, n_queries: int, shards: range, compute: Callable[[Tile], dict], columns: str
@@ -97,12 +102,9 @@ class VectorShards:
         def on_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not (shard.num_rows and block.num_rows):
                 return arrow_schema.empty_table()
-            shard = shard.sort_by("vec_id")
-            vectors, asked = (as_matrix(side["vector"].combine_chunks()) for side in (shard, block))
-            tile = Tile(shard["vec_id"].to_numpy(), vectors, block["query_id"].to_numpy(), asked, block)
-            return pa.table(compute(tile), arrow_schema)
+            return pa.table(compute(Tile.of(shard.sort_by("vec_id"), block)), arrow_schema)
 
-        n_blocks = max(math.ceil(n_queries / self._block_rows), 1)
+        n_blocks = max(math.ceil(n_queries / self.block_rows), 1)
         placed = self.vectors.selectExpr("vec_id", "vector", f"pmod(lot, {len(self.shards)}) AS shard")
         sides = (
             placed.where(f"shard BETWEEN {shards[0]} AND {shards[-1]}").selectExpr(

@@ -5,7 +5,9 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from faultcast.llm.bucket_cells import BucketCells
 from faultcast.llm.cross_polytope import CosineIndex, CrossPolytopeHash, hadamard
+from faultcast.session import small_frame
 from tests.llm.samples import vectors
 
 RANDOM = np.random.default_rng(2)
@@ -54,6 +56,29 @@ def test_recall_is_reached_without_comparing_everything(spark, points, most_cand
     assert np.isin(index.hashing.buckets(points), probed).any(axis=1).mean() < most_candidates
 
 
+def test_the_search_returns_the_best_of_the_probed_buckets_however_the_tables_are_cut(tight):
+    points = np.vstack([SCATTERED[:200], np.tile(SCATTERED[0], (100, 1))])
+    hashing, items = CrossPolytopeHash(4), vectors(tight, enumerate(points.tolist()))
+    found = CosineIndex(items, hashing, shard_rows=30, block_rows=8).nearest(items.where("vec_id % 10 = 0"), 3, 2000)
+    units, buckets, expected = points / np.linalg.norm(points, axis=1, keepdims=True), hashing.buckets(points), []
+    for query, probed in zip(range(0, 300, 10), hashing.probed_buckets(points[::10], 2000), strict=True):
+        candidates = set(np.flatnonzero(np.isin(buckets, probed).any(axis=1)).tolist()) - {query}
+        best = sorted((-round(units[row] @ units[query], 12), row) for row in candidates)[:3]
+        expected += [(query, rank, row) for rank, (_, row) in enumerate(best, 1)]
+    assert sorted(found.drop("score").collect()) == expected
+
+
+def test_a_crowded_bucket_is_split_and_queries_visit_only_the_cells_of_their_buckets(spark):
+    items = spark.range(3000).selectExpr("xxhash64(id) AS lot", "2 AS width", "array(greatest(id, 999)) AS buckets")
+    cells = BucketCells(items, cell_rows=100)
+    sizes = dict(cells.members().groupBy("cell").count().collect())
+    assert sum(sizes.values()) == 3000 and max(sizes.values()) < 150
+    probes = [(0, 0, 2, [999]), (1, 0, 2, [1500, 1501, 2999, 7]), (2, 0, 2, [7]), (3, 0, 5, [999])]
+    visits = cells.visits(small_frame(spark, probes, "query_id long, variant long, width int, buckets array<long>"))
+    seen = sorted((row.query_id, row.cell, sorted(row.buckets)) for row in visits.collect())
+    assert seen == [*[(0, cell, [999]) for cell in range(10)], (1, 15, [1500, 1501]), (1, 29, [2999])]
+
+
 def test_a_flood_of_copies_does_not_thin_the_calibration(spark):
     items = vectors(spark, enumerate(SCATTERED[:100].tolist())).select("vec_id", "embedding")
     flood = spark.range(100, 20_100).selectExpr("id", "array_repeat(1D, 40)")
