@@ -47,9 +47,9 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     return LandedTables(spark, folder).read("labels").selectExpr("doc_id", "quality AS label")
 
 
-def training_mix(documents: DataFrame) -> Mix:
+def training_mix(documents: DataFrame, quality: Column | None = None) -> Mix:
     """One and a half times the corpus, with sources weighing 3, 1 and 2 in turn and at most two epochs of each."""
-    return Mix(documents, weights_in_turn([3, 1, 2]), budget_share=1.5, max_epochs=2)
+    return Mix(documents, weights_in_turn([3, 1, 2]), budget_share=1.5, max_epochs=2, quality=quality)
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
