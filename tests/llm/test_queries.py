@@ -149,5 +149,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert packed == Counter(row.doc_id for row in outputs[3].elements())
 
 
+@pytest.mark.parametrize("liked", ["en", "fi"])
+def test_the_mix_repeats_the_documents_that_the_classifier_prefers(spark, tmp_path, liked):
+    rows = [(n, prose(n, 60, lang), lang, "web") for n, lang in enumerate(["en", "fi"] * 60)]
+    folder = write_corpus(tmp_path, rows, [(n, int(lang == liked)) for n, _, lang, _ in rows[:40]])
+    unlabelled = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id >= 40")
+    copies = Counter(row.lang == liked for row in corpus_pipeline.mix_sources(spark, unlabelled, folder).collect())
+    assert copies[True] >= 76 and 40 <= copies[False] <= 44
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
