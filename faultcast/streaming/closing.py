@@ -48,8 +48,8 @@ class ClosedWindows(IncrementalJob):
 
     def _first_open(self, before: int) -> int | None:
         """The first window that the previous step left open."""
-        previous = self._steps.batch_ids(before)
-        return storage.read_json(self.spark, f"{self.folder}/first_open/{previous[-1]}.json") if previous else None
+        previous = self._steps.last_id(before)
+        return None if previous is None else storage.read_json(self.spark, f"{self.folder}/first_open/{previous}.json")
 
     def _record(self, windows: DataFrame, first_open: int | None, step: int) -> None:
         storage.write_json(self.spark, f"{self.folder}/first_open/{step}.json", first_open)
