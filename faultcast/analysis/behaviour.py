@@ -1,16 +1,20 @@
 """How a trained model behaves: what it depends on, when it alerts, and whether its inputs have moved."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.analysis.outages import episodes
+from faultcast.features.regions import indicated_region
 from faultcast.functions.sql import aggregate
 from faultcast.functions.times import MINUTE, utc_date
 from faultcast.models import metrics
+from faultcast.models.inputs import InputLayout, Matrix, muted
 from faultcast.models.network import sigmoid
+from faultcast.models.scaler import Scaler
 from faultcast.models.scoring import ALERT_THRESHOLD, aligned, apply_model, classify, rounded
 from faultcast.models.splits import TEST, TRAIN, VALIDATION
 from faultcast.models.store import Model
@@ -19,28 +23,58 @@ from faultcast.operators.intervals import with_events_inside
 from faultcast.operators.quantiles import Quantile, grouped_quantiles
 from faultcast.schema import LABEL, METRICS, WINDOW_KEY
 from faultcast.session import small_frame
+from faultcast.storage import materialize
 
 FEATURE_GROUPS = (*METRICS, "flow", "region")
 
+_TAIL = 0.95
 
-def daily_drift(windows: DataFrame, model: Model | None) -> DataFrame:
-    """Per day and feature: mean, deviation and tail after the model's scaling.
 
-    Without drift, the mean stays near 0 and the deviation near 1.
-    """
-    if model is None:
-        moments = "scaled_mean double, scaled_std double, scaled_p95 double"
-        return small_frame(windows.sparkSession, [], f"window_day date, feature string, n_rows bigint, {moments}")
-    scaler = model.scaler
+def _column_drift(windows: DataFrame, scaler: Scaler) -> DataFrame:
     cells = aligned(windows, scaler.features).select(
         utc_date("window_start").alias("window_day"), F.posexplode(scaler.standardized()).alias("slot", "x")
     )
     totals = {"n_rows": "count(*)", "scaled_mean": "avg(x)", "scaled_std": "if(min(x) = max(x), 0D, stddev_pop(x))"}
-    drift = grouped_quantiles(cells, ["window_day", "slot"], {"scaled_p95": Quantile("x", 0.95)}, totals)
+    drift = grouped_quantiles(cells, ["window_day", "slot"], {"scaled_p95": Quantile("x", _TAIL)}, totals)
     feature = F.lit(list(scaler.features))[F.col("slot")].alias("feature")
     return drift.select("window_day", feature, *totals, "scaled_p95")
 
 
+def _indicator_drift(windows: DataFrame, scaler: Scaler) -> DataFrame:
+    """An indicator has two values, so all its statistics follow from how many of a day's rows have its ``region``."""
+    dated = windows.select(utc_date("window_start").alias("window_day"), "region")
+    counts = materialize(aggregate(dated, ["window_day", "region"], {"n_set": "count(*)"}))
+    slots = enumerate(map(indicated_region, scaler.features))
+    regions = small_frame(windows.sparkSession, slots, "slot int, region string")
+    days = aggregate(counts, ["window_day"], {"n_rows": "sum(n_set)"})
+    cells = days.selectExpr("*", f"explode(sequence(0, {len(scaler.features) - 1})) AS slot")
+    named = cells.join(scaler.to_frame(windows.sparkSession).join(regions, "slot"), "slot")
+    counted = named.join(counts, ["window_day", "region"], "left").fillna(0, "n_set")
+    past_last_unset = f"{_TAIL}D * (n_rows - 1) - (n_rows - n_set - 1)"
+    return counted.selectExpr(
+        "window_day",
+        "feature",
+        "n_rows",
+        "(n_set / n_rows - mean) / scale AS scaled_mean",
+        "sqrt(n_set / n_rows * (1 - n_set / n_rows)) / scale AS scaled_std",
+        f"(least(greatest({past_last_unset}, 0D), 1D) - mean) / scale AS scaled_p95",
+    )
+
+
+def daily_drift(windows: DataFrame, model: Model | None) -> DataFrame:
+    """Per day and feature: mean, deviation and tail after the model's scaling.
+
+    Without drift, the mean stays near 0 and the deviation near 1. Rows that hold their ``region`` in place of
+    indicators are counted by it, at a cost per row that does not grow with the number of regions.
+    """
+    if model is None:
+        moments = "scaled_mean double, scaled_std double, scaled_p95 double"
+        return small_frame(windows.sparkSession, [], f"window_day date, feature string, n_rows bigint, {moments}")
+    scalers = model.scaler.cut(len(InputLayout.of(windows, model.scaler.features).columns))
+    parts = zip((_column_drift, _indicator_drift), scalers, strict=True)
+    return reduce(DataFrame.union, [drift(windows, scaler) for drift, scaler in parts if scaler.features])
+
+
 def riskiest_nodes(risks: DataFrame, count: int = 10) -> DataFrame:
     """Each day's nodes with the highest peak ``risk_final``, and when each first reached its peak."""
     days = risks.withColumns({"window_day": utc_date("window_start"), "risk": rounded("risk_final")})
@@ -94,10 +128,11 @@ def ablation(windows: DataFrame, classifier: Model | None, groups: Sequence[str]
     A group is the features whose names begin with it. They are set to their training mean, without
     retraining. All variants are scored in one pass.
     """
+    names = classifier.scaler.features if classifier else ()
+    masks = [np.zeros(len(names), bool), *[np.array([name.startswith(group) for name in names]) for group in groups]]
 
-    def compute(scaled: np.ndarray) -> list[np.ndarray]:
-        masks = [[name.startswith(group) for name in classifier.scaler.features] for group in groups]
-        return [sigmoid(classifier.output(np.where(mask, 0.0, scaled))[:, 0]) for mask in [False, *masks]]
+    def compute(scaled: Matrix) -> list[np.ndarray]:
+        return [sigmoid(classifier.output(muted(scaled, mask))[:, 0]) for mask in masks]
 
     variants = ["none", *groups]
     scored = apply_model(windows, classifier, [LABEL], dict.fromkeys(variants, "double"), compute)

@@ -83,6 +83,14 @@ class SlotMatrix:
 Matrix = np.ndarray | SlotMatrix
 
 
+def muted(matrix: Matrix, is_muted: np.ndarray) -> Matrix:
+    """The matrix with some columns set to 0, which for scaled features is their training mean."""
+    if not isinstance(matrix, SlotMatrix):
+        return np.where(is_muted, 0.0, matrix)
+    own, by_slot = np.split(is_muted, [matrix.dense.shape[1]])
+    return SlotMatrix(muted(matrix.dense, own), matrix.slots, muted(matrix.unset, by_slot), muted(matrix.rise, by_slot))
+
+
 def row_ranges(matrix: Matrix) -> list[slice]:
     """Consecutive ranges of rows, few enough at a time for a layer's activations to stay small."""
     step = max(min(_ROWS_AT_ONCE, _CELLS_AT_ONCE // matrix.shape[1]), 1)

@@ -107,6 +107,12 @@ class Architecture:
     def forward(self, parameters: np.ndarray, x: np.ndarray) -> np.ndarray:
         return self._activations(parameters, x, 0.0, None)[-1]
 
+    def forward_from_sums(self, parameters: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The output for rows whose first layer has these sums, bias included, before any ReLU."""
+        rest = Architecture(self.widths[1:], self.relu[1:])
+        own = parameters[self.n_parameters - rest.n_parameters :]
+        return rest.forward(own, np.maximum(sums, 0) if self.relu[0] else sums)
+
     def loss_and_gradient(
         self,
         parameters: np.ndarray,

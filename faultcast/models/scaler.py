@@ -57,6 +57,11 @@ class Scaler:
         means, scales = [row.mean for row in fitted] + shares, [row.scale for row in fitted] + deviations
         return cls(tuple(features), tuple(means), tuple(scales))
 
+    def cut(self, n_first: int) -> tuple["Scaler", "Scaler"]:
+        """The scaler of the first features, and that of the rest."""
+        parts = slice(n_first), slice(n_first, None)
+        return tuple(Scaler(self.features[part], self.mean[part], self.scale[part]) for part in parts)
+
     def standardized(self) -> Column:
         """A row's scaled features as one array."""
         entries = [

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -22,6 +23,8 @@ RISKS = ("risk_supervised", "risk_unsupervised", "risk_final")
 ALERT_THRESHOLD = 0.5
 SCORE_DECIMALS = 9
 
+_VARIANTS_AT_ONCE = 2048
+
 logger = logging.getLogger(__name__)
 
 
@@ -94,12 +97,27 @@ def classify(rows: DataFrame, classifier: Model | None, keep: Sequence[str]) ->
     return apply_model(rows, classifier, keep, {"logit": "double", "probability": "double"}, compute)
 
 
+def _contributions(classifier: Model, scaled: np.ndarray) -> np.ndarray:
+    """By row and feature: what the logit loses when that feature alone is 0.
+
+    The first layer is summed once per row, and each variant only takes one feature's term out of that sum.
+    """
+    (weight, bias), *_ = classifier.architecture.layers(classifier.parameters)
+    onward = partial(classifier.architecture.forward_from_sums, classifier.parameters)
+    sums, gains = scaled @ weight.T + bias, np.empty_like(scaled)
+    logits = onward(sums)[:, 0]
+    for first in range(0, scaled.size, _VARIANTS_AT_ONCE):
+        rows, slots = np.divmod(np.arange(first, min(first + _VARIANTS_AT_ONCE, scaled.size)), scaled.shape[1])
+        gains[rows, slots] = logits[rows] - onward(sums[rows] - scaled[rows, slots, None] * weight.T[slots])[:, 0]
+    return gains
+
+
 def explain(rows: DataFrame, classifier: Model | None, keep: Sequence[str], n_reasons: int = 3) -> DataFrame:
     """For each row that raises an alert, a row for each of the features that push its logit up most.
 
     A feature's ``contribution`` is what the logit loses when that feature alone is set to its training mean.
     ``place`` counts from the largest, and ties go by the model's feature order. Each alert costs a pass
-    through the network per feature, and other rows only one.
+    through the later layers per feature, and other rows only one.
     """
     parts = {"feature": "string", "feature_value": "double", "contribution": "double"}
     if classifier is None:
@@ -108,16 +126,14 @@ def explain(rows: DataFrame, classifier: Model | None, keep: Sequence[str], n_re
     places = range(1, min(n_reasons, len(names)) + 1)
 
     def compute(inputs: Matrix) -> Sequence[np.ndarray]:
-        raw = np.asarray(inputs)
-        scaled = classifier.scaler.standardize(raw)
-        logits = classifier.output(scaled)[:, 0]
-        is_alert = sigmoid(logits).round(SCORE_DECIMALS) >= ALERT_THRESHOLD
-        gains = np.zeros_like(raw)
-        for slot, is_muted in enumerate(np.eye(len(names), dtype=bool)):
-            gains[is_alert, slot] = logits[is_alert] - classifier.output(np.where(is_muted, 0, scaled[is_alert]))[:, 0]
-        order, each = np.argsort(-gains.round(SCORE_DECIMALS), kind="stable").T, np.arange(len(raw))
-        reasons = [(names[slots], raw[each, slots], gains[each, slots]) for slots in order[: len(places)]]
-        return [is_alert, *chain.from_iterable(reasons)]
+        scaled = classifier.scaler.standardize(inputs)
+        is_alert = sigmoid(classifier.output(scaled)[:, 0]).round(SCORE_DECIMALS) >= ALERT_THRESHOLD
+        gains = _contributions(classifier, np.asarray(scaled[is_alert]))
+        best = np.argsort(-gains.round(SCORE_DECIMALS), kind="stable")[:, : len(places)]
+        slots, values, shares = (np.zeros((len(inputs), len(places)), kind) for kind in (int, float, float))
+        slots[is_alert], shares[is_alert] = best, np.take_along_axis(gains, best, 1)
+        values[is_alert] = np.take_along_axis(np.asarray(inputs[is_alert]), best, 1)
+        return [is_alert, *chain.from_iterable(zip(names[slots.T], values.T, shares.T, strict=True))]
 
     outputs = {"is_alert": "boolean"} | {f"{name}_{place}": kind for place in places for name, kind in parts.items()}
     alerts = _map_features(rows, classifier.scaler.features, keep, outputs, compute).where("is_alert")
