@@ -12,6 +12,7 @@ from faultcast.operators.blocks import sampled_blocks, stretches
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid, as_intervals
 from faultcast.operators.intervals import with_length_held
 from faultcast.operators.joins import Lookup, repeated
+from faultcast.sources.versions import publish_json
 
 # What became of a ticket. It gets the first status whose condition holds.
 STATUSES = {
@@ -61,7 +62,7 @@ def audit_tickets(samples: DataFrame, tickets: DataFrame, reports: str, grid: Wi
     totals = [f"coalesce(sum(if(status = '{name}', n, 0)), 0)" for name in STATUSES]
     audited, (most_repeats, *totals) = storage.measured(audited, "coalesce(max(n), 1)", *totals)
     by_status = dict(zip(STATUSES, totals, strict=True))
-    storage.write_json(samples.sparkSession, f"{reports}/{REPORT}", by_status)
+    publish_json(samples.sparkSession, f"{reports}/{REPORT}", by_status)
     if by_status["used"] < sum(totals) / 2:
         logger.warning("only %d of %d tickets label a window: %s", by_status["used"], sum(totals), by_status)
     return repeated(audited, _TICKET, "n", most_repeats)

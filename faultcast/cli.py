@@ -18,7 +18,7 @@ from faultcast.plans.diagnose import diagnose
 from faultcast.plans.evaluate import evaluate
 from faultcast.plans.forecast import train_forecaster
 from faultcast.plans.infer import DailyRiskTable, infer
-from faultcast.plans.ingest import ingest, read_interim
+from faultcast.plans.ingest import ingest, read_interim, read_outages
 from faultcast.plans.onboard import Collector, onboard
 from faultcast.plans.train import train_autoencoder, train_classifier
 from faultcast.queries import evaluation, feeds, labels, patterns, preparation, risk, training, windows
@@ -29,7 +29,6 @@ from faultcast.sources.columns import FeedColumns
 from faultcast.sources.files import write_table
 from faultcast.sources.landed import LandedTables
 from faultcast.sources.telemetry import samples_of
-from faultcast.sources.tickets import outages_of
 from faultcast.sources.versions import Versions
 from faultcast.streaming.bursts import BotnetBursts
 from faultcast.streaming.closing import ClosedWindows
@@ -99,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--days", **_DAYS, help="add or replace just these days of an earlier ingest")
     option = command("build-dataset", "build the labelled window dataset", "interim", "dataset")
     option("--days", **_DAYS, help="add or replace just these days of an earlier build")
-    option = command("roll-back", "publish the previous version of a table again")
+    option = command("roll-back", "publish the previous version of a table or report again")
     option("table", help="a path that one of the jobs wrote")
     option = command("onboard", "turn another collector's CSV files into labelled windows", "raw", "output")
     option("--node-column", default=FeedColumns.node, help="what the files call the node")
@@ -220,8 +219,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         case "train-forecaster":
             train_forecaster(spark, args.dataset, args.models, args.reports, args.horizon, settings.classifier)
         case "diagnose":
-            telemetry, tickets = (read_interim(spark, args.interim, source) for source in ("telemetry", "outages"))
-            samples, outages = samples_of(telemetry), outages_of(tickets)
+            samples = samples_of(read_interim(spark, args.interim, "telemetry"))
+            outages = read_outages(spark, args.interim)
             write_table(diagnose(samples, outages, args.models, args.reports, grid=settings.window), args.output)
         case "evaluate":
             evaluate(spark, args.dataset, args.models, args.reports, settings.classifier.split.test).show()

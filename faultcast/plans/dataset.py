@@ -17,16 +17,14 @@ from faultcast.functions.sql import aggregate, quoted
 from faultcast.functions.times import DAY, MINUTE, instant, utc_date
 from faultcast.models.scaler import feature_names
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
-from faultcast.plans.ingest import INDEXES, SOURCES, TIME_AND_KEY, read_interim, read_manifest
+from faultcast.plans.ingest import INDEXES, SOURCES, TIME_AND_KEY, read_interim, read_manifest, read_outages
 from faultcast.schema import EVENT_DAY, LABEL, TELEMETRY_FEATURES, WINDOW_DAY
-from faultcast.session import in_parallel, time_formats
-from faultcast.sources.files import is_parquet, read_table, replace_days, write_table
+from faultcast.session import in_parallel
+from faultcast.sources.files import is_parquet, read_notes, read_table, replace_days, write_table
 from faultcast.sources.telemetry import samples_of
-from faultcast.sources.tickets import outages_of
-from faultcast.sources.versions import Versions
+from faultcast.sources.versions import Versions, publish_json
 
 DATASET, FEATURE_LIST, ADDRESS_MAP = "dataset.parquet", "feature_cols.json", "address_map.parquet"
-BUILD_RECORD = "build.json"
 
 # Computed features hardly ever repeat, so Parquet would build a dictionary of each only to throw it away.
 _PLAIN_ENCODING = {
@@ -95,9 +93,7 @@ def fuse_interim(
         return _around(rows, TIME_AND_KEY[source][0], period, grid) if period and source in TIME_AND_KEY else rows
 
     telemetry, flows, events, tickets, sites = in_parallel(spark, [partial(read, source) for source in SOURCES])
-    # Tickets are stored as they were written, so the formats that they were ingested under still apply.
-    formats = list(dict.fromkeys([*manifest.get("time_formats", ()), *time_formats(spark)]))
-    outages = None if tickets is None else outages_of(tickets, formats)
+    outages = None if tickets is None else read_outages(spark, interim)
     if sites is not None and not {"node_id", "region"} <= set(sites.columns):
         sites = None
     excerpt = period and _excerpt(spark, interim, period, grid)
@@ -124,6 +120,9 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
     An optional source that is empty or absent adds no features. With sites, the dataset has the region's name,
     and the feature list one indicator per region, in sorted order. Up to a thousand of these are also written as
     columns. The dataset is partitioned by ``window_day``.
+
+    The features, the grid and the label thresholds are published with the rows, so they fit them after any
+    failure or roll-back. The feature list beside the dataset is a copy for other tools.
     """
     fusion = fuse_interim(spark, interim, grid)
     has_regions = "region" in fusion.context.columns
@@ -136,9 +135,9 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
         ],
     )
     indicators = regions.indicator_names(found)
-    write_table(_as_stored(rows, indicators), f"{processed}/{DATASET}", [WINDOW_DAY], **_PLAIN_ENCODING)
-    storage.write_json(spark, f"{processed}/{FEATURE_LIST}", [*feature_names(rows), *indicators])
-    storage.write_json(spark, f"{processed}/{BUILD_RECORD}", {"grid": asdict(grid), "rules": rules.to_json()})
+    notes = {"features": [*feature_names(rows), *indicators], "grid": asdict(grid), "rules": rules.to_json()}
+    write_table(_as_stored(rows, indicators), f"{processed}/{DATASET}", [WINDOW_DAY], notes, **_PLAIN_ENCODING)
+    publish_json(spark, f"{processed}/{FEATURE_LIST}", notes["features"])
 
 
 def rebuild_days(spark: SparkSession, interim: str, processed: str, period: Period) -> None:
@@ -150,21 +149,24 @@ def rebuild_days(spark: SparkSession, interim: str, processed: str, period: Peri
     A new day's samples also reach into the last windows of the day before. And a node's windows end before its
     last sample, so one that reports again after a silence can gain a window on the day that it fell silent.
     """
-    built = storage.read_json(spark, f"{processed}/{BUILD_RECORD}")
-    features = storage.read_json(spark, f"{processed}/{FEATURE_LIST}")
+    if not (built := read_notes(spark, f"{processed}/{DATASET}")):
+        raise FileNotFoundError(f"{processed} holds no record of a full build: build the whole dataset first")
     fusion = fuse_interim(spark, interim, WindowGrid(**built["grid"]), period)
     rows = fusion.labelled(LabelRules.from_json(built["rules"]))
-    stored = _as_stored(rows, [name for name in features if name.startswith(regions.PREFIX)])
+    stored = _as_stored(rows, [name for name in built["features"] if name.startswith(regions.PREFIX)])
     replace_days(stored, f"{processed}/{DATASET}", WINDOW_DAY, period.days(), **_PLAIN_ENCODING)
 
 
 def read_dataset(spark: SparkSession, path: str) -> Dataset:
-    """Read a folder that :func:`build_dataset` wrote, or a bare ``.parquet`` table of labelled windows."""
-    if is_parquet(path):
-        rows = read_table(spark, path)
-        return Dataset(rows, feature_names(rows))
-    features = storage.read_json(spark, f"{path}/{FEATURE_LIST}")
-    return Dataset(read_table(spark, f"{path}/{DATASET}"), tuple(features))
+    """Read a folder that :func:`build_dataset` wrote, or a bare ``.parquet`` table of labelled windows.
+
+    If the table does not name its features, they are those of the folder's list, or a bare table's numbers and flags.
+    """
+    table = path if is_parquet(path) else f"{path}/{DATASET}"
+    rows, features = read_table(spark, table), read_notes(spark, table).get("features")
+    if features is None:
+        features = feature_names(rows) if is_parquet(path) else storage.read_json(spark, f"{path}/{FEATURE_LIST}")
+    return Dataset(rows, tuple(features))
 
 
 def export_dataset(dataset: Dataset, paths: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from faultcast.plans.dataset import Dataset
 from faultcast.schema import LABEL
 from faultcast.session import in_parallel, small_frame
 from faultcast.settings import ClassifierSettings
+from faultcast.sources.versions import publish_json
 
 
 def warm_start(
@@ -98,7 +99,7 @@ def backtest(
     scored = storage.materialize(reduce(DataFrame.union, folds))
     summary = metrics.summarize(metrics.tally(scored, "probability", ["fold"]), ["fold"])
     report = [fold.asDict() for fold in sorted(summary.collect())]
-    storage.write_json(spark, f"{reports}/classifier_backtest.json", report)
+    publish_json(spark, f"{reports}/classifier_backtest.json", report)
     return scored
 
 

@@ -19,6 +19,7 @@ from faultcast.operators.joins import Lookup, salted_join
 from faultcast.plans.dataset import read_dataset
 from faultcast.schema import LABEL, WINDOW_KEY
 from faultcast.settings import ClassifierSettings, SplitShares
+from faultcast.sources.versions import publish_json
 
 FORECASTER = "forecaster"
 UNUSED = "unused"
@@ -85,7 +86,7 @@ def train_forecaster(
         scored = storage.materialize(classify(rows, load_model(spark, models, FORECASTER), keep).drop("logit"))
         summary = metrics.summarize(metrics.tally(part(scored, TEST), "probability")).selectExpr(*metrics.REPORT)
         report = {"horizon_minutes": horizon_minutes, **summary.first().asDict()}
-        storage.write_json(spark, f"{reports}/{FORECASTER}_evaluation.json", report)
+        publish_json(spark, f"{reports}/{FORECASTER}_evaluation.json", report)
     else:
         logger.warning("no rows to train the %s on: nothing saved", FORECASTER)
         scored = rows.selectExpr(*keep, "0.5D AS probability")

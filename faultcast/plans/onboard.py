@@ -19,6 +19,7 @@ from faultcast.sources.files import read_raw_csv, read_table, write_table
 from faultcast.sources.flows import flows_of
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.tickets import outages_of
+from faultcast.sources.versions import publish_json
 
 WINDOWS = "windows.parquet"
 
@@ -64,7 +65,7 @@ def onboard(
         return feed.write(partial(write_table, path=f"{output}/{source}.parquet"))
 
     counts = dict(zip(_FEEDS, in_parallel(spark, [partial(load, source) for source in _FEEDS]), strict=True))
-    storage.write_json(spark, f"{output}/{MANIFEST}", {"sources": counts})
+    publish_json(spark, f"{output}/{MANIFEST}", {"sources": counts})
     samples, flows, outages = (read_interim(spark, output, source) for source in _FEEDS)
     fusion = Fusion(samples, flows, outages=outages, grid=grid, names=("n_samples", *TELEMETRY_FEATURES))
     windows = storage.spool(fusion.features())
@@ -72,5 +73,5 @@ def onboard(
     labelled = collector.columns.restored(windows.withColumn("metric_label", by_metrics))
     write_table(labelled, f"{output}/{WINDOWS}")
     features = [name for name in (*TELEMETRY_FEATURES, *FLOW_FEATURES) if name in windows.columns]
-    storage.write_json(spark, f"{output}/{FEATURE_LIST}", features)
+    publish_json(spark, f"{output}/{FEATURE_LIST}", features)
     return read_table(spark, f"{output}/{WINDOWS}", labelled.schema)

@@ -29,7 +29,8 @@ _CSV_READING = {**_CSV, "nullValue": "\0null\0"}
 # Suffixes of the compressions that cannot be read from the middle, and how much they commonly shrink a feed.
 _UNSPLITTABLE, _COMPRESSION_RATIO = (".gz", ".deflate", ".lz4", ".snappy", ".zst"), 8
 
-# The last file written to a table. It holds the schema and, for CSV, whether any value has a line break.
+# The last file written to a table. It holds the schema, the writer's notes and, for CSV, whether any value
+# has a line break.
 _OWNER_MARK = "_FAULTCAST"
 # What writers leave in a table's folder: data files, partitions, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.+|\w+=.+|_.+|\..+\.crc")
@@ -58,20 +59,25 @@ def _write_csv(rows: DataFrame, path: str, options: Mapping[str, str | int]) ->
     return bool(found) or any(re.search(r"[\r\n]", name) for name in rows.columns)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> None:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), notes: Mapping | None = None, **options: str | int
+) -> None:
     """Replace the table at ``path``: Parquet if it ends in ``.parquet``, otherwise headed CSV.
 
     The table is published only once it is complete, so a failed write leaves the earlier one in place, and the
     rows may be read from that one. It is kept as a version; see :class:`faultcast.sources.versions.Versions`.
     A file, another program's table or any other content at the path is refused.
 
+    ``notes`` are JSON values without which the rows cannot be understood. They are published and rolled back
+    together with them; see :func:`read_notes`.
+
     Only Parquet is partitioned, and CSV holds arrays as JSON text. ``options`` go to Spark's writer.
     """
     spark, versions = rows.sparkSession, Versions.of(rows.sparkSession, path)
     if not _is_replaceable(spark, path):
         raise FileExistsError(f"{path} holds something other than a table of this library and will not be replaced")
     with storage.staging_folder(spark, versions.folder) as staged:
-        mark = {}
+        mark = {"notes": dict(notes or {})}
         if is_parquet(path):
             rows.write.options(**options).parquet(staged, partitionBy=list(partition_by) or None)
             if partition_by and not any("=" in entry.rpartition("/")[2] for entry in storage.entries(spark, staged)):
@@ -111,6 +117,11 @@ def _mark_of(spark: SparkSession, path: str) -> dict:
     return json.loads(storage.read_bytes(spark, mark) or "{}") if storage.is_file(spark, mark) else {}
 
 
+def read_notes(spark: SparkSession, path: str) -> dict:
+    """The notes that a table was written with; none for an absent table or another program's."""
+    return _mark_of(spark, Versions.of(spark, path).current()).get("notes", {})
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, back: int = 0) -> DataFrame:
     """Read a table by its suffix, as it is or as it was ``back`` writes ago.
 

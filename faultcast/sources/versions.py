@@ -1,11 +1,13 @@
-"""Replacing a folder so that a failure at any point leaves either the old content or the new.
+"""Replacing a folder or a small file so that a failure at any point leaves either the old content or the new.
 
 New content is written to a hidden staging folder and takes the old one's place by renames once it is complete. The
 old content is kept as a numbered version. This relies on folders being renamed atomically, as they are on HDFS,
 local disks and object stores with a hierarchical namespace, and on one writer per folder at a time.
 """
 
+import json
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -64,7 +66,7 @@ class Versions:
             part.settle()
 
     def publish(self, complete: str) -> None:
-        """Move a finished folder into place."""
+        """Move a finished folder or file into place."""
         self.settle()
         if storage.exists(self.spark, self.path):
             storage.rename(self.spark, self.path, self.outgoing)
@@ -80,3 +82,23 @@ class Versions:
         if not (earlier := self.earlier()):
             raise FileNotFoundError(f"{self.path} has no earlier version")
         self.publish(earlier[-1])
+
+
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file, which no reader ever finds half written. A folder at the path is refused."""
+    if storage.exists(spark, path) and not storage.is_file(spark, path):
+        raise FileExistsError(f"{path} is a folder and will not be replaced by a file")
+    versions = Versions.of(spark, path)
+    with storage.staging_folder(spark, versions.folder) as staged:
+        storage.write_bytes(spark, f"{staged}/content", content)
+        versions.publish(f"{staged}/content")
+
+
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    publish_file(spark, path, json.dumps(value, indent=2).encode())
+
+
+def published_json(spark: SparkSession, path: str) -> Any:
+    """The value that was last published, even if its replacement was interrupted; None if there never was one."""
+    current = Versions.of(spark, path).current()
+    return storage.read_json(spark, current) if storage.exists(spark, current) else None

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultcast import cli, storage
-from faultcast.sources.files import read_table, replace_days, write_table
+from faultcast.sources.files import read_notes, read_table, replace_days, write_table
+from faultcast.sources.versions import publish_json, published_json
 
 DAYS = [date(2024, 3, day) for day in (1, 2, 3)]
 
@@ -54,6 +55,48 @@ def test_a_writer_may_die_at_any_step_of_publishing(spark, tmp_path, monkeypatch
     assert values(spark.read.parquet(path)) == [0, 1, 2] and values(read_table(spark, path, back=1)) == seen
 
 
+@pytest.mark.parametrize(("n_renames", "seen"), [(0, 1), (1, 1), (2, 2)])
+def test_notes_always_belong_to_the_rows_that_are_read(spark, tmp_path, monkeypatch, n_renames, seen):
+    path = f"{tmp_path}/rows.parquet"
+    assert read_notes(spark, path) == {}
+    write_table(spark.range(1), path, notes={"n": 1})
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="killed"):
+        dying_after(patched, n_renames)
+        write_table(spark.range(2), path, notes={"n": 2})
+    assert read_notes(spark, path)["n"] == read_table(spark, path).count() == seen
+
+
+@pytest.mark.parametrize(("n_renames", "seen"), [(0, "first"), (1, "first"), (2, "second")])
+def test_a_report_outlives_a_writer_that_dies_while_publishing(spark, tmp_path, monkeypatch, n_renames, seen):
+    path = f"{tmp_path}/report.json"
+    publish_json(spark, path, "first")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="killed"):
+        dying_after(patched, n_renames)
+        publish_json(spark, path, "second")
+    assert published_json(spark, path) == seen
+    publish_json(spark, path, "third")
+    assert storage.read_json(spark, path) == "third"
+    cli.main(["roll-back", path], spark)
+    assert storage.read_json(spark, path) == seen
+
+
+def test_half_a_report_is_never_seen_and_no_folder_is_replaced(spark, tmp_path, monkeypatch):
+    path, write_bytes = f"{tmp_path}/report.json", storage.write_bytes
+    assert published_json(spark, path) is None
+    publish_json(spark, path, [1])
+    with pytest.raises(FileExistsError):
+        publish_json(spark, str(tmp_path), [1])
+
+    def cut_short(spark, path: str, content: bytes) -> None:
+        write_bytes(spark, path, content[:2])
+        raise OSError("full")
+
+    monkeypatch.setattr(storage, "write_bytes", cut_short)
+    with pytest.raises(OSError, match="full"):
+        publish_json(spark, path, [2])
+    assert storage.read_json(spark, path) == [1] and not list(tmp_path.rglob("staged-*"))
+
+
 def test_a_table_can_be_rewritten_from_itself_and_rolled_back(spark, tmp_path):
     path = f"{tmp_path}/rows.csv"
     write_table(spark.range(2), path)
