@@ -2,7 +2,7 @@
 
 The entries of all buckets are laid end to end and cut into *cells* of equal size: small buckets share a cell, and
 a crowded one is dealt over several. A directory tells where each occupied bucket lies. Only keys and bucket
-numbers pass through it; a vector joins them afterwards, once for each cell that it is needed in.
+numbers pass through it. The vectors join them afterwards: an item's once per table, and a query's once per cell.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,10 +25,8 @@ def _entries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*key, "width", "explode(buckets) AS bucket")
 
 
-def _by_cell(placed: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each of ``rows`` once per cell that it has entries in, with just the ``buckets`` of that cell."""
-    listed = aggregate(placed, [*key, "cell"], {"buckets": "collect_list(bucket)"})
-    return listed.join(rows.drop("buckets").hint("merge"), list(key))
+def _with_vectors(placed: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return placed.join(rows.drop("buckets").hint("merge"), list(key))
 
 
 def _tiled(rows: DataFrame, block: str) -> GroupedData:
@@ -46,16 +44,17 @@ class BucketCells:
         self._directory = Lookup.of(laid.selectExpr(*_BUCKET, "n_rows", "through - n_rows AS place"), _BUCKET)
 
     def members(self) -> DataFrame:
-        """Each item in every ``cell`` that holds one of its entries."""
-        cell = F.expr(f"(place + pmod(lot, n_rows)) div {self._cell_rows}")
-        placed = self._directory.matched(_entries(self._items, ["lot"])).withColumn("cell", cell)
-        return _by_cell(placed, self._items, ["lot"])
+        """Each item once for every ``bucket`` that it is in, with the ``cell`` that holds this entry."""
+        cell = f"(place + pmod(lot, n_rows)) div {self._cell_rows} AS cell"
+        placed = self._directory.matched(_entries(self._items, ["lot"])).selectExpr("lot", "bucket", cell)
+        return _with_vectors(placed, self._items, ["lot"])
 
     def visits(self, queries: DataFrame) -> DataFrame:
         """Each query in every ``cell`` that holds part of one of its ``buckets``. Empty buckets lead nowhere."""
         cells = F.expr(f"explode(sequence(place div {self._cell_rows}, (place + n_rows - 1) div {self._cell_rows}))")
         placed = self._directory.matched(_entries(queries, QUERY_KEY)).withColumn("cell", cells)
-        return _by_cell(placed, queries, QUERY_KEY)
+        listed = aggregate(placed, [*QUERY_KEY, "cell"], {"buckets": "collect_list(bucket)"})
+        return _with_vectors(listed, queries, QUERY_KEY)
 
     def search(
         self, queries: DataFrame, block_rows: int, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str

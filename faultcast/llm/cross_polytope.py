@@ -157,17 +157,17 @@ def _probe_cell(k: int, members: pa.Table, visitors: pa.Table) -> pa.Table:
     """For each visitor the ``k`` nearest of the members that share a bucket with it."""
     if not (len(members) and len(visitors)):
         return pa.table({})
-    members = members.sort_by([("vec_id", "ascending"), ("lot", "ascending")])
-    tile, entries = Tile.of(members, visitors), members["buckets"].combine_chunks()
-    buckets = entries.flatten().to_numpy()
-    rows = owners(entries.value_lengths().to_numpy())[np.argsort(buckets)]
+    entries = members.sort_by([("vec_id", "ascending"), ("lot", "ascending")])
+    lots, buckets = entries["lot"].to_numpy(), entries["bucket"].to_numpy()
+    is_first = np.append(True, lots[1:] != lots[:-1])
+    tile, rows = Tile.of(entries.filter(is_first), visitors), (is_first.cumsum() - 1)[np.argsort(buckets)]
     buckets, reranker, found = np.sort(buckets), _Reranker(tile, k), []
     for query, probed in enumerate(visitors["buckets"]):
         starts, ends = (buckets.searchsorted(probed.values.to_numpy(), side) for side in ("left", "right"))
         candidates, _ = tally(rows[ranges(starts, ends - starts)])
         found.append(reranker.best(query, candidates))
     hits = Hits.best(found, k)
-    return pa.table(tile.result(hits, lot=members["lot"].take(hits.rows)))
+    return pa.table(tile.result(hits, lot=lots[is_first][hits.rows]))
 
 
 def _scan_tile(k: int, tile: Tile) -> dict:
