@@ -140,7 +140,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace, settings: Setting
         case "closed":
             return ClosedWindows(spark, output, grid=grid)
         case "alerts":
-            return MetricAlerts(spark, output, MetricRule.fit(stored.history()), grid)
+            return MetricAlerts(spark, output, MetricRule.fit(stored.history(), settings.labels.strict_loss), grid)
         case "risk":
             models = RiskModels.load(spark, stored.path("saved_models"))
             return LiveRisk(spark, output, models, stored.sites(), stored.history(), grid)
@@ -206,10 +206,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         case "build-dataset" if args.days:
             rebuild_days(spark, args.interim, args.dataset, Period(*args.days))
         case "build-dataset":
-            build_dataset(spark, args.interim, args.dataset, settings.window)
+            build_dataset(spark, args.interim, args.dataset, settings.window, settings.labels)
         case "onboard":
             collector = Collector(FeedColumns(args.node_column, args.time_column), multiline=settings.ingest.multiline)
-            onboard(spark, args.raw, args.output, collector, settings.window)
+            onboard(spark, args.raw, args.output, collector, settings.window, settings.labels)
         case "correlate":
             correlate(spark, args.dataset, args.reports).show(truncate=False)
         case "train-classifier":

@@ -37,20 +37,21 @@ def _at_most(column: str, threshold: float | None) -> str:
 class MetricRule:
     """A window is slow if latency is high while throughput is low, and lossy if loss is high.
 
-    High and low are quantiles, reached inclusively. So where loss is constant, every window is lossy. The
-    features that are ``absent`` from the windows read as 0.
+    High and low are quantiles, reached inclusively. So where loss is nearly always 0, every window is lossy,
+    unless ``strict_loss`` asks for more than the quantile. The features that are ``absent`` from the windows read as 0.
     """
 
     latency: float | None
     throughput: float | None
     loss: float | None
     absent: frozenset[str] = frozenset()
+    strict_loss: bool = False
 
     @classmethod
-    def fit(cls, windows: DataFrame) -> "MetricRule":
+    def fit(cls, windows: DataFrame, strict_loss: bool = False) -> "MetricRule":
         absent = frozenset(METRIC_RULE_FEATURES) - set(windows.columns)
         filled = windows.selectExpr("*", *[f"0D AS {name}" for name in absent])
-        return cls(**table_quantiles(filled, METRIC_THRESHOLDS), absent=absent)
+        return cls(**table_quantiles(filled, METRIC_THRESHOLDS), absent=absent, strict_loss=strict_loss)
 
     def _reading(self, name: str) -> str:
         return "0D" if (column := METRIC_THRESHOLDS[name].column) in self.absent else column
@@ -60,6 +61,8 @@ class MetricRule:
         return F.expr(f"{delayed} AND {_at_most(self._reading('throughput'), self.throughput)}")
 
     def is_lossy(self) -> Column:
+        if self.strict_loss:
+            return ~F.expr(_at_most(self._reading("loss"), self.loss))
         return F.expr(_at_least(self._reading("loss"), self.loss))
 
     def fires(self) -> Column:

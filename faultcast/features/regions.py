@@ -1,5 +1,6 @@
 """A node's region, and the indicator columns through which the models see it."""
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ MOST_INDICATOR_COLUMNS = 1_000
 # A model has weights for each region, and has to fit into one task.
 _MOST_REGIONS = 1_000_000
 
+logger = logging.getLogger(__name__)
+
 
 class SiteList:
     """The nodes' regions. An unlisted node's is unknown, and a node listed twice gets its rows twice.
@@ -29,8 +32,14 @@ class SiteList:
     """
 
     def __init__(self, sites: DataFrame):
-        counted = aggregate(sites.fillna(UNKNOWN, "region"), ["node_id", "region"], {"n_listings": "count(*)"})
-        self._listings, (self._most,) = measured(counted.where("node_id IS NOT NULL"), "coalesce(max(n_listings), 1)")
+        listed = sites.where("node_id IS NOT NULL").fillna(UNKNOWN, "region")
+        counted = aggregate(listed, ["node_id", "region"], {"n_listings": "count(*)"})
+        self._listings, (self._most,) = measured(counted, "coalesce(max(n_listings), 1)")
+
+    def warn_of_repeats(self) -> None:
+        """Log how many nodes are listed more than once, and so will weigh more in training."""
+        if n_nodes := aggregate(self._listings, ["node_id"], {"n": "sum(n_listings)"}).where("n > 1").count():
+            logger.warning("nodes that the site list names more than once, and whose windows repeat: %d", n_nodes)
 
     def with_region(self, rows: DataFrame) -> DataFrame:
         """Each row once per distinct ``region`` of its node, with the ``n_listings`` there."""

@@ -20,6 +20,7 @@ from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
 from faultcast.plans.ingest import INDEXES, SOURCES, TIME_AND_KEY, read_interim, read_manifest, read_outages
 from faultcast.schema import EVENT_DAY, LABEL, TELEMETRY_FEATURES, WINDOW_DAY
 from faultcast.session import in_parallel
+from faultcast.settings import LabelSettings
 from faultcast.sources.files import is_parquet, read_notes, read_table, replace_days, write_table
 from faultcast.sources.telemetry import samples_of
 from faultcast.sources.versions import Versions, publish_json
@@ -114,7 +115,13 @@ def _as_stored(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     return rows.withColumn(WINDOW_DAY, utc_date("window_start"))
 
 
-def build_dataset(spark: SparkSession, interim: str, processed: str, grid: WindowGrid = DEFAULT_GRID) -> None:
+def build_dataset(
+    spark: SparkSession,
+    interim: str,
+    processed: str,
+    grid: WindowGrid = DEFAULT_GRID,
+    labels: LabelSettings = LabelSettings(),
+) -> None:
     """Replace the dataset, its feature list and the address-to-node map in the ``processed`` folder.
 
     An optional source that is empty or absent adds no features. With sites, the dataset has the region's name,
@@ -126,12 +133,13 @@ def build_dataset(spark: SparkSession, interim: str, processed: str, grid: Windo
     """
     fusion = fuse_interim(spark, interim, grid)
     has_regions = "region" in fusion.context.columns
-    (rows, rules), found, _ = in_parallel(
+    (rows, rules), found, *_ = in_parallel(
         spark,
         [
-            fusion.fit_labels,
+            partial(fusion.fit_labels, labels.strict_loss),
             lambda: regions.distinct_regions(fusion.context) if has_regions else [],
             lambda: write_table(fusion.addresses, f"{processed}/{ADDRESS_MAP}"),
+            lambda: fusion.sites and fusion.sites.warn_of_repeats(),
         ],
     )
     indicators = regions.indicator_names(found)

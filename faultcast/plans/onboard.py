@@ -14,6 +14,7 @@ from faultcast.plans.dataset import FEATURE_LIST
 from faultcast.plans.ingest import MANIFEST, Feed, read_interim
 from faultcast.schema import FLOW_FEATURES, TELEMETRY_FEATURES
 from faultcast.session import in_parallel
+from faultcast.settings import LabelSettings
 from faultcast.sources.columns import FeedColumns
 from faultcast.sources.files import read_raw_csv, read_table, write_table
 from faultcast.sources.flows import flows_of
@@ -51,7 +52,12 @@ class Collector:
 
 
 def onboard(
-    spark: SparkSession, raw: str, output: str, collector: Collector = Collector(), grid: WindowGrid = DEFAULT_GRID
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    collector: Collector = Collector(),
+    grid: WindowGrid = DEFAULT_GRID,
+    labels: LabelSettings = LabelSettings(),
 ) -> DataFrame:
     """Turn ``telemetry.csv``, ``flows.csv`` and ``outages.csv`` into windows labelled by tickets and by metrics.
 
@@ -69,7 +75,7 @@ def onboard(
     samples, flows, outages = (read_interim(spark, output, source) for source in _FEEDS)
     fusion = Fusion(samples, flows, outages=outages, grid=grid, names=("n_samples", *TELEMETRY_FEATURES))
     windows = storage.spool(fusion.features())
-    by_metrics = MetricRule.fit(windows).fires().cast("int")
+    by_metrics = MetricRule.fit(windows, labels.strict_loss).fires().cast("int")
     labelled = collector.columns.restored(windows.withColumn("metric_label", by_metrics))
     write_table(labelled, f"{output}/{WINDOWS}")
     features = [name for name in (*TELEMETRY_FEATURES, *FLOW_FEATURES) if name in windows.columns]

@@ -18,6 +18,13 @@ class IngestSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class LabelSettings:
+    """With ``strict_loss``, a window's loss must exceed its threshold: for networks that hardly ever lose packets."""
+
+    strict_loss: bool = False
+
+
 @dataclass(frozen=True)
 class SplitShares:
     """The shares of the distinct window times that go to test (the latest) and validation."""
@@ -75,6 +82,7 @@ class AutoencoderSettings:
 class Settings:
     ingest: IngestSettings = IngestSettings()
     window: WindowGrid = WindowGrid()
+    labels: LabelSettings = LabelSettings()
     classifier: ClassifierSettings = ClassifierSettings()
     autoencoder: AutoencoderSettings = AutoencoderSettings()
 
