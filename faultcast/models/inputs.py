@@ -59,21 +59,22 @@ class SlotMatrix:
         dense, unset = (self.dense - mean[:n]) / scale[:n], (self.unset - mean[n:]) / scale[n:]
         return SlotMatrix(dense, self.slots, unset, self.rise / scale[n:])
 
-    def _rises(self) -> np.ndarray:
+    def rises(self) -> np.ndarray:
+        """How far each row's own indicator lies above its unset value."""
         return self.rise[self.slots] * (self.slots >= 0)
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
         own, by_slot = np.split(weights, [self.dense.shape[1]])
-        return self.dense @ own + self.unset @ by_slot + self._rises()[:, None] * by_slot[self.slots]
+        return self.dense @ own + self.unset @ by_slot + self.rises()[:, None] * by_slot[self.slots]
 
     def __rmatmul__(self, slopes: np.ndarray) -> np.ndarray:
         by_slot = np.outer(slopes.sum(axis=1), self.unset)
-        np.add.at(by_slot.T, self.slots, (slopes * self._rises()).T)
+        np.add.at(by_slot.T, self.slots, (slopes * self.rises()).T)
         return np.hstack([slopes @ self.dense, by_slot])
 
     def __array__(self, dtype: type | None = None, copy: bool | None = None) -> np.ndarray:
         full = np.hstack([self.dense, np.broadcast_to(self.unset, (len(self), len(self.unset)))], dtype=dtype)
-        full[np.arange(len(self)), self.slots % len(self.unset) + self.dense.shape[1]] += self._rises()
+        full[np.arange(len(self)), self.slots % len(self.unset) + self.dense.shape[1]] += self.rises()
         return full
 
     def __rsub__(self, other: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faultcast.features import regions
 from faultcast.models.inputs import InputLayout, Matrix, row_ranges
 from faultcast.models.network import sigmoid
+from faultcast.models.reconstruction import Reconstruction
 from faultcast.models.store import AUTOENCODER, CLASSIFIER, Model, load_models
 from faultcast.operators.ordering import numbered
 from faultcast.schema import FLOW_FEATURES
@@ -202,6 +203,7 @@ class RiskModels:
             return rows.selectExpr(*keep, "0D AS risk_supervised", "0D AS anomaly_score")
         features = tuple(dict.fromkeys(name for model in models for name in model.scaler.features))
         places = {name: place for place, name in enumerate(features)}
+        reconstruction = autoencoder and Reconstruction(autoencoder.architecture, autoencoder.parameters)
 
         def inputs(model: Model, raw: Matrix) -> Matrix:
             own = model.scaler.features
@@ -212,8 +214,7 @@ class RiskModels:
             if classifier:
                 probability = sigmoid(classifier.output(inputs(classifier, raw))[:, 0])
             if autoencoder:
-                scaled = inputs(autoencoder, raw)
-                anomaly = np.square(autoencoder.output(scaled) - scaled).mean(axis=1)
+                anomaly = reconstruction.errors(inputs(autoencoder, raw))
             return probability, anomaly
 
         return _map_features(rows, features, keep, {"risk_supervised": "double", "anomaly_score": "double"}, compute)
