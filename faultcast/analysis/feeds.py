@@ -77,3 +77,18 @@ def silences(samples: DataFrame, outages: DataFrame, grid: WindowGrid = DEFAULT_
         F.expr("high - low AS n_windows"),
         F.col("covered").alias("n_outage_windows"),
     )
+
+
+def delivery_summary(telemetry: DataFrame) -> DataFrame:
+    """Per ``delivery``, the time from which a collector filed some rows: how many it holds, and of which times.
+
+    Rows from before that time count as ``n_late``, and ``first_ts`` tells how far back features need rebuilding.
+    """
+    totals = {
+        "n_rows": "count(*)",
+        "n_nodes": "count(DISTINCT node_id)",
+        "n_late": "count_if(ts < delivery)",
+        "first_ts": "min(ts)",
+        "last_ts": "max(ts)",
+    }
+    return aggregate(telemetry, ["delivery"], totals)

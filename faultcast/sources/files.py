@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from faultcast import storage
 from faultcast.functions.sql import quoted
+from faultcast.operators.joins import Lookup
 from faultcast.operators.ordering import numbered
 from faultcast.sources.csv_records import csv_records, has_quoted_breaks
 from faultcast.sources.versions import Versions
@@ -28,6 +29,7 @@ _CSV_READING = {**_CSV, "nullValue": "\0null\0"}
 
 # Suffixes of the compressions that cannot be read from the middle, and how much they commonly shrink a feed.
 _UNSPLITTABLE, _COMPRESSION_RATIO = (".gz", ".deflate", ".lz4", ".snappy", ".zst"), 8
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The last file written to a table. It holds the schema, the writer's notes and, for CSV, whether any value
 # has a line break.
@@ -168,6 +170,13 @@ def _without_headers(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.where(F.when(F.col("row_no").isNotNull(), True).when(differs, refusal).otherwise(False))
 
 
+def _folder_values(spark: SparkSession, paths: str | list[str], columns: Sequence[StructField]) -> Lookup:
+    """Per ``file``, a struct ``folders`` of the ``columns`` that its path spells. Its size stands in for its rows."""
+    files = spark.read.format("binaryFile").schema(StructType([*StructType.fromDDL(_LISTING), *columns])).load(paths)
+    values = f"struct({', '.join(quoted(column.name) for column in columns)}) AS folders"
+    return Lookup.of(files.selectExpr("_metadata.file_path AS file", values, "length AS n_rows"), ["file"])
+
+
 def _read_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -178,19 +187,26 @@ def _read_csv(
 ) -> DataFrame:
     """Parse CSV in as many tasks as its size calls for: by Spark's reader where that can split the files.
 
-    That reader is also left the tables that keep columns in the names of their folders, a whole file per task.
+    Either way, folders named like ``site=west`` give their files' rows a column.
     """
     files = spark.read.format("binaryFile").load(paths)
-    in_folders = files.columns[-1] != "content"
+    in_folders = files.columns[files.columns.index("content") + 1 :]
     reader = spark.read.options(**_CSV_READING, header=header, enforceSchema=False)
-    if in_folders or not (_has_large_archives(files) or multiline and has_quoted_breaks(spark, paths)):
-        rows = reader.csv(paths, schema, inferSchema=schema is None, multiLine=multiline and in_folders)
+    if not (_has_large_archives(files) or multiline and has_quoted_breaks(spark, paths)):
+        rows = reader.csv(paths, schema, inferSchema=schema is None)
         return with_file_order(rows, number_as) if number_as else rows
     declared = reader.csv(paths, schema, multiLine=multiline).schema
-    records = _without_headers(csv_records(spark, paths, header, multiline), declared.names)
-    schema = _guessed_schema(records, declared.names) if schema is None else declared
-    values = F.inline(F.array(F.from_csv("record", schema.toDDL(), _CSV_READING)))
-    return records.select(values, F.col("row_no").alias(number_as)) if number_as else records.select(values)
+    own = StructType([field for field in declared if field.name not in in_folders])
+    if schema is None and in_folders:
+        # The files may repeat a column of their folders, which then overrules it.
+        own = reader.csv(paths, multiLine=multiline, recursiveFileLookup=True).schema
+    records = _without_headers(csv_records(spark, paths, header, multiline), own.names)
+    own = _guessed_schema(records, own.names) if schema is None else own
+    if in_folders:
+        records = _folder_values(spark, paths, [declared[name] for name in in_folders]).matched(records)
+    parsed = records.select("*", F.explode(F.array(F.from_csv("record", own.toDDL(), _CSV_READING))).alias("values"))
+    columns = [parsed["folders" if name in in_folders else "values"][name].alias(name) for name in declared.names]
+    return parsed.select(*columns, F.col("row_no").alias(number_as)) if number_as else parsed.select(*columns)
 
 
 def read_raw_csv(

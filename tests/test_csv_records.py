@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from faultcast.session import BROADCAST_ROWS
 from faultcast.sources import csv_records
 from faultcast.sources.files import read_raw_csv, read_table, write_table
 
@@ -97,3 +98,29 @@ def test_columns_in_the_names_of_folders_are_kept(spark, tmp_path):
     (tmp_path / "site=west").mkdir()
     (tmp_path / "site=west" / "1.csv").write_text('note\n"x\ny"\n')
     assert read_table(spark, str(tmp_path)).collect() == [("x\ny", "west")]
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 2])
+def test_files_in_named_folders_are_read_by_many_tasks(small_splits, tmp_path, broadcast_rows):
+    small_splits.conf.set(BROADCAST_ROWS, broadcast_rows)
+    # Like the splits, the shuffled partitions are scaled down to these few kilobytes.
+    small_splits.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 100)
+    folders = {"007": ("007", 1500), "__HIVE_DEFAULT_PARTITION__": (None, 3), "a%2Fb c": ("a/b c", 5)}
+    expected = []
+    for name, (site, n_rows) in folders.items():
+        rows, folder = [(NOTES[n % 7], str(n)) for n in range(n_rows)], tmp_path / f"site={name}" / "rack=01"
+        folder.mkdir(parents=True)
+        (folder / "1.csv").write_bytes(spelled([("note", "a.b"), *rows]).encode())
+        expected += [(*row, site, "01") for row in rows]
+    read = read_raw_csv(small_splits, str(tmp_path), multiline=True, number_as="row_no")
+    found, most = with_tasks(read)
+    assert read.columns == ["note", "a.b", "site", "rack", "row_no"]
+    assert found == [(*row, number) for number, row in enumerate(expected, 1)]
+    assert most < len(found) / 3
+
+
+def test_a_folder_overrules_the_column_that_its_files_repeat(spark, tmp_path):
+    (tmp_path / "rack=7").mkdir()
+    (tmp_path / "rack=7" / "1.csv").write_text('rack,note,n\nseven,"x\ny",2\n')
+    rows, whole_files = read_table(spark, str(tmp_path)), spark.read.options(multiLine=True, inferSchema=True)
+    assert rows.collect() == whole_files.csv(str(tmp_path), header=True).collect() == [(7, "x\ny", 2)]
