@@ -17,8 +17,16 @@ from faultcast.functions.sql import aggregate, quoted
 from faultcast.functions.times import DAY, MINUTE, instant, utc_date
 from faultcast.models.scaler import feature_names
 from faultcast.operators.grid import DEFAULT_GRID, WindowGrid
-from faultcast.plans.ingest import INDEXES, SOURCES, TIME_AND_KEY, read_interim, read_manifest, read_outages
-from faultcast.schema import EVENT_DAY, LABEL, TELEMETRY_FEATURES, WINDOW_DAY
+from faultcast.plans.ingest import (
+    INDEXES,
+    SOURCES,
+    TIME_AND_KEY,
+    read_interim,
+    read_manifest,
+    read_outages,
+    refresh_indexes,
+)
+from faultcast.schema import EVENT_DAY, FLOW_FEATURES, LABEL, TELEMETRY_FEATURES, WINDOW_DAY, WINDOW_KEY
 from faultcast.session import in_parallel
 from faultcast.settings import LabelSettings
 from faultcast.sources.files import is_parquet, read_notes, read_table, replace_days, write_table
@@ -81,6 +89,7 @@ def fuse_interim(
     """The fusion of the interim tables, or of just the windows that start in a ``period``.
 
     Those have the same features either way, but of the feeds only the period's days and the next are opened.
+    That relies on the indexes, so call :func:`refresh_indexes` first if the tables may have changed since.
     """
     manifest = read_manifest(spark, interim)
 
@@ -109,6 +118,20 @@ def window_days(spark: SparkSession, interim: str, grid: WindowGrid = DEFAULT_GR
     return sorted(date(1970, 1, 1) + timedelta(day) for (day,) in days.collect())
 
 
+def features_by_day(spark: SparkSession, interim: str) -> DataFrame:
+    """All windows' features and reported crises, with each day fused on its own. An absent source gives zeros."""
+    columns = {**dict.fromkeys((*TELEMETRY_FEATURES, *FLOW_FEATURES), "0D"), "in_outage": "0", "has_critical": "0"}
+
+    def fused(period: Period | None) -> DataFrame:
+        rows = fuse_interim(spark, interim, period=period).features()
+        values = [name if name in rows.columns else f"{zero} AS {name}" for name, zero in columns.items()]
+        return rows.selectExpr(*WINDOW_KEY, *values)
+
+    refresh_indexes(spark, interim)
+    periods = [Period(day, day) for day in window_days(spark, interim)] or [None]
+    return reduce(DataFrame.union, in_parallel(spark, [partial(fused, period) for period in periods]))
+
+
 def _as_stored(rows: DataFrame, indicators: Sequence[str]) -> DataFrame:
     if 0 < len(indicators) <= regions.MOST_INDICATOR_COLUMNS:
         rows = regions.with_indicators(rows, indicators).selectExpr(f"* EXCEPT ({LABEL})", LABEL)
@@ -159,6 +182,7 @@ def rebuild_days(spark: SparkSession, interim: str, processed: str, period: Peri
     """
     if not (built := read_notes(spark, f"{processed}/{DATASET}")):
         raise FileNotFoundError(f"{processed} holds no record of a full build: build the whole dataset first")
+    refresh_indexes(spark, interim)
     fusion = fuse_interim(spark, interim, WindowGrid(**built["grid"]), period)
     rows = fusion.labelled(LabelRules.from_json(built["rules"]))
     stored = _as_stored(rows, [name for name in built["features"] if name.startswith(regions.PREFIX)])

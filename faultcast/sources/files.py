@@ -36,17 +36,22 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 _OWNER_MARK = "_FAULTCAST"
 # What writers leave in a table's folder: data files, partitions, markers and checksums.
 _TABLE_ENTRY = re.compile(r"part-.+|\w+=.+|_.+|\..+\.crc")
+# Where Spark lists the files that a stream has committed to a table.
+_STREAM_LOG = "_spark_metadata"
 
 
 def is_parquet(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
+def _names_in(spark: SparkSession, path: str) -> set[str]:
+    return {entry.rpartition("/")[2] for entry in storage.entries(spark, path)} - {"_temporary"}
+
+
 def _is_replaceable(spark: SparkSession, path: str) -> bool:
     """Whether a path is unused, or holds nothing but what :func:`write_table` began or finished there."""
-    if storage.is_file(spark, path):
+    if storage.is_file(spark, path) or _STREAM_LOG in (names := _names_in(spark, path)):
         return False
-    names = {entry.rpartition("/")[2] for entry in storage.entries(spark, path)} - {"_temporary"}
     return not names or (_OWNER_MARK in names and all(map(_TABLE_ENTRY.fullmatch, names)))
 
 
@@ -93,7 +98,23 @@ def write_table(
         versions.publish(staged)
 
 
-def replace_days(rows: DataFrame, path: str, column: str, days: Sequence[date], **options: str | int) -> None:
+def declare_stream_table(stream: DataFrame, path: str) -> None:
+    """Set a Parquet table aside for a stream's file sink, unless that was done before. Other content is refused.
+
+    The table can be read before its first row arrives, and batch jobs replace neither it nor its days.
+    """
+    spark, versions = stream.sparkSession, Versions.of(stream.sparkSession, path)
+    if {_OWNER_MARK, _STREAM_LOG} <= (names := _names_in(spark, path)):
+        return
+    if names or versions.is_interrupted():
+        raise FileExistsError(f"{path} holds something other than a stream's table and will not be appended to")
+    with storage.staging_folder(spark, versions.folder) as staged:
+        storage.make_folder(spark, f"{staged}/{_STREAM_LOG}")
+        storage.write_json(spark, f"{staged}/{_OWNER_MARK}", {"schema": stream.schema.jsonValue()})
+        versions.publish(staged)
+
+
+def replace_days(rows: DataFrame, path: str, column: str, days: Sequence[date | str], **options: str | int) -> None:
     """Replace some ``days`` of a Parquet table that :func:`write_table` partitioned by the date ``column``.
 
     Rows of other days are left out, and a day without rows ends up empty. Each day is published on its own once
@@ -103,6 +124,8 @@ def replace_days(rows: DataFrame, path: str, column: str, days: Sequence[date],
     versions.settle()
     if not (stored := _mark_of(spark, path).get("schema")):
         raise FileNotFoundError(f"{path} holds no table of this library to replace days in")
+    if storage.exists(spark, f"{path}/{_STREAM_LOG}"):
+        raise FileExistsError(f"{path} is filled by a stream, and its days will not be replaced")
     if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored)}:
         raise ValueError(f"the new days have other columns than the rest of {path}: write the whole table anew")
     with storage.staging_folder(spark, versions.folder) as staged:

@@ -51,6 +51,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return _sorted_paths(spark, file_system.listStatus(location)) if file_system.exists(location) else []
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to an unused path, creating that path's folders."""
     file_system, location = _locate(spark, target)

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faultcast.functions.sql import aggregate
-from faultcast.functions.times import utc_hour
+from faultcast.functions.times import utc_date, utc_hour
 from faultcast.plans.ingest import PARSERS, TIME_AND_KEY, read_interim
+from faultcast.schema import EVENT_DAY
+from faultcast.sources.files import declare_stream_table
 from faultcast.streaming.job import stream_writer
 
 
 def start_ingest(
     telemetry: DataFrame, flow_lines: DataFrame, syslog_lines: DataFrame, interim: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append the typed records of the three streams to the interim tables.
+    """Append the typed records of the three streams to the interim tables, each to the day of its event.
 
-    There is no state, so no row is too late. Spark's file sink writes each record exactly once.
+    There is no state, so no row is too late. Spark's file sink writes each record exactly once. Single days
+    of the dataset can be built from these tables while the streams go on.
     """
 
     def start(source: str, stream: DataFrame) -> StreamingQuery:
-        writer = stream_writer(PARSERS[source](stream), f"{interim}/checkpoints/{source}", every)
-        return writer.start(f"{interim}/{source}.parquet", format="parquet")
+        path = f"{interim}/{source}.parquet"
+        records = PARSERS[source](stream).withColumn(EVENT_DAY, utc_date(TIME_AND_KEY[source][0]))
+        declare_stream_table(records, path)
+        writer = stream_writer(records, f"{interim}/checkpoints/{source}", every)
+        return writer.start(path, format="parquet", partitionBy=EVENT_DAY)
 
     return [start("telemetry", telemetry), start("flows", flow_lines), start("syslog", syslog_lines)]
 
