@@ -6,6 +6,7 @@ Terms are the runs of letters of a text, with A to Z in lower case.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,12 @@ _COUNTED_POSTINGS = 1 << 22
 # The numbers of texts and words are summed under keys that sort before all terms.
 _TOTALS = [-2, -1]
 
-# A term that links more than this share of all pairs of a query and a text is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 700
-# How many terms are multiplied, and how many pairs are listed, at a time.
-_STEP_TERMS, _STEP_PAIRS = 1 << 10, 1 << 15
+# The terms of a block of queries fall into tiers: those that no more than this share of the queries hold, so many
+# of the commonest, and those in between.
+_RARE_SHARE, _N_COMMON = 1 / 50, 512
+_RARE, _ORDINARY, _COMMON = range(3)
+# How many pairs of a text and a query are listed at a time.
+_STEP_PAIRS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -137,14 +140,10 @@ class InvertedIndex:
         ends = np.cumsum(np.bincount(self.texts, minlength=self.n_texts))
         return np.split(owners(self.sizes)[np.argsort(self.texts, kind="stable")], ends[:-1])
 
-    def _entries(self, lists: np.ndarray) -> np.ndarray:
+    def entries(self, lists: np.ndarray) -> np.ndarray:
+        """Where the postings of some terms, given by their places in ``terms``, lie in ``texts`` and ``weights``."""
         return ranges(self._bounds[lists], self.sizes[lists])
 
-    def _matrix(self, lists: np.ndarray, weighted: bool) -> np.ndarray:
-        matrix, entries = np.zeros((len(lists), self.n_texts), np.float32), self._entries(lists)
-        matrix[owners(self.sizes[lists]), self.texts[entries]] = self.weights[entries] if weighted else 1
-        return matrix
-
     def only(self, wanted: Sequence[int]) -> "InvertedIndex":
         """The index of some distinct texts, which are numbered anew by their place among those."""
         numbers = np.full(self.n_texts, -1, np.int32)
@@ -154,37 +153,70 @@ class InvertedIndex:
         sizes = np.diff(np.searchsorted(kept, self._bounds))
         return InvertedIndex(self.terms[sizes > 0], sizes[sizes > 0], texts[kept], self.weights[kept], len(wanted))
 
-    def sharing_terms_with(self, other: "InvertedIndex") -> "InvertedIndex":
-        """The index of just the terms that another one has too."""
-        held, _ = _matches(self.terms, other.terms)
-        kept = self._entries(held)
-        return InvertedIndex(self.terms[held], self.sizes[held], self.texts[kept], self.weights[kept], self.n_texts)
-
     def scores(self, query: int) -> np.ndarray:
         """The score of every text for the distinct terms of the whole text numbered ``query``."""
-        entries = self._entries(self._lists_by_text[query])
+        entries = self.entries(self._lists_by_text[query])
         return np.bincount(self.texts.take(entries), self.weights.take(entries), self.n_texts).astype(float)
 
-    def scores_for(self, queries: "InvertedIndex") -> np.ndarray:
-        """Like :meth:`scores`, with a row for each text of another index, in single precision."""
-        held, places = _matches(self.terms, queries.terms)
-        n_pairs = queries.sizes[places[held]].astype(np.int64) * self.sizes[held]
-        scores = np.zeros((queries.n_texts, self.n_texts), np.float32)
-        dense = n_pairs > _DENSE_SHARE * scores.size
-        for lists in np.split(held[dense], range(_STEP_TERMS, dense.sum(), _STEP_TERMS)):
-            scores += queries._matrix(places[lists], weighted=False).T @ self._matrix(lists, weighted=True)
-        # The other terms are added up query by query, so that the scores being added to stay in the cache.
-        rare = held[~dense]
-        askers = queries.texts[queries._entries(places[rare])].astype(np.min_scalar_type(queries.n_texts))
-        order = np.argsort(askers, kind="stable")
-        rows, asked = askers[order] * np.int64(self.n_texts), np.repeat(rare, queries.sizes[places[rare]])[order]
-        steps = np.flatnonzero(np.diff(np.cumsum(self.sizes[asked]) // _STEP_PAIRS)) + 1
-        weights = self.weights.astype(np.float32)
-        for firsts, lists in zip(np.split(rows, steps), np.split(asked, steps), strict=True):
-            entries = self._entries(lists)
-            cells = np.repeat(firsts, self.sizes[lists]) + self.texts.take(entries)
-            np.add.at(scores.reshape(-1), cells, weights.take(entries))
-        return scores
+
+class QueryBlock:
+    """The texts of an index as queries, which are put to other indexes all at once.
+
+    Terms are scored in tiers, the rarest first, as these weigh most and link the fewest pairs. Before each tier, a
+    text is given up if all its remaining weight would not lift it to any query's floor (MaxScore: Turtle and
+    Flood, 1995). So few texts get as far as the common terms, which take a matrix product.
+    """
+
+    def __init__(self, queries: InvertedIndex):
+        self._queries = queries
+        # As byte strings, the lists of queries are copied whole instead of entry by entry.
+        buffers = [pa.py_buffer(bounds_of(queries.sizes) * queries.texts.itemsize), pa.py_buffer(queries.texts)]
+        self._lists = pa.Array.from_buffers(pa.large_binary(), len(queries.terms), [None, *buffers])
+        common = np.argsort(-queries.sizes, kind="stable")[:_N_COMMON]
+        self._tiers = np.where(queries.sizes <= _RARE_SHARE * queries.n_texts, _RARE, _ORDINARY).astype(np.int8)
+        self._columns = np.zeros(len(queries.terms), np.int32)
+        self._tiers[common], self._columns[common] = _COMMON, np.arange(len(common))
+        self._holds_common = np.zeros((len(common), queries.n_texts), np.float32)
+        self._holds_common[owners(queries.sizes[common]), queries.texts[queries.entries(common)]] = 1
+
+    def _add_listed(self, scores: np.ndarray, rows: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
+        """Add each weight to its row, for the queries on its list. Rows ascend, so they stay in the cache."""
+        sizes = self._queries.sizes[lists]
+        steps = np.flatnonzero(np.diff(np.cumsum(sizes) // _STEP_PAIRS)) + 1
+        for step in starmap(slice, pairwise([0, *steps, len(lists)])):
+            cells = np.repeat(rows[step] * scores.shape[1], sizes[step])
+            cells += np.frombuffer(self._lists.take(lists[step]).buffers()[2], self._queries.texts.dtype, len(cells))
+            np.add.at(scores.reshape(-1), cells, np.repeat(weights[step], sizes[step]))
+
+    def _add_common(self, scores: np.ndarray, rows: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
+        weighted = np.zeros((len(scores), len(self._holds_common)), np.float32)
+        weighted[rows, self._columns[lists]] = weights
+        scores += weighted @ self._holds_common
+
+    def reaching(self, index: InvertedIndex, offered: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the distinct ``offered`` texts of an index, those that score at least its floor for some query.
+
+        Returns their places in ``offered``, and for each a row of scores by query, in single precision.
+        """
+        index = index.only(offered)
+        held, places = _matches(index.terms, self._queries.terms)
+        entries, lists = index.entries(held), np.repeat(places[held], index.sizes[held])
+        by_text = np.argsort(index.texts.take(entries).astype(np.min_scalar_type(len(offered))), kind="stable")
+        entries, lists = entries.take(by_text), lists.take(by_text)
+        texts, weights = index.texts.take(entries).astype(np.int64), index.weights.take(entries).astype(np.float32)
+        tiers, left = self._tiers.take(lists), np.arange(len(offered))
+        by_tier = np.bincount(3 * texts + tiers, weights, 3 * len(offered)).reshape(-1, 3)
+        margins = np.broadcast_to(-floors, (len(offered), len(floors)))
+        for tier, add in ((_RARE, self._add_listed), (_ORDINARY, self._add_listed), (_COMMON, self._add_common)):
+            hopeful = margins.max(axis=1) + by_tier[left, tier:].sum(axis=1) >= 0
+            left, margins = left[hopeful], np.ascontiguousarray(margins[hopeful])
+            row_of = np.full(len(offered), -1)
+            row_of[left] = np.arange(len(left))
+            rows = row_of.take(texts)
+            own = np.flatnonzero((tiers == tier) & (rows >= 0))
+            add(margins, rows[own], lists[own], weights[own])
+        reached = margins.max(axis=1) >= 0
+        return left[reached], margins[reached] + floors
 
 
 class ShardIndex(InvertedIndex):

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from faultcast.functions.sql import aggregate
-from faultcast.llm.batches import map_batches, plain_text, ranges, slices, tally
-from faultcast.llm.bm25 import CorpusStatistics, InvertedIndex, ShardIndex
+from faultcast.llm.batches import bounds_of, map_batches, plain_text, ranges, slices, tally
+from faultcast.llm.bm25 import CorpusStatistics, InvertedIndex, QueryBlock, ShardIndex
 from faultcast.llm.shared_files import stored_batches, stored_group
 from faultcast.llm.tokens import ByteLevelBpe
 from faultcast.llm.words import scrambled
@@ -35,7 +35,6 @@ _SHARD_ROWS = 1 << 11
 _LAYOUT = {"compression": "zstd", "parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
 # A block of documents holds about so many postings and hits. Each document counts for some more, to bound their number.
 _BLOCK_LOAD, _ROW_LOAD = 1 << 22, 1024
-_HIT = np.dtype([("seed", np.int64), ("key", np.int64), ("score", np.float32), ("tie", np.uint64)])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -121,55 +120,75 @@ def in_blocks(documents: DataFrame, n_rows: int, extra_load: int = 0) -> Grouped
 
 
 class _BestHits:
-    """The ``depth`` best documents so far for each seed of a block, and the ``floors`` that a better one must reach."""
+    """The ``depth`` best documents so far for each seed of a block, and the ``floors`` that a better one must reach.
+
+    A hit is a document's key and one integer that sorts by seed and then by descending score.
+    """
 
     def __init__(self, seed_keys: np.ndarray, depth: int):
         self._salts, self._depth = scrambled(seed_keys.view(np.uint64)), depth
-        self._held = [np.empty(0, _HIT)]
+        self._orders, self._keys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        self._room = len(seed_keys) * depth
         self.floors = np.ones(len(seed_keys), np.float32)
 
+    @staticmethod
+    def _scores(orders: np.ndarray) -> np.ndarray:
+        return (~orders.astype(np.uint32)).view(np.float32)
+
     def add(self, scores: np.ndarray, keys: np.ndarray) -> None:
-        room = len(scores) * self._depth
-        if np.count_nonzero(reached := scores >= self.floors[:, None]) > room:
-            np.maximum(self.floors, np.partition(scores, -self._depth)[:, -self._depth], out=self.floors)
-            reached = scores >= self.floors[:, None]
-        seeds, columns = np.divmod(np.flatnonzero(reached), len(keys))
+        """Consider some documents, given a row of scores by seed for each."""
+        if np.count_nonzero(reached := scores >= self.floors) > self._room:
+            np.maximum(self.floors, np.partition(scores.T.copy(), -self._depth)[:, -self._depth], out=self.floors)
+            reached = scores >= self.floors
+        rows, seeds = np.divmod(np.flatnonzero(reached), len(self.floors))
+        self._orders.append(seeds << 32 | ~scores[rows, seeds].view(np.uint32))
+        self._keys.append(keys[rows])
+        if sum(map(len, self._keys)) > 1.5 * self._room:
+            self._raise_floors()
+            if len(self._keys[0]) > 1.25 * self._room:
+                self.ranked()
+
+    def _raise_floors(self) -> None:
+        """Keep the hits that score as much as their seed's ``depth``-th, without yet breaking ties."""
+        orders, keys = np.concatenate(self._orders), np.concatenate(self._keys)
+        counts = np.bincount(orders >> 32, minlength=len(self.floors))
+        full = counts >= self._depth
+        self.floors[full] = self._scores(np.sort(orders)[bounds_of(counts)[:-1][full] + self._depth - 1])
+        kept = self._scores(orders) >= self.floors[orders >> 32]
+        self._orders, self._keys = [orders[kept]], [keys[kept]]
+
+    def ranked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each hit: the number of its seed, its key, its place among that seed's hits, and its score."""
+        self._raise_floors()
+        (orders,), (keys,) = self._orders, self._keys
         # Each seed breaks ties its own way, so that they do not all ask for the same one of many copies.
-        ties = scrambled(self._salts[seeds] + keys[columns].view(np.uint64))
-        self._held.append(np.rec.fromarrays([seeds, keys[columns], scores[seeds, columns], ties], _HIT))
-        if sum(map(len, self._held)) > 2 * room:
-            self.ranked()
-
-    def ranked(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hits, and the place of each among those of its seed."""
-        hits = np.concatenate(self._held)
-        hits = hits[hits["score"] >= self.floors[hits["seed"]]]
-        hits = hits[np.lexsort((hits["tie"], (hits["seed"] << 32) - hits["score"].view(np.int32)))]
-        places = ranges(0, np.bincount(hits["seed"]))
-        last = hits[places == self._depth - 1]
-        self.floors[last["seed"]], self._held = last["score"], [hits[places < self._depth]]
-        return self._held[0], places[places < self._depth]
+        by_tie = np.argsort(scrambled(self._salts[orders >> 32] + keys.view(np.uint64)))
+        places = ranges(0, np.bincount(orders >> 32))
+        best = by_tie[np.argsort(orders[by_tie], kind="stable")][places < self._depth]
+        orders, keys = orders[best], keys[best]
+        self._orders, self._keys = [orders], [keys]
+        return orders >> 32, keys, places[places < self._depth], self._scores(orders)
 
 
 def _searched(seeds: pa.Table, listing: str, depth: int) -> pa.Table:
     """Put a block of seeds to every shard. On both sides, the copies of a text are scored once."""
     keys = seeds["key"].to_numpy()
-    asking, firsts, query_of = np.unique(seeds["content"], return_index=True, return_inverse=True)
-    queries, best = index_of(seeds.take(firsts)), _BestHits(keys, depth)
+    asking, askers, query_of = np.unique(seeds["content"], return_index=True, return_inverse=True)
+    queries, best = QueryBlock(index_of(seeds.take(askers))), _BestHits(keys, depth)
     for shards in stored_batches(listing, n_rows=64):
         for file, group, members in zip(*shards.columns, strict=True):
             rows, their_keys, contents = (field.to_numpy() for field in members.values.flatten())
-            index = _stored_index(file.as_py(), group.as_py()).sharing_terms_with(queries)
-            # A document that could not reach any seed's floor with all the block's terms is not scored.
-            promising = np.bincount(index.texts, index.weights, index.n_texts)[rows] >= best.floors.min()
-            if promising.any():
-                offered, firsts, text_of = np.unique(contents[promising], return_index=True, return_inverse=True)
-                scores = index.only(rows[promising][firsts]).scores_for(queries)
-                scores[np.intersect1d(asking, offered, return_indices=True)[1:]] = 0
-                best.add(scores.take(text_of, axis=1)[query_of], their_keys[promising])
-    hits, places = best.ranked()
-    relevance = hits["score"].astype(float) / WEIGHT_STEPS
-    return pa.table({"seed": keys[hits["seed"]], "key": hits["key"].copy(), "place": places, "relevance": relevance})
+            offered, firsts, text_of = np.unique(contents, return_index=True, return_inverse=True)
+            index = _stored_index(file.as_py(), group.as_py())
+            # The copies of a seed see the same scores, and so have the same floor.
+            found, scores = queries.reaching(index, rows[firsts], best.floors[askers])
+            if len(found):
+                scores[np.intersect1d(offered[found], asking, assume_unique=True, return_indices=True)[1:]] = 0
+                copies = np.isin(text_of, found)
+                best.add(scores[found.searchsorted(text_of[copies])].take(query_of, axis=1), their_keys[copies])
+    numbers, hits, places, scores = best.ranked()
+    relevance = scores.astype(float) / WEIGHT_STEPS
+    return pa.table({"seed": keys[numbers], "key": hits, "place": places, "relevance": relevance})
 
 
 def search(seeds: DataFrame, candidates: DataFrame, depth: int, n_seeds: int) -> DataFrame:

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from faultcast.llm import indexed_corpus
-from faultcast.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from faultcast.llm import bm25, indexed_corpus
+from faultcast.llm.bm25 import K1, B, CorpusStatistics, InvertedIndex, QueryBlock, ShardIndex
 from faultcast.llm.indexed_corpus import WEIGHT_STEPS, IndexedCorpus, search
 from faultcast.llm.packing import pack_by_retrieval, sequences_of
 from faultcast.llm.queries import TOKENIZER
@@ -46,14 +46,14 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     bags = [Counter(text.split()) for text in texts]
     holding, mean_length = Counter(term for bag in bags for term in bag), sum(bag.total() for bag in bags) / 41
 
-    def bm25(query: Counter, bag: Counter) -> float:
+    def by_formula(query: Counter, bag: Counter) -> float:
         damping = K1 * (1 - B + B * bag.total() / mean_length)
         rarities = {term: max(math.log((41 - holding[term] + 0.5) / (holding[term] + 0.5)), 0) for term in query}
         return sum(rarity * bag[term] * (K1 + 1) / (bag[term] + damping) for term, rarity in rarities.items())
 
     statistics = CorpusStatistics.of(documents(spark, [*texts, None]).repartition(3))
     index = ShardIndex(pa.array([text.upper() + "!" for text in texts[30:]]), statistics)
-    assert index.scores(0)[1:] == pytest.approx([bm25(bags[30], bag) for bag in bags[31:]], rel=1e-5)
+    assert index.scores(0)[1:] == pytest.approx([by_formula(bags[30], bag) for bag in bags[31:]], rel=1e-5)
 
 
 def test_rare_terms_keep_their_weight_among_very_many_common_ones(spark):
@@ -93,7 +93,31 @@ def test_a_window_is_filled_with_the_seeds_neighbours_but_not_its_copies(spark,
     assert (pieces.relevance.isna() == (pieces.offset == 0)).all() and pieces.relevance.min() > 0
 
 
+def indexed(weights: np.ndarray) -> InvertedIndex:
+    """The index of a matrix with a row of weights by term for each text."""
+    terms, texts = np.nonzero(weights.T)
+    lists = np.unique(terms, return_counts=True)
+    return InvertedIndex(*lists, texts.astype(np.int16), weights[texts, terms], len(weights))
+
+
+@pytest.mark.parametrize("n_common", [0, 20, 1000])
+@pytest.mark.parametrize("depth", [1, 5, 400])
+def test_pruning_keeps_just_the_texts_that_reach_a_floor(monkeypatch, n_common, depth):
+    monkeypatch.setattr(bm25, "_N_COMMON", n_common)
+    monkeypatch.setattr(bm25, "_STEP_PAIRS", 50)
+    random = np.random.default_rng(depth)
+    holds = random.random((500, 300)) < random.random((500, 1)) * 8 / np.arange(1, 301)
+    queries, weights = holds[:100], holds[100:] * random.integers(1, 9, (400, 300))
+    offered = random.permutation(400)[:350]
+    expected = weights[offered] @ queries.T
+    floors = np.maximum(np.sort(expected, axis=0)[-min(depth, 350)], 20).astype(np.float32)
+    found, scores = QueryBlock(indexed(queries)).reaching(indexed(weights), offered, floors)
+    assert 0 < len(found) < 350 and found.tolist() == np.flatnonzero((expected >= floors).any(axis=1)).tolist()
+    assert scores.tolist() == expected[found].tolist()
+
+
 def test_the_search_finds_exactly_the_best_documents_of_all_shards(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(bm25, "_N_COMMON", 8)
     monkeypatch.setattr(indexed_corpus, "_BLOCK_LOAD", 10_000)
     texts = [prose(n % 110, 6 + n % 22, ["en", "fi"][n % 2]) for n in range(150)]
     corpus = IndexedCorpus(documents(spark, texts).repartition(3), tokenizer, end_id=0, shard_bytes=2_000)
