@@ -175,6 +175,9 @@ class QualityModel:
             return cls(None, float(targets[0]) if len(targets) else 1.0)
         bags = [np.frombuffer(passages.as_buffer(), np.uint8) for passages in sample["passages"]]
         instances = np.concatenate(bags).reshape(sizes.sum(), -1)
+        # Arrow's allocator would otherwise keep its copies of the sample through the training.
+        del sample, bags
+        pa.default_memory_pool().release_unused()
         return cls(GatedAttention.fit(Bags(instances, sizes), targets, least_scale=32, steps=steps))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
