@@ -76,6 +76,16 @@ def test_a_delivery_shuffles_its_samples_once_and_equals_a_whole_build(limited,
     assert_same_rows(job.table().drop("last_delivery").toArrow(), zero_filled(whole).toArrow())
 
 
+def test_packed_ranks_are_exact_across_chunks_and_ranges_without_a_row_per_cell(limited):
+    random = np.random.default_rng(1)
+    base = random.normal(size=7_000)
+    table = pd.DataFrame({"a": base, "tied": base.round(), "mostly_0": base * (base > 1.5), "b": base**2, "flat": 1.0})
+    matrix = spearman_matrix(spool(limited.createDataFrame(table)), list(table))
+    assert not any("value" in columns for columns in shuffled_columns(matrix))
+    found = matrix.toPandas().pivot(index="feature_a", columns="feature_b", values="rho").loc[list(table), list(table)]
+    np.testing.assert_allclose(found, table.corr("spearman"), atol=1e-12)
+
+
 def trained(spark: SparkSession, n_shards: int) -> tuple[int, list]:
     """The number of legs and the losses of two short epochs."""
     rows = spark.range(600).selectExpr("id AS row_no", "id % 17 / 17 AS x", f"int(id % 17 > 8) AS {LABEL}")
