@@ -93,3 +93,16 @@ def trained(spark: SparkSession, n_shards: int) -> tuple[int, list]:
     settings = ClassifierSettings(hidden=(8,), schedule=Schedule(batch_size=32, epochs=2, shards=n_shards, mix_every=3))
     with training_data(rows, train_scaler(rows, ["x"]), settings.schedule) as data:
         return len(data.train.leg_sizes), Trainer.of(data, settings).run().history
+
+
+def test_the_driver_gets_one_vector_per_leg_however_many_the_shards(spark, monkeypatch):
+    received, collect = [], type(spark.range(0)).collect
+
+    def recording(rows: DataFrame) -> list:
+        collected = collect(rows)
+        received.extend([len(collected)] if "vector" in rows.columns else [])
+        return collected
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", recording)
+    n_legs, _ = trained(spark, 3)
+    assert n_legs > 1 and received == [1] * (2 * n_legs)
