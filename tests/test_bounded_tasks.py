@@ -106,3 +106,12 @@ def test_the_driver_gets_one_vector_per_leg_however_many_the_shards(spark, monke
     monkeypatch.setattr(type(spark.range(0)), "collect", recording)
     n_legs, _ = trained(spark, 3)
     assert n_legs > 1 and received == [1] * (2 * n_legs)
+
+
+def test_regions_meet_live_windows_without_shuffling_their_features(limited, odd_folder, tmp_path, monkeypatch):
+    tables, written = LandedTables(limited, odd_folder), written_by(monkeypatch)
+    models = RiskModels.load(limited, tables.path("saved_models"))
+    job = LiveRisk(limited, str(tmp_path), models, sites(limited), tables.history())
+    job.apply(samples(limited).where("node_id != '0'"), 0)
+    assert not any("cpu_pct_mean" in columns for columns in shuffled_columns(written[0]))
+    assert dict(job.table().groupBy("region").count().collect()) == {"north": 128, "west": 64, "unknown": 27 * 64}
