@@ -115,3 +115,19 @@ def test_regions_meet_live_windows_without_shuffling_their_features(limited, odd
     job.apply(samples(limited).where("node_id != '0'"), 0)
     assert not any("cpu_pct_mean" in columns for columns in shuffled_columns(written[0]))
     assert dict(job.table().groupBy("region").count().collect()) == {"north": 128, "west": 64, "unknown": 27 * 64}
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_a_large_keyed_table_is_read_by_the_places_of_its_replaced_rows(spark, tmp_path, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set("spark.faultcast.partitionRows", 1_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_ROWS, broadcast_rows)
+    table = KeyedTable(session, str(tmp_path), "k bigint, v bigint", "k div 9000", "k", n_buckets=1, key=["k"])
+    table.write(session.range(10_000).selectExpr("id AS k", "0L AS v"), 0)
+    table.write(session.range(0, 9_000, 3).selectExpr("id AS k", "1L AS v", "id % 2 = 0 AS withdrawn"), 1)
+    table.write(session.range(0, 9_000, 5).selectExpr("id AS k", "explode(array(2L, 3L)) AS v"), 2)
+    revised = {k: [2, 3] if k % 5 == 0 else [0] if k % 3 else [1] * (k % 2) for k in range(9_000)}
+    expected = [(k, v) for k in range(10_000) for v in revised.get(k, [0])]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    assert any("v" in columns for columns in shuffled_columns(table.read())) == (broadcast_rows == 1)
