@@ -131,3 +131,10 @@ def test_a_large_keyed_table_is_read_by_the_places_of_its_replaced_rows(spark, t
     expected = [(k, v) for k in range(10_000) for v in revised.get(k, [0])]
     assert sorted(map(tuple, table.read().collect())) == expected
     assert any("v" in columns for columns in shuffled_columns(table.read())) == (broadcast_rows == 1)
+
+
+def test_a_lone_shard_takes_all_legs_of_an_epoch_in_one_job(spark, monkeypatch):
+    jobs, summed = [], shards.sum_over_partitions
+    monkeypatch.setattr(shards, "sum_over_partitions", lambda *args: jobs.append(args) or summed(*args))
+    n_legs, history = trained(spark, 1)
+    assert n_legs == 7 and len(jobs) == 2 and history[1].train < history[0].train
