@@ -138,3 +138,10 @@ def test_a_lone_shard_takes_all_legs_of_an_epoch_in_one_job(spark, monkeypatch):
     monkeypatch.setattr(shards, "sum_over_partitions", lambda *args: jobs.append(args) or summed(*args))
     n_legs, history = trained(spark, 1)
     assert n_legs == 7 and len(jobs) == 2 and history[1].train < history[0].train
+
+
+def test_fused_features_are_not_shuffled_beside_a_crowded_node(limited):
+    rows = Fusion(samples(limited), sites=sites(limited)).features()
+    # The few windows of the crowded block are moved to their block's task.
+    assert sum("cpu_pct_p95" in columns and "cpu_pct_mean" in columns for columns in shuffled_columns(rows)) == 1
+    assert rows.rdd.getNumPartitions() > 8
