@@ -145,3 +145,10 @@ def test_fused_features_are_not_shuffled_beside_a_crowded_node(limited):
     # The few windows of the crowded block are moved to their block's task.
     assert sum("cpu_pct_p95" in columns and "cpu_pct_mean" in columns for columns in shuffled_columns(rows)) == 1
     assert rows.rdd.getNumPartitions() > 8
+
+
+def test_only_crowded_blocks_are_shuffled_as_panes(limited, spark):
+    names, grid = ("cpu_pct_mean", "cpu_pct_std", "cpu_pct_p95"), WindowGrid(30, 1)
+    ordinary = window_features(samples(limited).where("node_id != '0'"), grid, names)
+    assert all(columns <= {"block", "node_id", "windows", "ts", "cpu_pct"} for columns in shuffled_columns(ordinary))
+    assert_same_rows(*(window_features(samples(session), grid, names).toArrow() for session in (limited, spark)))
