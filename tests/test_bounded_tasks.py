@@ -152,3 +152,11 @@ def test_only_crowded_blocks_are_shuffled_as_panes(limited, spark):
     ordinary = window_features(samples(limited).where("node_id != '0'"), grid, names)
     assert all(columns <= {"block", "node_id", "windows", "ts", "cpu_pct"} for columns in shuffled_columns(ordinary))
     assert_same_rows(*(window_features(samples(session), grid, names).toArrow() for session in (limited, spark)))
+
+
+def test_metric_thresholds_are_fitted_without_storing_the_other_features(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(fusion, "spool", lambda rows: stored.append(rows.columns) or spool(rows))
+    fused = Fusion(samples(spark), sites=sites(spark))
+    _, rules = fused.fit_labels()
+    assert stored == [list(METRIC_RULE_FEATURES)] and rules.metric == MetricRule.fit(spool(fused.features()))
