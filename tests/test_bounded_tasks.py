@@ -65,6 +65,13 @@ def written_by(monkeypatch) -> list[DataFrame]:
     return written
 
 
+def test_twice_the_nodes_take_twice_the_tasks_for_their_windows(limited, spark):
+    few, many = (window_features(samples(limited, n), names=SLOPE_FEATURES) for n in (30, 60))
+    n_tasks = [rows.select(F.spark_partition_id()).distinct().count() for rows in (few, many)]
+    assert n_tasks[0] > 8 and n_tasks[1] > 1.5 * n_tasks[0]
+    assert_same_rows(few.toArrow(), window_features(samples(spark), names=SLOPE_FEATURES).toArrow())
+
+
 def test_a_delivery_shuffles_its_samples_once_and_equals_a_whole_build(limited, spark, tmp_path, monkeypatch):
     written, job = written_by(monkeypatch), DeliveredFeatures(limited, str(tmp_path))
     rows = samples(limited).where("node_id != '0'")
