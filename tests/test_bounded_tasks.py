@@ -147,11 +147,12 @@ def test_a_lone_shard_takes_all_legs_of_an_epoch_in_one_job(spark, monkeypatch):
     assert n_legs == 7 and len(jobs) == 2 and history[1].train < history[0].train
 
 
-def test_fused_features_are_not_shuffled_beside_a_crowded_node(limited):
+def test_fused_features_are_not_shuffled_beside_a_crowded_node(limited, spark):
     rows = Fusion(samples(limited), sites=sites(limited)).features()
     # The few windows of the crowded block are moved to their block's task.
     assert sum("cpu_pct_p95" in columns and "cpu_pct_mean" in columns for columns in shuffled_columns(rows)) == 1
     assert rows.rdd.getNumPartitions() > 8
+    assert_same_rows(rows.toArrow(), Fusion(samples(spark), sites=sites(spark)).features().toArrow())
 
 
 def test_only_crowded_blocks_are_shuffled_as_panes(limited, spark):
