@@ -10,6 +10,7 @@ from faultcast import storage
 from faultcast.features.labels import critical_ranges, outage_ranges
 from faultcast.operators.blocks import (
     BLOCK_KEY,
+    TASK,
     as_blocks,
     block_of,
     block_starting,
@@ -104,7 +105,8 @@ class LiveLabels(IncrementalJob):
             ranges = earlier.unionByName(reported)
             evidence = {kind: ranges.where(F.col("kind") == kind) for kind in ("in_outage", "has_critical")}
             flags = [*(f"{flag(kind)} AS {kind}" for kind in evidence), f"{flag(' | '.join(evidence))} AS {LABEL}"]
-            self._table.write(self.grid.dated(expand(spread(covered(changed, **evidence))), *flags), batch_id)
+            dealt = self._table.dealer(changed, "bit_count(windows)")
+            self._table.write(self.grid.dated(expand(dealt(covered(changed, **evidence))), *flags, TASK), batch_id)
 
         in_parallel(
             self.spark,
@@ -140,7 +142,8 @@ class TicketCorrections(DeliveryJob):
             return
         marked = covered(sampled_blocks(samples, self.grid), critical=critical_ranges(events, self.grid))
         blocks = storage.materialize(spread(marked))
-        labels = self.grid.dated(expand(blocks), f"{flag('critical')} AS {LABEL}", "timestamp(NULL) AS relabelled_at")
+        windows = expand(self._table.dealer(blocks, "bit_count(windows)")(blocks))
+        labels = self.grid.dated(windows, f"{flag('critical')} AS {LABEL}", "timestamp(NULL) AS relabelled_at", TASK)
         quiet = blocks.selectExpr(*BLOCK_KEY, "windows & ~critical AS windows")
         in_parallel(
             self.spark,
